@@ -26,7 +26,8 @@ def bronze_rows(
     raw: DataFrame, schema: StructType, date: IngestDate, corrupt_column: str | None = None
 ) -> DataFrame:
     """Parse, date and flatten one feed's raw rows. Each raw row gives exactly one bronze row."""
-    stamped = stamp_ingest_date(raw, date).drop("feed")
+    carried = [column(name) for name in raw.columns if name not in ("feed", *DATE_PARTS)]
+    stamped = stamp_ingest_date(raw, date).select(*DATE_PARTS, *carried)
     return flatten_payload(parse_payload(stamped, schema, corrupt_column))
 
 

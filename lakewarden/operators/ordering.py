@@ -33,19 +33,23 @@ def number_rows(
             {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    rows_before = _sum_before(F.count("*"), Window.partitionBy(*partition_by).orderBy("_block"))
-    offsets = placed.groupBy(*partition_by, "_block").agg(
+    # As a struct, a partition key equals itself in the join even if it holds nulls.
+    group = ["_group"] if partition_by else []
+    if group:
+        placed = placed.withColumn("_group", F.struct(*partition_by))
+    rows_before = _sum_before(F.count("*"), Window.partitionBy(*group).orderBy("_block"))
+    offsets = placed.groupBy(*group, "_block").agg(
         (rows_before + 1 - F.min("_position")).alias("_offset")
     )
-    if partition_by:
+    if group:
         offsets = materialize(offsets)
     # Without partitions there is exactly one offset per task of the sort.
-    if not partition_by or fits_broadcast(offsets):
+    if not group or fits_broadcast(offsets):
         offsets = F.broadcast(offsets)
     return (
-        placed.join(offsets, [*partition_by, "_block"])
+        placed.join(offsets, [*group, "_block"])
         .withColumn(name, F.col("_position") + F.col("_offset"))
-        .drop("_block", "_position", "_offset")
+        .drop(*group, "_block", "_position", "_offset")
     )
 
 

@@ -31,6 +31,18 @@ FROM raw_zone
 """
 
 
+def sample_payload(spark: SparkSession, lake: str) -> DataFrame:
+    """The lab feed's first usable payload: the one that a frozen schema would be taken from."""
+    raw = select_feed(raw_payloads(spark, lake), "labresults")
+    return payload_schema.sample_payload(raw, order_by=["raw_id"]).select("raw_id", "data")
+
+
+SAMPLE_PAYLOAD_SQL = f"""
+SELECT raw_id, data FROM {sql.with_object("raw_zone")}
+WHERE feed = 'labresults' AND len(json_keys(doc)) > 0 ORDER BY raw_id LIMIT 1
+"""
+
+
 def infer_payload_schema(spark: SparkSession, lake: str) -> DataFrame:
     """Each feed's top-level fields, with the type that fits all their values."""
     return payload_schema.field_types(raw_payloads(spark, lake))
@@ -143,3 +155,12 @@ SELECT raw_id, {sql.typed_field("result_id", "BIGINT")} AS result_id, doc ->> 'o
     CASE WHEN corrupt THEN data END AS corrupt_data
 FROM {sql.with_object("raw_zone")} WHERE feed = 'labresults'
 """
+
+
+def flatten_event_properties(spark: SparkSession, lake: str) -> DataFrame:
+    """Each event with its JSON properties as columns, whose names and types are inferred."""
+    events = table(spark, lake, "events").select("event_id", F.col("props").alias("data"))
+    return flatten_payload(parse_payload(events, payload_schema.infer_payload_schema(events)))
+
+
+FLATTEN_EVENT_PROPERTIES_SQL = "SELECT event_id, (props ->> 'k')::BIGINT AS k FROM events"

@@ -43,7 +43,7 @@ SAMPLE_SEED = 42
 def nested_completeness(spark: SparkSession, lake: str) -> DataFrame:
     """Size and completeness of the lab results, down to the fields inside their structs."""
     measured = profile.completeness_profile(table(spark, lake, "lab_results"), nested=True)
-    return measured.withColumnRenamed("column_name", "path")
+    return measured.withColumnRenamed("column_name", "path").drop("data_type")
 
 
 NESTED_COMPLETENESS_SQL = f"""

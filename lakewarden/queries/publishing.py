@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.operators import records
-from lakewarden.operators.payloads import decode_payload, rows_from_json
+from lakewarden.operators.payloads import decode_payload, rows_from_json, rows_to_json
 from lakewarden.operators.sizing import use_all_cores
 from lakewarden.plans.publish import publish_table
 from lakewarden.queries.lake import table
@@ -60,6 +60,17 @@ GROUP BY file_id, object_key, lines
 """
 
 
+def events_as_json(spark: SparkSession, lake: str) -> DataFrame:
+    """Each event as a JSON payload that keeps its nulls and its microseconds."""
+    return rows_to_json(table(spark, lake, "events"))
+
+
+EVENTS_AS_JSON_SQL = """
+SELECT to_json(e)::VARCHAR AS data
+FROM (SELECT * REPLACE (strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS ts) FROM events) e
+"""
+
+
 def publish_table_rows(spark: SparkSession, lake: str) -> DataFrame:
     """Publish the daily cases so that all revisions of a report share one key."""
     stream = scratch_folder(spark, "stream")
@@ -123,6 +134,20 @@ FROM (
 """
 
 
+def reshard_stream(spark: SparkSession, lake: str) -> DataFrame:
+    """The send requests that the stream would need if its keys were hashed over 32 shards."""
+    resharded = records.assign_shards(table(spark, lake, "stream_records"), shards=32)
+    return records.send_requests(resharded)
+
+
+RESHARD_STREAM_SQL = f"""
+WITH resharded AS (
+    SELECT * REPLACE ((('0x' || md5(partition_key)[:8])::BIGINT * 32 >> 32)::INT AS shard)
+    FROM stream_records
+) {ASSIGN_BATCHES_SQL.replace("stream_records", "resharded")}
+"""
+
+
 def audit_delivery(spark: SparkSession, lake: str) -> DataFrame:
     """The lines of non-CSV files that the publisher lost or sent too often."""
     files, lines = table(spark, lake, "feed_files"), table(spark, lake, "feed_lines")

@@ -10,7 +10,7 @@ from lakewarden.functions.dates import ingest_date
 from lakewarden.plans import quality_runs
 from lakewarden.quality import suggestions
 from lakewarden.quality.checks import SUCCESS
-from lakewarden.quality.profile import completeness_profile
+from lakewarden.quality.profile import column_statistics, completeness_profile
 from lakewarden.queries import sql_parts as sql
 from lakewarden.queries.lake import BASELINE_END, run_on, table, table_path
 from lakewarden.scratch import scratch_folder
@@ -66,6 +66,41 @@ QUALIFY covered >= 0.9 AND covered < 1
 """
 
 
+def suggest_type(spark: SparkSession, lake: str) -> DataFrame:
+    """The site answers that always look like integers, numbers or booleans, and should stay so."""
+    answers = table(spark, lake, "site_survey")
+    suggested = suggestions.apply_rules(column_statistics(answers), [suggestions.suggest_type])
+    return suggested.select("column_name", "kind")
+
+
+SUGGEST_TYPE_SQL = f"""
+SELECT column_name, lower(inferred) AS kind FROM {sql.suggestions("site_survey")} WHERE rule = 'type'
+"""
+
+
+def suggest_non_negative(spark: SparkSession, lake: str) -> DataFrame:
+    """The numeric site answers that were never negative, and should not become so."""
+    statistics = column_statistics(table(spark, lake, "site_survey"))
+    suggested = suggestions.apply_rules(statistics, [suggestions.suggest_non_negative])
+    return suggested.select("column_name", "threshold")
+
+
+SUGGEST_NON_NEGATIVE_SQL = f"""
+SELECT column_name, threshold FROM {sql.suggestions("site_survey")} WHERE rule = 'non_negative'
+"""
+
+
+def suggest_constraints(spark: SparkSession, lake: str) -> DataFrame:
+    """All default suggestions for the long, typed table of line items."""
+    suggested = suggestions.suggest_constraints(table(spark, lake, "lineitem"))
+    return suggested.select("column_name", "rule", "observed", "threshold")
+
+
+SUGGEST_CONSTRAINTS_SQL = f"""
+SELECT column_name, rule, p AS observed, threshold FROM {sql.suggestions("lineitem")}
+"""
+
+
 def run_quality(spark: SparkSession, lake: str) -> DataFrame:
     """Run the quality job on the daily cases, and return what its three result tables hold."""
     result = quality_runs.run_quality_at(

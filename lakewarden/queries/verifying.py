@@ -14,14 +14,15 @@ from lakewarden.operators.payload_schema import NoPayloadSchema, infer_payload_s
 from lakewarden.operators.payloads import flatten_payload, parse_payload, rows_to_json
 from lakewarden.operators.sizing import use_all_cores
 from lakewarden.plans import catalog_runs
-from lakewarden.quality import catalog
-from lakewarden.quality.checks import DEFAULT_CHECK_NAME, ERROR, WARNING, Check, Constraint, verify
+from lakewarden.quality import catalog, checks
+from lakewarden.quality.checks import DEFAULT_CHECK_NAME, ERROR, WARNING, Check, Constraint
 from lakewarden.quality.metrics import completeness, compliance, distinctness, passing, size
 from lakewarden.quality.row_tests import RowTest
 from lakewarden.queries import sql_parts as sql
 from lakewarden.queries.lake import run_on, table
 from lakewarden.scratch import scratch_folder
 from lakewarden.session import run_concurrently
+from lakewarden.sources.results import METRICS, read_results, write_results
 
 EVENT_TYPES = ("click", "view", "purchase", "signup")
 LAB_OUTCOMES = ("negative", "positive", "inconclusive", "void")
@@ -93,7 +94,7 @@ def check_events_feed(spark: SparkSession, lake: str) -> DataFrame:
     except NoPayloadSchema:
         schema = StructType()
     events = flatten_payload(parse_payload(payloads, schema))
-    return verify(events, [EVENTS_CHECK]).drop("rule_id", "threshold", "constraint_message")
+    return checks.verify(events, [EVENTS_CHECK]).drop("rule_id", "threshold", "constraint_message")
 
 
 CHECK_EVENTS_FEED_SQL = f"""
@@ -113,7 +114,7 @@ FROM constraints WINDOW same_check AS ()
 
 def verify_checks(spark: SparkSession, lake: str) -> DataFrame:
     """Verify hand-written checks of different levels on the lab results."""
-    return verify(table(spark, lake, "lab_results"), LAB_CHECKS).drop("rule_id", "threshold")
+    return checks.verify(table(spark, lake, "lab_results"), LAB_CHECKS).drop("rule_id", "threshold")
 
 
 VERIFY_CHECKS_WITHOUT_MESSAGES_SQL = f"""
@@ -137,6 +138,29 @@ FROM constraints WINDOW same_check AS (PARTITION BY check_name)
 """
 
 
+def success_metrics(spark: SparkSession, lake: str) -> DataFrame:
+    """Store the metrics that the lab checks need, and read them back with their run's folders."""
+    root = scratch_folder(spark, "quality")
+    measured = checks.analyze(table(spark, lake, "lab_results"), LAB_CHECKS)
+    write_results(checks.success_metrics(measured), root, METRICS, run_on("lab_results"))
+    return read_results(spark, root, METRICS)
+
+
+SUCCESS_METRICS_SQL = f"""
+SELECT entity, instance, name, metric AS value, 'engineering' AS team, 'legislators' AS dataset,
+    'lab_results' AS table_name, '2024' AS year, '03' AS month, '05' AS day, '04' AS hour,
+    '07' AS min
+FROM ({VERIFY_CHECKS_WITHOUT_MESSAGES_SQL}) JOIN (VALUES
+    ('has_rows', 'Dataset', '*', 'Size'),
+    ('id_filled', 'Column', 'result_id', 'Completeness'),
+    ('id_distinct', 'Column', 'result_id', 'Distinctness'),
+    ('copies_non_negative', 'Column', 'copies_per_ml is not negative', 'Compliance'),
+    ('storage_non_negative', 'Column', 'storage_c is not negative', 'Compliance'),
+    ('outcome_known', 'Column', 'outcome is a known value', 'Compliance')
+) labels (constraint_name, entity, instance, name) USING (constraint_name)
+"""
+
+
 def verify_catalog(spark: SparkSession, lake: str) -> DataFrame:
     """Verify the enabled catalog rules on their tables, and store the outcome."""
     return _for_catalog_tables(spark, lake, catalog_runs.verify_rules)
