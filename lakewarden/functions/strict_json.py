@@ -25,10 +25,9 @@ _MARK = " "
 _END = "end"
 _WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
-_MARKING = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK))
 _MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
 _MAX_DECIMAL_DIGITS = 38
+_STORABLE_INTEGER = f"-?[0-9]{{1,{_MAX_DECIMAL_DIGITS}}}"
 
 
 def is_blank(text: Column) -> Column:
@@ -41,10 +40,7 @@ def object_members(text: Column) -> Column:
 
     If a name repeats, its last value counts.
     """
-    marked = text
-    for old, new in _MARKING:
-        marked = F.replace(marked, F.lit(old), F.lit(new))
-    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":null}}]'))
+    pair = F.concat(F.lit("["), _marked(text), F.lit(f',{{"{_END}":null}}]'))
     # Plain text is ruled out up front, because the parser reports it with a costly exception.
     opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     parsed = F.when(opens_object, F.from_json(pair, "array<map<string,string>>", _STRICT))
@@ -77,6 +73,11 @@ def elements(token: Column) -> Column:
     return F.when(token.startswith("["), F.from_json(token, "array<string>"))
 
 
+def is_nested(token: Column) -> Column:
+    """Whether a token is an object or an array."""
+    return token.startswith("{") | token.startswith("[")
+
+
 def kind(token: Column) -> Column:
     """The JSON kind of a token: null, string, object, array, boolean or number."""
     return _classify(token, object_name="object", number_name=F.lit("number"))
@@ -90,7 +91,7 @@ def value_type(token: Column) -> Column:
     """
     fits_64_bits = token.try_cast(T.DecimalType(_MAX_DECIMAL_DIGITS)).between(-(2**63), 2**63 - 1)
     number_name = (
-        F.when(~matches(token, f"-?[0-9]{{1,{_MAX_DECIMAL_DIGITS}}}"), "double")
+        F.when(token.contains(".") | ~matches(token, _STORABLE_INTEGER), "double")
         .when((F.octet_length(token) <= 18) | fits_64_bits, "bigint")
         .otherwise("decimal")
     )
@@ -99,10 +100,9 @@ def value_type(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """A string's unescaped content, or the JSON text of any other value."""
-    is_nested = token.startswith("{") | token.startswith("[")
     return (
         F.when(token.startswith(_MARK), member_name(token))
-        .when(is_nested, F.regexp_replace(token, _MARKED_STRING, '"$1'))
+        .when(is_nested(token), F.regexp_replace(token, _MARKED_STRING, '"$1'))
         .otherwise(token)
     )
 
@@ -135,6 +135,14 @@ def convert(token: Column, data_type: T.DataType) -> Column:
             return F.when(token.startswith(_MARK), member_name(token).try_cast(data_type))
 
 
+def _marked(text: Column) -> Column:
+    # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
+    respelled = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    respelled = F.replace(respelled, F.lit(r"\""), F.lit(r"\u0022"))
+    delimited = F.when(text.contains(r"\""), respelled).otherwise(text)
+    return F.replace(delimited, F.lit('"'), F.lit('"' + _MARK))
+
+
 def _as_struct(members: Column, schema: T.StructType) -> Column:
     fields = [convert(member(members, f.name), f.dataType).alias(f.name) for f in schema]
     return F.when(members.isNotNull(), F.struct(*fields))

@@ -24,8 +24,9 @@ def matches(text: Column, pattern: str) -> Column:
 def type_class(text: Column) -> Column:
     """Classify a value as Integral, Fractional, Boolean or String; null stays null."""
     numeric_class = F.when(text.contains("."), "Fractional").otherwise("Integral")
+    # Signs, the point and the digits all sort before the colon, which spares most words the match.
     return (
-        F.when(matches(text, NUMERAL), numeric_class)
+        F.when((text < ":") & matches(text, NUMERAL), numeric_class)
         .when(text.isin("true", "false"), "Boolean")
         .when(text.isNotNull(), "String")
     )

@@ -1,20 +1,20 @@
-"""A table as one row per cell, so that a plan is the same size however wide the table is."""
+"""Treating all columns of a table alike, with plans that stay fast however wide it is."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import literal, quoted
 
 T = TypeVar("T")
 
-# Spark gives up generated code above 100 fields, and hash aggregation of sketches above 128 keys.
-# Columnar files are read no more often for being read in groups of columns.
+# Code generated for many columns at once is too large for the JVM to compile, and runs several
+# times slower. Columnar files are read no more often for being read in groups of columns.
 COLUMNS_PER_SCAN = 32
 
 
@@ -24,8 +24,8 @@ def column_groups(columns: Sequence[T], size: int = COLUMNS_PER_SCAN) -> Iterato
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames that have the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """The rows of one or more frames, matched by column name; a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +34,31 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     def unpivot(names: Sequence[str]) -> DataFrame:
         values = ", ".join(f"string({quoted(name)})" for name in names)
         cells = df.select(*keep, F.posexplode(F.expr(f"array({values})")).alias("_place", "_value"))
-        column_name = literal(list(names), "array<string>")[F.col("_place")]
-        return cells.select(
-            *keep, column_name.alias("column_name"), F.col("_value").cast("string").alias("value")
-        )
+        value = F.col("_value").cast("string").alias("value")
+        return cells.select(*keep, _name_at(names, "_place"), value)
 
     return union_all(map(unpivot, column_groups(columns))) if columns else unpivot([]).limit(0)
+
+
+def aggregate_columns(
+    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """One row per column: ``column_name`` and the SQL aggregates, in which ``{0}`` is the column."""
+    template = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+
+    def summarise(names: Sequence[str]) -> DataFrame:
+        values = [quoted(name) for name in names] or ["0"]
+        structs = ", ".join(f"struct({template.format(value)})" for value in values)
+        return (
+            df.agg(F.expr(f"array({structs})").alias("summaries"))
+            .select(F.posexplode("summaries").alias("place", "summary"))
+            .select(_name_at(names, "place"), "summary.*")
+        )
+
+    if not columns:
+        return summarise([]).limit(0)
+    return union_all(map(summarise, column_groups(columns, 2 * COLUMNS_PER_SCAN // len(aggregates))))
+
+
+def _name_at(names: Sequence[str], place: str) -> Column:
+    return literal(list(names), "array<string>")[F.col(place)].alias("column_name")

@@ -5,17 +5,21 @@ file is read as lines, in as many blocks as it has splits. A line lies inside a
 if an odd number of quotes precedes it, which a running count tells without reading in sequence.
 
 The *lines* taken by this module have the columns ``source`` (the file), ``block`` and ``position``
-(together the order within the file) and ``line``.
+(together the order within the file) and ``line``. *Rows* are the result of :func:`assemble_rows`,
+and should be materialised, since they are read once for headers and once for data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewarden.functions.columns import literal
 from lakewarden.functions.csv_cells import has_odd_quotes, split_cells
 from lakewarden.operators.ordering import count_earlier
-from lakewarden.operators.sizing import lookup_join
+from lakewarden.operators.sizing import collect_metadata, lookup_join
 from lakewarden.scratch import materialize
 
 MAX_ROW_BYTES = 64 * 1024 * 1024
@@ -42,25 +46,41 @@ def assemble_rows(lines: DataFrame, max_row_bytes: int = MAX_ROW_BYTES) -> DataF
     return single_lines.unionByName(_join_pieces(counted.where(is_piece), max_row_bytes))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """Return ``source, record``: each data row as a map from header name to cell, in order.
+def csv_payloads(rows: DataFrame) -> DataFrame:
+    """Return ``source, data``: each data row as a JSON object of strings, in header order.
 
     An empty cell is ``""``, a missing one is null and surplus cells are dropped. A header name
     that comes again gets its position appended, as in ``note#7``.
     """
-    rows = materialize(assemble_rows(lines))
-    cells = rows.select("source", "is_header", "row", split_cells(F.col("row")).alias("cells"))
-    headers = materialize(
-        cells.where("is_header").select("source", _unique_names(F.col("cells")).alias("names"))
-    )
-    data = cells.where(~F.col("is_header")).select(
-        "source", "cells", F.spark_partition_id().alias("task")
-    )
-    width = F.size("names")
+    width = F.size("header")
     padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), width))
-    return lookup_join(data, headers, on=["source"], spread_by=["task"]).select(
-        "source", F.map_from_arrays("names", F.slice(padded, 1, width)).alias("record")
-    )
+    record = F.map_from_arrays("header", F.slice(padded, 1, width))
+    return _with_header(rows, _unique_names).select("source", F.to_json(record).alias("data"))
+
+
+def csv_fields(rows: DataFrame, names: Sequence[str], keep_empty: bool) -> DataFrame:
+    """Return ``source, data``: each data row as a struct of the named cells.
+
+    Where a name stands in the header is worked out once per file, not once per row.
+    """
+
+    def places(header: Column) -> Column:
+        wanted = literal(list(names), "array<string>")
+        return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+    def cell(place: Column) -> Column:
+        text = F.get("cells", place)
+        return text if keep_empty else F.when(text != "", text)
+
+    picked = _with_header(rows, places).select("source", F.transform("header", cell).alias("cells"))
+    data = F.struct(*(F.get("cells", i).alias(name) for i, name in enumerate(names)))
+    return picked.select("source", data.alias("data"))
+
+
+def header_names(rows: DataFrame) -> list[str]:
+    """Every name in the header of a file that has data rows, in order."""
+    names = _with_header(rows, F.array_distinct).select(F.explode("header")).distinct()
+    return sorted(name for (name,) in collect_metadata(names, "header names"))
 
 
 def csv_shapes(lines: DataFrame) -> DataFrame:
@@ -83,6 +103,16 @@ def csv_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(rows: DataFrame, prepare: Callable[[Column], Column]) -> DataFrame:
+    """Each data row's ``cells``, with what ``prepare`` makes of its file's ``header``."""
+    cells = split_cells(F.col("row"))
+    headers = rows.where("is_header").select("source", cells.alias("header"))
+    prepared = materialize(headers.withColumn("header", prepare(F.col("header"))))
+    data = rows.where(~F.col("is_header"))
+    joined = lookup_join(data, prepared, on=["source"], spread_by=[F.spark_partition_id()])
+    return joined.select("source", "header", cells.alias("cells"))
+
+
 def _join_pieces(pieces: DataFrame, max_row_bytes: int) -> DataFrame:
     """Join the lines from each odd-quoted line up to the next into one row."""
     pieces = pieces.withColumn("span", F.shiftright("odd_before", 1))

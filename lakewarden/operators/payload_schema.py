@@ -6,6 +6,7 @@ aggregates by field before anything is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -13,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.functions import strict_json
-from lakewarden.functions.columns import bind
+from lakewarden.functions import json_paths, strict_json
 from lakewarden.functions.dates import ingest_date
 from lakewarden.operators.payloads import MEMBERS, payload_fields, with_members
 from lakewarden.operators.sizing import collect_metadata
@@ -28,7 +28,6 @@ _SCALAR_TYPES = {
     "decimal": T.DecimalType(38),
     "double": T.DoubleType(),
 }
-_NODES = "array<struct<path:array<string>,token:string>>"
 
 
 class NoPayloadSchema(ValueError):
@@ -103,14 +102,9 @@ def payload_paths(raw: DataFrame) -> DataFrame:
 
     Paths read like ``/targets[]/gene``.
     """
-
-    def describe(node: Column) -> Column:
-        steps = F.transform(node["path"], lambda name: F.concat(F.lit("/"), name))
-        return F.concat_ws(" ", strict_json.kind(node["token"]), F.array_join(steps, "", "[]"))
-
-    found = with_members(raw).select(
-        "feed", F.transform(_all_nodes(F.col(MEMBERS)), describe).alias("found")
-    )
+    nodes = json_paths.all_values(F.col(MEMBERS))
+    findings = F.transform(nodes, lambda n: F.concat_ws(" ", strict_json.kind(n["token"]), n["path"]))
+    found = with_members(raw).select("feed", findings.alias("found"))
     # Listing each payload's distinct findings after all of them spares a distinct count.
     listed = found.select(
         "feed",
@@ -215,66 +209,30 @@ def _merged_type() -> Column:
     return F.when(agree, F.max(known)).otherwise("string")
 
 
-def _member_nodes(path: Column, members: Column) -> Column:
-    return F.transform(
-        F.map_entries(members),
-        lambda entry: F.struct(
-            F.array_append(path, strict_json.member_name(entry["key"])), entry["value"]
-        ),
-    ).cast(_NODES)
-
-
-def _child_nodes(node: Column) -> Column:
-    element_path = F.array_append(node["path"], F.lit(None).cast("string"))
-    element_nodes = F.transform(
-        strict_json.elements(node["token"]), lambda token: F.struct(element_path, token)
-    )
-    return F.coalesce(
-        _member_nodes(node["path"], strict_json.nested_members(node["token"])),
-        element_nodes.cast(_NODES),
-        F.array().cast(_NODES),
-    )
-
-
-def _all_nodes(members: Column) -> Column:
-    """Every value below an object as ``(path, token)``; a null step in a path is a list element.
-
-    The walk goes level by level inside the row, so any depth costs one scan and no shuffle. A
-    payload cannot be deeper than it has opening brackets.
-    """
-    text = F.array_join(F.map_values(members), "")
-    without_brackets = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    levels = F.array_repeat(F.lit(0), F.octet_length(text) - F.octet_length(without_brackets))
-
-    def state(done: Column, level: Column) -> Column:
-        return F.struct(done.alias("done"), level.alias("level"))
-
-    return F.aggregate(
-        levels,
-        state(F.array().cast(_NODES), _member_nodes(F.array().cast("array<string>"), members)),
-        lambda walk, _: F.when(F.size(walk["level"]) == 0, walk).otherwise(
-            state(
-                F.concat(walk["done"], walk["level"]),
-                F.flatten(F.transform(walk["level"], _child_nodes)),
-            )
-        ),
-        lambda walk: F.concat(walk["done"], walk["level"]),
-    )
-
-
 def _path_types(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    members = strict_json.object_members(F.col("data").cast("string"))
+    """The merged type of each top-level ``field`` and of each ``path`` below it."""
+    token = F.col("token")
+    # Names are spelled in hexadecimal, so that none can be mistaken for a step of the path.
+    nested = F.when(strict_json.is_nested(token), json_paths.value_and_below(token, spell=F.hex))
     return (
-        df.select(*by, F.inline(bind(members, _all_nodes)))
-        .select(*by, "path", strict_json.value_type(F.col("token")).alias("type"))
+        payload_fields(df, keep=by)
+        .select(*by, "field", "token", F.explode_outer(nested).alias("node"))
+        .select(*by, "field", "node.path", F.nvl2("node", "node.token", "token").alias("token"))
+        .select(*by, "field", "path", strict_json.value_type(token).alias("type"))
         .distinct()
-        .groupBy(*by, "path")
+        .groupBy(*by, "field", F.coalesce("path", F.lit("")).alias("path"))
         .agg(_merged_type().alias("type"))
     )
 
 
+def _steps(row: Row) -> tuple[str | None, ...]:
+    """The names along a path, with None for the step into a list."""
+    below = re.finditer(r"/([0-9A-F]*)|\[\]", row.path)
+    return row.field, *(None if s[1] is None else bytes.fromhex(s[1]).decode() for s in below)
+
+
 def _build_schema(paths: Iterable[Row]) -> T.StructType:
-    types = {tuple(row.path): row.type for row in paths}
+    types = {_steps(row): row.type for row in paths}
     names = defaultdict(list)
     for *parent, name in types:
         if name is not None:

@@ -9,14 +9,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import column, finite, text_columns
+from lakewarden.functions.columns import finite, text_columns
 from lakewarden.operators.cells import text_cells
 from lakewarden.operators.sizing import metadata_table
-from lakewarden.quality.profile import (
-    MAX_CATEGORIES,
-    column_statistics,
-    low_cardinality_candidates,
-)
+from lakewarden.quality.profile import MAX_CATEGORIES, low_cardinality_candidates
 
 _HASH_BUCKETS = 2**14
 # Keeps a value that lies exactly on a bound from being lost to floating-point noise.
@@ -86,8 +82,7 @@ def distribution_drift(
     ``distance`` is the total variation distance, with null as a value of its own. The result is
     empty unless both sides have rows.
     """
-    baseline_text = df.where(is_baseline).select(*map(column, text_columns(df)))
-    candidates = low_cardinality_candidates(column_statistics(baseline_text), limit)
+    candidates = low_cardinality_candidates(df.where(is_baseline), text_columns(df), limit)
     flagged = df.withColumn("_is_baseline", is_baseline.eqNullSafe(True))
     sides = [
         F.count_if("_is_baseline").alias("before"),

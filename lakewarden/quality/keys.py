@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column
-from lakewarden.operators.cells import column_groups
-from lakewarden.operators.sizing import collect_metadata, metadata_table, use_all_cores
+from lakewarden.operators.sizing import collect_metadata, metadata_table
 
 ColumnSet = frozenset[str]
 
-_SKETCHES_PER_SCAN = 128
-_SKETCH_SIZE_LOG2 = 14
+_SKETCH_SIZE = 8192
 
 
 def key_distinctness(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -61,17 +59,16 @@ def discover_keys(
     everything = frozenset(candidates)
     counts = _estimate_all_subsets(df, candidates)
     counted: set[ColumnSet] = set()
-    smallest: list[ColumnSet] = []
-    while counts[everything]:
-        near = {s for s, count in counts.items() if count / counts[everything] >= least_coverage}
+    while True:
+        near = {s for s, n in counts.items() if n / max(counts[everything], 1) >= least_coverage}
         others = counts.keys() - near
         smallest = [s for s in near if not any(other < s for other in near)]
         largest = [s for s in others if not any(other > s for other in others)]
         unproven = list({everything, *smallest, *largest} - counted)
         if not unproven:
             break
-        exact = _combinations(df, unproven).groupBy("set_no").count()
-        counts.update({unproven[i]: count for i, count in collect_metadata(exact, "column sets")})
+        exact = dict(collect_metadata(_combinations(df, unproven).groupBy("set_no").count(), "sets"))
+        counts.update({names: exact.get(number, 0) for number, names in enumerate(unproven)})
         counted.update(unproven)
     keys = [
         {
@@ -104,13 +101,24 @@ def _combinations(df: DataFrame, column_sets: Sequence[Collection[str]]) -> Data
 
 
 def _estimate_all_subsets(df: DataFrame, candidates: Sequence[str]) -> dict[ColumnSet, int]:
-    alias = {name: f"hash_{i}" for i, name in enumerate(candidates)}
-    hashes = use_all_cores(df.select(*(F.xxhash64(column(n)).alias(alias[n]) for n in candidates)))
-    subsets = [s for size in range(len(candidates)) for s in combinations(candidates, size + 1)]
-    estimates = {}
-    for group in column_groups(subsets, _SKETCHES_PER_SCAN):
-        hashed = (f"xxhash64({', '.join(alias[name] for name in names)})" for names in group)
-        sketches = (f"hll_sketch_agg({value}, {_SKETCH_SIZE_LOG2})" for value in hashed)
-        row = hashes.selectExpr(*(f"hll_sketch_estimate({s})" for s in sketches)).first()
-        estimates.update(zip(map(frozenset, group), row))
-    return estimates
+    """Estimate each subset's combinations from those few whose hash starts with enough zeros.
+
+    A subset's hash is the XOR of its columns' hashes, so all subsets cost little more than one.
+    """
+    everything = df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*map(column, candidates)))))
+    zeros = (everything.first()[0] // _SKETCH_SIZE).bit_length()
+    places = range(len(candidates))
+    subsets = [subset for size in places for subset in combinations(places, size + 1)]
+    hashes = df.select(*(F.xxhash64(F.lit(i), column(candidates[i])).alias(f"h{i}") for i in places))
+    subset_hashes = ", ".join(" ^ ".join(f"h{i}" for i in subset) for subset in subsets)
+    sketches = (
+        hashes.selectExpr(f"posexplode(array({subset_hashes})) AS (set_no, hash)")
+        .where(F.shiftrightunsigned("hash", 1) <= (2**63 - 1) >> zeros)
+        .groupBy("set_no")
+        .agg(F.count_distinct("hash"))
+    )
+    kept = dict(collect_metadata(sketches, "column sets"))
+    return {
+        frozenset(candidates[i] for i in subset): kept.get(number, 0) << zeros
+        for number, subset in enumerate(subsets)
+    }

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column, fingerprint, literal, quoted
-from lakewarden.operators.cells import union_all
+from lakewarden.operators.cells import column_groups, union_all
 from lakewarden.quality.row_tests import RowTest
 
+METRICS_PER_SCAN = 48
+
 
 class State(Enum):
     """What a metric keeps while it scans rows."""
@@ -63,11 +65,12 @@ def compliance(name: str, predicate: str) -> Metric:
     """The share of rows for which a SQL predicate is true. Null does not count as true."""
 
     def count(df: DataFrame) -> Column | None:
+        matching = F.count_if(F.expr(predicate))
         try:
-            df.where(predicate)
+            df.agg(matching)
         except AnalysisException:
             return None
-        return F.count_if(F.expr(predicate))
+        return matching
 
     return Metric("Column", name, "Compliance", State.SHARE, predicate, count)
 
@@ -108,9 +111,10 @@ def distinct_metrics(metrics: Iterable[Metric]) -> list[Metric]:
 def measure(df: DataFrame, metrics: Iterable[Metric], by: Sequence[str] = ()) -> DataFrame:
     """Measure each metric once, on the whole table or on each group of ``by``.
 
-    All metrics share one aggregation, except that each distinctness needs its own shuffle. Returns
-    ``by, metric_no, entity, instance, name, row_count, tally, value``, where ``tally`` is the count
-    behind the value. Both are null for a metric that cannot be computed, as is a ratio over zero.
+    Neighbouring metrics share one aggregation, which reads only their columns; each distinctness
+    needs a shuffle of its own. Returns ``by, metric_no, entity, instance, name, row_count, tally,
+    value``, where ``tally`` is the count behind the value. Both are null for a metric that cannot
+    be computed, and a ratio over zero is null too.
     """
     metrics = distinct_metrics(metrics)
     separate = {
@@ -141,17 +145,20 @@ def _shared_tallies(df: DataFrame, metrics: Sequence[Metric], by: Sequence[str])
             return F.lit(None)
         return F.hll_sketch_estimate(state) if metric.state is State.SKETCH else state
 
+    def tally_together(numbers: Sequence[int]) -> DataFrame:
+        tallies = F.array(*(tally(metrics[number]) for number in numbers)).cast("array<bigint>")
+        return (
+            df.groupBy(*groups)
+            .agg(F.count("*").alias("row_count"), tallies.alias("_tallies"))
+            .select(*groups, "row_count", F.posexplode("_tallies").alias("metric_no", "tally"))
+            .withColumn("metric_no", F.col("metric_no") + min(numbers, default=0))
+        )
+
     groups = [column(name) for name in by]
+    scans = list(column_groups(range(len(metrics)), METRICS_PER_SCAN)) or [[]]
     is_share = literal([metric.state is State.SHARE for metric in metrics], "array<boolean>")
-    return (
-        df.groupBy(*groups)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.array(*map(tally, metrics)).cast("array<bigint>").alias("_tallies"),
-        )
-        .select(*groups, "row_count", F.posexplode("_tallies").alias("metric_no", "tally"))
-        .withColumn("base", F.when(is_share[F.col("metric_no")], F.col("row_count")).otherwise(1))
-    )
+    base = F.when(is_share[F.col("metric_no")], F.col("row_count")).otherwise(1)
+    return union_all(map(tally_together, scans)).withColumn("base", base)
 
 
 def _distinct_tally(

@@ -1,36 +1,31 @@
 """Column profiles for tables of any schema and width.
 
-A profile takes two scans. The first reduces every column to a few counts and a sketch. The second
-counts values, but only in columns that the sketch shows to have few, so no column of identifiers or
-free text is ever shuffled.
+A profile takes two scans. The first only sketches how many distinct values each column has. In the
+second, text that repeats is counted by value and then examined once per value, while identifiers
+and free text are examined cell by cell and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden.functions import text
-from lakewarden.functions.columns import (
-    column,
-    fingerprint,
-    finite,
-    is_scalar,
-    literal,
-    text_columns,
-)
-from lakewarden.operators.cells import column_groups, text_cells, union_all
+from lakewarden.functions.columns import is_scalar, literal, text_columns
+from lakewarden.operators.cells import aggregate_columns, text_cells, union_all
 from lakewarden.operators.payloads import payload_columns
 from lakewarden.operators.sizing import collect_metadata, metadata_table
 from lakewarden.quality import metrics
-from lakewarden.scratch import materialize
 
 MAX_CATEGORIES = 120
 """The most distinct values that a column may have to get a histogram."""
 
+MAX_COUNTED_VALUES = 20_000
+"""The most distinct values for which counting a column's values is cheaper than examining cells."""
+
 _CLASS_COUNTS = {
     "Integral": "integral_count",
     "Fractional": "fractional_count",
@@ -40,6 +35,24 @@ _CLASS_COUNTS = {
 # A sketch is never off by a factor of two; the exact limit is applied to the exact counts.
 _SHORTLIST_MARGIN = 2
 
+# A part summarises some cells of one column that are all of one class. Parts merge into a profile.
+_PART = (
+    "column_name string, value string, type_class string, cells bigint, filled bigint, "
+    "negatives bigint, oversized bigint, numbers bigint, minimum double, maximum double, "
+    "total double, variance double"
+)
+_FINITE = "if(abs(double({0})) < double('inf'), double({0}), NULL)"
+_ANY_COLUMN_PART = {"cells": "count(*)", "filled": "count({0})"}
+_NUMERIC_COLUMN_PART = {
+    **_ANY_COLUMN_PART,
+    "negatives": "count_if({0} < 0)",
+    "numbers": f"count({_FINITE})",
+    "minimum": f"min({_FINITE})",
+    "maximum": f"max({_FINITE})",
+    "total": f"sum({_FINITE})",
+    "variance": f"var_pop({_FINITE})",
+}
+
 
 def completeness_profile(df: DataFrame, nested: bool = False) -> DataFrame:
     """Per column, and per struct field if ``nested``: ``row_count, non_null, completeness``."""
@@ -79,54 +92,53 @@ def sampled_completeness(df: DataFrame, fraction: float, seed: int) -> DataFrame
     )
 
 
-def column_statistics(df: DataFrame) -> DataFrame:
-    """One row per column, from a single scan.
+def cardinalities(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column, by default every scalar one: ``non_null`` and ``approx_distinct``."""
+    if columns is None:
+        columns = [field.name for field in df.schema if is_scalar(field.dataType)]
+    estimate = "hll_sketch_estimate(hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0}))))"
+    return aggregate_columns(df, columns, {"non_null": "count({0})", "approx_distinct": estimate})
+
+
+def low_cardinality_candidates(
+    df: DataFrame, columns: Sequence[str] | None = None, limit: int = MAX_CATEGORIES
+) -> list[str]:
+    """The columns that may have from 1 to ``limit`` distinct values, going by their sketches."""
+    return _with_at_most(_estimates(df, columns), _SHORTLIST_MARGIN * limit)
+
 
-    Holds the column's completeness, the counts per type class with the ``inferred_type``, the
-    estimated distinct values, and a summary of its numbers. Text counts as a number if it is a
-    plain numeral, and a typed value if it is finite.
+def column_statistics(df: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """One row per column, from a single scan that shuffles only a few numbers.
+
+    Holds the column's completeness, the counts per type class with the ``inferred_type``, and a
+    summary of its numbers. Text is a number if it is a plain numeral, a typed value if it is finite.
     """
-    value_class, number = F.col("type_class"), F.col("number")
-    names = text_columns(df)
-    typed = [field for field in df.schema if field.name not in names]
-    # One uncounted cell per column gives every column a row even if the table has none.
-    placeholders = metadata_table(
-        df.sparkSession, [{"column_name": name} for name in df.columns], "column_name string"
-    )
-    cells = union_all(
-        [_classified_text(df, names), *(_classified_values(df, g) for g in column_groups(typed))]
-    )
-    counts = (
-        cells.withColumn("counted", F.lit(True))
-        .unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.count("counted").alias("row_count"),
-            F.count(value_class).alias("non_null"),
-            *(F.count_if(value_class == c).alias(name) for c, name in _CLASS_COUNTS.items()),
-            F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint")).alias("approx_distinct"),
-            F.count_if("is_negative").alias("negatives"),
-            F.count_if("is_oversized").alias("oversized_integers"),
-            F.count(number).alias("numbers"),
-            F.min(number).alias("minimum"),
-            F.max(number).alias("maximum"),
-            F.avg(number).alias("mean"),
-            F.sum(number).alias("total"),
-            F.stddev_pop(number).alias("stddev"),
-        )
-    )
-    return counts.withColumns(
+    fields = [field for field in df.schema if columns is None or field.name in columns]
+    return _merge_parts(_parts(df, fields, counted=(), listed=()), fields).drop("histogram")
+
+
+def profile(df: DataFrame, limit: int = MAX_CATEGORIES) -> DataFrame:
+    """:func:`column_statistics` with ``approx_distinct`` and, if categorical, a ``histogram``.
+
+    A column is categorical if its inferred type is String and it has at most ``limit`` values. The
+    histogram lists ``value`` and ``occurrences``, commonest first and ties in code point order.
+    """
+    estimates = _estimates(df)
+    listed = _with_at_most(estimates, _SHORTLIST_MARGIN * limit)
+    counted = {*listed, *_with_at_most(estimates, MAX_COUNTED_VALUES)}
+    is_categorical = (F.col("inferred_type") == "String") & F.size("histogram").between(1, limit)
+    fields = df.schema.fields
+    return _merge_parts(_parts(df, fields, counted, listed), fields).withColumns(
         {
-            "is_text": ~F.col("column_name").isin([field.name for field in typed]),
-            "completeness": F.try_divide("non_null", "row_count"),
-            "inferred_type": _inferred_type(),
+            "approx_distinct": literal(estimates, "map<string,bigint>")[F.col("column_name")],
+            "histogram": F.when(is_categorical, F.col("histogram")),
         }
     )
 
 
 def type_counts(df: DataFrame) -> DataFrame:
     """Per text column, how many values are null or look like each type, and the type inferred."""
-    return column_statistics(df.select(*map(column, text_columns(df)))).select(
+    return column_statistics(df, text_columns(df)).select(
         "column_name",
         (F.col("row_count") - F.col("non_null")).alias("unknown_count"),
         *_CLASS_COUNTS.values(),
@@ -136,7 +148,7 @@ def type_counts(df: DataFrame) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its numbers summarised, and how many other values were ``skipped``."""
-    return column_statistics(df.select(*map(column, columns))).select(
+    return column_statistics(df, columns).select(
         "column_name",
         "numbers",
         (F.col("non_null") - F.col("numbers")).alias("skipped"),
@@ -144,21 +156,15 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def low_cardinality_candidates(statistics: DataFrame, limit: int = MAX_CATEGORIES) -> list[str]:
-    """The columns that may have from 1 to ``limit`` distinct values, going by their sketches."""
-    likely = statistics.where(F.col("approx_distinct").between(1, _SHORTLIST_MARGIN * limit))
-    return sorted(name for (name,) in collect_metadata(likely.select("column_name"), "columns"))
-
-
 def value_histogram(
     df: DataFrame, columns: Sequence[str] | None = None, limit: int = MAX_CATEGORIES
 ) -> DataFrame:
     """Count and share of every value, null included, in columns with 1 to ``limit`` values."""
-    chosen = df if columns is None else df.select(*map(column, columns))
-    candidates = low_cardinality_candidates(column_statistics(chosen), limit)
     per_column = Window.partitionBy("column_name")
     return (
-        _value_counts(df, candidates)
+        text_cells(df, low_cardinality_candidates(df, columns, limit))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("occurrences"))
         .withColumns(
             {
                 "share": F.col("occurrences") / F.sum("occurrences").over(per_column),
@@ -170,26 +176,6 @@ def value_histogram(
     )
 
 
-def profile(df: DataFrame, limit: int = MAX_CATEGORIES) -> DataFrame:
-    """:func:`column_statistics` plus, for categorical columns, their ``histogram``.
-
-    A column is categorical if its inferred type is String and it has at most ``limit`` values. The
-    histogram lists ``value`` and ``occurrences``, commonest first and ties in code point order.
-    """
-    statistics = materialize(column_statistics(df))
-    candidates = low_cardinality_candidates(statistics.where("inferred_type = 'String'"), limit)
-    entry = F.struct((-F.col("occurrences")).alias("rank"), "value", "occurrences")
-    ranked = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e.dropFields("rank"))
-    histograms = (
-        _value_counts(df, candidates)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(ranked.alias("histogram"))
-        .where(F.size("histogram") <= limit)
-    )
-    return statistics.join(histograms, "column_name", "left")
-
-
 def storable_types(df: DataFrame) -> dict[str, str]:
     """For each text column, the one of bigint, double, boolean and string that all values fit."""
     inferred = F.col("inferred_type")
@@ -199,7 +185,7 @@ def storable_types(df: DataFrame) -> dict[str, str]:
         .when(inferred == "Boolean", "boolean")
         .otherwise("string")
     )
-    statistics = column_statistics(df.select(*map(column, text_columns(df))))
+    statistics = column_statistics(df, text_columns(df))
     return dict(collect_metadata(statistics.select("column_name", stored), "columns"))
 
 
@@ -210,44 +196,131 @@ def _typed_paths(schema: T.StructType, *parent: str) -> Iterator[tuple[tuple[str
             yield from _typed_paths(field.dataType, *parent, field.name)
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = text_cells(df, columns)
-    return cells.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
+def _estimates(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, int]:
+    sketched = cardinalities(df, columns).select("column_name", "approx_distinct")
+    return dict(collect_metadata(sketched, "columns"))
+
 
+def _with_at_most(estimates: Mapping[str, int], values: int) -> list[str]:
+    return sorted(name for name, estimate in estimates.items() if 1 <= estimate <= values)
 
-def _classified_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
+
+def _parts(
+    df: DataFrame,
+    fields: Sequence[T.StructField],
+    counted: Collection[str],
+    listed: Sequence[str],
+) -> DataFrame:
+    """Summarise each column in the way that suits it. Parts of ``listed`` ones keep their value."""
+    texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
+    others = [f.name for f in fields if f.name not in {*texts, *numeric}]
+    # An empty part gives every column a row, even if the table has none.
+    empty = [{"column_name": field.name} for field in fields]
+    parts = [metadata_table(df.sparkSession, empty, _PART)]
+    if repeating := [name for name in texts if name in counted]:
+        parts.append(_part_per_value(text_cells(df, repeating), listed))
+    if diverse := [name for name in texts if name not in counted]:
+        parts.append(_part_per_class(text_cells(df, diverse)))
+    if numeric:
+        parts.append(aggregate_columns(df, numeric, _NUMERIC_COLUMN_PART))
+    if others:
+        parts.append(aggregate_columns(df, others, _ANY_COLUMN_PART))
+    return union_all(parts)
+
+
+def _examine(cells: DataFrame) -> DataFrame:
     value, value_class = F.col("value"), F.col("type_class")
     is_number = value_class.isin("Integral", "Fractional")
     is_negative = value.startswith("-") & ~text.matches(value, text.NON_NEGATIVE_NUMERAL)
-    is_oversized = (F.octet_length(value) > 18) & (value_class == "Integral")
+    is_long_integer = (F.octet_length(value) > 18) & (value_class == "Integral")
+    return cells.withColumn("type_class", text.type_class(value)).withColumns(
+        {
+            "number": F.when(is_number, value.try_cast("double")),
+            "is_negative": is_number & is_negative,
+            "is_oversized": is_long_integer & value.try_cast("bigint").isNull(),
+        }
+    )
+
+
+def _part_per_value(cells: DataFrame, listed: Sequence[str]) -> DataFrame:
+    count, number = F.col("count"), F.col("number")
+    is_listed = F.array_contains(literal(list(listed), "array<string>"), F.col("column_name"))
+    return _examine(cells.groupBy("column_name", "value").count()).select(
+        "column_name",
+        F.when(is_listed, F.col("value")).alias("value"),
+        "type_class",
+        count.alias("cells"),
+        F.when(F.col("type_class").isNotNull(), count).alias("filled"),
+        F.when(F.col("is_negative"), count).alias("negatives"),
+        F.when(F.col("is_oversized"), count).alias("oversized"),
+        F.when(number.isNotNull(), count).alias("numbers"),
+        number.alias("minimum"),
+        number.alias("maximum"),
+        (number * count).alias("total"),
+        F.lit(0.0).alias("variance"),
+    )
+
+
+def _part_per_class(cells: DataFrame) -> DataFrame:
     return (
-        text_cells(df, names)
-        .withColumn("type_class", text.type_class(value))
-        .select(
-            "column_name",
-            "type_class",
-            F.when(is_number, value.try_cast("double")).alias("number"),
-            (is_number & is_negative).alias("is_negative"),
-            (is_oversized & value.try_cast("bigint").isNull()).alias("is_oversized"),
-            fingerprint(value).alias("fingerprint"),
+        _examine(cells)
+        .groupBy("column_name", "type_class")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count("type_class").alias("filled"),
+            F.count_if("is_negative").alias("negatives"),
+            F.count_if("is_oversized").alias("oversized"),
+            F.count("number").alias("numbers"),
+            F.min("number").alias("minimum"),
+            F.max("number").alias("maximum"),
+            F.sum("number").alias("total"),
+            F.var_pop("number").alias("variance"),
         )
     )
 
 
-def _classified_values(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    def cell(field: T.StructField) -> Column:
-        value, data_type = column(field.name), field.dataType
-        number = value if isinstance(data_type, T.NumericType) else F.lit(None)
-        hashable = value if is_scalar(data_type) else value.cast("string")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.when(value.isNotNull(), _declared_class(data_type)).alias("type_class"),
-            finite(number).alias("number"),
-            (number < 0).alias("is_negative"),
-            fingerprint(hashable).alias("fingerprint"),
-        )
+def _merge_parts(parts: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    def total(count: Column | str) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
 
-    return df.select(F.inline(F.array(*map(cell, fields))), F.lit(False).alias("is_oversized"))
+    typed = [field for field in fields if not isinstance(field.dataType, T.StringType)]
+    classes = literal({f.name: _declared_class(f.dataType) for f in typed}, "map<string,string>")
+    declared_class = classes[F.col("column_name")]
+    value_class, filled, numbers = F.col("type_class"), F.col("filled"), F.col("numbers")
+
+    whole_column = Window.partitionBy("column_name")
+    mean = F.try_divide(F.sum("total").over(whole_column), F.sum(numbers).over(whole_column))
+    # Each part adds its own variance and its distance from the column's mean.
+    squares = numbers * (F.col("variance") + (F.try_divide("total", numbers) - F.col("mean")) ** 2)
+
+    entry = F.struct((-filled).alias("rank"), "value", filled.alias("occurrences"))
+    ranked = F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), entry)))
+    return (
+        parts.withColumns({"type_class": F.coalesce(value_class, declared_class), "mean": mean})
+        .groupBy("column_name")
+        .agg(
+            total("cells").alias("row_count"),
+            total(filled).alias("non_null"),
+            *(total(F.when(value_class == c, filled)).alias(n) for c, n in _CLASS_COUNTS.items()),
+            total("negatives").alias("negatives"),
+            total("oversized").alias("oversized_integers"),
+            total(numbers).alias("numbers"),
+            F.min("minimum").alias("minimum"),
+            F.max("maximum").alias("maximum"),
+            F.max("mean").alias("mean"),
+            F.sum("total").alias("total"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(numbers))).alias("stddev"),
+            F.transform(ranked, lambda e: e.dropFields("rank")).alias("histogram"),
+        )
+        .withColumns(
+            {
+                "is_text": declared_class.isNull(),
+                "completeness": F.try_divide("non_null", "row_count"),
+                "inferred_type": _inferred_type(),
+            }
+        )
+    )
 
 
 def _declared_class(data_type: T.DataType) -> str:

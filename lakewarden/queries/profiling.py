@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import column, is_scalar
 from lakewarden.functions.dates import ingest_date
 from lakewarden.operators.cells import union_all
 from lakewarden.quality import distributions, keys, metrics, profile, states
@@ -84,9 +83,7 @@ FROM {sql.cells("verdicts")} GROUP BY column_name
 
 def approx_distinct_counts(spark: SparkSession, lake: str) -> DataFrame:
     """The estimated cardinality of every scalar column of the lab results."""
-    results = table(spark, lake, "lab_results")
-    scalars = results.select(*(column(f.name) for f in results.schema if is_scalar(f.dataType)))
-    return profile.column_statistics(scalars).select("column_name", "non_null", "approx_distinct")
+    return profile.cardinalities(table(spark, lake, "lab_results"))
 
 
 def text_type_counts(spark: SparkSession, lake: str) -> DataFrame:

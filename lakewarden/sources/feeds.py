@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.operators.csv_rows import csv_records, csv_shapes
+from lakewarden.operators import csv_rows
 from lakewarden.operators.payloads import flatten_payload
-from lakewarden.operators.sizing import collect_metadata, lookup_join
+from lakewarden.operators.sizing import lookup_join
+from lakewarden.scratch import materialize
 from lakewarden.session import default_settings
 from lakewarden.sources.storage import Location
 
@@ -38,14 +39,13 @@ def scan_files(
     location = Location(spark, path)
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if streaming else spark.read
     text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
-    folder_depth = location.depth() - location.is_file()
-    below_folder = F.regexp_replace(
-        "_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/", ""
-    )
+    folder = location.parent() if location.is_file() else location
+    encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
-        F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("source"),
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
         line.alias("line"),
     )
@@ -59,8 +59,7 @@ def file_payloads(scan: DataFrame, format: str | None = None) -> DataFrame:
     lines = scan.where(~is_csv).select("source", F.col("line").alias("data"))
     if format == "lines":
         return lines
-    rows = _csv_records(scan.where(is_csv)).select("source", F.to_json("record").alias("data"))
-    return rows.unionByName(lines)
+    return csv_rows.csv_payloads(_assemble(scan.where(is_csv))).unionByName(lines)
 
 
 def read_feed(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
@@ -82,15 +81,9 @@ def read_csv_feed(
         columns: The fields to keep. By default, every name in any header of a file with rows.
         keep_empty: Keep empty cells as ``""`` rather than as null.
     """
-    records = _csv_records(scan_files(spark, path, name_pattern=CSV_NAMES))
-    if columns is None:
-        names = records.select(F.explode(F.map_keys("record"))).distinct()
-        columns = sorted(name for (name,) in collect_metadata(names, "header names"))
-    cells = [F.col("record")[name] for name in columns]
-    if not keep_empty:
-        cells = [F.nullif(cell, F.lit("")) for cell in cells]
-    data = F.struct(*(cell.alias(name) for cell, name in zip(cells, columns)))
-    return flatten_payload(records.select("source", data.alias("data")), reserved=())
+    rows = _assemble(scan_files(spark, path, name_pattern=CSV_NAMES))
+    names = csv_rows.header_names(rows) if columns is None else columns
+    return flatten_payload(csv_rows.csv_fields(rows, names, keep_empty), reserved=())
 
 
 def lines_of_format(files: DataFrame, lines: DataFrame, format: str) -> DataFrame:
@@ -113,13 +106,14 @@ def validate_files(
         F.col("line_no").alias("position"),
         "line",
     )
+    shapes = csv_rows.csv_shapes(csv_lines).withColumnRenamed("source", "file_id")
     line_counts = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
     records = F.when(F.col("format") == "csv", F.col("record_count")).otherwise(F.col("line_count"))
     is_ragged = F.col("short_rows") + F.col("long_rows") > 0
     return (
         files.select("file_id", feed_format(F.col("object_key")).alias("format"))
         .join(line_counts, "file_id", "left")
-        .join(csv_shapes(csv_lines).withColumnRenamed("source", "file_id"), "file_id", "left")
+        .join(shapes, "file_id", "left")
         .fillna(0, ["line_count", "record_count", "short_rows", "long_rows"])
         .select(
             "file_id",
@@ -134,9 +128,10 @@ def validate_files(
     )
 
 
-def _csv_records(scan: DataFrame) -> DataFrame:
+def _assemble(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     # The files are scanned twice and must be split alike, even if executors come or go meanwhile.
     split_count = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, split_count):
-        return csv_records(scan.withColumn("position", F.monotonically_increasing_id()))
+        lines = scan.withColumn("position", F.monotonically_increasing_id())
+        return materialize(csv_rows.assemble_rows(lines))

@@ -30,9 +30,13 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._files.makeQualified(self._path).depth()
+    def parent(self) -> Location:
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def uri(self) -> str:
+        """The full, URL-encoded path, as Spark spells it in ``_metadata.file_path``."""
+        qualified = Location(self.spark, self._files.makeQualified(self._path).toString())
+        return qualified._path.toUri().toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder."""
@@ -57,7 +61,7 @@ class Location:
 
     def create(self, text: str) -> None:
         """Create the file so that it appears whole or not at all."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = self.parent() / f".{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())

@@ -32,7 +32,7 @@ ODD_PAYLOADS = [
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},{"end":null}]'),
     *('{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":+1}', '{"a":1.}', '{"a":.5}', '{"a":tru}'),
     *('{"a":NaN}', '{"a":-Infinity}', '{"a":[1,]}', '{"a":"\\x"}', '{"a":"\\u12"}', '{"a":1}/**/'),
-    *('{"a":"line\nbreak"}', '{"a":"\\x","b":"y"}', '﻿{"a":1}', '\x0c{"a":1}', '{"a":1}\x00'),
+    *('{"a":"line\nbreak"}', '{"a":"\\x","b":"y"}', '\ufeff{"a":1}', '\x0c{"a":1}', '{"a":1}\x00'),
     *('{"a":1,"a":"two"}', '{"a":1,"a":null}', '{"a":1,"\\u0061":2}', '{"a":1,"A":2}', '{"":0}'),
     *('{"a":"7","b":7}', '{"a":" padded "," a":""}', '{"a":"true","b":true}', '{"a":"{}","b":{}}'),
     *('{"a":"\\\\","b":"\\"","c":"\\\\\\""}', '{"a":"\\u00e9\\n🧪"}', '{"end":null}', '{"a.b`":1}'),

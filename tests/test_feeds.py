@@ -35,7 +35,7 @@ def random_csv(seed, rows):
 
 def test_csv_rows_are_matched_to_their_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(REPORTS)
-    (tmp_path / "b+c %20.CSV").write_bytes('﻿"cases",region\r\n" 3",""\r\n'.encode())
+    (tmp_path / "b+c %20.CSV").write_bytes('\ufeff"cases",region\r\n" 3",""\r\n'.encode())
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "header.csv").write_text("never,used\n")
     (tmp_path / "other.log").write_text("not,csv\n1,2\n")
@@ -83,6 +83,14 @@ def test_only_the_suffix_or_the_caller_decides_the_format(spark, tmp_path):
         feeds.read_feed(spark, str(tmp_path), "xml")
 
 
+@pytest.mark.parametrize("spelling", ["{}", "{}/", "file:{}", "file://{}"])
+def test_sources_are_relative_however_the_folder_is_spelled(spark, tmp_path, spelling):
+    folder = tmp_path / "old é 🧪"
+    (folder / "a b").mkdir(parents=True)
+    (folder / "a b" / "c.log").write_text("x")
+    assert_rows(feeds.read_line_feed(spark, spelling.format(folder)), [("a b/c.log", "x")])
+
+
 def test_a_repeated_header_name_loses_no_cell(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,x\n1,2\n")
     assert feeds.read_feed(spark, str(tmp_path)).first().data == '{"x":"1","x#2":"2"}'

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import statistics
 from itertools import combinations
 
 import pytest
@@ -52,6 +53,26 @@ def test_every_type_can_be_profiled_with_or_without_rows(spark):
     assert_rows(profile.profile(df.limit(0)).select(facts), [(c, 0, "Unknown") for c in df.columns])
 
 
+@pytest.mark.parametrize("counted_values", [0, 10_000])
+def test_counting_values_and_examining_cells_agree(spark, monkeypatch, counted_values):
+    monkeypatch.setattr(profile, "MAX_COUNTED_VALUES", counted_values)
+    numbers = [i * i - 9 for i in range(300)] + [7] * 200
+    df = frame(spark, "n string", [(None,), *((str(n),) for n in numbers)])
+    measures = "non_null inferred_type negatives minimum maximum mean stddev histogram".split()
+    spread = statistics.fmean(numbers), statistics.pstdev(numbers)
+    assert_rows(
+        profile.profile(df).select(measures),
+        [(500, "Integral", 3, -9.0, float(max(numbers)), *spread, None)],
+    )
+
+
+def test_a_wide_table_is_profiled_in_groups_of_columns(spark):
+    df = spark.range(100).selectExpr(*(f"if(id < {i}, 'v', NULL) AS c{i}" for i in range(1, 101)))
+    expected = [(f"c{i}", i) for i in range(1, 101)]
+    assert_rows(profile.profile(df).selectExpr("column_name", "histogram[0].occurrences"), expected)
+    assert_rows(profile.completeness_profile(df).select("column_name", "non_null"), expected)
+
+
 def test_the_histogram_limit_is_exact(spark):
     df = spark.range(242).selectExpr(
         "nullif(id % 121, 120) AS fits", "id % 121 AS too_many", "string(NULL) AS blank"
@@ -119,9 +140,9 @@ def test_keys_are_compared_column_by_column(spark):
     )
 
 
-@pytest.mark.parametrize("sketch_size_log2", [14, 4])
-def test_key_discovery_is_exact_even_with_a_poor_sketch(spark, monkeypatch, sketch_size_log2):
-    monkeypatch.setattr(keys, "_SKETCH_SIZE_LOG2", sketch_size_log2)
+@pytest.mark.parametrize("sketch_size", [8192, 16])
+def test_key_discovery_is_exact_even_with_a_poor_sketch(spark, monkeypatch, sketch_size):
+    monkeypatch.setattr(keys, "_SKETCH_SIZE", sketch_size)
     chance = random.Random(5)
     widths = {"a": 900, "b": 40, "c": 30, "d": 4, "e": 2}
     rows = [[chance.choice([None, *range(w)]) for w in widths.values()] for _ in range(400)] * 2

@@ -84,5 +84,5 @@ def test_values_are_converted_only_if_they_fit(spark, data_type, cases):
 
 
 def test_only_json_white_space_is_blank(spark):
-    payloads = payload_frame(spark, [None, "", " \t\r\n", "\x0c", " ", " x"])
+    payloads = payload_frame(spark, [None, "", " \t\r\n", "\x0c", "\xa0", " x"])
     assert_rows(payloads.where(strict_json.is_blank(F.col("data"))).select("id"), [(0,), (1,), (2,)])
