@@ -1,7 +1,6 @@
-"""Listing the values inside a JSON payload, to any depth, as ``(path, token)`` nodes.
+"""The structure of a JSON payload: its shape, and the path of every value in it.
 
-The walk goes level by level inside the row, so it needs neither a shuffle nor a second scan. A path
-reads like ``/targets[]/gene``.
+A path reads like ``/targets[]/gene``.
 """
 
 from __future__ import annotations
@@ -17,34 +16,48 @@ Spelling = Callable[[Column], Column]
 
 _NODES = "array<struct<path:string,token:string>>"
 
+_STRING_BODY = r'[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+'
+_NAME = rf'"(?>{_STRING_BODY})"\s*+:'
+_DIGITS = "|".join(
+    [
+        r"(?<=[.eE+]|[eE]-)\d++",  # a fraction or an exponent
+        r"(?<=\d)\d",  # the next digit of a long integer, whose length decides its type
+        r"(?:0|[1-9]\d{0,17}+)(?!\d)",  # an integer that is sure to fit 64 bits
+        r"[1-8]|9(?=\d{19})",  # the first digit of a long one, unless its value decides its type
+    ]
+)
+_NEXT_VALUE = rf'\G((?:[^"\d]+|{_NAME})*+)(?:(")(?>{_STRING_BODY})"|{_DIGITS})'
 
-def all_values(members: Column, spell: Spelling = lambda name: name) -> Column:
-    """Every value below an object. ``spell`` says how a member's name appears in a path."""
-    nested_text = F.array_join(F.filter(F.map_values(members), strict_json.is_nested), "")
-    return _descend(_member_nodes(F.lit(""), members, spell), nested_text, spell)
 
+def shape(text: Column) -> Column:
+    """``text`` with every string value and every run of digits reduced to ``1``.
+
+    Names, nesting and value types stay, so millions of payloads come down to a few shapes. From the
+    first thing that is not valid JSON on, the text is left as it is, and so stays malformed.
+    """
+    return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\1$2")
 
-def value_and_below(token: Column, spell: Spelling = lambda name: name) -> Column:
-    """A value, under the empty path, and every value below it."""
-    return _descend(F.array(_node(F.lit(""), token)), token, spell)
 
+def all_values(members: Column, spell: Spelling = lambda name: name) -> Column:
+    """Every value below an object, to any depth, as a list of ``(path, token)``.
 
-def _descend(start: Column, text: Column, spell: Spelling) -> Column:
-    """``start`` and its descendants. JSON ``text`` is no deeper than it has opening brackets."""
-    without_brackets = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    levels = F.array_repeat(F.lit(0), F.octet_length(text) - F.octet_length(without_brackets))
+    The walk goes level by level inside the row. ``spell`` says how a name appears in a path.
+    """
+    # JSON is no deeper than it has opening brackets.
+    brackets = F.regexp_count(F.array_join(F.map_values(members), ""), F.lit(r"[{\[]"))
 
     def walk(done: Column, level: Column) -> Column:
         return F.struct(done.alias("done"), level.alias("level"))
 
+    def visited(state: Column) -> Column:
+        return F.concat(state["done"], state["level"])
+
     def step(state: Column, _: Column) -> Column:
         children = F.flatten(F.transform(state["level"], lambda node: _children(node, spell)))
         return F.when(F.size(state["level"]) == 0, state).otherwise(walk(visited(state), children))
 
-    def visited(state: Column) -> Column:
-        return F.concat(state["done"], state["level"])
-
-    return F.aggregate(levels, walk(F.array().cast(_NODES), start.cast(_NODES)), step, visited)
+    start = walk(F.array().cast(_NODES), _member_nodes(F.lit(""), members, spell).cast(_NODES))
+    return F.aggregate(F.array_repeat(F.lit(0), brackets), start, step, visited)
 
 
 def _children(node: Column, spell: Spelling) -> Column:

@@ -35,6 +35,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text, F.lit(_WHITE_SPACE)) == "")
 
 
+def opens_object(text: Column) -> Column:
+    """Whether ``text`` starts like a JSON object: a cheap way to rule out plain text."""
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+
+
 def object_members(text: Column) -> Column:
     """The members of ``text`` if it is exactly one well-formed JSON object, else null.
 
@@ -42,8 +47,7 @@ def object_members(text: Column) -> Column:
     """
     pair = F.concat(F.lit("["), _marked(text), F.lit(f',{{"{_END}":null}}]'))
     # Plain text is ruled out up front, because the parser reports it with a costly exception.
-    opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    parsed = F.when(opens_object, F.from_json(pair, "array<map<string,string>>", _STRICT))
+    parsed = F.when(opens_object(text), F.from_json(pair, "array<map<string,string>>", _STRICT))
     return bind(
         parsed,
         lambda objects: F.when(
@@ -73,11 +77,6 @@ def elements(token: Column) -> Column:
     return F.when(token.startswith("["), F.from_json(token, "array<string>"))
 
 
-def is_nested(token: Column) -> Column:
-    """Whether a token is an object or an array."""
-    return token.startswith("{") | token.startswith("[")
-
-
 def kind(token: Column) -> Column:
     """The JSON kind of a token: null, string, object, array, boolean or number."""
     return _classify(token, object_name="object", number_name=F.lit("number"))
@@ -100,9 +99,10 @@ def value_type(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """A string's unescaped content, or the JSON text of any other value."""
+    is_nested = token.startswith("{") | token.startswith("[")
     return (
         F.when(token.startswith(_MARK), member_name(token))
-        .when(is_nested(token), F.regexp_replace(token, _MARKED_STRING, '"$1'))
+        .when(is_nested, F.regexp_replace(token, _MARKED_STRING, '"$1'))
         .otherwise(token)
     )
 

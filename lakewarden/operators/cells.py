@@ -16,6 +16,7 @@ T = TypeVar("T")
 # Code generated for many columns at once is too large for the JVM to compile, and runs several
 # times slower. Columnar files are read no more often for being read in groups of columns.
 COLUMNS_PER_SCAN = 32
+_AGGREGATES_PER_SCAN = 64
 
 
 def column_groups(columns: Sequence[T], size: int = COLUMNS_PER_SCAN) -> Iterator[Sequence[T]]:
@@ -43,7 +44,7 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 def aggregate_columns(
     df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """One row per column: ``column_name`` and the SQL aggregates, in which ``{0}`` is the column."""
+    """Per column: ``column_name`` and the SQL aggregates, in which ``{0}`` is the column."""
     template = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
 
     def summarise(names: Sequence[str]) -> DataFrame:
@@ -57,7 +58,8 @@ def aggregate_columns(
 
     if not columns:
         return summarise([]).limit(0)
-    return union_all(map(summarise, column_groups(columns, 2 * COLUMNS_PER_SCAN // len(aggregates))))
+    columns_per_scan = max(_AGGREGATES_PER_SCAN // len(aggregates), 1)
+    return union_all(map(summarise, column_groups(columns, columns_per_scan)))
 
 
 def _name_at(names: Sequence[str], place: str) -> Column:

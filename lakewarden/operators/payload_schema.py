@@ -1,7 +1,7 @@
 """Finding out what a feed's payloads look like, and how that changes.
 
-Only payloads that are well-formed JSON objects count. Every function parses a payload once and
-aggregates by field before anything is shuffled.
+Only payloads that are well-formed JSON objects count. Every function reads a payload once, and
+aggregates by field or by shape before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from lakewarden.operators.payloads import MEMBERS, payload_fields, with_members
 from lakewarden.operators.sizing import collect_metadata
 from lakewarden.scratch import materialize
 
+_LEADING_ROWS = 100
 _NUMBER_TYPES = ("bigint", "decimal", "double")
 _SCALAR_TYPES = {
     "string": T.StringType(),
@@ -36,12 +37,20 @@ class NoPayloadSchema(ValueError):
 
 def sample_payload(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """The first row, by ``order_by``, whose payload is an object with at least one field."""
-    usable = df.where(F.size(strict_json.object_members(F.col("data").cast("string"))) > 0)
-    return (usable.orderBy(*order_by) if order_by else usable).limit(1)
+    is_usable = F.size(strict_json.object_members(F.col("data").cast("string"))) > 0
+    if not order_by:
+        return df.where(is_usable).limit(1)
+    # It is nearly always among the leading rows; only if it is not are all payloads parsed.
+    leading = materialize(df.orderBy(*order_by).limit(_LEADING_ROWS).where(is_usable))
+    return (df.where(is_usable) if leading.isEmpty() else leading).orderBy(*order_by).limit(1)
 
 
 def infer_payload_schema(
-    df: DataFrame, mode: str = "all", order_by: Sequence[str] = (), as_text: bool = False
+    df: DataFrame,
+    mode: str = "all",
+    order_by: Sequence[str] = (),
+    as_text: bool = False,
+    allow_empty: bool = False,
 ) -> T.StructType:
     """Infer a fully nested schema, with fields in order of name.
 
@@ -50,6 +59,7 @@ def infer_payload_schema(
         order_by: Which payload is the first.
         as_text: Take only the top-level names and make every field a string, which no later
             value can fail to fit.
+        allow_empty: Return a schema without fields instead of raising :class:`NoPayloadSchema`.
     """
     if mode not in ("all", "first"):
         raise ValueError(f"mode must be 'all' or 'first', not {mode!r}")
@@ -58,7 +68,7 @@ def infer_payload_schema(
         schema = text_schema(field_names(payloads))
     else:
         schema = _build_schema(collect_metadata(_path_types(payloads, by=[]), "payload paths"))
-    if not schema.fields:
+    if not schema.fields and not allow_empty:
         raise NoPayloadSchema("cannot infer a schema: no payload is a JSON object with a field")
     return schema
 
@@ -90,7 +100,7 @@ def field_types(raw: DataFrame) -> DataFrame:
         .count()
         .groupBy("feed", "field")
         .agg(
-            _merged_type().alias("merged_type"),
+            _merged_type(F.col("type")).alias("merged_type"),
             F.sum("count").alias("present"),
             _count_where(F.col("type") != "null").alias("non_null"),
         )
@@ -102,12 +112,15 @@ def payload_paths(raw: DataFrame) -> DataFrame:
 
     Paths read like ``/targets[]/gene``.
     """
-    nodes = json_paths.all_values(F.col(MEMBERS))
-    findings = F.transform(nodes, lambda n: F.concat_ws(" ", strict_json.kind(n["token"]), n["path"]))
-    found = with_members(raw).select("feed", findings.alias("found"))
-    # Listing each payload's distinct findings after all of them spares a distinct count.
+    findings = F.transform(
+        json_paths.all_values(F.col(MEMBERS)),
+        lambda node: F.concat_ws(" ", strict_json.kind(node["token"]), node["path"]),
+    )
+    found = _shapes(raw, by=["feed"]).select("feed", "count", findings.alias("found"))
+    # Listing each shape's distinct findings after all of them spares a distinct count.
     listed = found.select(
         "feed",
+        "count",
         F.size("found").alias("values"),
         F.posexplode(F.concat("found", F.array_distinct("found"))).alias("place", "finding"),
     )
@@ -115,7 +128,7 @@ def payload_paths(raw: DataFrame) -> DataFrame:
     parts = F.split("finding", " ", 2)
     return (
         listed.groupBy("feed", "finding")
-        .agg(F.count_if(is_value).alias("occurrences"), F.count_if(~is_value).alias("payloads"))
+        .agg(_count_where(is_value).alias("occurrences"), _count_where(~is_value).alias("payloads"))
         .select("feed", parts[1].alias("path"), parts[0].alias("kind"), "occurrences", "payloads")
     )
 
@@ -172,7 +185,8 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     dates = (
         seen.select("feed", "date")
         .distinct()
-        .withColumns({"earlier": F.lag("date").over(by_date), "later": F.lead("date").over(by_date)})
+        .withColumn("earlier", F.lag("date").over(by_date))
+        .withColumn("later", F.lead("date").over(by_date))
     )
     # A kind takes part in two comparisons: as "before" on the next date, as "after" on its own.
     comparisons = F.array("later", F.when(F.col("earlier").isNotNull(), F.col("date")))
@@ -201,38 +215,40 @@ def _count_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
-def _merged_type() -> Column:
+def _merged_type(value_type: Column) -> Column:
     """The one type of all values, the widest if all are numbers, and otherwise string."""
-    known = F.nullif(F.col("type"), F.lit("null"))
+    known = F.nullif(value_type, F.lit("null"))
     # The number types happen to widen in alphabetical order.
     agree = (F.min(known) == F.max(known)) | F.bool_and(known.isin(*_NUMBER_TYPES))
     return F.when(agree, F.max(known)).otherwise("string")
 
 
+def _shapes(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The payloads' different shapes, parsed and with their ``count``, to be walked once each."""
+    text = F.col("data").cast("string")
+    candidates = df.where(strict_json.opens_object(text))
+    return with_members(candidates.groupBy(*by, json_paths.shape(text).alias("data")).count())
+
+
 def _path_types(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The merged type of each top-level ``field`` and of each ``path`` below it."""
-    token = F.col("token")
     # Names are spelled in hexadecimal, so that none can be mistaken for a step of the path.
-    nested = F.when(strict_json.is_nested(token), json_paths.value_and_below(token, spell=F.hex))
+    values = json_paths.all_values(F.col(MEMBERS), spell=F.hex)
     return (
-        payload_fields(df, keep=by)
-        .select(*by, "field", "token", F.explode_outer(nested).alias("node"))
-        .select(*by, "field", "node.path", F.nvl2("node", "node.token", "token").alias("token"))
-        .select(*by, "field", "path", strict_json.value_type(token).alias("type"))
-        .distinct()
-        .groupBy(*by, "field", F.coalesce("path", F.lit("")).alias("path"))
-        .agg(_merged_type().alias("type"))
+        _shapes(df, by)
+        .select(*by, F.inline(values))
+        .groupBy(*by, "path")
+        .agg(_merged_type(strict_json.value_type(F.col("token"))).alias("type"))
     )
 
 
-def _steps(row: Row) -> tuple[str | None, ...]:
+def _steps(path: str) -> tuple[str | None, ...]:
     """The names along a path, with None for the step into a list."""
-    below = re.finditer(r"/([0-9A-F]*)|\[\]", row.path)
-    return row.field, *(None if s[1] is None else bytes.fromhex(s[1]).decode() for s in below)
+    steps = re.finditer(r"/([0-9A-F]*)|\[\]", path)
+    return tuple(None if step[1] is None else bytes.fromhex(step[1]).decode() for step in steps)
 
 
 def _build_schema(paths: Iterable[Row]) -> T.StructType:
-    types = {_steps(row): row.type for row in paths}
+    types = {_steps(row.path): row.type for row in paths}
     names = defaultdict(list)
     for *parent, name in types:
         if name is not None:

@@ -50,7 +50,10 @@ def compact_table(
 
     report = metadata_table(
         spark,
-        [{"values": p, "files_before": before[p].files, "files_after": after[p].files} for p in after],
+        [
+            {"values": partition, "files_before": held.files, "files_after": after[partition].files}
+            for partition, held in before.items()
+        ],
         "values array<string>, files_before bigint, files_after bigint",
     )
     partition = [
@@ -71,7 +74,8 @@ def _contents(table: VersionedTable, folders: Collection[str]) -> dict[Partition
     """Rows, files and bytes per partition. No data column is read for this."""
     if not folders:
         return {}
-    files = _scan(table, folders).groupBy("_partition", "_file.file_path", "_file.file_size").count()
+    rows = _scan(table, folders)
+    files = rows.groupBy("_partition", "_file.file_path", "_file.file_size").count()
     partitions = files.groupBy("_partition").agg(F.sum("count"), F.count("*"), F.sum("file_size"))
     found = collect_metadata(partitions, "partitions")
     return {tuple(values): _Contents(*counts) for values, *counts in found}

@@ -6,7 +6,6 @@ later stages, and running the chain again picks up where it stopped.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession

@@ -72,7 +72,7 @@ def write_without_replays(bronze: DataFrame, target: str) -> DataFrame:
 def write_typed(bronze: DataFrame, target: str) -> DataFrame:
     """Write a new table in which each text column has the type that all its values fit."""
     types = storable_types(bronze)
-    columns = [column(n).cast(types[n]).alias(n) if n in types else column(n) for n in bronze.columns]
+    columns = [column(f.name).cast(types.get(f.name, f.dataType)) for f in bronze.schema]
     return create_table(bronze.select(*columns), target, DATE_PARTS)
 
 

@@ -98,8 +98,12 @@ def run_quality(
     check = build_check(read_results(spark, root, SUGGESTIONS, run))
     wanted = [*required_metrics([check]), metrics.size()]
     measured = materialize(metrics.measure(df if verify_on is None else verify_on, wanted))
-    write_results(check_results(evaluate(measured, [check])), root, VERIFICATIONS, run)
-    write_results(success_metrics(measured), root, METRICS, run)
+    results = {
+        VERIFICATIONS: check_results(evaluate(measured, [check])),
+        METRICS: success_metrics(measured),
+    }
+    writes = [partial(write_results, rows, root, kind, run) for kind, rows in results.items()]
+    run_concurrently(spark, writes)
     return QualityResult(spark, root, run, check)
 
 

@@ -1,11 +1,10 @@
-"""One lasting catalog of all suggestions ever made, in which a steward's "off" outlives later runs."""
+"""One lasting catalog of all suggestions, in which a steward's "off" outlives later runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import bind
 from lakewarden.functions.dates import month_label
 from lakewarden.operators.sizing import lookup_join
 from lakewarden.quality.history import SUGGESTION, TABLE, run_at
@@ -17,7 +16,8 @@ def merge_suggestions(suggestions: DataFrame, path: str) -> None:
     """Upsert stored suggestions into the catalog. Pass all runs so far of each month in them.
 
     The catalog keeps one run count per suggestion and month, so a month can be merged again, with
-    or without newer runs, and no run is counted twice.
+    or without newer runs, and no run is counted twice. It is partitioned by the month in which a
+    suggestion was last made, so those that are long retired are not rewritten.
     """
     time = F.col("run_at")
     runs = suggestions.groupBy(*SUGGESTION, run_at()).agg(
@@ -29,9 +29,9 @@ def merge_suggestions(suggestions: DataFrame, path: str) -> None:
         F.bool_or("is_off").alias("is_off"),
         F.count("*").alias("runs"),
     )
-    updates = months.withColumn("monthly_runs", F.array(F.struct("month", "runs")))
-    table = VersionedTable(suggestions.sparkSession, path)
-    table.merge(updates.drop("month", "runs"), SUGGESTION, _combine)
+    updates = months.withColumn("monthly_runs", F.array(F.struct("month", "runs"))).drop("runs")
+    table = VersionedTable(suggestions.sparkSession, path, partition_by=["month"])
+    table.merge(updates, SUGGESTION, _combine)
 
 
 def read_suggestion_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -52,15 +52,14 @@ def read_suggestion_catalog(spark: SparkSession, path: str) -> DataFrame:
 def _combine(rows: DataFrame) -> DataFrame:
     fullest_first = F.sort_array(F.flatten(F.collect_list("monthly_runs")), asc=False)
     merged = rows.groupBy(*SUGGESTION).agg(
+        F.max("month").alias("month"),
         F.min("first_suggested_at").alias("first_suggested_at"),
         F.max("last_suggested_at").alias("last_suggested_at"),
         F.bool_or("is_off").alias("is_off"),
         fullest_first.alias("monthly_runs"),
     )
-    one_per_month = bind(
-        F.col("monthly_runs"),
-        lambda counts: F.filter(
-            counts, lambda count, i: ~count["month"].eqNullSafe(F.get(counts, i - 1)["month"])
-        ),
+    one_per_month = F.filter(
+        "monthly_runs",
+        lambda count, i: ~count["month"].eqNullSafe(F.get("monthly_runs", i - 1)["month"]),
     )
     return merged.withColumn("monthly_runs", one_per_month)

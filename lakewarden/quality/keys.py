@@ -67,7 +67,8 @@ def discover_keys(
         unproven = list({everything, *smallest, *largest} - counted)
         if not unproven:
             break
-        exact = dict(collect_metadata(_combinations(df, unproven).groupBy("set_no").count(), "sets"))
+        tallies = _combinations(df, unproven).groupBy("set_no").count()
+        exact = dict(collect_metadata(tallies, "column sets"))
         counts.update({names: exact.get(number, 0) for number, names in enumerate(unproven)})
         counted.update(unproven)
     keys = [
@@ -105,11 +106,13 @@ def _estimate_all_subsets(df: DataFrame, candidates: Sequence[str]) -> dict[Colu
 
     A subset's hash is the XOR of its columns' hashes, so all subsets cost little more than one.
     """
-    everything = df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*map(column, candidates)))))
-    zeros = (everything.first()[0] // _SKETCH_SIZE).bit_length()
+    most = df.agg(F.approx_count_distinct(F.xxhash64(*map(column, candidates)))).first()[0]
+    zeros = (most // _SKETCH_SIZE).bit_length()
     places = range(len(candidates))
     subsets = [subset for size in places for subset in combinations(places, size + 1)]
-    hashes = df.select(*(F.xxhash64(F.lit(i), column(candidates[i])).alias(f"h{i}") for i in places))
+    hashes = df.select(
+        *(F.xxhash64(F.lit(i), column(name)).alias(f"h{i}") for i, name in enumerate(candidates))
+    )
     subset_hashes = ", ".join(" ^ ".join(f"h{i}" for i in subset) for subset in subsets)
     sketches = (
         hashes.selectExpr(f"posexplode(array({subset_hashes})) AS (set_no, hash)")

@@ -111,7 +111,7 @@ def column_statistics(df: DataFrame, columns: Collection[str] | None = None) ->
     """One row per column, from a single scan that shuffles only a few numbers.
 
     Holds the column's completeness, the counts per type class with the ``inferred_type``, and a
-    summary of its numbers. Text is a number if it is a plain numeral, a typed value if it is finite.
+    summary of its numbers. Text is a number if it is a plain numeral, a typed value if finite.
     """
     fields = [field for field in df.schema if columns is None or field.name in columns]
     return _merge_parts(_parts(df, fields, counted=(), listed=()), fields).drop("histogram")

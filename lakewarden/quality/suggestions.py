@@ -116,7 +116,7 @@ def apply_rules(profiled: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 
 
 def flatten_suggestions(lists: DataFrame) -> DataFrame:
-    """Turn each column's list of ``suggestions`` into rows; ``rule_no`` is the place in the list."""
+    """Turn each column's list of ``suggestions`` into rows, with their place as ``rule_no``."""
     return (
         lists.select("column_name", F.posexplode_outer("suggestions").alias("rule_no", "found"))
         .where(F.col("found").isNotNull())
@@ -138,7 +138,9 @@ def suggestion_catalog(suggestions: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def build_check(suggestions: DataFrame, level: str = ERROR, name: str = DEFAULT_CHECK_NAME) -> Check:
+def build_check(
+    suggestions: DataFrame, level: str = ERROR, name: str = DEFAULT_CHECK_NAME
+) -> Check:
     """Bundle suggestions, fresh or stored, into one check, leaving out those switched off."""
     if "enable" in suggestions.columns:
         suggestions = suggestions.where(F.col("enable") == "Y")

@@ -27,7 +27,7 @@ def metric_series(metrics: DataFrame) -> DataFrame:
 
 
 def metric_changes(metrics: DataFrame, least_change: float = 0.1) -> DataFrame:
-    """The values that differ from their series' previous one by more than ``least_change`` of it."""
+    """The values that differ from the previous one by more than ``least_change`` of it."""
     in_time = Window.partitionBy(*SERIES).orderBy("run_at")
     step, base = F.col("value") - F.col("previous_value"), F.abs("previous_value")
     return (
@@ -78,9 +78,9 @@ def forecast_size(
 ) -> DataFrame:
     """Each table's ``actual`` and ``predicted`` size from ``first_date`` on.
 
-    The prediction is a line through the sizes before that date. Its slope is the median daily growth
-    between equal weekdays, which cancels the weekly rhythm of loads. Its level is the median over
-    the last seven sizes. Medians ignore the empty and doubled loads in the history.
+    The prediction is a line through the sizes before that date. Its slope is the median daily
+    growth between equal weekdays, which cancels the weekly rhythm of loads. Its level is the median
+    over the last seven sizes. Medians ignore the empty and doubled loads in the history.
     """
     sizes = (
         metrics.where((F.col("name") == "Size") & finite(F.col("value")).isNotNull())

@@ -93,8 +93,9 @@ def missed_quality_runs(spark: SparkSession, lake: str) -> DataFrame:
 MISSED_QUALITY_RUNS_SQL = f"""
 WITH ran AS (SELECT DISTINCT {_TABLE}, {INGEST_DATE} AS date FROM metric_history),
 due AS (
-    SELECT {_TABLE},
-        unnest(generate_series(min(date), (SELECT max(date) FROM ran), INTERVAL 1 DAY))::DATE AS date
+    SELECT {_TABLE}, unnest(
+        generate_series(min(date), (SELECT max(date) FROM ran), INTERVAL 1 DAY)
+    )::DATE AS date
     FROM ran GROUP BY {_TABLE}
 ), missed AS (
     SELECT *, date - row_number() OVER (PARTITION BY {_TABLE} ORDER BY date)::INT AS island

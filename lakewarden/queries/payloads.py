@@ -127,7 +127,9 @@ WITH daily AS (
     FROM pairs JOIN daily USING (feed) WHERE date IN (earlier, landing_date) GROUP BY ALL
 )
 SELECT feed, landing_date, field, CASE
-        WHEN kinds_before IS NULL THEN 'added' WHEN kinds_after IS NULL THEN 'removed' ELSE 'retyped'
+        WHEN kinds_before IS NULL THEN 'added'
+        WHEN kinds_after IS NULL THEN 'removed'
+        ELSE 'retyped'
     END AS change, kinds_before, kinds_after
 FROM compared WHERE kinds_before IS DISTINCT FROM kinds_after
 """
@@ -160,7 +162,8 @@ FROM {sql.with_object("raw_zone")} WHERE feed = 'labresults'
 def flatten_event_properties(spark: SparkSession, lake: str) -> DataFrame:
     """Each event with its JSON properties as columns, whose names and types are inferred."""
     events = table(spark, lake, "events").select("event_id", F.col("props").alias("data"))
-    return flatten_payload(parse_payload(events, payload_schema.infer_payload_schema(events)))
+    schema = payload_schema.infer_payload_schema(events, allow_empty=True)
+    return flatten_payload(parse_payload(events, schema))
 
 
 FLATTEN_EVENT_PROPERTIES_SQL = "SELECT event_id, (props ->> 'k')::BIGINT AS k FROM events"

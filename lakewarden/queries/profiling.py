@@ -62,7 +62,10 @@ def predicate_compliance(spark: SparkSession, lake: str) -> DataFrame:
     """The share of lab results that satisfy each of several named predicates."""
     wanted = [metrics.compliance(name, predicate) for name, predicate in LAB_PREDICATES.items()]
     return metrics.measure(table(spark, lake, "lab_results"), wanted).select(
-        "instance", "row_count", F.col("tally").alias("matching"), F.col("value").alias("compliance")
+        "instance",
+        "row_count",
+        F.col("tally").alias("matching"),
+        F.col("value").alias("compliance"),
     )
 
 

@@ -8,37 +8,13 @@ from lakewarden.operators import records
 from lakewarden.operators.payloads import decode_payload, rows_from_json, rows_to_json
 from lakewarden.operators.sizing import use_all_cores
 from lakewarden.plans.publish import publish_table
+from lakewarden.queries import sql_parts as sql
 from lakewarden.queries.lake import table
 from lakewarden.scratch import scratch_folder
 from lakewarden.sources import feeds
 from lakewarden.sources.record_stream import read_record_stream
 from lakewarden.streaming.sinks import append_stream
 
-CSV_ROWS_SQL = r"""(
-    WITH counted AS (
-        SELECT *, coalesce(sum(length(line) - length(replace(line, '"', ''))) OVER (
-            PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
-        ), 0) % 2 = 0 AS starts_row
-        FROM feed_lines JOIN feed_files USING (file_id) WHERE object_key ILIKE '%.csv'
-    ), joined AS (
-        SELECT file_id, feed, row_no, string_agg(line, chr(10) ORDER BY line_no) AS text FROM (
-            SELECT *, sum(starts_row::INT) OVER (PARTITION BY file_id ORDER BY line_no) AS row_no
-            FROM counted
-        ) GROUP BY ALL HAVING text <> ''
-    ), split AS (
-        SELECT file_id, feed, row_no, [
-            CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END
-            FOR cell IN regexp_extract_all(',' || text, ',((?:"[^"]*")+|[^,]*)', 1)
-        ] AS cells FROM joined
-    )
-    SELECT file_id, feed, cells, first(cells) OVER w AS header, row_number() OVER w = 1 AS is_header
-    FROM split WINDOW w AS (PARTITION BY file_id ORDER BY row_no)
-)"""
-
-PLAIN_LINES_SQL = """(
-    FROM feed_lines JOIN feed_files USING (file_id) WHERE object_key NOT ILIKE '%.csv'
-)"""
-
 
 def validate_feed_files(spark: SparkSession, lake: str) -> DataFrame:
     """Before publishing: each dropped file's records, and whether it is empty or ragged."""
@@ -54,7 +30,7 @@ SELECT file_id, CASE WHEN object_key ILIKE '%.csv' THEN 'csv' ELSE 'lines' END A
     count(*) FILTER (len(cells) > len(header)) AS long_rows,
     CASE WHEN record_count = 0 THEN 'empty' WHEN short_rows + long_rows > 0 THEN 'ragged'
         ELSE 'ok' END AS status
-FROM feed_files LEFT JOIN {CSV_ROWS_SQL} USING (file_id)
+FROM feed_files LEFT JOIN {sql.CSV_ROWS} USING (file_id)
 LEFT JOIN (SELECT file_id, count(*) AS lines FROM feed_lines GROUP BY ALL) USING (file_id)
 GROUP BY file_id, object_key, lines
 """
@@ -159,7 +135,7 @@ def audit_delivery(spark: SparkSession, lake: str) -> DataFrame:
 AUDIT_DELIVERY_SQL = f"""
 SELECT l.feed, line, in_files, count(DISTINCT sequence_no) AS in_stream,
     CASE WHEN in_stream < in_files THEN 'lost' ELSE 'repeated' END AS status
-FROM (SELECT feed, line, count(*) AS in_files FROM {PLAIN_LINES_SQL} GROUP BY ALL) l
+FROM (SELECT feed, line, count(*) AS in_files FROM {sql.PLAIN_LINES} GROUP BY ALL) l
 LEFT JOIN stream_records s ON s.feed = l.feed AND s.data = encode(line)
 GROUP BY l.feed, line, in_files HAVING in_stream <> in_files
 """

@@ -26,6 +26,31 @@ INFERRED_TYPE = f"""CASE
     ELSE 'String'
 END"""
 
+CSV_ROWS = r"""(
+    WITH counted AS (
+        SELECT *, coalesce(sum(length(line) - length(replace(line, '"', ''))) OVER (
+            PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
+        ), 0) % 2 = 0 AS starts_row
+        FROM feed_lines JOIN feed_files USING (file_id) WHERE object_key ILIKE '%.csv'
+    ), joined AS (
+        SELECT file_id, feed, row_no, string_agg(line, chr(10) ORDER BY line_no) AS text FROM (
+            SELECT *, sum(starts_row::INT) OVER (PARTITION BY file_id ORDER BY line_no) AS row_no
+            FROM counted
+        ) GROUP BY ALL HAVING text <> ''
+    ), split AS (
+        SELECT file_id, feed, row_no, [
+            CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END
+            FOR cell IN regexp_extract_all(',' || text, ',((?:"[^"]*")+|[^,]*)', 1)
+        ] AS cells FROM joined
+    )
+    SELECT file_id, feed, cells, first(cells) OVER w AS header, row_number() OVER w = 1 AS is_header
+    FROM split WINDOW w AS (PARTITION BY file_id ORDER BY row_no)
+)"""
+
+PLAIN_LINES = """(
+    FROM feed_lines JOIN feed_files USING (file_id) WHERE object_key NOT ILIKE '%.csv'
+)"""
+
 
 def cells(rows: str, **keep: str) -> str:
     """One row of ``column_name, value`` per cell of ``rows``, with the named expressions."""
@@ -65,7 +90,7 @@ def typed_field(path: str, sql_type: str) -> str:
     """The value at ``path`` in ``doc`` if its JSON spelling suits the type, else null."""
     spelling = {"DOUBLE": "-?[0-9].*", "BOOLEAN": "true|false"}.get(sql_type, "-?[0-9]+")
     text = f"(doc -> '$.{path}')::VARCHAR"
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{spelling}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def confidence_floor(share: str, rows: str) -> str:

@@ -74,7 +74,8 @@ def suggest_type(spark: SparkSession, lake: str) -> DataFrame:
 
 
 SUGGEST_TYPE_SQL = f"""
-SELECT column_name, lower(inferred) AS kind FROM {sql.suggestions("site_survey")} WHERE rule = 'type'
+SELECT column_name, lower(inferred) AS kind
+FROM {sql.suggestions("site_survey")} WHERE rule = 'type'
 """
 
 

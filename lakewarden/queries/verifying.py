@@ -6,11 +6,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lakewarden.functions.dates import DATE_PARTS
 from lakewarden.operators.cells import union_all
-from lakewarden.operators.payload_schema import NoPayloadSchema, infer_payload_schema
+from lakewarden.operators.payload_schema import infer_payload_schema
 from lakewarden.operators.payloads import flatten_payload, parse_payload, rows_to_json
 from lakewarden.operators.sizing import use_all_cores
 from lakewarden.plans import catalog_runs
@@ -89,10 +88,7 @@ _RULE_METRICS = f"""(
 def check_events_feed(spark: SparkSession, lake: str) -> DataFrame:
     """Which constraints hold on the events after they were sent as JSON and parsed again."""
     payloads = rows_to_json(use_all_cores(table(spark, lake, "events")))
-    try:
-        schema = infer_payload_schema(payloads)
-    except NoPayloadSchema:
-        schema = StructType()
+    schema = infer_payload_schema(payloads, allow_empty=True)
     events = flatten_payload(parse_payload(payloads, schema))
     return checks.verify(events, [EVENTS_CHECK]).drop("rule_id", "threshold", "constraint_message")
 

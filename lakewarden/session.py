@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,8 @@ _COMMON_SETTINGS = {
     # Recording the Python call site of every Column makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,15 +46,26 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, apply those of ``settings`` that the session has not chosen itself.
+
+    If blocks overlap in several threads, the last one to end takes a setting back.
+    """
+    with _defaults_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        ours = [key for key in settings if key in unset or _defaults_in_use[spark, key]]
+        for key in ours:
+            if key in unset:
+                spark.conf.set(key, settings[key])
+            _defaults_in_use[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in ours:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_concurrently(

@@ -132,6 +132,8 @@ def _assemble(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     # The files are scanned twice and must be split alike, even if executors come or go meanwhile.
     split_count = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    lines = scan.withColumn("position", F.monotonically_increasing_id()).withColumn(
+        "block", F.struct("block", F.expr(f"position div {LINES_PER_BLOCK}"))
+    )
     with default_settings(spark, split_count):
-        lines = scan.withColumn("position", F.monotonically_increasing_id())
         return materialize(csv_rows.assemble_rows(lines))

@@ -77,7 +77,7 @@ def write_results(df: DataFrame, root: str, kind: str, run: Run) -> None:
     Writing straight into that folder lets runs on different tables share a root at the same time.
     """
     columns = StructType.fromDDL(_SCHEMAS[kind]).names
-    df.select(*columns).repartition(1).write.mode("append").parquet(run.folder(root, kind))
+    df.select(*columns).coalesce(1).write.mode("append").parquet(run.folder(root, kind))
 
 
 def read_results(spark: SparkSession, root: str, kind: str, run: Run | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lakewarden.functions import strict_json
-from lakewarden.functions.columns import fingerprint
+from lakewarden.functions.columns import fingerprint, quoted
 from lakewarden.functions.dates import hour_start
 from lakewarden.operators.bronze import keep_greatest
 from lakewarden.operators.payloads import (
@@ -86,8 +86,7 @@ def track_hourly_health(
     )
 
     def count(batch: DataFrame) -> DataFrame:
-        dated = batch.withColumn("sent_date", F.col("hour_start").cast("date"))
-        return dated.groupBy(*keys).agg(*content_counts())
+        return batch.select("*", _sent_date("hour_start")).groupBy(*keys).agg(*content_counts())
 
     return upsert_stream(
         drop_copies(classify_payloads(envelopes), ["sequence_no"]),
@@ -119,7 +118,7 @@ def track_rules(
 
     def count(batch: DataFrame) -> DataFrame:
         values = with_members(use_all_cores(batch)).select(
-            F.col("sent_at").cast("date").alias("sent_date"),
+            _sent_date(),
             *(field_text(name).alias(alias) for name, alias in fields.items()),
         )
         tallies = [
@@ -156,7 +155,7 @@ def track_rules(
 def track_new_fields(
     records: DataFrame, raw: DataFrame, target: str, checkpoint: str, trigger: str | None = None
 ) -> DataFrame:
-    """Per feed and field on the stream: how often and when it came, and whether ``raw`` lacks it."""
+    """Per feed and streamed field: how often and when it came, and whether ``raw`` lacks it."""
     keys = ["feed", "field"]
     landed = payload_fields(use_all_cores(raw.select("feed", "data")), keep=["feed"])
     known = materialize(landed.select(*keys, F.lit(False).alias("is_new")).distinct())
@@ -248,23 +247,19 @@ def track_latest(
 ) -> DataFrame:
     """Per key, the values of the record that was sent last; ties go to the later arrival.
 
-    Records that lack a key field are skipped.
+    Records that lack a key field are skipped. Rows are stored by the day they were sent, so a batch
+    rewrites only the days that hold one of its keys.
     """
+    keys = [field_text(name).alias(name) for name in key_fields]
+    values = [
+        strict_json.convert(field_token(name), data_type).alias(name)
+        for name, data_type in value_fields.items()
+    ]
 
     def candidates(batch: DataFrame) -> DataFrame:
-        has_key = F.lit(True)
-        for name in key_fields:
-            has_key &= field_token(name).isNotNull()
-        return (
-            with_members(use_all_cores(batch))
-            .where(has_key)
-            .select(
-                *(field_text(name).alias(name) for name in key_fields),
-                "sent_at",
-                "sequence_no",
-                *(strict_json.convert(field_token(n), t).alias(n) for n, t in value_fields.items()),
-            )
-        )
+        parsed = with_members(use_all_cores(batch))
+        rows = parsed.select(*keys, "sent_at", "sequence_no", *values, _sent_date())
+        return rows.dropna(subset=[quoted(name) for name in key_fields])
 
     return upsert_stream(
         records.select("sent_at", "sequence_no", "data"),
@@ -273,8 +268,13 @@ def track_latest(
         summarise=candidates,
         keys=key_fields,
         combine=lambda rows: keep_greatest(rows, key_fields),
+        partition_by=["sent_date"],
         trigger=trigger,
-    )
+    ).drop("sent_date")
+
+
+def _sent_date(time: str = "sent_at") -> Column:
+    return F.col(time).cast("date").alias("sent_date")
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

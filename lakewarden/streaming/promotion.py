@@ -86,10 +86,13 @@ def promote_with_quarantine(
     payload_schema = _settle_schema(spark, raw_zone, feed, target, schema)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        judged = with_rejection_reason(batch, id_field).persist()
+        is_rejected = F.col("reason").isNotNull()
+        judged = with_rejection_reason(batch, id_field)
+        # A usable payload is needed only in its parsed form from here on.
+        judged = judged.withColumn("data", F.when(is_rejected, F.col("data"))).persist()
         try:
-            usable = judged.where(F.col("reason").isNull()).drop("reason")
-            rejected = judged.where(F.col("reason").isNotNull()).drop(MEMBERS)
+            usable = judged.where(~is_rejected).drop("reason")
+            rejected = judged.where(is_rejected).drop(MEMBERS)
             for path, rows in (
                 (target, bronze_rows(usable, payload_schema, date)),
                 (quarantine, stamp_ingest_date(rejected, date)),

@@ -24,8 +24,9 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = batch.select(key_names).append_column("_row", pa.array(np.arange(len(batch))))
-            groups = pa.table(numbered).group_by(key_names, use_threads=False)
+            row_numbers = pa.array(np.arange(len(batch)))
+            numbered = pa.table(batch.select(key_names)).append_column("_row", row_numbers)
+            groups = numbered.group_by(key_names, use_threads=False)
             yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(key_names)

@@ -6,7 +6,6 @@ which suits a scheduled job. With a ``trigger`` such as ``"1 minute"`` it runs u
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -28,7 +27,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_starting = threading.Lock()
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class CheckpointMismatch(ValueError):
@@ -125,7 +124,8 @@ def pair_up(spark: SparkSession, targets: Sequence[str], checkpoint: str) -> str
     for target in targets:
         table = Location(spark, target)
         owner = (table / _WRITER_FILE).read_text()
-        if owner is None and not _has_started(progress) and not (table / "_spark_metadata").exists():
+        is_fresh = owner is None and not (table / "_spark_metadata").exists()
+        if is_fresh and not _has_started(progress):
             unclaimed.append(table)
         elif owner is None or owner != writer:
             raise CheckpointMismatch(f"checkpoint {checkpoint} does not belong to {target}")
@@ -162,9 +162,11 @@ def _run(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
 ) -> None:
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
-    with _starting, default_settings(spark, _STATE_ON_DISK):
+    # A file stream lists each batch's files again, by default with one task for every file.
+    listing = {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, {**_STATE_ON_DISK, **listing}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -48,7 +48,8 @@ def test_each_kind_of_metric(spark):
     nan = float("nan")
     rows = [(0.0, ("",)), (-0.0, (None,)), (nan, None), (nan, None), (None, None)]
     measured = metrics.measure(frame(spark, ODD_NUMBERS, rows), ALL_METRICS)
-    assert_rows(measured.select("metric_no", "value"), enumerate([5.0, 0.8, 0.2, 0.4, 2.0, 0.5, 1.0]))
+    expected = [5.0, 0.8, 0.2, 0.4, 2.0, 0.5, 1.0]
+    assert_rows(measured.select("metric_no", "value"), enumerate(expected))
 
 
 def test_ratios_over_no_rows_are_null(spark):
@@ -59,7 +60,8 @@ def test_ratios_over_no_rows_are_null(spark):
 
 def test_all_constraints_share_one_scan_and_equal_metrics(spark):
     filled = [Constraint(f"filled {i}", metrics.completeness("id"), i / 10) for i in range(3)]
-    checks = [Check("c", "Error", [*filled, Constraint("big", metrics.compliance("big", "id > 1"))])]
+    big = Constraint("big", metrics.compliance("big", "id > 1"))
+    checks = [Check("c", "Error", [*filled, big])]
     assert physical_plan(verify(spark.range(9), checks)).count("Range (") == 1
     assert analyze(spark.range(9), checks).count() == 2
 
@@ -169,7 +171,8 @@ def test_without_rules_everything_passes(spark, tmp_path):
     decisions = catalog_runs.gate_partitions(table, [], f"{tmp_path}/out", f"{tmp_path}/log")
     clean, held = catalog_runs.quarantine_rows(table, [], f"{tmp_path}/clean", f"{tmp_path}/held")
     assert_rows(decisions, [(2024, 1, 1, 1, 0, 0, "published")])
-    assert (clean.count(), held.count(), locate_violations(table, [], "region").count()) == (1, 0, 0)
+    assert (clean.count(), held.count()) == (1, 0)
+    assert_rows(locate_violations(table, [], "region"), [])
 
 
 def test_rows_are_split_by_the_rules_they_break(spark, tmp_path):

@@ -109,7 +109,7 @@ def test_an_unclosed_quote_cannot_swallow_a_large_file(spark):
 
 def test_validation_counts_like_the_csv_module(spark):
     text, (header, *rows) = random_csv(3, rows=200)
-    contents = {1: text.split("\n")[:-1], 2: ["", 'x"'], 4: ["", "a,b"], 5: ["a", "1"], 9: ["stray"]}
+    contents = {1: text.split("\n")[:-1], 2: ["", 'x"'], 4: ["", "a,b"], 5: ["a", "1"], 9: ["?"]}
     keys = {1: "a.CSV", 2: "csv/b.log", 3: "c.csv", 4: "d.csv", 5: "e.csv"}
     files = frame(
         spark, "file_id int, object_key string, feed string", [(*k, "f") for k in keys.items()]

@@ -22,7 +22,10 @@ def day(number):
 def results(spark, columns, rows):
     """Stored results from rows that start with a table name and a day of the year."""
     schema = ", ".join([*(f"{name} string" for name in FOLDERS), columns])
-    stored = [("t", "d", name, *f"{day(n):%Y %m %d %H %M}".split(), *rest) for name, n, *rest in rows]
+    stored = [
+        ("t", "d", name, *f"{day(number):%Y %m %d %H %M}".split(), *rest)
+        for name, number, *rest in rows
+    ]
     return frame(spark, schema, stored)
 
 
@@ -71,7 +74,10 @@ def test_missed_runs_reach_up_to_the_latest_date_of_the_lake(spark):
     ran = sizes(spark, [("x", 1, 0), ("x", 1, 0), ("x", 4, 0), ("y", 5, 0), ("y", 6, 0)])
     assert_rows(
         history.missed_runs(ran).drop("team", "dataset"),
-        [("x", day(2).date(), day(3).date(), 2, False), ("x", day(5).date(), day(6).date(), 2, True)],
+        [
+            ("x", day(2).date(), day(3).date(), 2, False),
+            ("x", day(5).date(), day(6).date(), 2, True),
+        ],
     )
 
 
@@ -110,7 +116,8 @@ def test_a_forecast_ignores_outliers_and_the_days_it_predicts(spark):
 @pytest.fixture
 def suggestions(spark):
     made = [(1, "a", "Y"), (1, "a", "N"), (1, "b", None), (2, "a", "Y"), (33, "a", "Y")]
-    return results(spark, SUGGESTIONS, [("x", n, "col", *rest) for n, *rest in [*made, (33, "c", "n")]])
+    made.append((33, "c", "n"))
+    return results(spark, SUGGESTIONS, [("x", number, "col", *rest) for number, *rest in made])
 
 
 def test_suggestion_changes(suggestions):

@@ -89,7 +89,8 @@ def test_new_fields_are_told_from_landed_ones(spark, run_with_crashes):
         sent(NOW, (1, '{"a":1,"a":2,"b":null}')),
         sent(LONG_AGO, (2, '{"b":1}'), (3, '{"c":')),
     )
-    assert_rows(fields, [("cases", "a", 1, NOW, NOW, False), ("cases", "b", 2, LONG_AGO, NOW, True)])
+    expected = [("cases", "a", 1, NOW, NOW, False), ("cases", "b", 2, LONG_AGO, NOW, True)]
+    assert_rows(fields, expected)
 
 
 def test_the_running_profile_counts_all_records(run_with_crashes):
@@ -116,5 +117,6 @@ def test_a_preview_is_the_same_for_a_stream_and_a_batch(spark, tmp_path):
     send(spark, tmp_path, first)
     for source in (send(spark, tmp_path, second), frame(spark, RECORDS, first + second)):
         oldest = monitors.preview(source, 2, order_by=["sequence_no"], per=["feed"])
-        assert_rows(oldest.select("feed", "sequence_no"), [("cases", 1), ("cases", 3), ("other", 9)])
+        expected = [("cases", 1), ("cases", 3), ("other", 9)]
+        assert_rows(oldest.select("feed", "sequence_no"), expected)
         assert monitors.preview(source, 5).count() == 5

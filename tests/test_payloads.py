@@ -99,6 +99,11 @@ def test_schema_inference_modes(spark, options, expected):
     assert infer_payload_schema(source, **options).simpleString() == expected
 
 
+def test_the_sample_is_found_behind_any_number_of_unusable_payloads(spark):
+    source = payload_frame(spark, ["{}"] * 5000 + ['{"a":1}', '{"b":2}'])
+    assert_rows(payload_schema.sample_payload(source, ["id"]), [(5000, '{"a":1}')])
+
+
 def test_nested_types_are_merged_across_payloads(spark):
     source = payload_frame(
         spark,
@@ -123,7 +128,12 @@ def test_field_types_merge_and_count(spark):
     rows = [f'{{"n":1,"d":{wide},"m":1,"z":null}}', f'{{"n":{wide},"d":0.5,"m":true}}', "[]"]
     assert_rows(
         payload_schema.field_types(tag_feed(payload_frame(spark, rows), "f")).drop("feed"),
-        [("n", "decimal", 2, 2), ("d", "double", 2, 2), ("m", "string", 2, 2), ("z", "string", 1, 0)],
+        [
+            ("n", "decimal", 2, 2),
+            ("d", "double", 2, 2),
+            ("m", "string", 2, 2),
+            ("z", "string", 1, 0),
+        ],
     )
 
 

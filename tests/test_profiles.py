@@ -101,9 +101,11 @@ def test_quantiles_are_values_of_about_the_right_rank(spark):
 
 
 def test_frequent_values_are_exact_despite_a_long_tail(spark):
-    values = ["a"] * 100 + [""] * 99 + ["A"] * 500 + [f"rare {i}" for i in range(9301)] + [None] * 999
+    tail = [f"rare {i}" for i in range(9301)]
+    values = ["a"] * 100 + [""] * 99 + ["A"] * 500 + tail + [None] * 999
     df = frame(spark, "v string, blank string", [(value, None) for value in values])
-    assert_rows(distributions.frequent_values(df), [("v", "a", 100, 10_000), ("v", "A", 500, 10_000)])
+    expected = [("v", "a", 100, 10_000), ("v", "A", 500, 10_000)]
+    assert_rows(distributions.frequent_values(df), expected)
 
 
 def test_drift_treats_null_as_a_value_and_needs_both_periods(spark):

@@ -111,9 +111,11 @@ def test_shard_load_breaks_ties_by_key_and_ignores_the_time_zone(spark, configur
 
 
 def test_audit_finds_lost_and_repeated_lines(spark):
-    lines = frame(spark, "feed string, line string", [("cases", t) for t in ("a", "a", "b", "", "c")])
+    texts = ["a", "a", "b", "", "c"]
+    lines = frame(spark, "feed string, line string", [("cases", text) for text in texts])
     sent = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "c"), (6, "", "other"), (7, "z")]
+    stream = frame(spark, RECORDS, [record(*fields) for fields in sent])
     assert_rows(
-        records.audit_delivery(lines, frame(spark, RECORDS, [record(*r) for r in sent])).drop("feed"),
+        records.audit_delivery(lines, stream).drop("feed"),
         [("a", 2, 1, "lost"), ("b", 1, 2, "repeated"), ("", 1, 0, "lost")],
     )

@@ -75,7 +75,7 @@ def test_profile_tables(spark, lake):
     profiles = profiling.profile_tables(spark, lake)
     exact_columns = profiles.drop("approx_distinct")
     assert_matches_sql(exact_columns, lake, profiling.PROFILE_TABLES_EXACT_COLUMNS_SQL)
-    estimates = {(row.table_name, row.column_name): row.approx_distinct for row in profiles.collect()}
+    estimates = {row[:2]: row.approx_distinct for row in profiles.collect()}
     for name in ("daily_cases", "site_survey"):
         counts = f"SELECT column_name, count(DISTINCT value) FROM {cells(name)} GROUP BY ALL"
         for column, exact in run_sql(lake, counts)[1]:

@@ -1,6 +1,7 @@
 """The building blocks that keep a hot key, or a large side, from landing in one place."""
 
 import random
+from contextlib import ExitStack
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -102,6 +103,16 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_overlapping_default_settings_last_until_the_last_block_ends(spark):
+    key = "spark.sql.files.maxPartitionNum"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(default_settings(spark, {key: "5"}))
+        second.enter_context(default_settings(spark, {key: "6"}))
+        first.close()
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+
+
 def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert run_concurrently(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):

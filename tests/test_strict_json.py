@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lakewarden.functions import strict_json
+from lakewarden.functions import json_paths, strict_json
 from tests.builders import ODD_PAYLOADS, json_type, payload_frame, strict_object
 from tests.compare import assert_rows
 
@@ -19,6 +19,12 @@ VALUES = st.recursive(
 )
 
 
+def types_in(value):
+    if isinstance(value, dict):
+        return {name: types_in(child) for name, child in value.items()}
+    return [types_in(child) for child in value] if isinstance(value, list) else json_type(value)
+
+
 def assert_parsed_like_python(spark, payloads):
     members = strict_json.object_members(F.col("data"))
     fields = F.transform(
@@ -29,8 +35,10 @@ def assert_parsed_like_python(spark, payloads):
             strict_json.as_text(entry["value"]),
         ),
     )
-    for data, found in payload_frame(spark, payloads).select("data", fields).collect():
+    parsed = payload_frame(spark, payloads).select("data", fields, json_paths.shape(F.col("data")))
+    for data, found, shape in parsed.collect():
         expected = strict_object(data)
+        assert types_in(strict_object(shape)) == types_in(expected), data
         assert (found is None) == (expected is None), data
         assert sorted(name for name, _, _ in found or []) == sorted(expected or {}), data
         for name, value_type, text in found or []:
@@ -47,6 +55,18 @@ def test_any_object_is_read_back(spark, objects, escape):
     assert_parsed_like_python(spark, [json.dumps(o, ensure_ascii=escape) for o in objects])
 
 
+def test_numbers_of_every_length_get_their_type(spark):
+    numbers = [first + rest * n for first in "0189" for rest in "09" for n in range(41)]
+    spellings = ["{}", "-{}", "{}.05", "0.{}", "{}e-05", "{}E+0"]
+    assert_parsed_like_python(spark, [f'{{"n":{s.format(n)}}}' for n in numbers for s in spellings])
+
+
+def test_payloads_that_differ_only_in_values_share_a_shape(spark):
+    payloads = ['{"k2":"x","n":[12,-0.25]}', '{"k2":"\\"a\\": 7","n":[0,-31.5]}']
+    shapes = payload_frame(spark, payloads).select(json_paths.shape(F.col("data")))
+    assert_rows(shapes, [('{"k2":"1","n":[1,-1.1]}',)] * 2)
+
+
 def test_random_damage_is_judged_like_a_strict_parser(spark):
     chance = random.Random(1)
     sound = '{"a": "x\\"y\\\\", "b": [1, {"c": null}, "z"], "d": -1.5, "e": true, "f": {}}'
@@ -68,9 +88,11 @@ def test_random_damage_is_judged_like_a_strict_parser(spark):
         ("decimal(22,0)", {"9" * 22: Decimal("9" * 22), "9" * 23: None, "1.5": None, "true": None}),
         ("double", {"7": 7.0, "1e2": 100.0, "1e999": float("inf"), '"NaN"': None, "true": None}),
         ("boolean", {"true": True, "false": False, '"true"': None, "1": None}),
-        ("string", {'""': "", "7": "7", "58.0": "58.0", '{"k": ["v"]}': '{"k":["v"]}', "null": None}),
+        ("string", {'""': "", "7": "7", "58.0": "58.0", "null": None}),
+        ("string", {'{"k": ["v"]}': '{"k":["v"]}'}),
         ("date", {'"2024-02-29"': dt.date(2024, 2, 29), '"2023-02-29"': None, "2024": None}),
-        ("array<bigint>", {'[1,"x",null,2]': [1, None, None, 2], "[]": [], "1": None, '"[]"': None}),
+        ("array<bigint>", {'[1,"x",null,2]': [1, None, None, 2], "[]": []}),
+        ("array<bigint>", {"1": None, '"[]"': None}),
         ("struct<n:bigint,s:string>", {'{"n":"x","s":1}': (None, "1"), "[]": None}),
         ("struct<n:bigint>", {'{"n":1,"n":2}': (2,), '{"N":1}': (None,), "null": None}),
         ("map<string,bigint>", {'{"k":1}': {"k": 1}, "[]": None}),
@@ -85,4 +107,5 @@ def test_values_are_converted_only_if_they_fit(spark, data_type, cases):
 
 def test_only_json_white_space_is_blank(spark):
     payloads = payload_frame(spark, [None, "", " \t\r\n", "\x0c", "\xa0", " x"])
-    assert_rows(payloads.where(strict_json.is_blank(F.col("data"))).select("id"), [(0,), (1,), (2,)])
+    blank = payloads.where(strict_json.is_blank(F.col("data")))
+    assert_rows(blank.select("id"), [(0,), (1,), (2,)])

@@ -23,7 +23,7 @@ def table(spark):
         "string(id % 10) AS qty",
         "concat(id, '.5') AS price",
         "string(id % 2 = 0) AS flag",
-        "CASE WHEN id < 60 THEN 'a' WHEN id < 92 THEN 'b' WHEN id < 97 THEN 'c' ELSE 'd' END status",
+        "CASE WHEN id < 60 THEN 'a' WHEN id < 92 THEN 'b' ELSE if(id < 97, 'c', 'd') END AS status",
         "if(id % 5 = 0, NULL, concat('v', id)) AS opt",
         "if(id < 20, concat('v', id), NULL) AS sparse",
         "double(id - 1) AS change",
@@ -61,8 +61,9 @@ def test_range_rules_fire_exactly_at_their_limits(spark):
         "all_covered": values(50, 50),
     }
     df = frame(spark, ", ".join(f"{name} string" for name in columns), zip(*columns.values()))
+    ranges = suggest_constraints(df).where("rule LIKE '%range'")
     assert_rows(
-        suggest_constraints(df).where("rule LIKE '%range'").select("column_name", "rule", "observed"),
+        ranges.select("column_name", "rule", "observed"),
         [
             ("one_in_ten_once", "value_range", 1.0),
             ("one_in_ten_once", "fractional_range", 0.99),

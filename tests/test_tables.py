@@ -41,7 +41,8 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     table = VersionedTable(spark, path, ["part"])
     table.append(frame(spark, ROWS, rows))
     earlier = table.read()
-    table.replace_partitions(frame(spark, ROWS, [("e", 2, "x/y=1 %é"), ("f", 2, None)]), [("gone",)])
+    newer = frame(spark, ROWS, [("e", 2, "x/y=1 %é"), ("f", 2, None)])
+    table.replace_partitions(newer, also=[("gone",)])
     assert_rows(read_table(spark, path), [("c", 1, "007"), ("e", 2, "x/y=1 %é"), ("f", 2, None)])
     assert_rows(earlier, rows)
     assert len(table.unused_folders()) == 3
@@ -86,8 +87,9 @@ def fragmented(spark, path):
     """A table with one large and one small partition, in twelve files each."""
     table = VersionedTable(spark, path, ["part"])
     part = F.when(F.col("id") % 100 == 0, "small").otherwise("large").alias("part")
+    text = F.sha2(F.hex("id"), 256).alias("text")
     for _ in range(3):
-        table.append(spark.range(0, 4000, 1, 4).select(F.sha2(F.hex("id"), 256).alias("text"), part))
+        table.append(spark.range(0, 4000, 1, 4).select(text, part))
     return table
 
 

@@ -57,8 +57,9 @@ def test_a_checkpoint_and_a_table_must_belong_together(spark, tmp_path):
     for name in "ab":
         ingest_raw(stream, None, f"{tmp_path}/raw-{name}", f"{tmp_path}/checkpoint-{name}")
     for zone, checkpoint in [("a", "new"), ("new", "a"), ("a", "b")]:
+        paths = f"{tmp_path}/raw-{zone}", f"{tmp_path}/checkpoint-{checkpoint}"
         with pytest.raises(CheckpointMismatch):
-            ingest_raw(stream, None, f"{tmp_path}/raw-{zone}", f"{tmp_path}/checkpoint-{checkpoint}")
+            ingest_raw(stream, None, *paths)
 
 
 def test_feed_and_date_filters_prune_folders(spark, tmp_path, configure):
@@ -85,7 +86,11 @@ def test_promotion_resumes_with_the_schema_it_started_with(spark, tmp_path, form
 
     forget_last_batch(tmp_path / "c")
     land(spark, tmp_path, [record(3, '{"n":"text","day":"tue","new":1}'), record(4, "{cut")])
-    expected = [(2024, 3, 5, 1, "mon", 1), (2024, 3, 6, 3, "tue", None), (2024, 3, 6, 4, None, None)]
+    expected = [
+        (2024, 3, 5, 1, "mon", 1),
+        (2024, 3, 6, 3, "tue", None),
+        (2024, 3, 6, 4, None, None),
+    ]
     assert_rows(run(MARCH_6), expected)
     assert_rows(run(MARCH_6), expected)
 
@@ -133,10 +138,8 @@ def test_a_crash_between_bronze_and_quarantine_repeats_no_row(spark, tmp_path, m
     }
     zone = land(spark, tmp_path, [record(i, data) for i, data in enumerate(reasons)])
     paths = [f"{tmp_path}/{name}" for name in ("bronze", "quarantine", "c")]
-    schema = StructType.fromDDL("id string")
-    run = partial(
-        promotion.promote_with_quarantine, spark, zone, "cases", *paths, id_field="id", schema=schema
-    )
+    options = {"id_field": "id", "schema": StructType.fromDDL("id string")}
+    run = partial(promotion.promote_with_quarantine, spark, zone, "cases", *paths, **options)
     stage = VersionedTable.stage
 
     def fail_on_quarantine(table, rows):
