@@ -135,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parsing = argparse.ArgumentParser(add_help=False)
     parsing.add_argument("--schema", help="the payload's schema as DDL (inferred)")
-    parsing.add_argument("--infer", choices=["all", "first"], default="all", help="from which")
+    parsing.add_argument(
+        "--infer", choices=["all", "first"], default="all", help="which payloads to infer it from"
+    )
     parsing.add_argument("--as-text", action="store_true", help="infer names only, as strings")
     parsing.add_argument("--format", default="parquet", help="a sink format, or 'versioned'")
 

@@ -32,12 +32,12 @@ _STORABLE_INTEGER = f"-?[0-9]{{1,{_MAX_DECIMAL_DIGITS}}}"
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null, empty or nothing but JSON white space."""
-    return text.isNull() | (F.ltrim(text, F.lit(_WHITE_SPACE)) == "")
+    return text.isNull() | (F.btrim(text, F.lit(_WHITE_SPACE)) == "")
 
 
 def opens_object(text: Column) -> Column:
     """Whether ``text`` starts like a JSON object: a cheap way to rule out plain text."""
-    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    return F.btrim(text, F.lit(_WHITE_SPACE)).startswith("{")
 
 
 def object_members(text: Column) -> Column:

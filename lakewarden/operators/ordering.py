@@ -11,9 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakewarden.operators.sizing import fits_broadcast
+from lakewarden.functions.columns import literal
+from lakewarden.operators.sizing import collect_metadata, fits_broadcast
 from lakewarden.scratch import materialize
 
+_MAX_BLOCKS = 1_000_000
+
 
 def number_rows(
     df: DataFrame,
@@ -33,23 +36,9 @@ def number_rows(
             {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    # As a struct, a partition key equals itself in the join even if it holds nulls.
-    group = ["_group"] if partition_by else []
-    if group:
-        placed = placed.withColumn("_group", F.struct(*partition_by))
-    rows_before = _sum_before(F.count("*"), Window.partitionBy(*group).orderBy("_block"))
-    offsets = placed.groupBy(*group, "_block").agg(
-        (rows_before + 1 - F.min("_position")).alias("_offset")
-    )
-    if group:
-        offsets = materialize(offsets)
-    # Without partitions there is exactly one offset per task of the sort.
-    if not group or fits_broadcast(offsets):
-        offsets = F.broadcast(offsets)
-    return (
-        placed.join(offsets, [*group, "_block"])
-        .withColumn(name, F.col("_position") + F.col("_offset"))
-        .drop(*group, "_block", "_position", "_offset")
+    shifted = _offset_by_group(placed, partition_by) if partition_by else _offset_by_block(placed)
+    return shifted.withColumn(name, F.col("_position") + F.col("_offset")).drop(
+        "_block", "_position", "_offset"
     )
 
 
@@ -76,6 +65,30 @@ def count_earlier(
     )
 
 
+def _offset_by_block(placed: DataFrame) -> DataFrame:
+    """Add what turns a position into a row number. There is one such offset per sorting task."""
+    blocks = placed.groupBy("_block").agg(F.count("*"), F.min("_position"))
+    offsets, next_number = [], 1
+    for block, rows, first_position in sorted(collect_metadata(blocks, "blocks", _MAX_BLOCKS)):
+        offsets += [None] * (block - len(offsets)) + [next_number - first_position]
+        next_number += rows
+    return placed.withColumn("_offset", literal(offsets, "array<bigint>")[F.col("_block")])
+
+
+def _offset_by_group(placed: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Like :func:`_offset_by_block`, for any number of groups."""
+    keys = ["_group", "_block"]
+    # As a struct, a group equals itself in the join even if it holds nulls.
+    grouped = placed.withColumn("_group", F.struct(*partition_by))
+    rows_before = _sum_before(F.count("*"), Window.partitionBy("_group").orderBy("_block"))
+    offsets = materialize(
+        grouped.groupBy(*keys).agg((rows_before + 1 - F.min("_position")).alias("_offset"))
+    )
+    # Beyond the broadcast limit no salt is needed, as no key holds more than one block.
+    lookup = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+    return grouped.join(lookup, keys).drop("_group")
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))

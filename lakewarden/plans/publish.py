@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.dates import utc_time
 from lakewarden.operators.payloads import row_as_json
 from lakewarden.operators.records import partition_key, with_partition_key
-from lakewarden.sources.feeds import file_payloads, scan_files
+from lakewarden.sources.feeds import feed_of, file_payloads, scan_files
 from lakewarden.sources.record_stream import publish_records, read_records
 from lakewarden.streaming.sinks import for_each_batch, pair_up
 
@@ -72,7 +72,7 @@ def publish_table(df: DataFrame, target: str, key_columns: Sequence[str] = ()) -
 def _file_records(scan: DataFrame, feed: str | None, sent_at: dt.datetime | None) -> DataFrame:
     return with_partition_key(file_payloads(scan)).withColumns(
         {
-            "feed": F.lit(feed) if feed else F.substring_index("source", "/", 1),
+            "feed": F.lit(feed) if feed else feed_of(F.col("source")),
             "sent_at": F.lit(utc_time(sent_at).isoformat()).cast("timestamp_ntz"),
         }
     )

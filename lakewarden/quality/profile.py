@@ -263,9 +263,14 @@ def _part_per_value(cells: DataFrame, listed: Sequence[str]) -> DataFrame:
 
 
 def _part_per_class(cells: DataFrame) -> DataFrame:
+    # The variance of large numbers that lie close together, such as identifiers, loses digits. It
+    # is taken of their distance from a nearby anchor: the number cut to its leading eight bits.
+    number = F.col("number")
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(number))) - 7)
     return (
         _examine(cells)
-        .groupBy("column_name", "type_class")
+        .withColumn("anchor", F.coalesce(F.rint(F.try_divide(number, unit)) * unit, F.lit(0.0)))
+        .groupBy("column_name", "type_class", "anchor")
         .agg(
             F.count("*").alias("cells"),
             F.count("type_class").alias("filled"),
@@ -275,8 +280,9 @@ def _part_per_class(cells: DataFrame) -> DataFrame:
             F.min("number").alias("minimum"),
             F.max("number").alias("maximum"),
             F.sum("number").alias("total"),
-            F.var_pop("number").alias("variance"),
+            F.var_pop(number - F.col("anchor")).alias("variance"),
         )
+        .drop("anchor")
     )
 
 

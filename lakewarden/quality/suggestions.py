@@ -126,13 +126,18 @@ def flatten_suggestions(lists: DataFrame) -> DataFrame:
 
 def suggestion_catalog(suggestions: DataFrame, run: Run) -> DataFrame:
     """Suggestions as they are stored: enabled, and numbered by column name and then by rule."""
-    # One table has at most a row per column and rule, so a single window will do.
-    number = F.row_number().over(Window.orderBy("column_name", "rule_no"))
-    return suggestions.select(
+    # A table has at most one suggestion per column and rule, so one list holds them all.
+    entry = F.struct("column_name", "rule_no", "constraint_text", "constraint_code")
+    numbered = (
+        suggestions.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("place", "entry"))
+        .select("entry.*", (F.col("place") + 1).alias("number"))
+    )
+    return numbered.select(
         F.col("column_name").alias("column"),
         F.col("constraint_text").alias("constraint"),
         "constraint_code",
-        suggestion_key(run, F.col("column_name"), number).alias("suggestion_hash_key"),
+        suggestion_key(run, F.col("column_name"), F.col("number")).alias("suggestion_hash_key"),
         F.lit("Y").alias("enable"),
         F.lit(table_key(run)).alias("table_hash_key"),
     )

@@ -32,6 +32,13 @@ def feed_format(file_name: Column) -> Column:
     return F.when(F.lower(file_name).endswith(".csv"), "csv").otherwise("lines")
 
 
+def feed_of(source: Column) -> Column:
+    """The feed that a file's first folder names, plainly or as ``feed=<percent-encoded name>``."""
+    folder = F.substring_index(source, "/", 1)
+    encoded = F.substr(folder, F.lit(len("feed=") + 1))
+    return F.when(folder.startswith("feed="), _percent_decoded(encoded)).otherwise(folder)
+
+
 def scan_files(
     spark: SparkSession, path: str, name_pattern: str = "*", streaming: bool = False
 ) -> DataFrame:
@@ -41,11 +48,10 @@ def scan_files(
     text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
     folder = location.parent() if location.is_file() else location
     encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("source"),
+        _percent_decoded(encoded).alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
         line.alias("line"),
     )
@@ -128,6 +134,11 @@ def validate_files(
     )
 
 
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def _assemble(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     # The files are scanned twice and must be split alike, even if executors come or go meanwhile.

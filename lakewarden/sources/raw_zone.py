@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewarden.functions.columns import column
 from lakewarden.functions.dates import DATE_PARTS, ingest_date
 from lakewarden.operators.payloads import classify_payloads, content_counts
 from lakewarden.sources.manifest import Manifest
@@ -43,14 +44,15 @@ def raw_schema(spark: SparkSession, path: str) -> StructType:
 
 def read_raw(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan the zone as a batch, taking feed and date from the folders."""
-    return spark.read.schema(schema or raw_schema(spark, path)).json(path)
+    return _from_folders(spark.read.schema(schema or raw_schema(spark, path)).json(path))
 
 
 def stream_raw(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
     """Stream the zone's files as they land. ``maxBytesPerTrigger`` bounds a micro-batch."""
-    return spark.readStream.schema(schema or raw_schema(spark, path)).options(**options).json(path)
+    reader = spark.readStream.schema(schema or raw_schema(spark, path)).options(**options)
+    return _from_folders(reader.json(path))
 
 
 def raw_inventory(raw: DataFrame) -> DataFrame:
@@ -60,3 +62,9 @@ def raw_inventory(raw: DataFrame) -> DataFrame:
         .groupBy(*RAW_PARTITIONS)
         .agg(*content_counts(), F.max("payload_bytes").alias("max_payload_bytes"))
     )
+
+
+def _from_folders(rows: DataFrame) -> DataFrame:
+    """Put the folder values first. Spark reads the folder of an unnamed feed back as null."""
+    stored = [column(name) for name in rows.columns if name not in RAW_PARTITIONS]
+    return rows.select(F.coalesce("feed", F.lit("")).alias("feed"), *DATE_PARTS, *stored)

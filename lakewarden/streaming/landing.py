@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.dates import IngestDate, stamp_ingest_date
 from lakewarden.operators.payloads import decode_payload
-from lakewarden.sources.raw_zone import RAW_PARTITIONS, select_feed, tag_feed
+from lakewarden.sources.raw_zone import RAW_PARTITIONS, read_raw, select_feed, tag_feed
 from lakewarden.streaming.sinks import append_stream
 
 
@@ -17,7 +17,8 @@ def write_raw(
     stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None
 ) -> DataFrame:
     """Append JSON files under feed, year, month and day. A zone has one writer."""
-    return append_stream(stream, path, checkpoint, "json", RAW_PARTITIONS, trigger)
+    append_stream(stream, path, checkpoint, "json", RAW_PARTITIONS, trigger)
+    return read_raw(stream.sparkSession, path)
 
 
 def ingest_raw(

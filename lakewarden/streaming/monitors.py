@@ -57,6 +57,8 @@ def preview(
             .drop("_task", "_rank")
             .dropDuplicates([*per, *order_by])
         )
+        if not per:
+            return leaders.orderBy(*order_by).limit(n)
         rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
         return leaders.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 

@@ -119,4 +119,5 @@ def test_a_preview_is_the_same_for_a_stream_and_a_batch(spark, tmp_path):
         oldest = monitors.preview(source, 2, order_by=["sequence_no"], per=["feed"])
         expected = [("cases", 1), ("cases", 3), ("other", 9)]
         assert_rows(oldest.select("feed", "sequence_no"), expected)
+        assert_rows(monitors.preview(source, 1, ["sequence_no"]).select("sequence_no"), [(1,)])
         assert monitors.preview(source, 5).count() == 5

@@ -35,6 +35,13 @@ def test_numbers_are_summarised_without_overflow(spark):
     )
 
 
+def test_the_spread_of_long_identifiers_keeps_its_digits(spark):
+    ids = range(320_000_000_000, 320_006_000_000, 100)
+    numbers = [n for i, n in enumerate(ids) if i % 17]
+    summary = profile.numeric_summary(frame(spark, "n string", [(str(n),) for n in numbers]), ["n"])
+    assert summary.first().stddev == pytest.approx(statistics.pstdev(numbers), rel=1e-10)
+
+
 def test_every_type_can_be_profiled_with_or_without_rows(spark):
     df = spark.range(2).selectExpr(
         "map(id, 1) AS m",

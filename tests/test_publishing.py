@@ -59,6 +59,13 @@ def test_each_file_is_published_once_across_runs_and_crashes(spark, tmp_path):
     assert_rows(run(), everything)
 
 
+def test_a_folder_names_the_feed_of_its_files(spark, tmp_path):
+    for folder in ("50%", "feed=_lab%2Fx", "feed="):
+        drop(tmp_path, f"{folder}/deep/a.log", "x")
+    stream = publish_feed(spark, f"{tmp_path}/drop", f"{tmp_path}/stream")
+    assert_rows(stream.select("feed"), [("50%",), ("_lab/x",), ("",)])
+
+
 def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, tmp_path):
     publish_table(spark.range(3), str(tmp_path))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "disk full").isNull())

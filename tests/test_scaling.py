@@ -45,6 +45,7 @@ def test_a_dominant_group_is_numbered_by_many_tasks(spark, uncoalesced):
 
 def test_rows_without_an_order_are_numbered_as_stored(spark):
     assert_rows(number_rows(spark.range(0, 50, 1, 7)), [(i, i + 1) for i in range(50)])
+    assert_rows(number_rows(spark.range(0, 50, 1, 7).where("id IN (20, 49)")), [(20, 1), (49, 2)])
     assert_rows(number_rows(spark.range(0), ["id"]), [])
 
 

@@ -43,6 +43,14 @@ def test_a_stream_without_feeds_is_tagged_and_dated_today(spark, tmp_path):
     assert 0 <= (dt.date(row.year, row.month, row.day) - started).days <= 1
 
 
+def test_any_feed_name_survives_its_folder_and_late_records_go_to_their_day(spark, tmp_path):
+    names = ["", "a/b=c", " é %41", "_hidden", "A", "a"]
+    land(spark, tmp_path, [record(1, "x", name) for name in names])
+    zone = land(spark, tmp_path, [record(2, "late", "a", dt.datetime(2019, 12, 31, 23, 59))])
+    expected = [(name, 2024, 3, 1, 1, "x") for name in names]
+    assert_rows(read_raw(spark, zone), [*expected, ("a", 2019, 12, 31, 2, "late")])
+
+
 def test_files_of_an_unfinished_batch_are_never_read(spark, tmp_path):
     zone = land(spark, tmp_path, [record(1, '{"a":1}')])
     stray = tmp_path / "raw/feed=cases/year=2024/month=3/day=1/part-stray.json"
@@ -74,7 +82,7 @@ def test_a_zone_from_another_tool_has_its_schema_inferred(spark, tmp_path):
     folder = tmp_path / "feed=cases/year=2024/month=3/day=5"
     folder.mkdir(parents=True)
     (folder / "part.json").write_text('{"data":"x"}')
-    assert_rows(read_raw(spark, str(tmp_path)), [("x", "cases", 2024, 3, 5)])
+    assert_rows(read_raw(spark, str(tmp_path)), [("cases", 2024, 3, 5, "x")])
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "versioned"])
