@@ -87,6 +87,11 @@ def field_names(df: DataFrame) -> list[str]:
     return sorted(name for (name,) in collect_metadata(fields, "payload fields"))
 
 
+def feed_fields(raw: DataFrame) -> DataFrame:
+    """Every ``feed`` and top-level ``field`` in the payloads, once."""
+    return payload_fields(raw, keep=["feed"]).select("feed", "field").distinct()
+
+
 def text_schema(names: Iterable[str]) -> T.StructType:
     """A payload schema in which every field is a string."""
     return T.StructType([T.StructField(name, T.StringType()) for name in names])

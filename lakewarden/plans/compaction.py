@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,14 @@ def compact_table(
     """
     table = VersionedTable(spark, path)
     before = _contents(table, table.manifest.folders)
-    needed = {partition: -(-held.bytes // target_bytes) for partition, held in before.items()}
+    needed = {partition: math.ceil(held.bytes / target_bytes) for partition, held in before.items()}
     plan = {partition: n for partition, n in needed.items() if n < before[partition].files}
     after = dict(before)
     if plan:
         old_folders = table.folders_of(plan)
-        new_folders = table.stage(_deal_into_files(table, old_folders, plan))
+        full_files = math.ceil(sum(before[partition].bytes for partition in plan) / target_bytes)
+        tasks = max(full_files, spark.sparkContext.defaultParallelism)
+        new_folders = table.stage(_deal_into_files(table, old_folders, plan, tasks))
         rewritten = _contents(table, new_folders)
         if {p: held.rows for p, held in rewritten.items()} != {p: before[p].rows for p in plan}:
             raise CompactionFailed(f"row counts changed while compacting {path}")
@@ -82,22 +86,26 @@ def _contents(table: VersionedTable, folders: Collection[str]) -> dict[Partition
 
 
 def _deal_into_files(
-    table: VersionedTable, folders: Collection[str], plan: dict[Partition, int]
+    table: VersionedTable, folders: Collection[str], plan: dict[Partition, int], tasks: int
 ) -> DataFrame:
-    """Give every planned file a task of its own, so that a large partition is shared by many."""
-    slots, tasks = [], 0
-    for partition, files in plan.items():
-        slots.append({"_partition": partition, "_first_task": tasks, "_tasks": files})
-        tasks += files
+    """Spread each partition's rows evenly over its planned files, and the files over the tasks.
+
+    A large partition is thus shared by many tasks, while small ones share a task.
+    """
+    starts = accumulate(plan.values(), initial=0)
+    slots = [
+        {"_partition": partition, "_first_file": start, "_files": files}
+        for (partition, files), start in zip(plan.items(), starts)
+    ]
     # One small row per partition, and their number was checked when they were collected.
     slot_table = F.broadcast(
-        metadata_table(table.spark, slots, "_partition array<string>, _first_task int, _tasks int")
+        metadata_table(table.spark, slots, "_partition array<string>, _first_file int, _files int")
     )
-    task = F.col("_first_task") + F.pmod(F.hash("_file.file_path", "_file.row_index"), "_tasks")
+    file_no = F.col("_first_file") + F.pmod(F.hash("_file.file_path", "_file.row_index"), "_files")
     return (
         _scan(table, folders)
         .join(slot_table, "_partition")
-        .select(*map(column, table.manifest.schema.names), task.alias("_task"))
+        .select(*map(column, table.manifest.schema.names), (file_no % tasks).alias("_task"))
         .repartitionById(tasks, "_task")
         .drop("_task")
     )

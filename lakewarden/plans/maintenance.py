@@ -44,7 +44,8 @@ def backfill_bronze(
     """Rebuild a range of a versioned bronze table by landing date; return what the table holds.
 
     Only the range's raw folders are read, and only its partitions are replaced, all in one step.
-    Fields that the table has no column for yet are added as text.
+    Fields that the table has no column for yet are added as text. A stream that feeds the same
+    table should promote under ``date=ingest_date()`` and have caught up with the range.
     """
     table = VersionedTable(spark, target, DATE_PARTS)
     raw = select_dates(select_feed(read_raw(spark, raw_zone), feed), first, last)

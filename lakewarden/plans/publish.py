@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.dates import utc_time
 from lakewarden.operators.payloads import row_as_json
 from lakewarden.operators.records import partition_key, with_partition_key
 from lakewarden.sources.feeds import feed_of, file_payloads, scan_files
@@ -24,7 +23,7 @@ def publish_feed(
     A CSV row becomes a JSON object of strings, and any other line is sent as it is. A record's
     ``feed`` is the first folder of its file's path.
     """
-    publish_records(_file_records(scan_files(spark, folder), None, sent_at), target)
+    publish_records(_file_records(scan_files(spark, folder)), target, sent_at=sent_at)
     return read_records(spark, target)
 
 
@@ -50,8 +49,8 @@ def publish_new_files(
     publisher = pair_up(spark, [], checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        records = _file_records(batch, feed, sent_at)
-        publish_records(records, target, delivery=f"{publisher}-{batch_id}")
+        records = _file_records(batch, feed)
+        publish_records(records, target, delivery=f"{publisher}-{batch_id}", sent_at=sent_at)
 
     for_each_batch(scan_files(spark, folder, name_pattern, streaming=True), publish, [], checkpoint)
     return read_records(spark, target)
@@ -69,10 +68,6 @@ def publish_table(df: DataFrame, target: str, key_columns: Sequence[str] = ()) -
     return read_records(df.sparkSession, target)
 
 
-def _file_records(scan: DataFrame, feed: str | None, sent_at: dt.datetime | None) -> DataFrame:
-    return with_partition_key(file_payloads(scan)).withColumns(
-        {
-            "feed": F.lit(feed) if feed else feed_of(F.col("source")),
-            "sent_at": F.lit(utc_time(sent_at).isoformat()).cast("timestamp_ntz"),
-        }
-    )
+def _file_records(scan: DataFrame, feed: str | None = None) -> DataFrame:
+    feed_name = F.lit(feed) if feed else feed_of(F.col("source"))
+    return with_partition_key(file_payloads(scan)).withColumn("feed", feed_name)

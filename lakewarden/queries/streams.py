@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lakewarden.functions.dates import DATE_PARTS
+from lakewarden.operators.payload_schema import feed_fields
 from lakewarden.operators.payloads import decode_payload
 from lakewarden.plans import daily
 from lakewarden.queries import sql_parts as sql
-from lakewarden.queries.lake import PROCESSING_DATE, record_stream, table
+from lakewarden.queries.lake import PROCESSING_DATE, raw_payloads, record_stream
 from lakewarden.queries.verifying import rules_for
 from lakewarden.scratch import scratch_folder
 from lakewarden.sources.raw_zone import select_feed
@@ -142,9 +143,8 @@ FROM (
 
 def stream_new_fields(spark: SparkSession, lake: str) -> DataFrame:
     """The payload fields on the stream, marking those that the raw zone has never held."""
-    return monitors.track_new_fields(
-        record_stream(spark, lake), table(spark, lake, "raw_zone"), *_new_sink(spark, "fields")
-    )
+    stream, landed = record_stream(spark, lake), feed_fields(raw_payloads(spark, lake))
+    return monitors.track_new_fields(stream, landed, *_new_sink(spark, "fields"))
 
 
 STREAM_NEW_FIELDS_SQL = f"""

@@ -1,22 +1,28 @@
 """The record stream: keyed binary payloads, appended by publishers and read from the oldest on.
 
-By default the stream is a folder with one sub-folder of Parquet files per delivery. Any Spark
-connector can take its place through ``format`` and options.
+By default the stream is a folder with one sub-folder of Parquet files per delivery. A Spark
+connector that uses the same column names can take its place through ``format`` and options.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.dates import utc_time
 from lakewarden.operators.records import REQUEST_SIZE
 from lakewarden.sources.storage import Location
 from lakewarden.sources.tables import FILE_FORMATS
 
 # The low 33 bits of monotonically_increasing_id() count the rows within a task.
 _ROW_IN_TASK = 2**33 - 1
+# A sequence number is the delivery's microsecond followed by the 19 digits of a row id.
+_ROW_IDS = 10**19
 
 
 def publish_records(
@@ -24,20 +30,27 @@ def publish_records(
     target: str,
     format: str = "parquet",
     delivery: str | None = None,
+    sent_at: dt.datetime | None = None,
     request_size: int = REQUEST_SIZE,
     **options: str,
 ) -> None:
     """Append rows with ``partition_key`` and ``data`` to the stream, as one delivery.
 
-    Each task cuts its rows into requests of at most ``request_size`` without any shuffle. A request
-    has its own ``request_id`` within the delivery and is written as one Parquet row group, so files
-    stay large. A delivery to a folder appears whole or not at all, and naming it makes the call
-    safe to repeat.
+    Records that lack them get ``sent_at`` and a ``sequence_no`` that rises from one delivery to the
+    next. Each task cuts its rows into requests of at most ``request_size`` without any shuffle. A
+    request has its own ``request_id`` within the delivery and is written as one Parquet row group,
+    so files stay large. A delivery to a folder appears whole or not at all, and naming it makes the
+    call safe to repeat.
     """
     delivery = delivery or uuid.uuid4().hex
     row_id = F.col("request_id")
+    envelope = {
+        "sequence_no": F.lit(Decimal(time.time_ns() // 1000 * _ROW_IDS)) + row_id,
+        "sent_at": F.lit(utc_time(sent_at).isoformat()).cast("timestamp_ntz"),
+    }
     requests = records.withColumn("request_id", F.monotonically_increasing_id()).withColumns(
         {
+            **{name: value for name, value in envelope.items() if name not in records.columns},
             "data": F.col("data").cast("binary"),
             "request_id": row_id - row_id.bitwiseAND(_ROW_IN_TASK) % request_size,
             "delivery": F.lit(delivery),

@@ -17,6 +17,7 @@ from lakewarden.functions import strict_json
 from lakewarden.functions.columns import fingerprint, quoted
 from lakewarden.functions.dates import hour_start
 from lakewarden.operators.bronze import keep_greatest
+from lakewarden.operators.payload_schema import feed_fields
 from lakewarden.operators.payloads import (
     MEMBERS,
     classify_payloads,
@@ -154,13 +155,30 @@ def track_rules(
     )
 
 
+def track_landed_fields(
+    raw: DataFrame, target: str, checkpoint: str, trigger: str | None = None
+) -> DataFrame:
+    """Every ``feed, field`` that a streamed raw zone has held, without reading a file twice."""
+    return upsert_stream(
+        raw.select("feed", "data"),
+        target,
+        checkpoint,
+        summarise=feed_fields,
+        keys=["feed", "field"],
+        combine=lambda rows: rows.distinct(),
+        trigger=trigger,
+    )
+
+
 def track_new_fields(
-    records: DataFrame, raw: DataFrame, target: str, checkpoint: str, trigger: str | None = None
+    records: DataFrame, landed: DataFrame, target: str, checkpoint: str, trigger: str | None = None
 ) -> DataFrame:
-    """Per feed and streamed field: how often and when it came, and whether ``raw`` lacks it."""
+    """Per feed and streamed field: how often and when it came, and whether it is new.
+
+    ``landed`` lists the fields that are not, once each; see :func:`track_landed_fields`.
+    """
     keys = ["feed", "field"]
-    landed = payload_fields(use_all_cores(raw.select("feed", "data")), keep=["feed"])
-    known = materialize(landed.select(*keys, F.lit(False).alias("is_new")).distinct())
+    known = materialize(landed.select(*keys, F.lit(False).alias("is_new")))
 
     def sightings(batch: DataFrame) -> DataFrame:
         return payload_fields(use_all_cores(batch), keep=["feed", "sent_at"]).select(

@@ -7,9 +7,10 @@ from pyspark.sql.types import LongType
 
 from lakewarden.quality.catalog import CatalogRule
 from lakewarden.quality.row_tests import RowTest
+from lakewarden.sources.raw_zone import stream_raw
 from lakewarden.streaming import monitors
 from lakewarden.streaming.replays import drop_replays
-from tests.builders import RECORDS, forget_last_batch, frame, record, send
+from tests.builders import RECORDS, forget_last_batch, frame, land, record, send
 from tests.compare import assert_rows
 
 NOW = dt.datetime(2024, 3, 4, 10, 30)
@@ -82,10 +83,13 @@ def test_rules_are_verified_per_send_date(run_with_crashes):
     )
 
 
-def test_new_fields_are_told_from_landed_ones(spark, run_with_crashes):
-    raw = frame(spark, "feed string, data string", [("cases", '{"a":null}'), ("other", '{"b":1}')])
+def test_new_fields_are_told_from_landed_ones(spark, tmp_path, run_with_crashes):
+    past = tmp_path / "past"
+    for earlier in (record(1, '{"a":null}'), record(2, '{"b":1}', "other"), record(3, '{"a":1}')):
+        raw = stream_raw(spark, land(spark, past, [earlier]))
+        landed = monitors.track_landed_fields(raw, f"{past}/fields", f"{past}/checkpoint")
     fields = run_with_crashes(
-        lambda stream, *paths: monitors.track_new_fields(stream, raw, *paths),
+        lambda stream, *paths: monitors.track_new_fields(stream, landed, *paths),
         sent(NOW, (1, '{"a":1,"a":2,"b":null}')),
         sent(LONG_AGO, (2, '{"b":1}'), (3, '{"c":')),
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators import records
 from lakewarden.plans.publish import publish_feed, publish_new_files, publish_table
+from lakewarden.sources.raw_zone import tag_feed
 from lakewarden.sources.record_stream import publish_records, read_record_stream, read_records
-from lakewarden.streaming.monitors import preview
+from lakewarden.streaming.monitors import preview, track_hourly_health
 from tests.builders import MARCH_1, RECORDS, forget_last_batch, frame, record
 from tests.compare import assert_rows
 
@@ -81,6 +82,16 @@ def test_keys_from_columns_are_repeatable(spark, tmp_path):
     assert_rows(stream.select("partition_key"), expected)
 
 
+def test_published_records_are_numbered_so_that_monitors_can_follow_them(spark, tmp_path):
+    publish_table(spark.range(0, 6, 1, 3), f"{tmp_path}/stream")
+    published = publish_table(spark.range(6, 9), f"{tmp_path}/stream").orderBy("sequence_no")
+    assert [bytes(row.data) for row in published.collect()] == [b'{"id":%d}' % i for i in range(9)]
+
+    stream = tag_feed(read_record_stream(spark, f"{tmp_path}/stream"), "ids")
+    health = track_hourly_health(stream, f"{tmp_path}/health", f"{tmp_path}/checkpoint")
+    assert_rows(health.agg(F.sum("records"), F.sum("json_objects")), [(9, 9)])
+
+
 def test_the_stream_can_have_another_format(spark, tmp_path):
     publish_records(frame(spark, RECORDS, [record(1, "x")]), str(tmp_path), format="orc")
     stream = read_record_stream(spark, str(tmp_path), format="orc")
