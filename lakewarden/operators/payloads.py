@@ -107,16 +107,20 @@ def parse_payload(
     its type becomes null and leaves the other fields alone. If ``corrupt_column`` is given, it
     keeps the text of payloads that lost a value, or that are neither blank nor an object.
     """
-    parsed = df if MEMBERS in df.columns else with_members(df)
-    tokens = [field_token(field.name) for field in schema]
-    values = [strict_json.convert(token, field.dataType) for token, field in zip(tokens, schema)]
-    columns = {"data": F.struct(*(value.alias(f.name) for value, f in zip(values, schema)))}
+    tokens = {f"_value_{i}": field_token(field.name) for i, field in enumerate(schema)}
+    converted = (df if MEMBERS in df.columns else with_members(df)).withColumns(
+        {
+            value: strict_json.convert(token, field.dataType)
+            for (value, token), field in zip(tokens.items(), schema)
+        }
+    )
+    columns = {"data": F.struct(*(F.col(value).alias(f.name) for value, f in zip(tokens, schema)))}
     if corrupt_column:
         text = F.col("data").cast("string")
-        faults = [token.isNotNull() & value.isNull() for token, value in zip(tokens, values)]
+        faults = [token.isNotNull() & F.isnull(value) for value, token in tokens.items()]
         faults.append(F.col(MEMBERS).isNull() & ~strict_json.is_blank(text))
         columns[corrupt_column] = F.when(F.array_contains(F.array(*faults), True), text)
-    return parsed.withColumns(columns).drop(MEMBERS)
+    return converted.withColumns(columns).drop(MEMBERS, *tokens)
 
 
 def flatten_payload(df: DataFrame, reserved: Iterable[str] = DATE_PARTS) -> DataFrame:

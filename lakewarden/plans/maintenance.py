@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column
 from lakewarden.functions.dates import DATE_PARTS, ingest_date, month_label
@@ -101,17 +102,12 @@ def merge_revisions(
 
 
 def _parse_widened(raw: DataFrame, table: VersionedTable, delivery: str) -> DataFrame:
-    schema = payload_schema_of(table.manifest.schema)
-    new_fields = [name for name in field_names(raw) if name not in schema.names]
-    for field in text_schema(new_fields):
-        schema.add(field)
-    rows = bronze_rows(raw, schema, ingest_date())
-    new_columns = {payload_columns(rows.schema)[name].name for name in new_fields}
-    return rows.select(
-        *(
-            column(f.name).alias(f.name, metadata={**f.metadata, ADDED_IN: delivery})
-            if f.name in new_columns
-            else column(f.name)
-            for f in rows.schema
-        )
-    )
+    known = payload_schema_of(table.manifest.schema)
+    new = text_schema(name for name in field_names(raw) if name not in known.names)
+    rows = bronze_rows(raw, StructType([*known, *new]), ingest_date())
+    # The table keeps the notes of the columns that it has already.
+    noted = {
+        f.name: column(f.name).alias(f.name, metadata={**f.metadata, ADDED_IN: delivery})
+        for f in payload_columns(rows.schema).values()
+    }
+    return rows.select(*(noted.get(name, column(name)) for name in rows.columns))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewarden.operators import payload_schema
+from lakewarden.operators import payload_schema, payloads
 from lakewarden.operators.ordering import number_rows
-from lakewarden.operators.payloads import flatten_payload, parse_payload
 from lakewarden.queries import sql_parts as sql
 from lakewarden.queries.lake import raw_payloads, table
 from lakewarden.sources.raw_zone import RAW_PARTITIONS, select_feed
@@ -139,7 +138,7 @@ def parse_payloads(spark: SparkSession, lake: str) -> DataFrame:
     """Parse the lab feed with a declared schema, keeping what fits and marking what is corrupt."""
     schema = StructType.fromDDL(LAB_SUMMARY_FIELDS)
     raw = select_feed(raw_payloads(spark, lake), "labresults").select("raw_id", "data")
-    parsed = flatten_payload(parse_payload(raw, schema, corrupt_column="corrupt_data"))
+    parsed = payloads.flatten_payload(payloads.parse_payload(raw, schema, "corrupt_data"))
     is_corrupt = F.col("corrupt_data").isNotNull().alias("corrupt")
     return parsed.select("raw_id", *schema.names, is_corrupt, "corrupt_data")
 
@@ -159,11 +158,11 @@ FROM {sql.with_object("raw_zone")} WHERE feed = 'labresults'
 """
 
 
-def flatten_event_properties(spark: SparkSession, lake: str) -> DataFrame:
+def flatten_payload(spark: SparkSession, lake: str) -> DataFrame:
     """Each event with its JSON properties as columns, whose names and types are inferred."""
     events = table(spark, lake, "events").select("event_id", F.col("props").alias("data"))
     schema = payload_schema.infer_payload_schema(events, allow_empty=True)
-    return flatten_payload(parse_payload(events, schema))
+    return payloads.flatten_payload(payloads.parse_payload(events, schema))
 
 
-FLATTEN_EVENT_PROPERTIES_SQL = "SELECT event_id, (props ->> 'k')::BIGINT AS k FROM events"
+FLATTEN_PAYLOAD_SQL = "SELECT event_id, (props ->> 'k')::BIGINT AS k FROM events"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.operators import records
-from lakewarden.operators.payloads import decode_payload, rows_from_json, rows_to_json
+from lakewarden.operators import payloads, records
 from lakewarden.operators.sizing import use_all_cores
 from lakewarden.plans.publish import publish_table
 from lakewarden.queries import sql_parts as sql
@@ -36,14 +35,18 @@ GROUP BY file_id, object_key, lines
 """
 
 
-def events_as_json(spark: SparkSession, lake: str) -> DataFrame:
+def rows_to_json(spark: SparkSession, lake: str) -> DataFrame:
     """Each event as a JSON payload that keeps its nulls and its microseconds."""
-    return rows_to_json(table(spark, lake, "events"))
+    return payloads.rows_to_json(table(spark, lake, "events"))
 
 
-EVENTS_AS_JSON_SQL = """
-SELECT to_json(e)::VARCHAR AS data
-FROM (SELECT * REPLACE (strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS ts) FROM events) e
+ROWS_TO_JSON_SQL = """
+SELECT to_json(e)::VARCHAR AS data FROM (
+    SELECT * REPLACE (
+        strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS ts,
+        if(isfinite(value), to_json(value), to_json(to_json(value)::VARCHAR)) AS value
+    ) FROM events
+) e
 """
 
 
@@ -51,7 +54,7 @@ def publish_table_rows(spark: SparkSession, lake: str) -> DataFrame:
     """Publish the daily cases so that all revisions of a report share one key."""
     stream = scratch_folder(spark, "stream")
     published = publish_table(table(spark, lake, "daily_cases"), stream, ["report_id"])
-    return decode_payload(published, keep=["partition_key"])
+    return payloads.decode_payload(published, keep=["partition_key"])
 
 
 PUBLISH_TABLE_ROWS_SQL = """
@@ -65,8 +68,8 @@ def copy_typed_table_via_stream(spark: SparkSession, lake: str) -> DataFrame:
     results = table(spark, lake, "lab_results")
     work = scratch_folder(spark, "table-copy")
     publish_table(use_all_cores(results), f"{work}/stream")
-    payloads = decode_payload(read_record_stream(spark, f"{work}/stream"))
-    copy = rows_from_json(payloads, results.schema)
+    received = payloads.decode_payload(read_record_stream(spark, f"{work}/stream"))
+    copy = payloads.rows_from_json(received, results.schema)
     return append_stream(copy, f"{work}/copy", f"{work}/checkpoint")
 
 
