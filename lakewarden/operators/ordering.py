@@ -57,7 +57,8 @@ def count_earlier(
             for name, condition in conditions.items()
         )
     )
-    return df.join(offsets, [group, block]).withColumns(
+    # An inner join would let Spark broadcast the rows instead, and run all blocks in one task.
+    return df.join(offsets, [group, block], "left").withColumns(
         {
             name: F.col(name) + _sum_before(condition.cast("int"), within_block)
             for name, condition in conditions.items()

@@ -14,6 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakewarden.sources.record_stream import publish_records, read_record_stream
@@ -80,9 +81,9 @@ def forget_last_batch(checkpoint: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def physical_plan(df: DataFrame) -> str:
+def physical_plan(query: DataFrame | StreamingQuery) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
-        df.explain()
+        query.explain()
     return output.getvalue()
 
 

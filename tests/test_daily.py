@@ -1,17 +1,25 @@
 """The whole chain, as a scheduler runs it through the command line."""
 
+import csv
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lakewarden.cli import main
 from lakewarden.operators.payload_schema import NoPayloadSchema
-from lakewarden.plans.daily import FeedPaths, run_daily
+from lakewarden.plans.daily import FeedPaths, land_and_promote, run_daily
+from lakewarden.plans.publish import publish_feed
+from lakewarden.sources.record_stream import read_record_stream
 from lakewarden.sources.results import Run
 from lakewarden.sources.tables import read_table
 from tests.builders import frame
 from tests.compare import assert_rows
 
+# Line breaks inside a cell are read as \n, whichever kind the file has.
+CELLS = st.text(st.characters(codec="utf-8", exclude_characters="\r"))
+
 
 @pytest.fixture
 def cli(spark, tmp_path):
@@ -37,6 +45,19 @@ def test_the_daily_chain_takes_only_what_is_new(spark, tmp_path, cli, capsys):
     assert_rows(status, [(dt.datetime(2024, 3, 6, 4, 7), "Success")])
 
 
+@given(st.lists(st.tuples(CELLS, CELLS), min_size=5))
+@settings(max_examples=3)
+def test_any_csv_rows_reach_bronze_unchanged(spark, tmp_path_factory, rows):
+    folder = tmp_path_factory.mktemp("chain")
+    (folder / "drop/cases").mkdir(parents=True)
+    with open(folder / "drop/cases/rows.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    paths = FeedPaths(f"{folder}/lake", "cases")
+    publish_feed(spark, f"{folder}/drop", paths.stream)
+    bronze = land_and_promote(read_record_stream(spark, paths.stream), paths)
+    assert_rows(bronze.select("a", "b"), rows)
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop/notes.log").write_text("plain text\n")

@@ -116,6 +116,7 @@ def test_sampled_completeness(spark, lake):
     exact = dict(run_sql(lake, shares)[1])
     rows = profiling.sampled_completeness(spark, lake).collect()
     assert sorted(row.column_name for row in rows) == sorted(exact)
+    assert len({row.sample_rows for row in rows}) == 1
     for name, size, completeness in rows:
         assert abs(completeness - exact[name]) <= 2 / math.sqrt(size)
 

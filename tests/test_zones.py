@@ -9,9 +9,10 @@ from functools import partial
 import pytest
 from pyspark.sql.types import StructType
 
+from lakewarden.operators.bronze import bronze_rows
 from lakewarden.operators.payload_schema import NoPayloadSchema
 from lakewarden.plans.compaction import compact_table
-from lakewarden.sources.raw_zone import read_raw, select_dates, select_feed
+from lakewarden.sources.raw_zone import read_raw, select_dates, select_feed, stream_raw
 from lakewarden.sources.tables import read_table
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.streaming import promotion
@@ -78,6 +79,17 @@ def test_feed_and_date_filters_prune_folders(spark, tmp_path, configure):
     assert "= cases" in filters and "make_date" in filters
 
 
+def test_a_streamed_feed_is_parsed_without_a_shuffle_or_other_feeds_files(spark, tmp_path):
+    zone = land(spark, tmp_path, [record(1, "{}"), record(2, "{}", "other")])
+    raw = select_feed(stream_raw(spark, zone), "cases")
+    rows = bronze_rows(raw, StructType.fromDDL("a string"), MARCH_5)
+    writer = rows.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/c")
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 1
+    assert "Exchange" not in physical_plan(query)
+
+
 def test_a_zone_from_another_tool_has_its_schema_inferred(spark, tmp_path):
     folder = tmp_path / "feed=cases/year=2024/month=3/day=5"
     folder.mkdir(parents=True)
