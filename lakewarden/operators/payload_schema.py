@@ -20,6 +20,9 @@ from lakewarden.operators.payloads import MEMBERS, payload_fields, with_members
 from lakewarden.operators.sizing import collect_metadata
 from lakewarden.scratch import materialize
 
+MAX_NESTING = 12
+"""Levels of an inferred schema. Spark cannot analyse the parsing of much deeper ones."""
+
 _LEADING_ROWS = 100
 _NUMBER_TYPES = ("bigint", "decimal", "double")
 _SCALAR_TYPES = {
@@ -263,11 +266,17 @@ def _build_schema(paths: Iterable[Row]) -> T.StructType:
         return T.StructType([T.StructField(n, type_at((*path, n))) for n in sorted(names[path])])
 
     def type_at(path: tuple) -> T.DataType:
-        if types.get(path) == "array":
+        merged, can_nest = types.get(path), len(path) < MAX_NESTING
+        if merged == "array" and can_nest:
             return T.ArrayType(type_at((*path, None)))
-        if types.get(path) == "struct" and names[path]:
+        if merged == "struct" and can_nest and _can_name_fields(names[path]):
             return struct_at(path)
-        # Parquet cannot store an object without fields, and an empty list tells no element type.
-        return _SCALAR_TYPES.get(types.get(path), T.StringType())
+        # Anything else is kept whole as JSON text, as are elements of lists that were all empty.
+        return _SCALAR_TYPES.get(merged, T.StringType())
 
     return struct_at(())
+
+
+def _can_name_fields(names: Sequence[str]) -> bool:
+    """A stored struct needs at least one field, and names that differ in more than case."""
+    return 0 < len(names) == len({name.lower() for name in names if name})

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import literal
 
@@ -35,6 +36,11 @@ def metadata_table(
     )
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows. The limit lets the optimiser know that, and skip it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly per-row work if most cores would idle; else leave it alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

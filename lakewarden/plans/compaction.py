@@ -69,8 +69,9 @@ def compact_table(
 
 def _scan(table: VersionedTable, folders: Collection[str]) -> DataFrame:
     values = F.array(*(column(name).cast("string") for name in table.manifest.partition_by))
-    return table.read(folders).withColumns(
-        {"_partition": values.cast("array<string>"), "_file": F.col("_metadata")}
+    rows = table.read(folders)
+    return rows.withColumns(
+        {"_partition": values.cast("array<string>"), "_file": rows.metadataColumn("_metadata")}
     )
 
 

@@ -16,14 +16,19 @@ from lakewarden.streaming.sinks import for_each_batch, pair_up
 
 
 def publish_feed(
-    spark: SparkSession, folder: str, target: str, sent_at: dt.datetime | None = None
+    spark: SparkSession,
+    path: str,
+    target: str,
+    sent_at: dt.datetime | None = None,
+    *,
+    feed: str | None = None,
 ) -> DataFrame:
-    """Publish every file in the drop folder under random keys; return what the stream holds.
+    """Publish a file, or every file in a folder, under random keys; return what the stream holds.
 
-    A CSV row becomes a JSON object of strings, and any other line is sent as it is. A record's
-    ``feed`` is the first folder of its file's path.
+    A CSV row becomes a JSON object of strings, and any other line is sent as it is. Unless ``feed``
+    is given, ``path`` is the drop folder, and each file's first folder names its feed.
     """
-    publish_records(_file_records(scan_files(spark, folder)), target, sent_at=sent_at)
+    publish_records(_file_records(scan_files(spark, path), feed), target, sent_at=sent_at)
     return read_records(spark, target)
 
 
@@ -68,6 +73,6 @@ def publish_table(df: DataFrame, target: str, key_columns: Sequence[str] = ()) -
     return read_records(df.sparkSession, target)
 
 
-def _file_records(scan: DataFrame, feed: str | None = None) -> DataFrame:
+def _file_records(scan: DataFrame, feed: str | None) -> DataFrame:
     feed_name = F.lit(feed) if feed else feed_of(F.col("source"))
     return with_partition_key(file_payloads(scan)).withColumn("feed", feed_name)

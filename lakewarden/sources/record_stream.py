@@ -76,9 +76,12 @@ def read_records(
 
 
 def read_record_stream(
-    spark: SparkSession, source: str, format: str = "parquet", **options: str
+    spark: SparkSession, source: str | None, format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Stream the records from the oldest on. ``maxBytesPerTrigger`` bounds a micro-batch."""
+    """Stream the records from the oldest on. ``maxBytesPerTrigger`` bounds a micro-batch.
+
+    A connector may need no ``source``; its options then name the stream and where to start.
+    """
     reader = spark.readStream.format(format).options(**options)
     if format not in FILE_FORMATS:
         return reader.load(source)

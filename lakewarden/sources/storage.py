@@ -30,6 +30,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def has_data(self) -> bool:
+        """Whether this folder holds anything that Spark does not treat as hidden."""
+        return self.last_name("[^_.]*") is not None
+
     def parent(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 

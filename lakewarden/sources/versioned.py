@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column
-from lakewarden.operators.sizing import collect_metadata
+from lakewarden.operators.sizing import collect_metadata, empty_table
 from lakewarden.scratch import materialize
 from lakewarden.sources.manifest import Manifest, widened
 from lakewarden.sources.storage import Location
@@ -25,11 +25,13 @@ VERSIONED = "versioned"
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
 
+# Spark reads this folder level as a column, so its name must be one that no table uses.
+_WRITE = "lakewarden_write"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_of(folder: str) -> Partition:
-    """The partition that a data folder such as ``write=1f/year=2024/month=3`` holds."""
+    """The partition that a data folder such as ``<write>/year=2024/month=3`` holds."""
     values = (unquote(name.partition("=")[2]) for name in folder.split("/")[1:])
     return tuple(None if value == _NULL_FOLDER_VALUE else value for value in values)
 
@@ -47,7 +49,7 @@ class VersionedTable:
         self._data = self._root / "_data"
         unwritten = Manifest(VERSIONED, StructType(), list(partition_by), version=-1)
         self.manifest = Manifest.load(self._root) or unwritten
-        holds_other_data = self.manifest is unwritten and self._root.last_name("[^_.]*")
+        holds_other_data = self.manifest is unwritten and self._root.has_data()
         if self.manifest.format != VERSIONED or holds_other_data:
             raise ValueError(f"{path} is not a versioned table")
 
@@ -56,7 +58,7 @@ class VersionedTable:
         schema = self.manifest.schema
         folders = self.manifest.folders if folders is None else folders
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
         return rows.select(*map(column, schema.names))
@@ -95,7 +97,10 @@ class VersionedTable:
         if touched and self.manifest.partition_by:
             updates = materialize(combine(updates))
             touched = self.folders_of(self._partitions_holding(updates, keys))
-        merged = combine(self.read(touched).unionByName(updates) if touched else updates)
+        # Starting from this table's session keeps adaptive execution, which sizes the files and
+        # which the session of a stateful stream has switched off.
+        stored = self.read(touched) if touched else empty_table(self.spark, updates.schema)
+        merged = combine(stored.unionByName(updates))
         self.commit(merged.schema, self.stage(merged), removed=touched, batch_id=batch_id)
 
     def partitions(self) -> set[Partition]:
@@ -109,12 +114,12 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Paths that this version does not read, for a retention policy to clear in due time."""
         current = set(self.manifest.folders)
-        stored = self._data.glob("write=*" + "/*=*" * len(self.manifest.partition_by))
+        stored = self._data.glob(f"{_WRITE}=*" + "/*=*" * len(self.manifest.partition_by))
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in current]
 
     def stage(self, df: DataFrame) -> list[str]:
         """Write ``df`` where no reader looks yet, and return its data folders."""
-        name = f"write=w{uuid.uuid4().hex}"
+        name = f"{_WRITE}=w{uuid.uuid4().hex}"
         partition_by = self.manifest.partition_by
         df.write.partitionBy(*partition_by).parquet(f"{self._data.path}/{name}")
         return self._data.glob(name + "/*=*" * len(partition_by))

@@ -12,13 +12,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakewarden.operators.sizing import empty_table
 from lakewarden.session import default_settings
 from lakewarden.sources.manifest import Manifest, widened
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import read_table
+from lakewarden.sources.tables import FILE_FORMATS, read_table
 from lakewarden.sources.versioned import VERSIONED, VersionedTable
 
 _WRITER_FILE = "_writer"
+_COMMIT_LOG = "_spark_metadata"
 # State that is kept for good must be able to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,8 +60,12 @@ def append_stream(
 
         for_each_batch(stream, append, [path], checkpoint, trigger)
     else:
+        location = Location(spark, path)
+        has_commit_log = (location / _COMMIT_LOG).exists()
+        if format in FILE_FORMATS and not has_commit_log and location.has_data():
+            raise ValueError(f"{path} holds files that a stream's commit log would hide")
         pair_up(spark, [path], checkpoint)
-        _record_schema(Location(spark, path), Manifest(format, stream.schema, list(partition_by)))
+        _record_schema(location, Manifest(format, stream.schema, list(partition_by)))
         writer = stream.writeStream.format(format).partitionBy(*partition_by).option("path", path)
         _run(spark, writer, checkpoint, trigger)
     return read_table(spark, path)
@@ -108,7 +114,7 @@ def for_each_batch(
     pair_up(spark, targets, checkpoint)
     _run(spark, stream.writeStream.foreachBatch(apply), checkpoint, trigger)
     if not _has_started(Location(spark, checkpoint)):
-        apply(spark.createDataFrame([], stream.schema).limit(0), -1)
+        apply(empty_table(spark, stream.schema), -1)
 
 
 def pair_up(spark: SparkSession, targets: Sequence[str], checkpoint: str) -> str:
@@ -124,7 +130,7 @@ def pair_up(spark: SparkSession, targets: Sequence[str], checkpoint: str) -> str
     for target in targets:
         table = Location(spark, target)
         owner = (table / _WRITER_FILE).read_text()
-        is_fresh = owner is None and not (table / "_spark_metadata").exists()
+        is_fresh = owner is None and not (table / _COMMIT_LOG).exists()
         if is_fresh and not _has_started(progress):
             unclaimed.append(table)
         elif owner is None or owner != writer:

@@ -67,6 +67,12 @@ def test_a_folder_names_the_feed_of_its_files(spark, tmp_path):
     assert_rows(stream.select("feed"), [("50%",), ("_lab/x",), ("",)])
 
 
+def test_a_single_file_can_be_published_under_a_given_feed(spark, tmp_path):
+    file = drop(tmp_path, "a.csv", "x\n1\n")
+    stream = publish_feed(spark, str(file), f"{tmp_path}/stream", feed="cases")
+    assert_rows(stream.select("feed", "source", "data"), [("cases", "a.csv", b'{"x":"1"}')])
+
+
 def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, tmp_path):
     publish_table(spark.range(3), str(tmp_path))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "disk full").isNull())
@@ -98,6 +104,13 @@ def test_the_stream_can_have_another_format(spark, tmp_path):
     assert_rows(preview(stream).select("data"), [(b"x",)])
 
 
+def test_a_connector_can_stand_in_for_the_folder(spark, tmp_path):
+    publish_records(frame(spark, RECORDS, [record(1, "x")]), f"{tmp_path}/unused", format="noop")
+    assert not (tmp_path / "unused").exists()
+    stream = read_record_stream(spark, None, format="rate-micro-batch", rowsPerBatch="3")
+    assert_rows(preview(stream).select("value"), [(0,), (1,), (2,)])
+
+
 def test_shards_are_equal_ranges_of_the_key_hash(spark):
     sharded = records.assign_shards(frame(spark, RECORDS, [record(i, "") for i in range(200)]), 4)
     for row in sharded.collect():

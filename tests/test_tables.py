@@ -57,6 +57,15 @@ def test_a_merge_rewrites_only_partitions_that_hold_its_keys(spark, path):
     assert set(untouched) < set(table.manifest.folders)
 
 
+def test_no_ordinary_column_name_is_shadowed(spark, path):
+    rows = [("a", "b", "c"), ("d", "e", "f")]
+    schema = "write string, version string, _metadata string"
+    for row in rows:
+        VersionedTable(spark, path).append(frame(spark, schema, [row]))
+    assert_rows(compact_table(spark, path), [(2, 1)])
+    assert_rows(read_table(spark, path), rows)
+
+
 def test_a_repeated_batch_changes_nothing(spark, path):
     upsert(VersionedTable(spark, path), [("a", 1, "p")], batch_id=0)
     upsert(VersionedTable(spark, path), [("a", 2, "p")], batch_id=0)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakewarden.operators.bronze import bronze_rows
-from lakewarden.operators.payload_schema import NoPayloadSchema
+from lakewarden.operators.payload_schema import MAX_NESTING, NoPayloadSchema
 from lakewarden.plans.compaction import compact_table
 from lakewarden.sources.raw_zone import read_raw, select_dates, select_feed, stream_raw
 from lakewarden.sources.tables import read_table
@@ -71,6 +71,13 @@ def test_a_checkpoint_and_a_table_must_belong_together(spark, tmp_path):
             ingest_raw(stream, None, *paths)
 
 
+def test_a_stream_does_not_take_over_a_folder_of_other_files(spark, tmp_path):
+    spark.range(1).write.json(f"{tmp_path}/raw")
+    stream = send(spark, tmp_path, [record(1, "x")])
+    with pytest.raises(ValueError, match="would hide"):
+        ingest_raw(stream, None, f"{tmp_path}/raw", f"{tmp_path}/c")
+
+
 def test_feed_and_date_filters_prune_folders(spark, tmp_path, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     raw = read_raw(spark, land(spark, tmp_path, [record(1, "x")]))
@@ -188,6 +195,19 @@ def test_every_feed_gets_its_own_nested_table(spark, tmp_path):
     assert_rows(tables["new"], [(None, 1)])
 
 
+def test_objects_that_cannot_be_structs_are_kept_as_text(spark, tmp_path):
+    def nested(levels):
+        return '{"d":' * levels + "1" + "}" * levels
+
+    payload = f'{{"twins":{{"a":1,"A":2}},"unnamed":{{"":1}},"none":{{}},"d":{nested(29)}}}'
+    zone = land(spark, tmp_path, [record(1, payload)])
+    bronze = promotion.promote_bronze(spark, zone, "cases", f"{tmp_path}/b", f"{tmp_path}/c")
+    assert_rows(
+        bronze.select("twins", "unnamed", "none", ".".join("d" * MAX_NESTING)),
+        [('{"a":1,"A":2}', '{"":1}', "{}", nested(30 - MAX_NESTING))],
+    )
+
+
 def test_a_triggered_job_runs_until_it_is_stopped(spark, tmp_path):
     stream = send(spark, tmp_path, [record(1, "x")])
     with ThreadPoolExecutor() as pool:
