@@ -14,11 +14,13 @@ object. JSON null is a null token. Integers keep every digit; other numbers pass
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.functions.columns import bind
+from lakewarden.functions.columns import bind, literal
 from lakewarden.functions.text import INTEGRAL, matches
 
 _MARK = " "
@@ -61,6 +63,12 @@ def member(members: Column, name: str) -> Column:
     return members[_MARK + name]
 
 
+def members_in_order(members: Column, names: Sequence[str]) -> Column:
+    """A list that starts with the tokens of ``names``, found by hashing rather than one by one."""
+    wanted = literal({_MARK + name: None for name in names}, "map<string,string>")
+    return F.map_values(F.map_zip_with(wanted, members, lambda _name, _null, token: token))
+
+
 def member_name(key: Column) -> Column:
     """A key of the members map, spelled as in the payload."""
     return F.substr(key, F.lit(2))

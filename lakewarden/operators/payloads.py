@@ -20,6 +20,8 @@ CLASH_PREFIX = "payload_"
 FIELD_NAME = "payload_field"
 """Key in a column's metadata that holds its name as the payload spells it."""
 
+# Spark searches a map from its start, so looking up every field of a wide payload is quadratic.
+_MOST_SEARCHED_FIELDS = 100
 # By default Spark leaves nulls out of JSON and cuts times to milliseconds.
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -107,8 +109,14 @@ def parse_payload(
     its type becomes null and leaves the other fields alone. If ``corrupt_column`` is given, it
     keeps the text of payloads that lost a value, or that are neither blank nor an object.
     """
-    tokens = {f"_value_{i}": field_token(field.name) for i, field in enumerate(schema)}
-    converted = (df if MEMBERS in df.columns else with_members(df)).withColumns(
+    parsed = df if MEMBERS in df.columns else with_members(df)
+    if len(schema) <= _MOST_SEARCHED_FIELDS:
+        tokens = {f"_value_{i}": field_token(name) for i, name in enumerate(schema.names)}
+    else:
+        in_order = strict_json.members_in_order(F.col(MEMBERS), schema.names)
+        parsed = parsed.withColumn(MEMBERS, in_order)
+        tokens = {f"_value_{i}": F.get(MEMBERS, i) for i in range(len(schema))}
+    converted = parsed.withColumns(
         {
             value: strict_json.convert(token, field.dataType)
             for (value, token), field in zip(tokens.items(), schema)

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 from collections import Counter
 from decimal import Decimal
 
@@ -59,6 +60,15 @@ def test_parsing_keeps_what_fits_and_marks_the_rest(spark):
     )
 
 
+def test_wide_payloads_are_matched_by_name(spark):
+    schema = StructType.fromDDL(", ".join(f"f{i} bigint" for i in range(120)))
+    shuffled = {"extra": 1, **{f"f{i}": i for i in reversed(range(120)) if i % 7}}
+    assert_rows(
+        payloads.parse_payload(payload_frame(spark, [json.dumps(shuffled), "{"]), schema, "bad"),
+        [(0, [i if i % 7 else None for i in range(120)], None), (1, [None] * 120, "{")],
+    )
+
+
 def test_a_payload_is_parsed_once_however_it_is_used(spark):
     source = spark.range(1).select(F.col("id").cast("string").alias("data"))
     schema = StructType.fromDDL("a bigint, b string, c double")
