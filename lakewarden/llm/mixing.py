@@ -67,11 +67,12 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    epoch_column: str | None = "epoch",
 ) -> DataFrame:
-    """The mix that :func:`plan_mix` describes: a row once for each ``epoch`` that takes it.
+    """The mix that :func:`plan_mix` describes: a row once for each epoch that takes it.
 
-    Epochs count from 0. The row in which a source's budget ends has its text cut after the last
-    word taken. Texts without words add nothing to a mix and are left out.
+    ``epoch_column``, unless None, numbers them from 0. The row in which a source's budget ends has
+    its text cut after the last word taken. Texts without words add nothing and are left out.
     """
     columns = (id_column, text_column, source_column)
     planned, plan = _with_plan(docs, weights, share, max_epochs, seed, *columns)
@@ -79,8 +80,8 @@ def mix_sources(
     epochs = F.when(taken > 0, F.sequence(F.lit(0), _divide(taken - 1, size).cast("int")))
     left, text = taken - F.col(epoch) * size, column(text_column)
     cut = F.when(left < size, _first_words(text, left.cast("int"))).otherwise(text)
-    repeated = planned.withColumn(epoch, F.explode(epochs))
-    return repeated.withColumns({text_column: cut, "epoch": F.col(epoch)}).drop(plan, epoch)
+    outputs = {text_column: cut} | ({epoch_column: F.col(epoch)} if epoch_column else {})
+    return planned.withColumn(epoch, F.explode(epochs)).withColumns(outputs).drop(plan, epoch)
 
 
 def _with_plan(

@@ -6,11 +6,23 @@ constant states in DuckDB's SQL the columns of a job that involve no model.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import byte_length
-from lakewarden.llm import license_scan, mixing, quality_classifier, sharding, url_filter
+from lakewarden.llm import (
+    license_scan,
+    mixing,
+    quality_classifier,
+    secret_scan,
+    sharding,
+    url_filter,
+)
+from lakewarden.llm.decontamination import find_leaks
+from lakewarden.llm.jaccard_join import link_documents
+from lakewarden.llm.lm_scoring import fit_language_model, score_texts
 from lakewarden.llm.quality_rules import apply_label_model, fit_label_model
 from lakewarden.llm.text_signals import measure_texts
 from lakewarden.operators.sizing import metadata_table
@@ -24,6 +36,7 @@ URL_RULES = (
     {"verdict": url_filter.ALLOW, "host": "com", "path": "/fr/"},
     {"verdict": url_filter.BLOCK, "host": "com", "path": "/de/"},
 )
+VOCABULARY_FILE = "piece_bpe_32k.model"
 BASE_NOTICES = ("mit license", "apache license", "general public license")
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 40
@@ -34,6 +47,9 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 _WORDS_SQL = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _TEXT_SQL = "coalesce(text, '')"
+_ID_CRC32_SQL = """xor(4294967295, list_reduce(
+    flatten([[(ascii(c) >> b) & 1 FOR b IN range(8)] FOR c IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295))"""
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
@@ -57,6 +73,104 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 """
 
 
+def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, with the items and the best similarity."""
+    found = find_leaks(table(spark, corpus, "documents"), table(spark, corpus, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 on shingles of 5 words."""
+    linked = link_documents(table(spark, corpus, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, {_WORDS_SQL.format(_LOWER_SQL.format(_TEXT_SQL))} AS words FROM documents),
+places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n
+    FROM split),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w,
+        lead(word, 4) OVER w) AS shingle
+    FROM places WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= n),
+sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id),
+overlap AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id != b.doc_id GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT a, b FROM overlap JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 80 * (x.size + y.size - shared)),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, size
+"""
+
+
+def language_model_scores(
+    spark: SparkSession, corpus: str, *, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Score every document under models learned from six of seven folds of the documents.
+
+    The subword vocabulary is read from ``tokenizer_folder``, by default ``TOKENIZER_DIR``.
+    """
+    vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    docs = table(spark, corpus, "documents").withColumn("held_out", _fold(7) == 2)
+    model = fit_language_model(docs.where("held_out IS NOT TRUE"), vocabulary)
+    return score_texts(docs, model).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
+
+
+WORD_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, {_ID_CRC32_SQL} % 7 = 2 AS held_out,
+           unnest({_WORDS_SQL.format(_LOWER_SQL.format(_TEXT_SQL))} || ['']) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
+
+
+def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each document holds credentials. Counts and digest cover the patterns' spans only."""
+
+    def listed(spans: Column) -> Column:
+        parts = ("kind", "start", "end")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[part] for part in parts)))
+        return F.array_join(spelled, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs, patterns = table(spark, corpus, "documents"), secret_scan.PATTERNS
+    return secret_scan.scan_secrets(docs, secret_scan.fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(listed(of_kinds(*patterns)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, in up to 3 epochs."""
     docs = table(spark, corpus, "documents")
