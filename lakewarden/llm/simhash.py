@@ -32,7 +32,7 @@ def window_prints(
     counter = np.min_scalar_type(3 * longest)
     for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
         stretch = slice(start, start + _WINDOWS_AT_ONCE + longest - 1)
-        ones, twos = hashes[stretch], np.where(heavy[stretch], hashes[stretch], ~hashes[stretch])
+        twos, ones = hashes[stretch], np.where(heavy[stretch], hashes[stretch], ~hashes[stretch])
         votes = np.unpackbits(ones.view(np.uint8)) + 2 * np.unpackbits(twos.view(np.uint8))
         packed = votes.astype(counter, copy=False).view(np.uint64).reshape(len(ones), -1)
         running = np.zeros((len(ones) + 1, packed.shape[1]), np.uint64)
