@@ -97,10 +97,13 @@ def compare_blocks(
         for left, right in zip(map(_Block, batch["left"]), map(_Block, batch["right"])):
             union_plus_overlap = left.size[:, None] + right.size
             linked = (whole + part) * _overlaps(left, right) >= part * union_plus_overlap
-            left_partner, right_partner = _partners(linked, left.set_id)
             if left.set_id[0] == right.set_id[0]:
-                answers.append([left.set_id, left_partner, linked @ left.copies - left.copies])
+                # Shingles that only one set has are not stored, so its overlap with itself is short.
+                np.fill_diagonal(linked, True)
+                partner, _ = _partners(linked, left.set_id)
+                answers.append([left.set_id, partner, linked @ left.copies - left.copies])
             else:
+                left_partner, right_partner = _partners(linked, left.set_id)
                 answers.append([left.set_id, left_partner, linked @ right.copies])
                 answers.append([right.set_id, right_partner, left.copies @ linked])
         columns = np.hstack(answers)
