@@ -9,7 +9,8 @@ opening quote it becomes the string's first character. So in the parsed map
 * no name in the payload can equal an unmarked name, which makes a safe end marker.
 
 A value in that form is called a *token*, and a map of marked names to tokens the *members* of an
-object. JSON null is a null token. Integers keep every digit; other numbers pass through a double.
+object. JSON null is a null token. The parser would respell fractions, exponents and ``-0``, so a
+second rewrite puts those in quotes without a mark, and every number keeps its exact text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ _MARK = " "
 _END = "end"
 _WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
+_STRING_OR_QUOTED_NUMBER = rf'("){_MARK}((?:[^"\\]++|\\.)*+")|"([^"]*+)"'
+# Strings and plain integers are passed over. Quoting stops at a malformed number, which stays so.
+_NEXT_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"[^"]*+"|(?!-0)-?\d{1,99}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 _MAX_DECIMAL_DIGITS = 38
 _STORABLE_INTEGER = f"-?[0-9]{{1,{_MAX_DECIMAL_DIGITS}}}"
 
@@ -110,7 +116,7 @@ def as_text(token: Column) -> Column:
     is_nested = token.startswith("{") | token.startswith("[")
     return (
         F.when(token.startswith(_MARK), member_name(token))
-        .when(is_nested, F.regexp_replace(token, _MARKED_STRING, '"$1'))
+        .when(is_nested, F.regexp_replace(token, _STRING_OR_QUOTED_NUMBER, "$1$2$3"))
         .otherwise(token)
     )
 
@@ -130,8 +136,7 @@ def convert(token: Column, data_type: T.DataType) -> Column:
         case T.IntegralType() | T.DecimalType(scale=0):
             return F.when(matches(token, INTEGRAL), token.try_cast(data_type))
         case T.NumericType():
-            # The parser spells a number beyond the range of doubles as a quoted infinity.
-            return F.when(~token.startswith(_MARK), F.btrim(token, F.lit('"')).try_cast(data_type))
+            return F.when(~token.startswith(_MARK), token.try_cast(data_type))
         case T.ArrayType():
             return F.transform(elements(token), lambda item: convert(item, data_type.elementType))
         case T.StructType():
@@ -143,12 +148,37 @@ def convert(token: Column, data_type: T.DataType) -> Column:
             return F.when(token.startswith(_MARK), member_name(token).try_cast(data_type))
 
 
+def loses_values(members: Column, schema: T.StructType) -> Column:
+    """Whether an object holds, at any depth, a value that has no field or does not fit its field."""
+    known = literal([_MARK + name for name in schema.names], "array<string>")
+    filled = F.map_keys(F.map_filter(members, lambda _, token: token.isNotNull()))
+    misfits = F.array(F.lit(False), *(_is_lost(member(members, f.name), f.dataType) for f in schema))
+    return (F.array_size(F.array_except(filled, known)) > 0) | F.array_max(misfits)
+
+
 def _marked(text: Column) -> Column:
     # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
     respelled = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
     respelled = F.replace(respelled, F.lit(r"\""), F.lit(r"\u0022"))
     delimited = F.when(text.contains(r"\""), respelled).otherwise(text)
-    return F.replace(delimited, F.lit('"'), F.lit('"' + _MARK))
+    marked = F.replace(delimited, F.lit('"'), F.lit('"' + _MARK))
+    return F.regexp_replace(marked, _NEXT_FRAGILE_NUMBER, '$1"$2"')
+
+
+def _is_lost(token: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.StringType():
+            return F.lit(False)
+        case T.ArrayType():
+            inside = F.exists(elements(token), lambda item: _is_lost(item, data_type.elementType))
+        case T.StructType():
+            inside = bind(nested_members(token), lambda members: loses_values(members, data_type))
+        case T.MapType():
+            values = F.map_values(nested_members(token))
+            inside = F.exists(values, lambda item: _is_lost(item, data_type.valueType))
+        case _:
+            inside = convert(token, data_type).isNull()
+    return token.isNotNull() & F.coalesce(inside, F.lit(True))
 
 
 def _as_struct(members: Column, schema: T.StructType) -> Column:
@@ -169,10 +199,13 @@ def _classify(token: Column, object_name: str, number_name: Column) -> Column:
 
 def _last_wins(members: Column) -> Column:
     """Drop the members whose name comes again; ``from_json`` keeps them all in its map."""
-    names = F.map_keys(members)
-    last_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]),
-    )
-    all_differ = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_differ, members).otherwise(F.map_from_entries(last_entries))
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), place.alias("place"), entry.alias("entry"))
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda it, i: ~it["name"].eqNullSafe(F.get(ordered, i + 1)["name"]))
+
+    last = bind(F.sort_array(F.transform(F.map_entries(members), numbered)), last_of_each)
+    all_differ = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+    return F.when(all_differ, members).otherwise(F.map_from_entries(last["entry"]))

@@ -23,12 +23,16 @@ from lakewarden.operators.payloads import (
 
 
 def bronze_rows(
-    raw: DataFrame, schema: StructType, date: IngestDate, corrupt_column: str | None = None
+    raw: DataFrame,
+    schema: StructType,
+    date: IngestDate,
+    corrupt_column: str | None = None,
+    lossless: bool = False,
 ) -> DataFrame:
     """Parse, date and flatten one feed's raw rows. Each raw row gives exactly one bronze row."""
     carried = [column(name) for name in raw.columns if name not in ("feed", *DATE_PARTS)]
     stamped = stamp_ingest_date(raw, date).select(*DATE_PARTS, *carried)
-    return flatten_payload(parse_payload(stamped, schema, corrupt_column))
+    return flatten_payload(parse_payload(stamped, schema, corrupt_column, lossless))
 
 
 def with_rejection_reason(raw: DataFrame, id_field: str) -> DataFrame:

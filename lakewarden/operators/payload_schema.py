@@ -20,9 +20,8 @@ from lakewarden.operators.payloads import MEMBERS, payload_fields, with_members
 from lakewarden.operators.sizing import collect_metadata
 from lakewarden.scratch import materialize
 
-MAX_NESTING = 12
-"""Levels of an inferred schema. Spark cannot analyse the parsing of much deeper ones."""
-
+# In the steps of a path, these stand for any element of a list and any value of a map.
+_ELEMENT, _MAP_VALUE = b"[]", b"{}"
 _LEADING_ROWS = 100
 _NUMBER_TYPES = ("bigint", "decimal", "double")
 _SCALAR_TYPES = {
@@ -54,6 +53,7 @@ def infer_payload_schema(
     order_by: Sequence[str] = (),
     as_text: bool = False,
     allow_empty: bool = False,
+    maps: Sequence[str] = (),
 ) -> T.StructType:
     """Infer a fully nested schema, with fields in order of name.
 
@@ -63,6 +63,8 @@ def infer_payload_schema(
         as_text: Take only the top-level names and make every field a string, which no later
             value can fail to fit.
         allow_empty: Return a schema without fields instead of raising :class:`NoPayloadSchema`.
+        maps: Paths, like ``/visits[]/scores``, of objects whose names are data, such as ids. They
+            become maps rather than structs with a field for every name.
     """
     if mode not in ("all", "first"):
         raise ValueError(f"mode must be 'all' or 'first', not {mode!r}")
@@ -70,20 +72,13 @@ def infer_payload_schema(
     if as_text:
         schema = text_schema(field_names(payloads))
     else:
-        schema = _build_schema(collect_metadata(_path_types(payloads, by=[]), "payload paths"))
+        hint = "payload paths; declare objects that are keyed by ids as maps"
+        schema = _build_schema(collect_metadata(_path_types(payloads, maps), hint))
     if not schema.fields and not allow_empty:
         raise NoPayloadSchema("cannot infer a schema: no payload is a JSON object with a field")
     return schema
 
 
-def infer_feed_schemas(raw: DataFrame) -> dict[str, T.StructType]:
-    """Infer the nested schema of every feed in one scan. Feeds without any field are left out."""
-    paths = defaultdict(list)
-    for row in collect_metadata(_path_types(raw, by=["feed"]), "payload paths"):
-        paths[row.feed].append(row)
-    return {feed: _build_schema(rows) for feed, rows in paths.items()}
-
-
 def field_names(df: DataFrame) -> list[str]:
     """Every top-level name in the payloads, in order."""
     fields = payload_fields(df).select("field").distinct()
@@ -238,38 +233,42 @@ def _shapes(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_members(candidates.groupBy(*by, json_paths.shape(text).alias("data")).count())
 
 
-def _path_types(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def _path_types(df: DataFrame, maps: Sequence[str]) -> DataFrame:
     # Names are spelled in hexadecimal, so that none can be mistaken for a step of the path.
-    values = json_paths.all_values(F.col(MEMBERS), spell=F.hex)
+    values, path = json_paths.all_values(F.col(MEMBERS), spell=F.hex), F.col("path")
+    for declared in sorted(maps, key=len):
+        spelled = re.sub(r"[^/\[\]{}]+", lambda name: name[0].encode().hex().upper(), declared)
+        path = F.regexp_replace(path, rf"\A(\Q{spelled}\E)/[0-9A-F]*", "$1{}")
     return (
-        _shapes(df, by)
-        .select(*by, F.inline(values))
-        .groupBy(*by, "path")
+        _shapes(df, by=[])
+        .select(F.inline(values))
+        .groupBy(path.alias("path"))
         .agg(_merged_type(strict_json.value_type(F.col("token"))).alias("type"))
     )
 
 
-def _steps(path: str) -> tuple[str | None, ...]:
-    """The names along a path, with None for the step into a list."""
-    steps = re.finditer(r"/([0-9A-F]*)|\[\]", path)
-    return tuple(None if step[1] is None else bytes.fromhex(step[1]).decode() for step in steps)
+def _steps(path: str) -> tuple[str | bytes, ...]:
+    steps = re.finditer(r"/([0-9A-F]*)|\[\]|\{\}", path)
+    return tuple(s[0].encode() if s[1] is None else bytes.fromhex(s[1]).decode() for s in steps)
 
 
 def _build_schema(paths: Iterable[Row]) -> T.StructType:
     types = {_steps(row.path): row.type for row in paths}
     names = defaultdict(list)
     for *parent, name in types:
-        if name is not None:
+        if isinstance(name, str):
             names[tuple(parent)].append(name)
 
     def struct_at(path: tuple) -> T.StructType:
         return T.StructType([T.StructField(n, type_at((*path, n))) for n in sorted(names[path])])
 
     def type_at(path: tuple) -> T.DataType:
-        merged, can_nest = types.get(path), len(path) < MAX_NESTING
-        if merged == "array" and can_nest:
-            return T.ArrayType(type_at((*path, None)))
-        if merged == "struct" and can_nest and _can_name_fields(names[path]):
+        merged = types.get(path)
+        if merged == "array":
+            return T.ArrayType(type_at((*path, _ELEMENT)))
+        if merged == "struct" and (*path, _MAP_VALUE) in types:
+            return T.MapType(T.StringType(), type_at((*path, _MAP_VALUE)))
+        if merged == "struct" and _can_name_fields(names[path]):
             return struct_at(path)
         # Anything else is kept whole as JSON text, as are elements of lists that were all empty.
         return _SCALAR_TYPES.get(merged, T.StringType())

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from lakewarden.functions import strict_json
 from lakewarden.functions.columns import byte_length, column
 from lakewarden.functions.dates import DATE_PARTS
+from lakewarden.session import default_settings
 
 MEMBERS = "_members"
 CLASH_PREFIX = "payload_"
@@ -22,6 +23,9 @@ FIELD_NAME = "payload_field"
 
 # Spark searches a map from its start, so looking up every field of a wide payload is quadratic.
 _MOST_SEARCHED_FIELDS = 100
+_TOKENS = "_tokens"
+# Spark resolves one nested function per round of analysis, and by default gives up after 100.
+_DEEP_ANALYSIS = {"spark.sql.analyzer.maxIterations": "10000"}
 # By default Spark leaves nulls out of JSON and cuts times to milliseconds.
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -101,34 +105,37 @@ def content_counts() -> list[Column]:
 
 
 def parse_payload(
-    df: DataFrame, schema: StructType, corrupt_column: str | None = None
+    df: DataFrame, schema: StructType, corrupt_column: str | None = None, lossless: bool = False
 ) -> DataFrame:
     """Replace the text in ``data`` by a struct of ``schema``.
 
     Names are case-sensitive and unknown fields are dropped. A value that is absent or does not fit
     its type becomes null and leaves the other fields alone. If ``corrupt_column`` is given, it
-    keeps the text of payloads that lost a value, or that are neither blank nor an object.
+    keeps the text of payloads that lost a top-level value, or that are neither blank nor an object.
+    With ``lossless``, it also keeps those that have an unknown field or a misfit at any depth.
     """
     parsed = df if MEMBERS in df.columns else with_members(df)
     if len(schema) <= _MOST_SEARCHED_FIELDS:
         tokens = {f"_value_{i}": field_token(name) for i, name in enumerate(schema.names)}
     else:
         in_order = strict_json.members_in_order(F.col(MEMBERS), schema.names)
-        parsed = parsed.withColumn(MEMBERS, in_order)
-        tokens = {f"_value_{i}": F.get(MEMBERS, i) for i in range(len(schema))}
-    converted = parsed.withColumns(
-        {
-            value: strict_json.convert(token, field.dataType)
-            for (value, token), field in zip(tokens.items(), schema)
-        }
-    )
+        parsed = parsed.withColumn(_TOKENS, in_order)
+        tokens = {f"_value_{i}": F.get(_TOKENS, i) for i in range(len(schema))}
+    values = {
+        value: strict_json.convert(token, field.dataType)
+        for (value, token), field in zip(tokens.items(), schema)
+    }
     columns = {"data": F.struct(*(F.col(value).alias(f.name) for value, f in zip(tokens, schema)))}
     if corrupt_column:
         text = F.col("data").cast("string")
-        faults = [token.isNotNull() & F.isnull(value) for value, token in tokens.items()]
-        faults.append(F.col(MEMBERS).isNull() & ~strict_json.is_blank(text))
+        faults = [F.col(MEMBERS).isNull() & ~strict_json.is_blank(text)]
+        if lossless:
+            faults.append(strict_json.loses_values(F.col(MEMBERS), schema))
+        else:
+            faults += [token.isNotNull() & F.isnull(value) for value, token in tokens.items()]
         columns[corrupt_column] = F.when(F.array_contains(F.array(*faults), True), text)
-    return converted.withColumns(columns).drop(MEMBERS, *tokens)
+    with default_settings(df.sparkSession, _DEEP_ANALYSIS):
+        return parsed.withColumns(values).withColumns(columns).drop(MEMBERS, _TOKENS, *tokens)
 
 
 def flatten_payload(df: DataFrame, reserved: Iterable[str] = DATE_PARTS) -> DataFrame:

@@ -61,6 +61,24 @@ def test_numbers_of_every_length_get_their_type(spark):
     assert_parsed_like_python(spark, [f'{{"n":{s.format(n)}}}' for n in numbers for s in spellings])
 
 
+def test_numbers_keep_their_text_letter_for_letter(spark):
+    numbers = ["0.0005", "12345678.5", "1.50", "1e3", "-0", "1e999", "-1.0E-07", "0." + "3" * 2000]
+    values = numbers + [f'[{n},{{"1.5":"1.50","n":{n}}}]' for n in numbers]
+    payloads = payload_frame(spark, [f'{{"s":"\\" :2.0,", "v" : {value} }}' for value in values])
+    token = strict_json.member(strict_json.object_members(F.col("data")), "v")
+    assert_rows(payloads.select("id", strict_json.as_text(token)), enumerate(values))
+
+
+def test_malformed_and_misplaced_numbers_stay_malformed(spark):
+    numbers = ["01.5", "1.", ".5", "+1.5", "1e", "1.5.5", "1-0", "--0", "-", "1.5 2.5", '1.5"x"']
+    misplaced = ["{1.5:2}", '{"a":1,1.5:2}', '{"a":1,1.5}', '{"a":"x"1.5}']
+    assert_parsed_like_python(spark, [f'{{"a":{number}}}' for number in numbers] + misplaced)
+
+
+def test_a_repeated_name_among_very_many_is_resolved(spark):
+    assert_parsed_like_python(spark, ["{" + "".join(f'"{n}":0,' for n in range(60_000)) + '"7":1}'])
+
+
 def test_payloads_that_differ_only_in_values_share_a_shape(spark):
     payloads = ['{"k2":"x","n":[12,-0.25]}', '{"k2":"\\"a\\": 7","n":[0,-31.5]}']
     shapes = payload_frame(spark, payloads).select(json_paths.shape(F.col("data")))
