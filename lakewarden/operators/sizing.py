@@ -53,6 +53,11 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
     return (size or 0) <= limit_bytes
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, with a hint to broadcast it if :func:`fits_broadcast`; else a join shuffles it."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

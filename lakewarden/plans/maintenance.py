@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column
-from lakewarden.functions.dates import DATE_PARTS, ingest_date, month_label
+from lakewarden.functions.dates import DATE_PARTS, ingest_date
 from lakewarden.operators.bronze import Revisions, bronze_rows, drop_replayed_rows, keep_greatest
 from lakewarden.operators.payload_schema import field_names, text_schema
 from lakewarden.operators.payloads import payload_columns, payload_schema_of
@@ -19,7 +19,8 @@ from lakewarden.operators.sizing import collect_metadata
 from lakewarden.quality.profile import storable_types
 from lakewarden.session import run_concurrently
 from lakewarden.sources.raw_zone import read_raw, select_dates, select_feed
-from lakewarden.sources.tables import create_table
+from lakewarden.sources.tables import append_table, create_table, stored_schema
+from lakewarden.sources.upserts import upsert
 from lakewarden.sources.versioned import VersionedTable
 
 ADDED_IN = "added_in"
@@ -51,18 +52,17 @@ def backfill_bronze(
     table = VersionedTable(spark, target, DATE_PARTS)
     raw = select_dates(select_feed(read_raw(spark, raw_zone), feed), first, last)
     in_range = [p for p in table.partitions() if first <= dt.date(*map(int, p)) <= last]
-    table.replace_partitions(_parse_widened(raw, table, f"backfill from {first}"), also=in_range)
+    table.replace_partitions(_parse_widened(raw, target, f"backfill from {first}"), also=in_range)
     return table.read()
 
 
 def append_with_new_fields(raw: DataFrame, target: str, delivery: str) -> None:
-    """Append raw rows to a versioned bronze table, adding a text column for each new field.
+    """Append raw rows to a bronze table, adding a text column for each new field.
 
     Rows stay under their landing date. Earlier files are not rewritten and read null in the new
     columns, each of which notes the ``delivery`` that brought it.
     """
-    table = VersionedTable(raw.sparkSession, target, DATE_PARTS)
-    table.append(_parse_widened(raw, table, delivery))
+    append_table(_parse_widened(raw, target, delivery), target, DATE_PARTS)
 
 
 def write_without_replays(bronze: DataFrame, target: str) -> DataFrame:
@@ -83,26 +83,25 @@ def merge_revisions(
 ) -> None:
     """Upsert a delivery of bronze rows into the table of current revisions.
 
-    The target is partitioned by the month of each winning row, and a merge rewrites only the months
-    that hold a revised key. Unusable rows replace the delivery's partition of ``rejects``, so
-    deliveries can be merged again and in any order.
+    The target is partitioned by the ingest date of each winning row, and a merge rewrites only the
+    dates that lose a row to a higher revision. Unusable rows replace the delivery's partition of
+    ``rejects``, so deliveries can be merged again and in any order.
     """
     spark = bronze.sparkSession
-    month = month_label(F.col("ingest_date"))
-    candidates = revisions.candidates(bronze).withColumn("ingest_month", month)
+    candidates = revisions.candidates(bronze)
     unusable = bronze.where(~revisions.is_usable()).withColumn("delivery", F.lit(delivery))
     keys = [revisions.key]
-    current = VersionedTable(spark, target, ["ingest_month"])
+    current = VersionedTable(spark, target, ["ingest_date"])
     rejected = VersionedTable(spark, rejects, ["delivery"])
     jobs = [
-        partial(current.merge, candidates, keys, partial(keep_greatest, keys=keys)),
+        partial(upsert, current, candidates, keys, partial(keep_greatest, keys=keys)),
         partial(rejected.replace_partitions, unusable, also=[(delivery,)]),
     ]
     run_concurrently(spark, jobs)
 
 
-def _parse_widened(raw: DataFrame, table: VersionedTable, delivery: str) -> DataFrame:
-    known = payload_schema_of(table.manifest.schema)
+def _parse_widened(raw: DataFrame, target: str, delivery: str) -> DataFrame:
+    known = payload_schema_of(stored_schema(raw.sparkSession, target) or StructType())
     new = text_schema(name for name in field_names(raw) if name not in known.names)
     rows = bronze_rows(raw, StructType([*known, *new]), ingest_date())
     # The table keeps the notes of the columns that it has already.

@@ -9,6 +9,7 @@ from lakewarden.functions.dates import month_label
 from lakewarden.operators.sizing import lookup_join
 from lakewarden.quality.history import SUGGESTION, TABLE, run_at
 from lakewarden.scratch import materialize
+from lakewarden.sources.upserts import upsert
 from lakewarden.sources.versioned import VersionedTable
 
 
@@ -31,7 +32,7 @@ def merge_suggestions(suggestions: DataFrame, path: str) -> None:
     )
     updates = months.withColumn("monthly_runs", F.array(F.struct("month", "runs"))).drop("runs")
     table = VersionedTable(suggestions.sparkSession, path, partition_by=["month"])
-    table.merge(updates, SUGGESTION, _combine)
+    upsert(table, updates, SUGGESTION, _combine)
 
 
 def read_suggestion_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -60,7 +60,7 @@ def merge_report_revisions(spark: SparkSession, lake: str) -> DataFrame:
     current, rejects = f"{work}/current", f"{work}/rejects"
     for month, cases in maintenance.monthly_deliveries(table(spark, lake, "daily_cases")):
         maintenance.merge_revisions(cases, CASE_REVISIONS, current, rejects, delivery=month)
-    return read_table(spark, current).drop("ingest_month")
+    return read_table(spark, current)
 
 
 MERGE_REPORT_REVISIONS_SQL = f"""

@@ -53,7 +53,8 @@ SELECT to_json(e)::VARCHAR AS data FROM (
 def publish_table_rows(spark: SparkSession, lake: str) -> DataFrame:
     """Publish the daily cases so that all revisions of a report share one key."""
     stream = scratch_folder(spark, "stream")
-    published = publish_table(table(spark, lake, "daily_cases"), stream, ["report_id"])
+    cases = table(spark, lake, "daily_cases")
+    published = publish_table(cases, stream, ["report_id"], feed="dailycases")
     return payloads.decode_payload(published, keep=["partition_key"])
 
 
@@ -67,7 +68,7 @@ def copy_typed_table_via_stream(spark: SparkSession, lake: str) -> DataFrame:
     """Send the nested lab results through the stream as JSON, and rebuild them without loss."""
     results = table(spark, lake, "lab_results")
     work = scratch_folder(spark, "table-copy")
-    publish_table(use_all_cores(results), f"{work}/stream")
+    publish_table(use_all_cores(results), f"{work}/stream", feed="labresults")
     received = payloads.decode_payload(read_record_stream(spark, f"{work}/stream"))
     copy = payloads.rows_from_json(received, results.schema)
     return append_stream(copy, f"{work}/copy", f"{work}/checkpoint")

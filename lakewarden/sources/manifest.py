@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
+from lakewarden.functions.schemas import holds, with_new_fields
 from lakewarden.sources.storage import Location
 
 _FOLDER = "_manifests"
@@ -44,11 +45,25 @@ class Manifest:
 
 
 def widened(stored: StructType, written: StructType) -> StructType:
-    """``stored`` followed by the columns that only ``written`` has. Types may not change."""
-    types = {f.name: f.dataType.simpleString() for f in stored}
+    """``stored`` with the columns and fields that only ``written`` has. Types may not change."""
+    schema = with_new_fields(stored, written)
     for f in written:
-        if types.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString():
+        kept = schema[f.name].dataType
+        if not holds(kept, f.dataType):
             raise ValueError(
-                f"column {f.name} is stored as {types[f.name]}, not {f.dataType.simpleString()}"
+                f"column {f.name} is stored as {kept.simpleString()}, not {f.dataType.simpleString()}"
             )
-    return StructType([*stored, *(f for f in written if f.name not in types)])
+    return schema
+
+
+def note_schema(table: Location, wanted: Manifest) -> None:
+    """Before an append, note a new table's layout, or the fields that an existing one gains."""
+    stored = Manifest.load(table)
+    if stored is None:
+        wanted.save(table)
+        return
+    if (stored.format, stored.partition_by) != (wanted.format, wanted.partition_by):
+        raise ValueError(f"{table.path} is {stored.format}, partitioned by {stored.partition_by}")
+    schema = widened(stored.schema, wanted.schema)
+    if schema != stored.schema:
+        Manifest(stored.format, schema, stored.partition_by, stored.version + 1).save(table)

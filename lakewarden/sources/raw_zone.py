@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from lakewarden.functions.columns import column
 from lakewarden.functions.dates import DATE_PARTS, ingest_date
 from lakewarden.operators.payloads import classify_payloads, content_counts
-from lakewarden.sources.manifest import Manifest
 from lakewarden.sources.storage import Location
+from lakewarden.sources.tables import file_stream_options, stored_schema
 
 RAW_PARTITIONS = ("feed", *DATE_PARTS)
+RECOVERED = "_recovered/records"
+"""The part of a zone that a recovery lands and promotes itself, and that streams do not see."""
 
 
 def tag_feed(df: DataFrame, feed: str) -> DataFrame:
@@ -38,21 +40,22 @@ def select_dates(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 def raw_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that the zone was written with; for a zone from another tool, it is inferred."""
-    manifest = Manifest.load(Location(spark, path))
-    return manifest.schema if manifest else spark.read.json(path).schema
+    return stored_schema(spark, path) or spark.read.json(path).schema
 
 
 def read_raw(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Scan the zone as a batch, taking feed and date from the folders."""
-    return _from_folders(spark.read.schema(schema or raw_schema(spark, path)).json(path))
+    """Scan the zone as a batch, recovered records too, taking feed and date from the folders."""
+    reader = spark.read.schema(schema or raw_schema(spark, path))
+    rows, recovered = _from_folders(reader.json(path)), Location(spark, path) / RECOVERED
+    return rows.union(_from_folders(reader.json(recovered.path))) if recovered.exists() else rows
 
 
 def stream_raw(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
-    """Stream the zone's files as they land. ``maxBytesPerTrigger`` bounds a micro-batch."""
-    reader = spark.readStream.schema(schema or raw_schema(spark, path)).options(**options)
-    return _from_folders(reader.json(path))
+    """Stream the zone's files as they land. ``maxBytesPerTrigger`` sets a micro-batch's size."""
+    reader = spark.readStream.options(**file_stream_options(spark, options))
+    return _from_folders(reader.schema(schema or raw_schema(spark, path)).json(path))
 
 
 def raw_inventory(raw: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """The record stream: keyed binary payloads, appended by publishers and read from the oldest on.
 
-By default the stream is a folder with one sub-folder of Parquet files per delivery. A Spark
-connector that uses the same column names can take its place through ``format`` and options.
+By default the stream is a folder with one sub-folder of Parquet files per delivery, and takes one
+publisher at a time. A Spark connector that uses the same column names can take its place through
+``format`` and options.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,24 @@ from pyspark.sql import functions as F
 from lakewarden.functions.dates import utc_time
 from lakewarden.operators.records import REQUEST_SIZE
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import FILE_FORMATS
+from lakewarden.sources.tables import FILE_FORMATS, file_stream_options
 
+ENVELOPE = {
+    "sequence_no": "bigint",
+    "feed": "string",
+    "shard": "string",
+    "partition_key": "string",
+    "sent_at": "timestamp_ntz",
+    "data": "binary",
+    "source": "string",
+    "delivery": "string",
+    "request_id": "bigint",
+}
+"""The columns of every record, whoever published it. Those that a publisher leaves out are null."""
+
+_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ENVELOPE.items())
 # The low 33 bits of monotonically_increasing_id() count the rows within a task.
 _ROW_IN_TASK = 2**33 - 1
-# A sequence number is the delivery's microsecond followed by the 19 digits of a row id.
-_ROW_IDS = 10**19
 
 
 def publish_records(
@@ -36,35 +47,33 @@ def publish_records(
 ) -> None:
     """Append rows with ``partition_key`` and ``data`` to the stream, as one delivery.
 
-    Records that lack them get ``sent_at`` and a ``sequence_no`` that rises from one delivery to the
-    next. Each task cuts its rows into requests of at most ``request_size`` without any shuffle. A
-    request has its own ``request_id`` within the delivery and is written as one Parquet row group,
-    so files stay large. A delivery to a folder appears whole or not at all, and naming it makes the
-    call safe to repeat.
+    Each task groups its rows, without a shuffle, into requests of at most ``request_size`` that
+    share a ``request_id``. In a folder, records without a ``sequence_no`` are numbered on from the
+    highest there; a delivery appears whole or not at all, and naming it makes the call safe to
+    repeat. A connector numbers records itself, and takes the size of its requests from ``options``.
     """
-    delivery = delivery or uuid.uuid4().hex
-    row_id = F.col("request_id")
-    envelope = {
-        "sequence_no": F.lit(Decimal(time.time_ns() // 1000 * _ROW_IDS)) + row_id,
-        "sent_at": F.lit(utc_time(sent_at).isoformat()).cast("timestamp_ntz"),
+    spark, delivery = records.sparkSession, delivery or uuid.uuid4().hex
+    row_id = F.col("_row_id")
+    values = {
+        "sent_at": F.lit(utc_time(sent_at).isoformat()),
+        **{name: F.col(name) for name in ENVELOPE if name in records.columns},
+        "delivery": F.lit(delivery),
+        "request_id": row_id - row_id.bitwiseAND(_ROW_IN_TASK) % request_size,
     }
-    requests = records.withColumn("request_id", F.monotonically_increasing_id()).withColumns(
-        {
-            **{name: value for name, value in envelope.items() if name not in records.columns},
-            "data": F.col("data").cast("binary"),
-            "request_id": row_id - row_id.bitwiseAND(_ROW_IN_TASK) % request_size,
-            "delivery": F.lit(delivery),
-        }
+    if format in FILE_FORMATS and "sequence_no" not in values:
+        values["sequence_no"] = row_id + _next_sequence_no(spark, target, format)
+    enveloped = records.withColumn("_row_id", F.monotonically_increasing_id()).select(
+        *(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in ENVELOPE.items())
     )
-    writer = requests.write.format(format).options(**options)
+    writer = enveloped.write.format(format).options(**options)
     if format not in FILE_FORMATS:
         writer.mode("append").save(target)
         return
-    stream = Location(records.sparkSession, target)
+    stream = Location(spark, target)
     published = stream / f"delivery-{delivery}"
     if not published.exists():
         draft = stream / f"_draft-{uuid.uuid4().hex}"
-        writer.option("parquet.block.row.count.limit", request_size).save(draft.path)
+        writer.save(draft.path)
         draft.move_to(published)
 
 
@@ -72,22 +81,31 @@ def read_records(
     spark: SparkSession, source: str, format: str = "parquet", **options: str
 ) -> DataFrame:
     """Everything that the stream holds now, as a batch."""
-    return spark.read.format(format).options(recursiveFileLookup=True, **options).load(source)
+    reader = spark.read.format(format).options(**options)
+    if format in FILE_FORMATS:
+        reader = reader.schema(_SCHEMA).option("recursiveFileLookup", True)
+    return reader.load(source)
 
 
 def read_record_stream(
     spark: SparkSession, source: str | None, format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Stream the records from the oldest on. ``maxBytesPerTrigger`` bounds a micro-batch.
+    """Stream the records from the oldest on. ``maxBytesPerTrigger`` sets a micro-batch's size.
 
     A connector may need no ``source``; its options then name the stream and where to start.
     """
-    reader = spark.readStream.format(format).options(**options)
+    reader = spark.readStream.format(format)
     if format not in FILE_FORMATS:
-        return reader.load(source)
-    reader = reader.schema(read_records(spark, source, format).schema)
+        return reader.options(**options).load(source)
     if Location(spark, source).is_file():
         # A file stream takes a folder or a pattern, but not the plain path of one file.
         folder, slash, name = source.rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    return reader.option("recursiveFileLookup", True).load(source)
+    reader = reader.options(**file_stream_options(spark, options), recursiveFileLookup=True)
+    return reader.schema(_SCHEMA).load(source)
+
+
+def _next_sequence_no(spark: SparkSession, source: str, format: str) -> int:
+    if not Location(spark, source).exists():
+        return 1
+    return (read_records(spark, source, format).agg(F.max("sequence_no")).first()[0] or 0) + 1

@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -42,6 +46,11 @@ class Location:
         qualified = Location(self.spark, self._files.makeQualified(self._path).toString())
         return qualified._path.toUri().toString()
 
+    def names(self) -> list[str]:
+        """The names in this folder, if it exists."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in entries]
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder."""
         levels = pattern.count("/") + 1

@@ -1,35 +1,77 @@
-"""Reading and creating whole tables that are addressed by path."""
+"""Reading, creating and appending to whole tables that are addressed by path."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.functions.columns import column
-from lakewarden.sources.manifest import Manifest
+from lakewarden.sources.manifest import Manifest, note_schema
 from lakewarden.sources.storage import Location
 from lakewarden.sources.versioned import VERSIONED, VersionedTable
 
 FILE_FORMATS = ("parquet", "orc", "json")
 """Formats that are plain files in a folder. Any other is left to its connector."""
 
+COMMIT_LOG = "_spark_metadata"
+"""Where Spark's streaming file sink lists a table's files. Readers then see no others."""
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+Options = Mapping[str, str] | None
+"""Options for one of Spark's readers or writers."""
+
+_SPLITS_PER_CORE = 8
+
+
+def read_table(
+    spark: SparkSession, path: str, format: str = "parquet", options: Options = None
+) -> DataFrame:
     """Read the table at ``path``. ``format`` is needed only for tables written by other tools."""
-    manifest = Manifest.load(Location(spark, path))
+    manifest, reader = Manifest.load(Location(spark, path)), spark.read.options(**options or {})
     if manifest is None:
-        return spark.read.format(format).load(path)
+        return reader.format(format).load(path)
     if manifest.format == VERSIONED:
         return VersionedTable(spark, path).read()
-    reader = spark.read.format(manifest.format)
     if manifest.format in FILE_FORMATS:
         reader = reader.schema(manifest.schema)
-    return reader.load(path).select(*map(column, manifest.schema.names))
+    return reader.format(manifest.format).load(path).select(*map(column, manifest.schema.names))
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the table that this library has written at ``path``, if there is one."""
+    manifest = Manifest.load(Location(spark, path))
+    return manifest.schema if manifest else None
 
 
-def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return what it holds. Fails if ``path`` exists."""
-    df.write.partitionBy(*partition_by).parquet(path)
-    Manifest("parquet", df.schema, list(partition_by)).save(Location(df.sparkSession, path))
+def create_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet"
+) -> DataFrame:
+    """Write a new table and return what it holds. Fails if ``path`` exists."""
+    df.write.format(format).partitionBy(*partition_by).save(path)
+    Manifest(format, df.schema, list(partition_by)).save(Location(df.sparkSession, path))
     return read_table(df.sparkSession, path)
+
+
+def append_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet"
+) -> None:
+    """Add rows, and any fields that are new, to a table of plain files, creating it if need be."""
+    table = Location(df.sparkSession, path)
+    if (table / COMMIT_LOG).exists():
+        raise ValueError(f"{path} belongs to a stream, whose commit log would hide these rows")
+    note_schema(table, Manifest(format, df.schema, list(partition_by)))
+    df.write.format(format).mode("append").partitionBy(*partition_by).save(path)
+
+
+def file_stream_options(spark: SparkSession, options: Options = None) -> dict[str, str]:
+    """``options``, with defaults that make a stream take every file, in batches of bounded size.
+
+    Spark would skip files that look a week older than the newest, as restored or copied ones may,
+    and would take a backlog as one batch, which a late failure repeats in full.
+    """
+    defaults = {"maxFileAge": "36500d"}
+    if "maxfilespertrigger" not in map(str.lower, options or ()):
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        n_splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(n_splits * split_bytes)
+    return {**defaults, **(options or {})}

@@ -7,7 +7,7 @@ that dies on the way leaves the table as it was, and readers of an earlier versi
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column
-from lakewarden.operators.sizing import collect_metadata, empty_table
-from lakewarden.scratch import materialize
+from lakewarden.operators.sizing import empty_table
 from lakewarden.sources.manifest import Manifest, widened
 from lakewarden.sources.storage import Location
 
@@ -79,30 +78,6 @@ class VersionedTable:
         replaced = {*map(partition_of, added), *(tuple(map(str, values)) for values in also)}
         self.commit(df.schema, added, removed=self.folders_of(replaced))
 
-    def merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Upsert ``updates``, rewriting only the partitions that hold one of their keys.
-
-        ``combine`` reduces rows to one per key and must accept its own output. A repeated
-        ``batch_id`` changes nothing.
-        """
-        if self.has_batch(batch_id):
-            return
-        touched = self.manifest.folders
-        if touched and self.manifest.partition_by:
-            updates = materialize(combine(updates))
-            touched = self.folders_of(self._partitions_holding(updates, keys))
-        # Starting from this table's session keeps adaptive execution, which sizes the files and
-        # which the session of a stateful stream has switched off.
-        stored = self.read(touched) if touched else empty_table(self.spark, updates.schema)
-        merged = combine(stored.unionByName(updates))
-        self.commit(merged.schema, self.stage(merged), removed=touched, batch_id=batch_id)
-
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
         return set(map(partition_of, self.manifest.folders))
@@ -142,13 +117,3 @@ class VersionedTable:
         )
         following.save(self._root)
         self.manifest = following
-
-    def _partitions_holding(self, updates: DataFrame, keys: Sequence[str]) -> set[Partition]:
-        partition_by = self.manifest.partition_by
-        holders = updates
-        if not set(partition_by) <= set(keys):
-            stored = self.read()
-            same_key = [stored[key].eqNullSafe(updates[key]) for key in keys]
-            holders = stored.join(updates, same_key, "left_semi")
-        values = holders.select(*(column(name).cast("string") for name in partition_by)).distinct()
-        return {tuple(row) for row in collect_metadata(values, "partitions")}

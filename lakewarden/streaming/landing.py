@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.dates import IngestDate, stamp_ingest_date
 from lakewarden.operators.payloads import decode_payload
-from lakewarden.sources.raw_zone import RAW_PARTITIONS, read_raw, select_feed, tag_feed
+from lakewarden.sources.raw_zone import RAW_PARTITIONS, read_raw, tag_feed
+from lakewarden.sources.record_stream import read_record_stream
+from lakewarden.sources.tables import Options
 from lakewarden.streaming.sinks import append_stream
 
 
@@ -33,16 +35,35 @@ def ingest_raw(
     """Land records under their processing date, without a shuffle; return what the zone holds.
 
     Args:
-        feed: The feed to pick from the stream, or to name a stream without a ``feed`` column
-            after. None lands every feed in its own folder.
+        feed: The feed to pick from the stream. Records that name no feed are landed under it too.
+            None lands every feed in its own folder.
         keep: Columns of the envelope to store next to the payload.
     """
     if feed is not None:
-        stream = select_feed(stream, feed) if "feed" in stream.columns else tag_feed(stream, feed)
+        if "feed" in stream.columns:
+            stream = stream.where(F.col("feed").isNull() | (F.col("feed") == feed))
+        stream = tag_feed(stream, feed)
     rows = decode_payload(stamp_ingest_date(stream, date), keep=[*RAW_PARTITIONS, *keep])
     return write_raw(rows, target, checkpoint, trigger)
 
 
+def land_stream(
+    spark: SparkSession,
+    source: str | None,
+    feed: str | None,
+    target: str,
+    checkpoint: str,
+    date: IngestDate = None,
+    *,
+    format: str = "parquet",
+    options: Options = None,
+    trigger: str | None = None,
+) -> DataFrame:
+    """Open a stream of any format at its oldest record and run :func:`ingest_raw` on it."""
+    stream = read_record_stream(spark, source, format, **options or {})
+    return ingest_raw(stream, feed, target, checkpoint, date, trigger=trigger)
+
+
 def ingest_by_send_date(
     stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None
 ) -> DataFrame:

@@ -27,12 +27,12 @@ from lakewarden.operators.payloads import (
     payload_fields,
     with_members,
 )
-from lakewarden.operators.sizing import use_all_cores
+from lakewarden.operators.sizing import empty_table, use_all_cores
 from lakewarden.quality.catalog import CatalogRule
 from lakewarden.quality.checks import constraint_status
 from lakewarden.scratch import materialize, scratch_folder
 from lakewarden.streaming.replays import drop_copies
-from lakewarden.streaming.sinks import upsert_stream
+from lakewarden.streaming.sinks import for_each_batch, upsert_stream
 
 
 def preview(
@@ -65,15 +65,14 @@ def preview(
 
     if not df.isStreaming:
         return first_rows(df)
-    work = scratch_folder(df.sparkSession, "preview")
-    return upsert_stream(
-        df,
-        f"{work}/rows",
-        f"{work}/checkpoint",
-        summarise=lambda batch: batch,
-        keys=per,
-        combine=first_rows,
-    )
+    leading = empty_table(df.sparkSession, df.schema)
+
+    def take(batch: DataFrame, _: int) -> None:
+        nonlocal leading
+        leading = materialize(first_rows(leading.union(batch)))
+
+    for_each_batch(df, take, [], scratch_folder(df.sparkSession, "preview"))
+    return leading
 
 
 def track_hourly_health(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from urllib.parse import quote
 
@@ -11,33 +13,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.dates import DATE_PARTS, IngestDate, stamp_ingest_date
+from lakewarden.functions.schemas import with_new_fields
 from lakewarden.operators.bronze import bronze_rows, with_rejection_reason
-from lakewarden.operators.payload_schema import infer_feed_schemas, infer_payload_schema
+from lakewarden.operators.payload_schema import NoPayloadSchema, infer_payload_schema
 from lakewarden.operators.payloads import MEMBERS, payload_schema_of
-from lakewarden.operators.sizing import collect_metadata
+from lakewarden.operators.sizing import collect_metadata, empty_table
 from lakewarden.session import run_concurrently
 from lakewarden.sources.manifest import Manifest
 from lakewarden.sources.raw_zone import read_raw, select_feed, stream_raw
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import read_table
+from lakewarden.sources.tables import Options, read_table, stored_schema
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.streaming.sinks import append_stream, for_each_batch
 
-PayloadSchema = StructType | Callable[[DataFrame], StructType]
-"""A declared schema, or a function that infers one from a feed's raw rows on the first run."""
+Inference = Callable[[DataFrame], StructType]
+PayloadSchema = StructType | Inference
+"""A declared schema, or a function that infers one from raw rows of a feed."""
 
 UNPARSED = "unparsed_data"
 
 
+def feed_folder(root: str, feed: str) -> str:
+    """Where one feed's table, or its checkpoint, lives below the root that all feeds share."""
+    return f"{root}/feed={quote(feed, safe='')}"
+
+
 def write_bronze(
     stream: DataFrame,
     path: str,
     checkpoint: str,
     format: str = "parquet",
     trigger: str | None = None,
+    options: Options = None,
 ) -> DataFrame:
     """Append to a columnar table partitioned by year, month and day."""
-    return append_stream(stream, path, checkpoint, format, DATE_PARTS, trigger)
+    return append_stream(stream, path, checkpoint, format, DATE_PARTS, trigger, options)
 
 
 def promote_bronze(
@@ -51,17 +61,44 @@ def promote_bronze(
     schema: PayloadSchema = infer_payload_schema,
     corrupt_column: str | None = None,
     format: str = "parquet",
+    options: Options = None,
     trigger: str | None = None,
-    read_options: Mapping[str, str] | None = None,
+    read_options: Options = None,
 ) -> DataFrame:
     """Parse a feed's new raw files into flat rows, without a shuffle; return what the table holds.
 
-    An inferred schema is kept with the table, so every restart parses exactly as the first run did.
+    An inferred schema is frozen with the table, so every restart parses exactly as the first run
+    did, and later fields are dropped. :func:`promote_widening` takes them on instead.
     """
     payload_schema = _settle_schema(spark, raw_zone, feed, target, schema)
     raw = select_feed(stream_raw(spark, raw_zone, **(read_options or {})), feed)
     rows = bronze_rows(raw, payload_schema, date, corrupt_column)
-    return write_bronze(rows, target, checkpoint, format, trigger)
+    return write_bronze(rows, target, checkpoint, format, trigger, options)
+
+
+def promote_widening(
+    spark: SparkSession,
+    raw_zone: str,
+    feed: str,
+    target: str,
+    checkpoint: str,
+    date: IngestDate = None,
+    *,
+    schema: Inference = infer_payload_schema,
+    format: str = "parquet",
+    options: Options = None,
+    read_options: Options = None,
+) -> DataFrame:
+    """Promote a feed's new raw files so that no value is lost; return what the table holds.
+
+    Each run infers from the new files only, and adds their new fields, nested ones too, without
+    rewriting the table. Types never change. A payload that does not parse, or that holds a value
+    which the columns cannot take, is also kept whole in ``unparsed_data``.
+    """
+    raw = select_feed(stream_raw(spark, raw_zone, **(read_options or {})), feed)
+    payload_schema = _learn_new_fields(raw, target, f"{checkpoint}/payload-schema", schema)
+    rows = bronze_rows(raw, payload_schema, date, UNPARSED, lossless=True)
+    return write_bronze(rows, target, checkpoint, format, options=options)
 
 
 def promote_with_quarantine(
@@ -76,7 +113,7 @@ def promote_with_quarantine(
     id_field: str,
     schema: PayloadSchema = infer_payload_schema,
     trigger: str | None = None,
-    read_options: Mapping[str, str] | None = None,
+    read_options: Options = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Promote usable payloads and set the others aside with a reason; return both tables.
 
@@ -112,45 +149,60 @@ def promote_all_feeds(
     bronze_root: str,
     checkpoint_root: str,
     date: IngestDate = None,
+    *,
+    maps: Mapping[str, list[str]] | None = None,
+    format: str = "parquet",
+    options: Options = None,
+    read_options: Options = None,
 ) -> dict[str, DataFrame]:
-    """Promote every feed to a table of its own, with a nested schema inferred from all payloads.
+    """Run :func:`promote_widening` for every feed, each into a table of its own.
 
-    One scan infers the schemas of all feeds that are new. Payloads that do not parse, which for a
-    plain-text feed is all of them, are kept in the column ``unparsed_data``.
+    ``maps`` names, by feed, the paths of objects that are keyed by ids. If a feed fails, the others
+    are finished before the error is raised. A plain-text feed ends up in ``unparsed_data``.
     """
-    raw = read_raw(spark, raw_zone)
-    feeds = sorted(feed for (feed,) in collect_metadata(raw.select("feed").distinct(), "feeds"))
-    folders = {feed: f"feed={quote(feed, safe='')}" for feed in feeds}
-    schemas = {feed: _kept_schema(spark, f"{bronze_root}/{folders[feed]}") for feed in feeds}
-    new_feeds = [feed for feed in feeds if schemas[feed] is None]
-    inferred = infer_feed_schemas(raw.where(F.col("feed").isin(new_feeds)))
-    schemas.update({feed: inferred.get(feed, StructType()) for feed in new_feeds})
+    found = collect_metadata(read_raw(spark, raw_zone).select("feed").distinct(), "feeds")
+    feeds = sorted(feed for (feed,) in found)
     jobs = [
         partial(
-            promote_bronze,
+            promote_widening,
             spark,
             raw_zone,
             feed,
-            f"{bronze_root}/{folders[feed]}",
-            f"{checkpoint_root}/{folders[feed]}",
+            feed_folder(bronze_root, feed),
+            feed_folder(checkpoint_root, feed),
             date,
-            schema=schemas[feed],
-            corrupt_column=UNPARSED,
+            schema=partial(infer_payload_schema, allow_empty=True, maps=(maps or {}).get(feed, ())),
+            format=format,
+            options=options,
+            read_options=read_options,
         )
         for feed in feeds
     ]
     return dict(zip(feeds, run_concurrently(spark, jobs)))
 
 
-def _kept_schema(spark: SparkSession, target: str) -> StructType | None:
-    manifest = Manifest.load(Location(spark, target))
-    return payload_schema_of(manifest.schema) if manifest else None
-
-
 def _settle_schema(
     spark: SparkSession, raw_zone: str, feed: str, target: str, schema: PayloadSchema
 ) -> StructType:
     if isinstance(schema, StructType):
         return schema
-    kept = _kept_schema(spark, target)
-    return schema(select_feed(read_raw(spark, raw_zone), feed)) if kept is None else kept
+    kept = stored_schema(spark, target)
+    return payload_schema_of(kept) if kept else schema(select_feed(read_raw(spark, raw_zone), feed))
+
+
+def _learn_new_fields(raw: DataFrame, target: str, checkpoint: str, infer: Inference) -> StructType:
+    """Follow the raw files with a second stream, which notes its schema so far in its checkpoint."""
+    spark = raw.sparkSession
+    notes = Location(spark, checkpoint)
+    start = Manifest("payload", payload_schema_of(stored_schema(spark, target) or StructType()))
+
+    def learn(batch: DataFrame, _: int) -> None:
+        last = Manifest.load(notes) or start
+        with suppress(NoPayloadSchema):
+            grown = with_new_fields(last.schema, infer(batch))
+            if grown != last.schema:
+                replace(last, schema=grown, version=last.version + 1).save(notes)
+
+    for_each_batch(raw, learn, [], checkpoint)
+    # While no payload has had a field, it is for the inference to say whether that is an error.
+    return (Manifest.load(notes) or start).schema or infer(empty_table(spark, raw.schema))

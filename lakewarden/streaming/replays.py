@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import digest
 from lakewarden.operators.payloads import decode_payload
-from lakewarden.streaming.sinks import append_stream
+from lakewarden.sources.tables import append_table, read_table, stored_schema
+from lakewarden.streaming.sinks import for_each_batch
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row per key, remembering only the keys across batches and restarts.
 
     On a stream, ``dropDuplicates`` shuffles every copy to the task that owns its key. Thinning each
-    Arrow batch first keeps a record that is replayed without end from swamping that task.
+    Arrow batch first keeps a record that is replayed without end from swamping that task. The rows
+    pass through Python for that, so they should be narrow.
     """
     key_names = list(keys)
 
@@ -37,10 +39,20 @@ def drop_replays(
 ) -> DataFrame:
     """Append each feed's non-empty payloads when they are first seen; return what is stored.
 
-    The state holds a 32-byte digest per distinct payload rather than the payload itself.
+    Copies within a batch are reduced before they are shuffled. The rest is compared, by its 32-byte
+    digest, with what the table holds, which also makes it harmless to repeat a batch.
     """
+    spark, keys = records.sparkSession, ["feed", "digest"]
+
+    def append_unseen(batch: DataFrame, _: int) -> None:
+        rows = batch.dropDuplicates(keys)
+        if stored_schema(spark, target):
+            seen = read_table(spark, target).select(F.struct(*keys).alias("seen"))
+            rows = rows.join(seen, F.struct(*keys) == F.col("seen"), "left_anti")
+        append_table(decode_payload(rows, keep=keys), target)
+
     payloads = records.where(F.octet_length("data") > 0).select(
         "feed", "data", digest(F.col("data")).alias("digest")
     )
-    first_seen = decode_payload(drop_copies(payloads, ["feed", "digest"]), keep=["feed"])
-    return append_stream(first_seen, target, checkpoint, trigger=trigger)
+    for_each_batch(payloads, append_unseen, [target], checkpoint, trigger)
+    return read_table(spark, target).drop("digest")

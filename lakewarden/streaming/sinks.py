@@ -14,13 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakewarden.operators.sizing import empty_table
 from lakewarden.session import default_settings
-from lakewarden.sources.manifest import Manifest, widened
+from lakewarden.sources.manifest import Manifest, note_schema
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import FILE_FORMATS, read_table
+from lakewarden.sources.tables import COMMIT_LOG, FILE_FORMATS, Options, read_table
+from lakewarden.sources.upserts import upsert
 from lakewarden.sources.versioned import VERSIONED, VersionedTable
 
 _WRITER_FILE = "_writer"
-_COMMIT_LOG = "_spark_metadata"
 # State that is kept for good must be able to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,11 +43,12 @@ def append_stream(
     format: str = "parquet",
     partition_by: Sequence[str] = (),
     trigger: str | None = None,
+    options: Options = None,
 ) -> DataFrame:
     """Append a stream to the table at ``path`` and return what the table holds.
 
-    ``format`` is that of any streaming sink, or ``versioned`` for a table that is also to be
-    backfilled or compacted in place.
+    ``format`` and ``options`` are those of any streaming sink. The format ``versioned`` is for a
+    table that is also to be backfilled or compacted in place.
     """
     spark = stream.sparkSession
     if format == VERSIONED:
@@ -61,13 +62,13 @@ def append_stream(
         for_each_batch(stream, append, [path], checkpoint, trigger)
     else:
         location = Location(spark, path)
-        has_commit_log = (location / _COMMIT_LOG).exists()
+        has_commit_log = (location / COMMIT_LOG).exists()
         if format in FILE_FORMATS and not has_commit_log and location.has_data():
             raise ValueError(f"{path} holds files that a stream's commit log would hide")
         pair_up(spark, [path], checkpoint)
-        _record_schema(location, Manifest(format, stream.schema, list(partition_by)))
+        note_schema(location, Manifest(format, stream.schema, list(partition_by)))
         writer = stream.writeStream.format(format).partitionBy(*partition_by).option("path", path)
-        _run(spark, writer, checkpoint, trigger)
+        _run(spark, writer.options(**options or {}), checkpoint, trigger)
     return read_table(spark, path)
 
 
@@ -93,7 +94,7 @@ def upsert_stream(
         if table.has_batch(batch_id):
             _consume(batch)
         else:
-            table.merge(summarise(batch), keys, combine, batch_id)
+            upsert(table, summarise(batch), keys, combine, batch_id)
 
     for_each_batch(stream, merge, [path], checkpoint, trigger)
     return read_table(stream.sparkSession, path)
@@ -130,7 +131,7 @@ def pair_up(spark: SparkSession, targets: Sequence[str], checkpoint: str) -> str
     for target in targets:
         table = Location(spark, target)
         owner = (table / _WRITER_FILE).read_text()
-        is_fresh = owner is None and not (table / _COMMIT_LOG).exists()
+        is_fresh = owner is None and not (table / COMMIT_LOG).exists()
         if is_fresh and not _has_started(progress):
             unclaimed.append(table)
         elif owner is None or owner != writer:
@@ -147,18 +148,6 @@ def _has_started(checkpoint: Location) -> bool:
     return (checkpoint / "offsets").last_name("[0-9]*") is not None
 
 
-def _record_schema(table: Location, wanted: Manifest) -> None:
-    stored = Manifest.load(table)
-    if stored is None:
-        wanted.save(table)
-        return
-    if (stored.format, stored.partition_by) != (wanted.format, wanted.partition_by):
-        raise ValueError(f"{table.path} is {stored.format}, partitioned by {stored.partition_by}")
-    schema = widened(stored.schema, wanted.schema)
-    if schema != stored.schema:
-        Manifest(stored.format, schema, stored.partition_by, stored.version + 1).save(table)
-
-
 def _consume(batch: DataFrame) -> None:
     """Run a batch whose output is stored already, so that the stream's own state catches up."""
     batch.write.format("noop").mode("append").save()

@@ -102,11 +102,16 @@ def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, tmp_p
                 delivered, Revisions("id", "rev", ["v"]), target, rejects, month
             )
         assert_rows(
-            read_table(spark, target).drop("ingest_month"),
+            read_table(spark, target),
             [("a", 10, dt.date(2024, 1, 5), "new"), ("b", 1, dt.date(2024, 2, 1), "a")],
         )
         assert_rows(read_table(spark, rejects).drop("delivery"), unusable)
 
+    files = read_table(spark, target).inputFiles()
+    for month, delivered in (january, february):
+        maintenance.merge_revisions(delivered, Revisions("id", "rev", ["v"]), target, rejects, month)
+    assert sorted(read_table(spark, target).inputFiles()) == sorted(files)
+
 
 def test_lateness_counts_only_real_iso_dates(spark):
     undated = [None, "2023-02-29", "10/03/2024", " 2024-03-09", "2024-3-9", "2024-03-09\n"]

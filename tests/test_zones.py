@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -10,9 +11,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakewarden.operators.bronze import bronze_rows
-from lakewarden.operators.payload_schema import MAX_NESTING, NoPayloadSchema
+from lakewarden.operators.payload_schema import NoPayloadSchema
 from lakewarden.plans.compaction import compact_table
-from lakewarden.sources.raw_zone import read_raw, select_dates, select_feed, stream_raw
+from lakewarden.sources.raw_zone import (
+    RAW_PARTITIONS,
+    read_raw,
+    select_dates,
+    select_feed,
+    stream_raw,
+)
 from lakewarden.sources.tables import read_table
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.streaming import promotion
@@ -196,18 +203,70 @@ def test_every_feed_gets_its_own_nested_table(spark, tmp_path):
 
 
 def test_objects_that_cannot_be_structs_are_kept_as_text(spark, tmp_path):
-    def nested(levels):
-        return '{"d":' * levels + "1" + "}" * levels
-
-    payload = f'{{"twins":{{"a":1,"A":2}},"unnamed":{{"":1}},"none":{{}},"d":{nested(29)}}}'
+    payload = '{"twins":{"a":1,"A":2},"unnamed":{"":1},"none":{}}'
     zone = land(spark, tmp_path, [record(1, payload)])
     bronze = promotion.promote_bronze(spark, zone, "cases", f"{tmp_path}/b", f"{tmp_path}/c")
+    assert_rows(bronze.select("twins", "unnamed", "none"), [('{"a":1,"A":2}', '{"":1}', "{}")])
+
+
+def test_thirty_levels_are_typed_all_the_way_down(spark, tmp_path):
+    payload = '{"l":' + "[" * 29 + "2" + "]" * 29 + ',"d":' + '{"d":' * 29 + "1" + "}" * 30
+    zone = land(spark, tmp_path, [record(1, payload)])
+    bronze = promotion.promote_all_feeds(spark, zone, f"{tmp_path}/b", f"{tmp_path}/c")["cases"]
+    assert_rows(bronze.selectExpr(".".join("d" * 30), "l" + "[0]" * 29, "unparsed_data"), [(1, 2, None)])
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc"])
+def test_later_fields_become_columns_and_misfits_keep_their_payload(spark, tmp_path, format):
+    misfits = ['{"a":"two"}', '{"s":{"l":[{"x":0.5}]}}', '{"s":{"L":1}}']
+    grown = '{"a":3,"s":{"l":[{"x":2,"y":true}]},"b":"new"}'
+    for payloads in (["timeout"], ['{"a":2,"s":{"l":[{"x":1}]}}'], [grown, *misfits]):
+        zone = land(spark, tmp_path, [record(1, payload) for payload in payloads])
+        paths = f"{tmp_path}/b", f"{tmp_path}/c"
+        bronze = promotion.promote_all_feeds(spark, zone, *paths, format=format)["cases"]
+        forget_last_batch(tmp_path / "c/feed=cases/payload-schema")
     assert_rows(
-        bronze.select("twins", "unnamed", "none", ".".join("d" * MAX_NESTING)),
-        [('{"a":1,"A":2}', '{"":1}', "{}", nested(30 - MAX_NESTING))],
+        bronze.selectExpr("a", "s.l", "b", "unparsed_data"),
+        [
+            (None, None, None, "timeout"),
+            (2, [(1, None)], None, None),
+            (3, [(2, True)], "new", None),
+            (None, None, None, misfits[0]),
+            (None, [(None, None)], None, misfits[1]),
+            (None, None, None, misfits[2]),
+        ],
     )
 
 
+def test_a_feed_keyed_by_ids_stops_no_other_and_can_be_declared_a_map(spark, tmp_path):
+    keyed = json.dumps({"by": {f"id{number}": {"n": number} for number in range(50_001)}})
+    zone = land(spark, tmp_path, [record(1, keyed, "a"), record(2, '{"x":1}', "b")])
+    run = partial(promotion.promote_all_feeds, spark, zone, f"{tmp_path}/b", f"{tmp_path}/c")
+    with pytest.raises(Exception, match="keyed by ids"):
+        run()
+    assert_rows(read_table(spark, f"{tmp_path}/b/feed=b").select("x"), [(1,)])
+    assert_rows(run(maps={"a": ["/by"]})["a"].selectExpr("by['id7'].n"), [(7,)])
+
+
+def test_files_that_look_a_month_old_are_landed_and_promoted(spark, tmp_path):
+    def age_all_files():
+        for path in (*tmp_path.glob("stream/**/part-*"), *tmp_path.glob("copy/**/part-*")):
+            os.utime(path, (0, time.time() - 30 * 86400))
+
+    for number in (1, 2):
+        stream = send(spark, tmp_path, [record(number, f'{{"n":{number}}}')])
+        if number == 2:
+            age_all_files()
+        raw = ingest_raw(stream, None, f"{tmp_path}/raw", f"{tmp_path}/landed", keep=["sequence_no"])
+        restored = raw.where(f"sequence_no = {number}").write.partitionBy(*RAW_PARTITIONS)
+        restored.json(f"{tmp_path}/copy", mode="append")
+        if number == 2:
+            age_all_files()
+        paths = f"{tmp_path}/b", f"{tmp_path}/c"
+        bronze = promotion.promote_bronze(spark, f"{tmp_path}/copy", "cases", *paths)
+    assert_rows(bronze.select("n"), [(1,), (2,)])
+
+
 def test_a_triggered_job_runs_until_it_is_stopped(spark, tmp_path):
     stream = send(spark, tmp_path, [record(1, "x")])
     with ThreadPoolExecutor() as pool:
