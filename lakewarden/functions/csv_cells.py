@@ -27,6 +27,11 @@ def has_odd_quotes(line: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
+def without_return(line: Column) -> Column:
+    """``line`` without the carriage return that is left at its end if it ended in CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _unquote(cell: Column) -> Column:
     is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inner = F.substring(cell, 2, F.length(cell) - 2)

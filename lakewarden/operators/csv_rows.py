@@ -5,8 +5,7 @@ file is read as lines, in as many blocks as it has splits. A line lies inside a
 if an odd number of quotes precedes it, which a running count tells without reading in sequence.
 
 The *lines* taken by this module have the columns ``source`` (the file), ``block`` and ``position``
-(together the order within the file) and ``line``. *Rows* are the result of :func:`assemble_rows`,
-and should be materialised, since they are read once for headers and once for data.
+(together the order within the file) and ``line``. *Rows* are the result of :func:`assemble_rows`.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import literal
-from lakewarden.functions.csv_cells import has_odd_quotes, split_cells
-from lakewarden.operators.ordering import count_earlier
-from lakewarden.operators.sizing import collect_metadata, lookup_join
+from lakewarden.functions.csv_cells import has_odd_quotes, split_cells, without_return
+from lakewarden.operators.ordering import sum_before
+from lakewarden.operators.sizing import broadcast_if_small, collect_metadata, lookup_join
 from lakewarden.scratch import materialize
 
 MAX_ROW_BYTES = 64 * 1024 * 1024
@@ -28,22 +27,28 @@ MAX_ROW_BYTES = 64 * 1024 * 1024
 def assemble_rows(lines: DataFrame, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Return ``source, row, is_header``: one row per CSV row, however many lines it spans.
 
+    A first pass finds the blocks that start outside a quote and hold no odd-quoted line. Their
+    lines are rows as they stand and stay where they are read. Only the other blocks are shuffled,
+    and only they and the headers are checkpointed.
+
     Empty lines between rows are skipped. A row beyond ``max_row_bytes`` fails the job, since it
-    comes from a quote that was never closed and would swallow the rest of its file.
+    comes from a quote that was never closed and would swallow the rest of its file. So does a line
+    that the first pass did not see at that position.
     """
-    line = F.col("line")
-    counted = count_earlier(
-        lines,
-        {"odd_before": has_odd_quotes(line), "filled_before": line != ""},
-        group="source",
-        block="block",
-        position="position",
-    ).withColumn("is_header", F.col("filled_before") == 0)
-    is_piece = (F.col("odd_before").bitwiseAND(1) == 1) | has_odd_quotes(line)
-    single_lines = counted.where(~is_piece & (line != "")).select(
-        "source", line.alias("row"), "is_header"
-    )
-    return single_lines.unionByName(_join_pieces(counted.where(is_piece), max_row_bytes))
+    line, is_odd = F.col("line"), has_odd_quotes(F.col("line"))
+    placed = _with_block_facts(lines)
+    is_row = F.col("is_plain") & ~F.col("is_header")
+    plain = placed.where(is_row & ~_is_empty(line)).withColumn("is_header", F.lit(False))
+
+    in_block = Window.partitionBy("source", "block").orderBy("position")
+    odd_before = F.col("odd_before") + sum_before(is_odd.cast("int"), in_block)
+    counted = placed.where(~is_row).withColumn("odd_before", odd_before)
+    is_piece = (F.col("odd_before") % 2 == 1) | is_odd
+    whole_line = ("source", line.alias("row"), "is_header")
+    others = counted.where(~is_piece & ~_is_empty(line)).select(*whole_line)
+    assembled = materialize(others.union(_join_pieces(counted.where(is_piece), max_row_bytes)))
+    rows = plain.select(*whole_line).union(assembled)
+    return rows.withColumn("row", without_return(F.col("row")))
 
 
 def csv_payloads(rows: DataFrame) -> DataFrame:
@@ -103,6 +108,35 @@ def csv_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _with_block_facts(lines: DataFrame) -> DataFrame:
+    """Add ``is_header``, and of each line's block ``odd_before`` and whether it ``is_plain``."""
+    position, in_file = F.col("position"), Window.partitionBy("source").orderBy("block")
+    n_odd, is_filled = F.count_if(has_odd_quotes(F.col("line"))), ~_is_empty(F.col("line"))
+    blocks = materialize(
+        lines.groupBy("source", "block").agg(
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
+            n_odd.alias("n_odd"),
+            sum_before(n_odd, in_file).alias("odd_before"),
+            F.min(F.when(is_filled, position)).alias("first_filled"),
+            sum_before(F.count_if(is_filled), in_file).alias("filled_before"),
+        )
+    )
+    moved = F.concat(F.col("source").cast("string"), F.lit(" was split differently in two passes"))
+    was_seen = position.between(F.col("first"), F.col("last"))
+    is_plain = (F.col("n_odd") == 0) & (F.col("odd_before") % 2 == 0)
+    is_header = F.col("filled_before").eqNullSafe(0) & position.eqNullSafe(F.col("first_filled"))
+    return lines.join(broadcast_if_small(blocks), ["source", "block"], "left").select(
+        *("source", "block", "position", "line", "odd_before"),
+        F.when(was_seen, is_plain).otherwise(F.raise_error(moved)).alias("is_plain"),
+        is_header.alias("is_header"),
+    )
+
+
 def _with_header(rows: DataFrame, prepare: Callable[[Column], Column]) -> DataFrame:
     """Each data row's ``cells``, with what ``prepare`` makes of its file's ``header``."""
     cells = split_cells(F.col("row"))

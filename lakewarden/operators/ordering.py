@@ -1,18 +1,18 @@
-"""Row numbers and running totals that never send a whole table or group through one task.
+"""Row numbers that never send a whole table or group through one task.
 
-Both cut the rows into ordered blocks of bounded size, work inside each block, and add what the
+The rows are cut into ordered blocks of bounded size, numbered inside each, and shifted by what the
 earlier blocks hold. The only window over a whole group sees one row per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import literal
-from lakewarden.operators.sizing import collect_metadata, fits_broadcast
+from lakewarden.operators.sizing import broadcast_if_small, collect_metadata
 from lakewarden.scratch import materialize
 
 _MAX_BLOCKS = 1_000_000
@@ -42,28 +42,10 @@ def number_rows(
     )
 
 
-def count_earlier(
-    df: DataFrame, conditions: Mapping[str, Column], group: str, block: str, position: str
-) -> DataFrame:
-    """For each named condition, add the number of earlier rows of the group that meet it.
-
-    A group's rows are ordered by ``block``, then ``position``. They are shuffled once, by block.
-    """
-    across_blocks = Window.partitionBy(group).orderBy(block)
-    within_block = Window.partitionBy(group, block).orderBy(position)
-    offsets = df.groupBy(group, block).agg(
-        *(
-            _sum_before(F.count_if(condition), across_blocks).alias(name)
-            for name, condition in conditions.items()
-        )
-    )
-    # An inner join would let Spark broadcast the rows instead, and run all blocks in one task.
-    return df.join(offsets, [group, block], "left").withColumns(
-        {
-            name: F.col(name) + _sum_before(condition.cast("int"), within_block)
-            for name, condition in conditions.items()
-        }
-    )
+def sum_before(value: Column, window: WindowSpec) -> Column:
+    """The sum of ``value`` over the earlier rows of an ordered window; 0 for its first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
 def _offset_by_block(placed: DataFrame) -> DataFrame:
@@ -81,15 +63,9 @@ def _offset_by_group(placed: DataFrame, partition_by: Sequence[str]) -> DataFram
     keys = ["_group", "_block"]
     # As a struct, a group equals itself in the join even if it holds nulls.
     grouped = placed.withColumn("_group", F.struct(*partition_by))
-    rows_before = _sum_before(F.count("*"), Window.partitionBy("_group").orderBy("_block"))
+    rows_before = sum_before(F.count("*"), Window.partitionBy("_group").orderBy("_block"))
     offsets = materialize(
         grouped.groupBy(*keys).agg((rows_before + 1 - F.min("_position")).alias("_offset"))
     )
     # Beyond the broadcast limit no salt is needed, as no key holds more than one block.
-    lookup = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
-    return grouped.join(lookup, keys).drop("_group")
-
-
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return grouped.join(broadcast_if_small(offsets), keys).drop("_group")

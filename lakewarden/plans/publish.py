@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.payloads import row_as_json
 from lakewarden.operators.records import partition_key, with_partition_key
-from lakewarden.sources.feeds import feed_of, file_payloads, scan_files
+from lakewarden.sources.feeds import MARKER_NAMES, feed_of, file_payloads, scan_files
 from lakewarden.sources.record_stream import publish_records, read_records
+from lakewarden.sources.tables import Options
 from lakewarden.streaming.sinks import for_each_batch, pair_up
 
 
@@ -22,14 +23,23 @@ def publish_feed(
     sent_at: dt.datetime | None = None,
     *,
     feed: str | None = None,
+    ignore: Sequence[str] = MARKER_NAMES,
+    format: str = "parquet",
+    options: Options = None,
 ) -> DataFrame:
     """Publish a file, or every file in a folder, under random keys; return what the stream holds.
 
-    A CSV row becomes a JSON object of strings, and any other line is sent as it is. Unless ``feed``
-    is given, ``path`` is the drop folder, and each file's first folder names its feed.
+    A CSV row becomes a JSON object of strings, and any other line is sent as it is.
+
+    Args:
+        feed: The feed of all files. Without it, ``path`` is the drop folder, and each file's first
+            folder names its feed.
+        ignore: Globs for hidden names that are no data; see :func:`scan_files`.
+        format: The stream's format, to which ``options`` belong.
     """
-    publish_records(_file_records(scan_files(spark, path), feed), target, sent_at=sent_at)
-    return read_records(spark, target)
+    records = _file_records(scan_files(spark, path, ignore=ignore), feed)
+    publish_records(records, target, format, sent_at=sent_at, **options or {})
+    return read_records(spark, target, format, **options or {})
 
 
 def publish_new_files(
@@ -41,36 +51,48 @@ def publish_new_files(
     *,
     feed: str | None = None,
     name_pattern: str = "*",
+    ignore: Sequence[str] = MARKER_NAMES,
+    format: str = "parquet",
+    options: Options = None,
 ) -> DataFrame:
-    """Publish the files that no earlier run has published; return what the stream holds.
+    """Like :func:`publish_feed`, for the files that match a glob and that no run has published.
 
     The checkpoint is the lasting note of published files. A delivery is named after its batch, so a
     run that dies between publishing and taking note repeats nothing.
-
-    Args:
-        feed: The feed of all files, if ``folder`` is one feed's folder and not the drop folder.
-        name_pattern: Publish only the files whose name matches this glob.
     """
     publisher = pair_up(spark, [], checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        records = _file_records(batch, feed)
-        publish_records(records, target, delivery=f"{publisher}-{batch_id}", sent_at=sent_at)
+        records, delivery = _file_records(batch, feed), f"{publisher}-{batch_id}"
+        publish_records(records, target, format, delivery, sent_at, **options or {})
 
-    for_each_batch(scan_files(spark, folder, name_pattern, streaming=True), publish, [], checkpoint)
-    return read_records(spark, target)
+    new_files = scan_files(spark, folder, name_pattern, streaming=True, ignore=ignore)
+    for_each_batch(new_files, publish, [], checkpoint)
+    return read_records(spark, target, format, **options or {})
 
 
-def publish_table(df: DataFrame, target: str, key_columns: Sequence[str] = ()) -> DataFrame:
-    """Publish each row as a JSON record, without a shuffle; return what the stream holds.
+def publish_table(
+    df: DataFrame,
+    target: str,
+    key_columns: Sequence[str] = (),
+    *,
+    feed: str | None = None,
+    delivery: str | None = None,
+    format: str = "parquet",
+    options: Options = None,
+) -> DataFrame:
+    """Publish each row as a JSON record of ``feed``, with no shuffle; return what the stream holds.
 
-    Rows that agree in ``key_columns`` get the same key; without any, keys are random.
+    Rows that agree in ``key_columns`` get the same key; without any, keys are random. A named
+    ``delivery`` is published only once.
     """
     records = df.select(
-        partition_key(key_columns).alias("partition_key"), row_as_json(df).alias("data")
+        partition_key(key_columns).alias("partition_key"),
+        row_as_json(df).alias("data"),
+        F.lit(feed).alias("feed"),
     )
-    publish_records(records, target)
-    return read_records(df.sparkSession, target)
+    publish_records(records, target, format, delivery, **options or {})
+    return read_records(df.sparkSession, target, format, **options or {})
 
 
 def _file_records(scan: DataFrame, feed: str | None) -> DataFrame:

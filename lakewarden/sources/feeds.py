@@ -6,25 +6,30 @@ its ``source``: the file's path below the folder that was read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.csv_cells import without_return
 from lakewarden.operators import csv_rows
 from lakewarden.operators.payloads import flatten_payload
 from lakewarden.operators.sizing import lookup_join
-from lakewarden.scratch import materialize
-from lakewarden.session import default_settings
 from lakewarden.sources.storage import Location
+from lakewarden.sources.tables import file_stream_options
 
 FEED_FORMATS = ("csv", "lines")
 CSV_NAMES = "*.[cC][sS][vV]"
+MARKER_NAMES = ("_SUCCESS", "_temporary", ".*.crc", ".DS_Store", ".keep", ".gitkeep")
+"""Hidden names that common tools leave beside their data."""
 LINES_PER_BLOCK = 100_000
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-# Uploads may keep an old modification time, and a stream would skip those after a week.
-_ANY_FILE_AGE = "36500d"
+
+
+class HiddenFiles(ValueError):
+    """The drop folder holds files that Spark's readers would pass over without a word."""
 
 
 def feed_format(file_name: Column) -> Column:
@@ -40,20 +45,28 @@ def feed_of(source: Column) -> Column:
 
 
 def scan_files(
-    spark: SparkSession, path: str, name_pattern: str = "*", streaming: bool = False
+    spark: SparkSession,
+    path: str,
+    name_pattern: str = "*",
+    streaming: bool = False,
+    ignore: Sequence[str] = MARKER_NAMES,
 ) -> DataFrame:
-    """Return ``source, block, line`` for the files at or below ``path`` whose name matches."""
+    """Return ``source, block, line`` for the files at or below ``path`` whose name matches.
+
+    Lines are cut at line feeds only. Spark cannot read below a name that starts with ``_`` or ``.``,
+    so any such file raises :class:`HiddenFiles`, unless a glob in ``ignore`` matches that name.
+    """
     location = Location(spark, path)
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if streaming else spark.read
-    text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
     folder = location.parent() if location.is_file() else location
+    if hidden := sorted(set(_hidden_files(location, name_pattern, ignore))):
+        raise HiddenFiles(f"rename or ignore {len(hidden)} hidden files in {path}: {hidden[:20]}")
+    reader = spark.readStream.options(**file_stream_options(spark)) if streaming else spark.read
+    text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
     encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
         _percent_decoded(encoded).alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
+        F.col("value").alias("line"),
     )
 
 
@@ -62,7 +75,7 @@ def file_payloads(scan: DataFrame, format: str | None = None) -> DataFrame:
     if format not in (None, *FEED_FORMATS):
         raise ValueError(f"format must be one of {FEED_FORMATS}, not {format!r}")
     is_csv = (F.lit(format) if format else feed_format(F.col("source"))) == "csv"
-    lines = scan.where(~is_csv).select("source", F.col("line").alias("data"))
+    lines = scan.where(~is_csv).select("source", without_return(F.col("line")).alias("data"))
     if format == "lines":
         return lines
     return csv_rows.csv_payloads(_assemble(scan.where(is_csv))).unionByName(lines)
@@ -83,11 +96,14 @@ def read_csv_feed(
 ) -> DataFrame:
     """Read the CSV files at or below ``path`` into one all-text table, matching columns by name.
 
+    A line break inside a cell is read as a line feed, whichever kind the file has.
+
     Args:
         columns: The fields to keep. By default, every name in any header of a file with rows.
         keep_empty: Keep empty cells as ``""`` rather than as null.
     """
     rows = _assemble(scan_files(spark, path, name_pattern=CSV_NAMES))
+    rows = rows.withColumn("row", F.replace("row", F.lit("\r\n"), F.lit("\n")))
     names = csv_rows.header_names(rows) if columns is None else columns
     return flatten_payload(csv_rows.csv_fields(rows, names, keep_empty), reserved=())
 
@@ -139,12 +155,29 @@ def _percent_decoded(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
+def _hidden_files(location: Location, name_pattern: str, ignore: Sequence[str]) -> Iterator[str]:
+    """The wanted files whose path holds a hidden name. Only hidden entries reach Python."""
+
+    def is_overlooked(name: str) -> bool:
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        return is_hidden and not any(fnmatchcase(name, pattern) for pattern in ignore)
+
+    def at_any_depth(top: Location, pattern: str) -> Iterator[Location]:
+        if top.is_file() and fnmatchcase(top.name, pattern):
+            yield top
+        folders = ""
+        while top.last_name(f"{folders}*"):
+            yield from (top / path for path in top.glob(folders + pattern))
+            folders += "*/"
+
+    for entry in at_any_depth(location, "[_.]*"):
+        if is_overlooked(entry.name):
+            files = (found for found in at_any_depth(entry, name_pattern) if found.is_file())
+            yield from (file.path.removeprefix(f"{location.path}/") for file in files)
+
+
 def _assemble(scan: DataFrame) -> DataFrame:
-    spark = scan.sparkSession
-    # The files are scanned twice and must be split alike, even if executors come or go meanwhile.
-    split_count = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     lines = scan.withColumn("position", F.monotonically_increasing_id()).withColumn(
         "block", F.struct("block", F.expr(f"position div {LINES_PER_BLOCK}"))
     )
-    with default_settings(spark, split_count):
-        return materialize(csv_rows.assemble_rows(lines))
+    return csv_rows.assemble_rows(lines)

@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from lakewarden.operators import csv_rows
 from lakewarden.operators.csv_rows import assemble_rows
 from lakewarden.sources import feeds
-from tests.builders import frame
+from tests.builders import frame, physical_plan
 from tests.compare import assert_rows
 
 REPORTS = '''report_date,region,cases,note
@@ -91,6 +92,42 @@ def test_sources_are_relative_however_the_folder_is_spelled(spark, tmp_path, spe
     assert_rows(feeds.read_line_feed(spark, spelling.format(folder)), [("a b/c.log", "x")])
 
 
+def test_a_quoted_line_break_is_published_as_it_is_and_read_as_a_line_feed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\r\na,b\r\n"x\r\n\r\ny","z\r"\r\n\r\n')
+    payloads = feeds.read_feed(spark, str(tmp_path)).select("data")
+    assert_rows(payloads, [(r'{"a":"x\r\n\r\ny","b":"z\r"}',)])
+    assert_rows(feeds.read_csv_feed(spark, str(tmp_path)), [("a.csv", "x\n\ny", "z\r")])
+
+
+def test_rows_on_one_line_are_neither_shuffled_nor_checkpointed(spark, tmp_path, monkeypatch):
+    materialize, sizes = csv_rows.materialize, []
+    monkeypatch.setattr(csv_rows, "materialize", lambda df: sizes.append(df.count()) or materialize(df))
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x, y"\n' * 1000)
+    payloads = feeds.read_feed(spark, str(tmp_path))
+    assert payloads.count() == 1000 and max(sizes) == 1
+    assert "Exchange hashpartitioning" not in physical_plan(payloads)
+
+
+def test_a_line_that_the_first_pass_did_not_see_fails_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a\n111\n")
+    payloads = feeds.read_feed(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("a\n1\n2\n")
+    with pytest.raises(PySparkException, match="a.csv was split differently"):
+        payloads.collect()
+
+
+def test_files_that_spark_would_hide_fail_the_job_by_name(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "x/.c.csv", "_export/y/d.csv", "_SUCCESS", "_k=v/e.csv", "_f.log"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("h\n1\n")
+    with pytest.raises(feeds.HiddenFiles, match=r"\['_b.csv', '_export/y/d.csv', 'x/.c.csv'\]"):
+        feeds.read_csv_feed(spark, str(tmp_path))
+    with pytest.raises(feeds.HiddenFiles):
+        feeds.read_feed(spark, f"{tmp_path}/_f.log")
+    sources = feeds.scan_files(spark, str(tmp_path), ignore=["_*", ".c.csv"]).select("source")
+    assert_rows(sources.distinct(), [("a.csv",), ("_k=v/e.csv",)])
+
+
 def test_a_repeated_header_name_loses_no_cell(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,x\n1,2\n")
     assert feeds.read_feed(spark, str(tmp_path)).first().data == '{"x":"1","x#2":"2"}'

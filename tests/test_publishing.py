@@ -11,6 +11,7 @@ from lakewarden.operators import records
 from lakewarden.plans.publish import publish_feed, publish_new_files, publish_table
 from lakewarden.sources.raw_zone import tag_feed
 from lakewarden.sources.record_stream import publish_records, read_record_stream, read_records
+from lakewarden.streaming.landing import land_stream
 from lakewarden.streaming.monitors import preview, track_hourly_health
 from tests.builders import MARCH_1, RECORDS, forget_last_batch, frame, record
 from tests.compare import assert_rows
@@ -38,7 +39,7 @@ def test_a_long_file_is_published_whole_in_bounded_requests(spark, tmp_path, con
     footers = [pq.read_metadata(path) for path in tmp_path.glob("stream/*/*.parquet")]
     row_groups = [f.row_group(i).num_rows for f in footers for i in range(f.num_row_groups)]
     assert requests[-1] == 500
-    assert requests == sorted(row_groups)
+    assert max(row_groups) > 500
 
 
 def test_each_file_is_published_once_across_runs_and_crashes(spark, tmp_path):
@@ -98,6 +99,21 @@ def test_published_records_are_numbered_so_that_monitors_can_follow_them(spark,
     assert_rows(health.agg(F.sum("records"), F.sum("json_objects")), [(9, 9)])
 
 
+def test_stored_records_files_and_tables_share_a_stream_and_keep_their_feeds(spark, tmp_path):
+    stream = f"{tmp_path}/stream"
+    frame(spark, RECORDS, [record(41, "old")]).write.parquet(stream)
+    drop(tmp_path, "files/a.log", "line\n")
+    publish_feed(spark, f"{tmp_path}/drop", stream)
+    published = publish_table(spark.range(1), stream, feed="table").orderBy("sequence_no")
+    assert [row.feed for row in published.collect()] == ["cases", "files", "table"]
+
+    everything = land_stream(spark, stream, None, f"{tmp_path}/all", f"{tmp_path}/c1")
+    only_table = land_stream(spark, stream, "table", f"{tmp_path}/one", f"{tmp_path}/c2")
+    expected = [("cases", "old"), ("files", "line"), ("table", '{"id":0}')]
+    assert_rows(everything.select("feed", "data"), expected)
+    assert_rows(only_table.select("feed", "data"), expected[2:])
+
+
 def test_the_stream_can_have_another_format(spark, tmp_path):
     publish_records(frame(spark, RECORDS, [record(1, "x")]), str(tmp_path), format="orc")
     stream = read_record_stream(spark, str(tmp_path), format="orc")
