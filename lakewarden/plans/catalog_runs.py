@@ -25,8 +25,7 @@ from lakewarden.quality.checks import (
 from lakewarden.scratch import materialize
 from lakewarden.session import run_concurrently
 from lakewarden.sources.results import METRICS, VERIFICATIONS, Run, write_results
-from lakewarden.sources.tables import create_table
-from lakewarden.sources.versioned import VersionedTable
+from lakewarden.sources.versioned import VersionedTable, partition_of
 
 
 def verify_rules(df: DataFrame, rules: Sequence[CatalogRule], root: str, run: Run) -> DataFrame:
@@ -96,18 +95,23 @@ def gate_partitions(
 
 
 def quarantine_rows(
-    df: DataFrame, rules: Sequence[CatalogRule], clean: str, quarantine: str
+    df: DataFrame, rules: Sequence[CatalogRule], target: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Split a bronze table, without a shuffle, into two new tables and return both.
+    """Split a bronze table, in one pass without a shuffle, and return the two tables.
 
-    Rows that pass every rule go to ``clean`` unchanged. The others go to ``quarantine`` whole, with
-    the rules they break in ``failed_rules``.
+    Rows that pass every rule go to the clean one unchanged. The others go to the quarantine whole,
+    with the rules they break in ``failed_rules``. Both lie below ``target``, by ``rule_outcome``. A
+    run replaces, in one step, what they hold for its ingest dates, so it can be repeated.
     """
-    judged = df.withColumn("failed_rules", failed_rules(df, rules))
     passes = F.col("failed_rules") == ""
-    jobs = [
-        partial(create_table, judged.where(passes).drop("failed_rules"), clean, DATE_PARTS),
-        partial(create_table, judged.where(~passes), quarantine, DATE_PARTS),
-    ]
-    clean_rows, quarantined_rows = run_concurrently(df.sparkSession, jobs)
-    return clean_rows, quarantined_rows
+    judged = df.withColumn("failed_rules", failed_rules(df, rules)).withColumn(
+        "rule_outcome", F.when(passes, "clean").otherwise("quarantine")
+    )
+    table = VersionedTable(df.sparkSession, target, ["rule_outcome", *DATE_PARTS])
+    added = table.stage(judged)
+    dates = {partition_of(folder)[1:] for folder in added}
+    stale = [folder for folder in table.manifest.folders if partition_of(folder)[1:] in dates]
+    table.commit(judged.schema, added, stale)
+    stored = table.read()
+    clean, held = (stored.where(F.col("rule_outcome") == name) for name in ("clean", "quarantine"))
+    return clean.drop("rule_outcome", "failed_rules"), held.drop("rule_outcome")

@@ -1,9 +1,9 @@
-"""Rewriting the many small files that frequent appends leave in a versioned table."""
+"""Rewriting the many small files that frequent appends leave in a table."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+import uuid
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column
 from lakewarden.operators.sizing import collect_metadata, metadata_table
-from lakewarden.sources.versioned import Partition, VersionedTable
+from lakewarden.sources.manifest import Manifest
+from lakewarden.sources.storage import Location
+from lakewarden.sources.tables import create_table, read_table
+from lakewarden.sources.versioned import VERSIONED, Partition, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -28,30 +31,56 @@ class _Contents:
     bytes: int
 
 
+Inventory = dict[Partition, _Contents]
+
+
 def compact_table(
-    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES, target: str | None = None
 ) -> DataFrame:
-    """Rewrite every partition that has more files than its size needs.
+    """Give each partition no more files than its size needs; return its files before and after.
 
-    The new files replace the old in one step, and only after their row counts have been checked, so
-    an interruption changes nothing. Returns each partition's ``files_before`` and ``files_after``.
+    A versioned table is compacted in place. A table that a stream appends to lists its files in
+    Spark's commit log, which no other job may edit, so it is written to the new table ``target``.
+    Either way the new files appear in one step, and only after their row counts have been checked,
+    so an interruption changes nothing.
     """
-    table = VersionedTable(spark, path)
-    before = _contents(table, table.manifest.folders)
-    needed = {partition: math.ceil(held.bytes / target_bytes) for partition, held in before.items()}
-    plan = {partition: n for partition, n in needed.items() if n < before[partition].files}
-    after = dict(before)
-    if plan:
-        old_folders = table.folders_of(plan)
-        full_files = math.ceil(sum(before[partition].bytes for partition in plan) / target_bytes)
-        tasks = max(full_files, spark.sparkContext.defaultParallelism)
-        new_folders = table.stage(_deal_into_files(table, old_folders, plan, tasks))
-        rewritten = _contents(table, new_folders)
-        if {p: held.rows for p, held in rewritten.items()} != {p: before[p].rows for p in plan}:
+    manifest = Manifest.load(Location(spark, path))
+    if manifest is None:
+        raise ValueError(f"{path} is not a table that this library wrote")
+    if target is None and manifest.format != VERSIONED:
+        raise ValueError(f"{path} is not versioned, so its compacted copy needs a target")
+    rows = read_table(spark, path)
+    before = _contents(rows, manifest)
+    plan = {p: min(math.ceil(held.bytes / target_bytes), held.files) for p, held in before.items()}
+    if target is None:
+        plan = {p: files for p, files in plan.items() if files < before[p].files}
+    full_files = math.ceil(sum(before[partition].bytes for partition in plan) / target_bytes)
+    tasks = max(full_files, spark.sparkContext.defaultParallelism)
+
+    def checked(rewritten: DataFrame) -> Inventory:
+        found = _contents(rewritten, manifest)
+        if {p: held.rows for p, held in found.items()} != {p: before[p].rows for p in plan}:
             raise CompactionFailed(f"row counts changed while compacting {path}")
-        table.commit(table.manifest.schema, added=new_folders, removed=old_folders)
-        after.update(rewritten)
+        return before | found
+
+    after = before
+    if target is not None:
+        finished = Location(spark, target)
+        draft = finished.parent() / f"{finished.name}-draft-{uuid.uuid4().hex}"
+        format = "parquet" if manifest.format == VERSIONED else manifest.format
+        dealt = _deal_into_files(rows, manifest, plan, tasks) if plan else rows
+        after = checked(create_table(dealt, draft.path, manifest.partition_by, format))
+        draft.move_to(finished)
+    elif plan:
+        table = VersionedTable(spark, path)
+        old_folders = table.folders_of(plan)
+        new_folders = table.stage(_deal_into_files(table.read(old_folders), manifest, plan, tasks))
+        after = checked(table.read(new_folders))
+        table.commit(manifest.schema, added=new_folders, removed=old_folders)
+    return _report(spark, manifest, before, after)
+
 
+def _report(spark: SparkSession, manifest: Manifest, before: Inventory, after: Inventory) -> DataFrame:
     report = metadata_table(
         spark,
         [
@@ -61,25 +90,24 @@ def compact_table(
         "values array<string>, files_before bigint, files_after bigint",
     )
     partition = [
-        F.col("values")[i].cast(table.manifest.schema[name].dataType).alias(name)
-        for i, name in enumerate(table.manifest.partition_by)
+        F.col("values")[i].cast(manifest.schema[name].dataType).alias(name)
+        for i, name in enumerate(manifest.partition_by)
     ]
     return report.select(*partition, "files_before", "files_after")
 
 
-def _scan(table: VersionedTable, folders: Collection[str]) -> DataFrame:
-    values = F.array(*(column(name).cast("string") for name in table.manifest.partition_by))
-    rows = table.read(folders)
+def _with_file(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    values = F.array(*(column(name).cast("string") for name in manifest.partition_by))
     return rows.withColumns(
         {"_partition": values.cast("array<string>"), "_file": rows.metadataColumn("_metadata")}
     )
 
 
-def _contents(table: VersionedTable, folders: Collection[str]) -> dict[Partition, _Contents]:
+def _contents(table: DataFrame, manifest: Manifest) -> Inventory:
     """Rows, files and bytes per partition. No data column is read for this."""
-    if not folders:
+    if manifest.format == VERSIONED and not manifest.folders:
         return {}
-    rows = _scan(table, folders)
+    rows = _with_file(table, manifest)
     files = rows.groupBy("_partition", "_file.file_path", "_file.file_size").count()
     partitions = files.groupBy("_partition").agg(F.sum("count"), F.count("*"), F.sum("file_size"))
     found = collect_metadata(partitions, "partitions")
@@ -87,7 +115,7 @@ def _contents(table: VersionedTable, folders: Collection[str]) -> dict[Partition
 
 
 def _deal_into_files(
-    table: VersionedTable, folders: Collection[str], plan: dict[Partition, int], tasks: int
+    rows: DataFrame, manifest: Manifest, plan: dict[Partition, int], tasks: int
 ) -> DataFrame:
     """Spread each partition's rows evenly over its planned files, and the files over the tasks.
 
@@ -104,9 +132,9 @@ def _deal_into_files(
     )
     file_no = F.col("_first_file") + F.pmod(F.hash("_file.file_path", "_file.row_index"), "_files")
     return (
-        _scan(table, folders)
+        _with_file(rows, manifest)
         .join(slot_table, "_partition")
-        .select(*map(column, table.manifest.schema.names), (file_no % tasks).alias("_task"))
+        .select(*map(column, manifest.schema.names), (file_no % tasks).alias("_task"))
         .repartitionById(tasks, "_task")
         .drop("_task")
     )

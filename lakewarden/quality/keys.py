@@ -14,6 +14,8 @@ from lakewarden.operators.sizing import collect_metadata, metadata_table
 ColumnSet = frozenset[str]
 
 _SKETCH_SIZE = 8192
+MAX_CANDIDATES = 12
+"""Every row is hashed once for each subset of the candidates, and 12 columns have 4,095."""
 
 
 def key_distinctness(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -56,6 +58,8 @@ def discover_keys(
     counts of just the smallest near keys and the largest other sets therefore prove the whole
     guess. Where they refute it, the border moves and is counted again, so the result is exact.
     """
+    if len(candidates) > MAX_CANDIDATES:
+        raise ValueError(f"at most {MAX_CANDIDATES} candidate columns can be searched at once")
     everything = frozenset(candidates)
     counts = _estimate_all_subsets(df, candidates)
     counted: set[ColumnSet] = set()

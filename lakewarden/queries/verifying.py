@@ -216,13 +216,8 @@ GROUP BY year, month, day, row_count
 
 def quarantine_violating_rows(spark: SparkSession, lake: str) -> DataFrame:
     """Split the daily cases into clean and quarantined rows, and return the quarantined ones."""
-    work = scratch_folder(spark, "row-quarantine")
-    _, quarantined = catalog_runs.quarantine_rows(
-        table(spark, lake, "daily_cases"),
-        rules_for(spark, lake, "daily_cases"),
-        clean=f"{work}/clean",
-        quarantine=f"{work}/quarantine",
-    )
+    cases, rules = table(spark, lake, "daily_cases"), rules_for(spark, lake, "daily_cases")
+    _, quarantined = catalog_runs.quarantine_rows(cases, rules, scratch_folder(spark, "judged"))
     return quarantined.select("report_id", "revision", *DATE_PARTS, "failed_rules")
 
 

@@ -169,18 +169,19 @@ def test_the_gate_publishes_whole_days_once_and_withdraws_those_that_turn_bad(sp
 def test_without_rules_everything_passes(spark, tmp_path):
     table = cases(spark, (None, None, 1))
     decisions = catalog_runs.gate_partitions(table, [], f"{tmp_path}/out", f"{tmp_path}/log")
-    clean, held = catalog_runs.quarantine_rows(table, [], f"{tmp_path}/clean", f"{tmp_path}/held")
+    clean, held = catalog_runs.quarantine_rows(table, [], f"{tmp_path}/judged")
     assert_rows(decisions, [(2024, 1, 1, 1, 0, 0, "published")])
     assert (clean.count(), held.count()) == (1, 0)
     assert_rows(locate_violations(table, [], "region"), [])
 
 
-def test_rows_are_split_by_the_rules_they_break(spark, tmp_path):
+def test_rows_are_split_by_the_rules_they_break_in_the_latest_run(spark, tmp_path):
     loaded = rules(
         spark, rule(10, "n", "integral"), rule(9, "region", "complete"), rule(1, "gone", "complete")
     )
     table = cases(spark, (None, "r", 1), ("x", None, 1), ("x", None, 1), ("1", None, 2))
-    clean, held = catalog_runs.quarantine_rows(table, loaded, f"{tmp_path}/a", f"{tmp_path}/b")
+    catalog_runs.quarantine_rows(table, [], str(tmp_path))
+    clean, held = catalog_runs.quarantine_rows(table, loaded, str(tmp_path))
     assert_rows(clean.unionByName(held.drop("failed_rules")), table.collect())
     assert_rows(held.select("failed_rules"), [("9,10",), ("9,10",), ("9",)])
 

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.operators.bronze import keep_greatest
+from lakewarden.plans import compaction
 from lakewarden.plans.compaction import CompactionFailed, compact_table
-from lakewarden.sources.tables import create_table, read_table
+from lakewarden.sources import upserts
+from lakewarden.sources.tables import append_table, create_table, read_table
 from lakewarden.sources.versioned import VersionedTable
-from tests.builders import frame
+from lakewarden.streaming.promotion import promote_bronze
+from tests.builders import MARCH_1, frame, land, record
 from tests.compare import assert_rows
 
 ROWS = "key string, version int, part string"
@@ -20,7 +23,7 @@ def path(tmp_path):
 
 def upsert(table, rows, batch_id=None):
     updates = frame(table.spark, ROWS, rows)
-    table.merge(updates, ["key"], lambda df: keep_greatest(df, ["key"]), batch_id)
+    upserts.upsert(table, updates, ["key"], lambda df: keep_greatest(df, ["key"]), batch_id)
 
 
 def test_a_created_table_keeps_its_types_even_when_empty(spark, tmp_path):
@@ -48,10 +51,10 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert len(table.unused_folders()) == 3
 
 
-def test_a_merge_rewrites_only_partitions_that_hold_its_keys(spark, path):
+def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, path):
     table = VersionedTable(spark, path, ["part"])
     upsert(table, [("a", 1, "jan"), (None, 1, "feb"), ("c", 5, "mar"), ("d", 1, "apr")])
-    untouched = table.folders_of([("apr",)])
+    untouched = table.folders_of([("mar",), ("apr",)])
     upsert(table, [("a", 2, "apr"), (None, 2, "may"), ("c", 4, "may")])
     assert_rows(table.read(), [("a", 2, "apr"), (None, 2, "may"), ("c", 5, "mar"), ("d", 1, "apr")])
     assert set(untouched) < set(table.manifest.folders)
@@ -122,6 +125,24 @@ def test_compaction_that_loses_rows_is_not_committed(spark, path, fragmented, mo
     assert VersionedTable(spark, path).manifest == fragmented.manifest
 
 
+def test_a_streamed_table_is_compacted_into_a_new_one(spark, tmp_path, path, monkeypatch):
+    for number in range(3):
+        zone = land(spark, tmp_path, [record(number, f'{{"n":{number}}}')])
+        bronze = promote_bronze(spark, zone, "cases", path, f"{tmp_path}/c", MARCH_1.date())
+    target = f"{tmp_path}/compacted"
+    with pytest.raises(ValueError, match="needs a target"):
+        compact_table(spark, path)
+    with monkeypatch.context() as patch, pytest.raises(CompactionFailed):
+        patch.setattr(compaction, "create_table", lambda df, *more: create_table(df.limit(2), *more))
+        compact_table(spark, path, target=target)
+
+    assert_rows(compact_table(spark, path, target=target), [(2024, 3, 1, 3, 1)])
+    assert_rows(read_table(spark, target), bronze.collect())
+    assert read_table(spark, target).schema == bronze.schema
+    with pytest.raises(ValueError, match="would hide"):
+        append_table(bronze, path)
+
+
 def test_an_unpartitioned_table_can_be_compacted(spark, path):
     VersionedTable(spark, path).append(spark.range(0, 10, 1, 5))
     assert_rows(compact_table(spark, path), [(5, 1)])
