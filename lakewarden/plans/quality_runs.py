@@ -23,51 +23,39 @@ from lakewarden.quality.checks import (
 from lakewarden.quality.suggestions import build_check, suggest_constraints, suggestion_catalog
 from lakewarden.scratch import materialize
 from lakewarden.session import run_concurrently
-from lakewarden.sources.results import (
-    METRICS,
-    SUGGESTIONS,
-    VERIFICATIONS,
-    Run,
-    read_results,
-    write_results,
-)
-from lakewarden.sources.tables import read_table
+from lakewarden.sources.results import METRICS, SUGGESTIONS, VERIFICATIONS, Run, write_results
+from lakewarden.sources.tables import Options, read_table
 
 
 @dataclass(frozen=True)
 class QualityResult:
-    """What a finished run left in the three result tables."""
+    """What one attempt at a run left in the three result tables, read back from its own files."""
 
-    spark: SparkSession
-    root: str
-    run: Run
     check: Check
-
-    def read(self, kind: str) -> DataFrame:
-        """The run's rows in one of the result tables."""
-        return read_results(self.spark, self.root, kind, self.run)
+    suggestions: DataFrame
+    verifications: DataFrame
+    metrics: DataFrame
 
     def status(self) -> str:
         """Success if every constraint held, and otherwise the check's level."""
-        failures = self.read(VERIFICATIONS).where(F.col("constraint_status") != SUCCESS)
+        failures = self.verifications.where(F.col("constraint_status") != SUCCESS)
         return SUCCESS if failures.isEmpty() else self.check.level
 
     def report(self) -> DataFrame:
         """One row per suggestion, with its rule, threshold, metric and status."""
         links = metadata_table(
-            self.spark,
+            self.suggestions.sparkSession,
             [
                 {"constraint_text": c.name, "instance": c.metric.instance, "name": c.metric.name}
                 for c in self.check.constraints
             ],
             "constraint_text string, instance string, name string",
         )
-        statuses = self.read(VERIFICATIONS).select("constraint_text", "constraint_status")
-        values = self.read(METRICS).select("instance", "name", F.col("value").alias("metric"))
-        code = F.from_json("constraint_code", "rule string, threshold double")
+        statuses = self.verifications.select("constraint_text", "constraint_status")
+        values = self.metrics.select("instance", "name", F.col("value").alias("metric"))
+        code = F.from_json("constraint_code", "rule string, min double")
         return (
-            self.read(SUGGESTIONS)
-            .join(statuses, "constraint_text")
+            self.suggestions.join(statuses, "constraint_text")
             .join(links, "constraint_text")
             .join(values, ["instance", "name"], "left")
             .select(
@@ -76,11 +64,10 @@ class QualityResult:
                 code["rule"].alias("rule"),
                 *("constraint_text", "constraint_code", "suggestion_hash_key", "table_hash_key"),
                 "enable",
-                code["threshold"].alias("threshold"),
+                code["min"].alias("threshold"),
                 "metric",
                 "constraint_status",
             )
-            .distinct()
         )
 
 
@@ -89,32 +76,50 @@ def run_quality(
 ) -> QualityResult:
     """Suggest constraints for ``df``, verify them as one check and append the three results.
 
-    The check is built from the stored suggestions. It is verified on ``df`` itself or, to see
-    whether it holds on rows it has not seen, on ``verify_on``. One scan serves both the
-    verification and the metrics, among which is always the table's size.
+    The check is built from the suggestions as they were stored. It is verified on ``df`` itself or,
+    to see whether it holds on rows it has not seen, on ``verify_on``. A retry under the same run
+    time appends files of its own and reports only on those.
     """
-    spark = df.sparkSession
-    write_results(suggestion_catalog(suggest_constraints(df), run), root, SUGGESTIONS, run)
-    check = build_check(read_results(spark, root, SUGGESTIONS, run))
-    wanted = [*required_metrics([check]), metrics.size()]
-    measured = materialize(metrics.measure(df if verify_on is None else verify_on, wanted))
+    catalog = suggestion_catalog(suggest_constraints(df), run)
+    stored = write_results(catalog, root, SUGGESTIONS, run)
+    return verify_suggestions(df if verify_on is None else verify_on, stored, root, run)
+
+
+def verify_suggestions(df: DataFrame, suggestions: DataFrame, root: str, run: Run) -> QualityResult:
+    """Verify stored suggestions on ``df``, and append the verification and metrics results.
+
+    One scan serves both. Among the metrics is always the table's size.
+    """
+    check = build_check(suggestions)
+    measured = materialize(metrics.measure(df, [*required_metrics([check]), metrics.size()]))
     results = {
         VERIFICATIONS: check_results(evaluate(measured, [check])),
         METRICS: success_metrics(measured),
     }
     writes = [partial(write_results, rows, root, kind, run) for kind, rows in results.items()]
-    run_concurrently(spark, writes)
-    return QualityResult(spark, root, run, check)
+    return QualityResult(check, suggestions, *run_concurrently(df.sparkSession, writes))
 
 
-def run_quality_at(spark: SparkSession, path: str, root: str, run: Run) -> QualityResult:
-    """Run the quality job on the table at ``path``."""
-    return run_quality(read_table(spark, path), root, run)
+def run_quality_at(
+    spark: SparkSession,
+    path: str,
+    root: str,
+    run: Run,
+    format: str = "parquet",
+    options: Options = None,
+) -> QualityResult:
+    """Run the quality job on the table at ``path``, which another tool may have written."""
+    return run_quality(read_table(spark, path, format, options), root, run)
 
 
 def run_quality_many(
-    spark: SparkSession, tables: Sequence[tuple[str, Run]], root: str
+    spark: SparkSession,
+    tables: Sequence[tuple[str, Run]],
+    root: str,
+    format: str = "parquet",
+    options: Options = None,
 ) -> DataFrame:
     """Run the quality job on several ``(path, run)`` side by side, and return their reports."""
-    jobs = [partial(run_quality_at, spark, path, root, run) for path, run in tables]
-    return union_all(result.report() for result in run_concurrently(spark, jobs))
+    job = partial(run_quality_at, spark, root=root, format=format, options=options)
+    results = run_concurrently(spark, [partial(job, path, run=run) for path, run in tables])
+    return union_all(result.report() for result in results)

@@ -74,24 +74,30 @@ def evaluate(measured: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
                 }
             )
     constraints = F.get(literal(list(users.values()), f"array<array<{_CONSTRAINT}>>"), "metric_no")
+    groups = [column(name) for name in by]
+    judged = with_statuses(measured.select("*", F.inline(constraints)), [*groups, F.col("check_no")])
+    return judged.select(
+        *groups,
+        *("constraint_name", "rule_id", "check_name", "check_level", "check_status"),
+        *("metric", "threshold", "constraint_status", "constraint_message"),
+    )
+
+
+def with_statuses(constraints: DataFrame, one_check: Sequence[Column]) -> DataFrame:
+    """Judge rows of ``value``, ``threshold`` and ``check_level``, and the checks that they form."""
     metric, threshold = F.col("value"), F.col("threshold")
     status = constraint_status(metric, threshold)
-    groups = [column(name) for name in by]
-    all_hold = F.bool_and(status == SUCCESS).over(Window.partitionBy(*groups, "check_no"))
+    all_hold = F.bool_and(status == SUCCESS).over(Window.partitionBy(*one_check))
     message = F.when(metric.isNull(), "The metric could not be computed").when(
         status == FAILURE, F.format_string("Value %s is below the required %s", metric, threshold)
     )
-    return measured.select("*", F.inline(constraints)).select(
-        *groups,
-        "constraint_name",
-        "rule_id",
-        "check_name",
-        "check_level",
-        F.when(all_hold, SUCCESS).otherwise(F.col("check_level")).alias("check_status"),
-        metric.alias("metric"),
-        "threshold",
-        status.alias("constraint_status"),
-        message.alias("constraint_message"),
+    return constraints.withColumns(
+        {
+            "metric": metric,
+            "constraint_status": status,
+            "constraint_message": message,
+            "check_status": F.when(all_hold, SUCCESS).otherwise(F.col("check_level")),
+        }
     )
 
 

@@ -98,13 +98,18 @@ def apply_rules(profiled: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
     """One row per column and rule that fires.
 
     ``observed`` is the share of rows that pass now, and ``threshold`` the share that later data
-    should reach. ``constraint_code`` is the whole constraint as JSON.
+    should reach. ``constraint_code`` is the column's constraint as JSON; see :func:`read_code`.
     """
     lists = profiled.select(
         "column_name", F.array(*(rule() for rule in rules)).alias("suggestions")
     )
     phrase = literal(PHRASES, "map<string,string>")[F.col("kind")]
-    code = F.struct(F.col("column_name").alias("column"), "rule", "kind", "allowed", "threshold")
+    code = F.struct(
+        "rule",
+        F.col("threshold").alias("min"),
+        F.when(F.col("rule") == "type", F.initcap("kind")).alias("type"),
+        F.col("allowed").alias("values"),
+    )
     return flatten_suggestions(lists).withColumns(
         {
             "constraint_text": F.format_string(
@@ -149,8 +154,37 @@ def build_check(
     """Bundle suggestions, fresh or stored, into one check, leaving out those switched off."""
     if "enable" in suggestions.columns:
         suggestions = suggestions.where(F.col("enable") == "Y")
-    rows = collect_metadata(suggestions.select("constraint_text", "constraint_code"), "suggestions")
-    return Check(name, level, [_load_constraint(*row) for row in sorted(set(rows))])
+    stored = suggestions.select("constraint_text", "column_name", "constraint_code")
+    constraints = []
+    for text, column_name, code in sorted(set(collect_metadata(stored, "suggestions"))):
+        test, threshold = read_code(column_name, code)
+        constraints.append(Constraint(text, metrics.passing(test), threshold))
+    return Check(name, level, constraints)
+
+
+def read_code(column_name: str, code: str) -> tuple[RowTest, float]:
+    """The test and the least passing share that a stored ``constraint_code`` states.
+
+    A code is a JSON object with a ``rule``, a number ``min``, and where the rule needs them a
+    ``type`` or a list of ``values``. Any other text gives a test that applies to no table, so that
+    its constraint fails visibly rather than stopping the job.
+    """
+    try:
+        stored = json.loads(code, parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        stored = None
+    match stored:
+        case {"rule": "complete" | "completeness_floor", "min": float(least)}:
+            return RowTest(column_name, "complete"), least
+        case {"rule": "non_negative", "min": float(least)}:
+            return RowTest(column_name, "non_negative"), least
+        case {"rule": "type", "min": float(least), "type": "Integral" | "Fractional" | "Boolean"}:
+            return RowTest(column_name, stored["type"].lower()), least
+        case {"rule": "value_range" | "fractional_range", "min": float(least), "values": [*values]}:
+            kind = "in_set" if stored["rule"] == "value_range" else "in_top_set"
+            if all(isinstance(value, str) for value in values):
+                return RowTest(column_name, kind, tuple(sorted(values))), least
+    return RowTest(column_name, "has an unreadable constraint"), 1.0
 
 
 def lower_confidence_bound(share: Column, rows: Column) -> Column:
@@ -182,10 +216,3 @@ def _singleton_share() -> Column:
     """The share of a categorical column's values that occur once; null for any other column."""
     singletons = F.filter("histogram", lambda entry: entry["occurrences"] == 1)
     return F.try_divide(F.array_size(singletons), F.array_size("histogram"))
-
-
-def _load_constraint(description: str, code: str) -> Constraint:
-    stored = json.loads(code)
-    allowed = stored.get("allowed")
-    test = RowTest(stored["column"], stored["kind"], None if allowed is None else tuple(allowed))
-    return Constraint(description, metrics.passing(test), stored["threshold"])

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column, text_columns
 from lakewarden.functions.dates import ingest_date
-from lakewarden.plans import quality_runs
+from lakewarden.operators.cells import union_all
+from lakewarden.plans import quality_runs, suggestion_runs
 from lakewarden.quality import suggestions
 from lakewarden.quality.checks import SUCCESS
 from lakewarden.quality.profile import column_statistics, completeness_profile
 from lakewarden.queries import sql_parts as sql
-from lakewarden.queries.lake import BASELINE_END, run_on, table, table_path
+from lakewarden.queries.lake import BASELINE_END, DATASET, TEAM, run_on, table, table_path
 from lakewarden.scratch import scratch_folder
+from lakewarden.session import run_concurrently
 
 UNLIKE_TABLES = ("lab_results", "site_survey", "orders")
+TABLES_WITH_SUGGESTIONS = ("daily_cases", "site_survey")
 
 
 def suggest_completeness(spark: SparkSession, lake: str) -> DataFrame:
@@ -139,6 +144,57 @@ RUN_QUALITY_MANY_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+def verify_stored_suggestions(spark: SparkSession, lake: str) -> DataFrame:
+    """Verify each day of two bronze tables against the enabled suggestions of the run before it."""
+    stored, root = table(spark, lake, "bronze_suggestions"), scratch_folder(spark, "quality")
+    verify = partial(suggestion_runs.verify_stored_suggestions, stored=stored, root=root)
+    jobs = [partial(verify, table(spark, lake, n), run=run_on(n)) for n in TABLES_WITH_SUGGESTIONS]
+    return union_all(run_concurrently(spark, jobs))
+
+
+_DATED_CELLS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, * FROM {sql.cells(name, ingest_date=sql.INGEST_DATE)}"
+    for name in TABLES_WITH_SUGGESTIONS
+)
+
+VERIFY_STORED_SUGGESTIONS_SQL = f"""
+WITH cells AS MATERIALIZED ({_DATED_CELLS}),
+stored AS (
+    SELECT table_name, {sql.RUN_AT} AS suggested_at, column_name, constraint_code,
+        if(json_valid(constraint_code), constraint_code, NULL)::JSON AS code,
+        bool_and(enable IS NOT DISTINCT FROM 'Y') AS is_on
+    FROM bronze_suggestions WHERE team = '{TEAM}' AND dataset = '{DATASET}' GROUP BY ALL),
+previous AS (
+    SELECT table_name, ingest_date, max(suggested_at) AS suggested_at
+    FROM (SELECT DISTINCT table_name, ingest_date FROM cells) JOIN stored USING (table_name)
+    WHERE suggested_at::DATE < ingest_date GROUP BY ALL),
+measured AS (
+    SELECT table_name, ingest_date, suggested_at, column_name, constraint_code,
+        try_cast((code -> 'min')::VARCHAR AS DOUBLE) AS threshold,
+        avg(CASE
+            WHEN cells.column_name IS NULL THEN NULL
+            WHEN (code ->> 'rule') IN ('complete', 'completeness_floor') THEN value NOTNULL
+            WHEN (code ->> 'rule') IN ('value_range', 'fractional_range')
+                AND json_type(code, 'values') = 'ARRAY' THEN coalesce(
+                    list_contains(code ->> '$.values[*]', value), (code ->> 'rule') = 'value_range')
+            WHEN (code ->> 'rule') = 'non_negative' THEN value IS NULL
+                OR (regexp_full_match(value, {sql.NUMERAL}) AND try_cast(value AS DOUBLE) >= 0)
+            WHEN (code ->> 'rule') = 'type' THEN CASE code ->> 'type'
+                WHEN 'Integral' THEN regexp_full_match(coalesce(value, '0'), {sql.INTEGRAL})
+                WHEN 'Fractional' THEN regexp_full_match(coalesce(value, '0'), {sql.NUMERAL})
+                WHEN 'Boolean' THEN coalesce(value, 'true') IN ('true', 'false') END
+        END::INT) AS share
+    FROM previous JOIN stored USING (table_name, suggested_at)
+    LEFT JOIN cells USING (table_name, ingest_date, column_name)
+    WHERE is_on GROUP BY ALL)
+SELECT * EXCLUDE (threshold, share), if(threshold NOTNULL, share, NULL) AS metric,
+    if(share >= threshold, 'Success', 'Failure') AS constraint_status,
+    if(bool_and(coalesce(share >= threshold, false)) OVER (PARTITION BY table_name, ingest_date),
+        'Success', 'Error') AS check_status
+FROM measured
+"""
+
+
 def holdout_suggestions(spark: SparkSession, lake: str) -> DataFrame:
     """Learn constraints from the cases ingested before February, and test them on the rest."""
     cases = table(spark, lake, "daily_cases")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.dates import utc_time
+from lakewarden.sources.storage import Location
 
 SUGGESTIONS = "constraint-suggestion-results"
 VERIFICATIONS = "constraints-verification-results"
@@ -71,24 +72,33 @@ def stamp_run(df: DataFrame, run: Run) -> DataFrame:
     return df.withColumns({name: F.lit(value) for name, value in run.partition().items()})
 
 
-def write_results(df: DataFrame, root: str, kind: str, run: Run) -> None:
-    """Append one file, with a row per constraint or metric, to the run's folder.
+def write_results(df: DataFrame, root: str, kind: str, run: Run) -> DataFrame:
+    """Append one file, with a row per constraint or metric, to the run's folder, and read it back.
 
-    Writing straight into that folder lets runs on different tables share a root at the same time.
+    Files of earlier attempts at the same run are neither touched nor returned. Writing straight
+    into the folder lets runs on different tables share a root at the same time.
     """
+    folder = Location(df.sparkSession, run.folder(root, kind))
+    earlier = set(folder.names())
     columns = StructType.fromDDL(_SCHEMAS[kind]).names
-    df.select(*columns).coalesce(1).write.mode("append").parquet(run.folder(root, kind))
+    df.select(*columns).coalesce(1).write.mode("append").parquet(folder.path)
+    added = [name for name in folder.names() if name.startswith("part-") and name not in earlier]
+    return _read_run(df.sparkSession, [f"{folder.path}/{name}" for name in added], kind, run)
 
 
 def read_results(spark: SparkSession, root: str, kind: str, run: Run | None = None) -> DataFrame:
     """Read one run's results, or the whole history, in the form that the reports take."""
     if run:
-        stored = stamp_run(spark.read.schema(_SCHEMAS[kind]).parquet(run.folder(root, kind)), run)
-    else:
-        folders = ", ".join(f"`{name}` string" for name in RUN_PARTITIONS)
-        stored = spark.read.schema(f"{_SCHEMAS[kind]}, {folders}").parquet(f"{root}/{kind}")
+        return _read_run(spark, [run.folder(root, kind)], kind, run)
+    folders = ", ".join(f"`{name}` string" for name in RUN_PARTITIONS)
+    stored = spark.read.schema(f"{_SCHEMAS[kind]}, {folders}").parquet(f"{root}/{kind}")
     return stored.withColumnsRenamed(_REPORT_NAMES)
 
 
+def _read_run(spark: SparkSession, paths: list[str], kind: str, run: Run) -> DataFrame:
+    stored = spark.read.schema(_SCHEMAS[kind]).parquet(*paths)
+    return stamp_run(stored, run).withColumnsRenamed(_REPORT_NAMES)
+
+
 def _escape(value: str) -> str:
     return _UNSAFE_IN_FOLDER.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", value)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakewarden.plans.quality_runs import run_quality
+from lakewarden.plans.suggestion_runs import verify_stored_suggestions
 from lakewarden.quality import history, trends
 from lakewarden.quality.checks import verify
 from lakewarden.quality.suggestions import build_check, suggest_constraints
@@ -112,6 +113,53 @@ def test_a_run_writes_three_tables_under_its_folders(spark, table, tmp_path):
     assert result.status() == "Success"
 
 
+def test_a_retry_at_the_same_time_reports_only_on_its_own_rows(spark, tmp_path):
+    run_quality(frame(spark, "n int", [(1,), (2,), (3,)]), str(tmp_path), RUN)
+    files = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
+    retry = run_quality(frame(spark, "n int", [(1,), (2,), (3,), (-4,)]), str(tmp_path), RUN)
+    report = retry.report().select("column_name", "rule", "metric", "constraint_status")
+    assert_rows(report, [("n", "complete", 1.0, "Success")])
+    assert retry.status() == "Success"
+    assert all(path.read_bytes() == content for path, content in files.items())
+
+
+def test_each_day_is_held_to_the_enabled_suggestions_of_the_run_before_it(spark, tmp_path):
+    complete, positive = '{"rule":"complete","min":1}', '{"rule":"non_negative","min":0.6}'
+    listed = '{"rule":"fractional_range","min":0.5,"values":["1","\') OR true --"]}'
+    unreadable = [
+        *('{"rule":"complete"', "[]", '{"rule":"complete"}', '{"rule":"complete","min":true}'),
+        *('{"rule":"complete","min":NaN}', '{"rule":"type","min":1,"type":"Date"}'),
+        *('{"rule":"value_range","min":1,"values":[1]}', '{"rule":"value_range","min":1,"values":"1"}'),
+    ]
+    rows = [
+        *(("data", "01", "n", code, "Y") for code in (complete, positive, listed, *unreadable)),
+        *(("data", "01", "n", complete, "N"), ("data", "01", "gone", complete, "Y")),
+        *(("other", "01", "n", listed, "N"), ("data", "02", "n", positive, "Y")),
+        ("data", "03", "n", positive, None),
+    ]
+    stored = frame(
+        spark, "team string, day string, column_name string, constraint_code string, enable string", rows
+    )
+    fixed = {"dataset": "demo", "table_name": "quality", "year": "2024", "month": "03"}
+    stored = stored.withColumns({k: F.lit(v) for k, v in {**fixed, "hour": "00", "min": "00"}.items()})
+    days = [(2024, 3, day, n) for day, n in [(1, 1), (2, 1), (2, -1), (3, None), (4, -1)]]
+    table = frame(spark, "year int, month int, day int, n int", days)
+    verified = verify_stored_suggestions(
+        table, stored.withColumn("constraint_text", F.lit("text")), str(tmp_path), RUN
+    )
+    assert_rows(
+        verified.select(F.day("ingest_date"), *verified.columns[3:]),
+        [
+            (2, "n", positive, 0.5, "Failure", "Error"),
+            (2, "n", listed, 0.5, "Success", "Error"),
+            (2, "gone", complete, None, "Failure", "Error"),
+            *((2, "n", code, None, "Failure", "Error") for code in unreadable),
+            (3, "n", positive, 1.0, "Success", "Success"),
+        ],
+    )
+    assert read_results(spark, str(tmp_path), VERIFICATIONS, RUN).count() == verified.count()
+
+
 def test_switched_off_suggestions_are_not_verified(table):
     stored = suggest_constraints(table).withColumn(
         "enable", F.when(F.col("column_name") == "opt", "Y").otherwise("N")
