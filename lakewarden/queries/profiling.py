@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.dates import ingest_date
 from lakewarden.operators.cells import union_all
-from lakewarden.quality import distributions, keys, metrics, profile, states
+from lakewarden.operators.sizing import use_all_cores
+from lakewarden.quality import dependence, distributions, keys, metrics, profile, states
 from lakewarden.queries import sql_parts as sql
 from lakewarden.queries.lake import BASELINE_END, CASE_FIELDS, table
 from lakewarden.scratch import scratch_folder
@@ -289,6 +290,31 @@ FROM near k WHERE NOT EXISTS (
 """
 
 
+def profile_column_pairs(spark: SparkSession, lake: str) -> DataFrame:
+    """How much each text column of the daily cases tells about each other one."""
+    return dependence.profile_pairs(use_all_cores(table(spark, lake, "daily_cases")))
+
+
+PROFILE_COLUMN_PAIRS_SQL = f"""
+WITH cells AS MATERIALIZED (
+    SELECT *, if(regexp_full_match(value, {sql.NUMERAL}), try_cast(value AS DOUBLE), NULL) AS number
+    FROM {sql.cells(sql.CASE_TEXT, row_no="row_number() OVER ()")})
+SELECT a.column_name AS column_a, b.column_name AS column_b,
+    count(a.value || b.value) AS counted_rows,
+    if(counted_rows > 0, round(ln(2) * entropy(a.value) FILTER (b.value NOTNULL), 6), NULL)
+        AS entropy_a,
+    if(counted_rows > 0, round(ln(2) * entropy(b.value) FILTER (a.value NOTNULL), 6), NULL)
+        AS entropy_b,
+    if(counted_rows > 0, round(ln(2) * (
+        entropy(a.value) FILTER (b.value NOTNULL) + entropy(b.value) FILTER (a.value NOTNULL)
+        - entropy(strlen(a.value) || ':' || a.value || b.value)), 6), NULL) AS mutual_information,
+    count(a.number + b.number) AS numeric_rows,
+    nullif(round(corr(a.number, b.number), 6), 'NaN') AS correlation
+FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.column_name < b.column_name
+GROUP BY column_a, column_b
+"""
+
+
 def merge_metric_states(spark: SparkSession, lake: str) -> DataFrame:
     """Monthly and whole-table metrics of the daily cases, merged from stored daily states."""
     merged = states.monthly_metrics(_daily_states(spark, lake), TRACKED_METRICS)
