@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lakewarden.functions.dates import DATE_PARTS
+from lakewarden.operators import reconciliation
 from lakewarden.operators.payload_schema import feed_fields
 from lakewarden.operators.payloads import decode_payload
 from lakewarden.plans import daily
 from lakewarden.queries import sql_parts as sql
-from lakewarden.queries.lake import PROCESSING_DATE, raw_payloads, record_stream
+from lakewarden.queries.lake import PROCESSING_DATE, raw_payloads, record_stream, table
 from lakewarden.queries.verifying import rules_for
 from lakewarden.scratch import scratch_folder
 from lakewarden.sources.raw_zone import select_feed
@@ -83,6 +84,39 @@ FROM {_OBJECTS} WHERE feed = 'labresults'
 """
 
 
+def reconcile_zones(spark: SparkSession, lake: str) -> DataFrame:
+    """Per feed and day, the records that each stage holds, and those lost, doubled or altered."""
+    names = ("stream_records", "landed_records", "promoted_records", "quarantined_records")
+    traced = reconciliation.trace_records(*(table(spark, lake, name) for name in names))
+    return reconciliation.reconcile(traced)
+
+
+RECONCILE_ZONES_SQL = f"""
+WITH sightings AS (
+    SELECT sequence_no, 0 AS stage, sent_at::DATE AS date, feed FROM stream_records
+    UNION ALL SELECT sequence_no, 1, {sql.INGEST_DATE}, feed FROM landed_records
+    UNION ALL SELECT sequence_no, 2, {sql.INGEST_DATE}, feed FROM promoted_records
+    UNION ALL SELECT sequence_no, 3, {sql.INGEST_DATE}, feed FROM quarantined_records),
+records AS (
+    SELECT first(feed ORDER BY stage, date, feed) AS feed,
+        first(date ORDER BY stage, date) AS record_date,
+        count_if(stage = 0) AS s, count_if(stage = 1) AS l,
+        count_if(stage = 2) AS p, count_if(stage = 3) AS q,
+        sequence_no IN (
+            SELECT sequence_no FROM {sql.STREAM_TEXT} a JOIN landed_records b USING (sequence_no)
+            WHERE a.data IS DISTINCT FROM b.data) AS differs
+    FROM sightings GROUP BY sequence_no)
+SELECT feed, record_date, count(*) FILTER (s > 0) AS sent, count(*) FILTER (l > 0) AS landed,
+    count(*) FILTER (p > 0) AS promoted, count(*) FILTER (q > 0) AS quarantined,
+    count(*) FILTER (s > 0 AND l = 0) AS lost_before_raw,
+    count(*) FILTER (l > 0 AND p + q = 0) AS lost_after_raw,
+    count(*) FILTER ((l > 0 AND s = 0) OR (p + q > 0 AND l = 0)) AS unexplained,
+    count(*) FILTER (l > 1 OR p + q > 1) AS doubled, count(*) FILTER (differs) AS altered,
+    lost_before_raw + lost_after_raw + unexplained + doubled + altered = 0 AS balanced
+FROM records GROUP BY feed, record_date
+"""
+
+
 def preview_stream(spark: SparkSession, lake: str) -> DataFrame:
     """The 20 oldest records of each feed, decoded as text."""
     decoded = decode_payload(record_stream(spark, lake), keep=["feed", "sequence_no", "sent_at"])
