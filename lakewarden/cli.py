@@ -7,7 +7,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,17 +16,20 @@ from lakewarden.operators.payload_schema import infer_payload_schema
 from lakewarden.plans.catalog_runs import verify_rules
 from lakewarden.plans.compaction import compact_table
 from lakewarden.plans.daily import FeedPaths, run_daily
+from lakewarden.plans.imports import import_table
 from lakewarden.plans.maintenance import backfill_bronze
 from lakewarden.plans.publish import publish_feed, publish_new_files
 from lakewarden.plans.quality_runs import run_quality_at
+from lakewarden.plans.suggestion_runs import verify_stored_suggestions
 from lakewarden.quality import history, trends
 from lakewarden.quality.catalog import load_rules
 from lakewarden.quality.checks import ERROR, SUCCESS, WARNING
 from lakewarden.session import build_session
-from lakewarden.sources.record_stream import read_record_stream
+from lakewarden.sources.feeds import MARKER_NAMES
+from lakewarden.sources.raw_zone import select_dates
 from lakewarden.sources.results import METRICS, SUGGESTIONS, VERIFICATIONS, Run, read_results
 from lakewarden.sources.tables import create_table, read_table
-from lakewarden.streaming.landing import ingest_raw
+from lakewarden.streaming.landing import land_stream
 from lakewarden.streaming.promotion import PayloadSchema, promote_bronze
 
 Arguments = argparse.Namespace
@@ -53,30 +56,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the drop folder to a record stream."""
+    settings = {"ignore": args.ignore, "format": args.stream_format, "options": dict(args.stream_option)}
     if args.checkpoint:
-        publish_new_files(spark, args.folder, args.stream, args.checkpoint)
+        publish_new_files(spark, args.folder, args.stream, args.checkpoint, **settings)
     else:
-        publish_feed(spark, args.folder, args.stream)
+        publish_feed(spark, args.folder, args.stream, **settings)
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Land a record stream in the raw zone."""
-    stream = read_record_stream(spark, args.stream)
-    ingest_raw(stream, args.feed, args.raw_zone, args.checkpoint, args.date, trigger=args.trigger)
+    land_stream(
+        spark,
+        *(args.stream, args.feed, args.raw_zone, args.checkpoint, args.date),
+        format=args.stream_format,
+        options=dict(args.stream_option),
+        trigger=args.trigger,
+    )
 
 
 def _promote(spark: SparkSession, args: Arguments) -> None:
     """Promote a feed's new raw files to a bronze table."""
     promote_bronze(
         spark,
-        args.raw_zone,
-        args.feed,
-        args.table,
-        args.checkpoint,
-        args.date,
+        *(args.raw_zone, args.feed, args.table, args.checkpoint, args.date),
         schema=_payload_schema(args),
         format=args.format,
+        options=dict(args.option),
         trigger=args.trigger,
+        read_options=dict(args.raw_option),
     )
 
 
@@ -87,28 +94,59 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files of a versioned table."""
-    compact_table(spark, args.table)
+    """Merge the small files of a table."""
+    compact_table(spark, args.table, target=args.target)
 
 
 def _quality(spark: SparkSession, args: Arguments) -> str:
     """Suggest constraints for a table, verify them and store the results."""
-    return run_quality_at(spark, args.table, args.results, _run(args)).status()
+    run, options = _run(args), dict(args.option)
+    return run_quality_at(spark, args.table, args.results, run, args.format, options).status()
 
 
 def _verify(spark: SparkSession, args: Arguments) -> str:
     """Verify a table against the constraint catalog and store the outcome."""
     run = _run(args)
     rules = load_rules(read_table(spark, args.catalog), run.table)
-    verified = verify_rules(read_table(spark, args.table), rules, args.results, run)
-    statuses = verified.agg(F.collect_set("check_status")).first()[0]
-    return next((status for status in (ERROR, WARNING) if status in statuses), SUCCESS)
+    return _worst_status(verify_rules(_table(spark, args), rules, args.results, run))
+
+
+def _recheck(spark: SparkSession, args: Arguments) -> str:
+    """Verify a table's latest days against the suggestions stored before each of them."""
+    run = _run(args)
+    days = select_dates(_table(spark, args), args.check_from or run.time.date(), dt.date.max)
+    stored = read_results(spark, args.results, SUGGESTIONS)
+    return _worst_status(verify_stored_suggestions(days, stored, args.results, run))
 
 
 def _daily(spark: SparkSession, args: Arguments) -> str:
     """Publish, land, promote and check the new files of one feed."""
-    paths = FeedPaths(args.lake, args.feed)
-    _, result = run_daily(spark, args.folder, paths, _run(args), _payload_schema(args), args.format)
+    _, result = run_daily(
+        spark,
+        *(args.folder, FeedPaths(args.lake, args.feed), _run(args), _payload_schema(args)),
+        format=args.format,
+        options=dict(args.option),
+        ignore=args.ignore,
+        stream_format=args.stream_format,
+        stream_options=dict(args.stream_option),
+        read_options=dict(args.raw_option),
+        check_from=args.check_from,
+    )
+    return result.status()
+
+
+def _import(spark: SparkSession, args: Arguments) -> str:
+    """Copy another tool's table into the lake and verify its constraints on the copy."""
+    _, result = import_table(
+        spark,
+        *(args.table, FeedPaths(args.lake, args.feed), _run(args)),
+        format=args.format,
+        options=dict(args.option),
+        stream_format=args.stream_format,
+        stream_options=dict(args.stream_option),
+        bronze_format=args.bronze_format,
+        bronze_options=dict(args.bronze_option),
+    )
     return result.status()
 
 
@@ -118,6 +156,15 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     create_table(report(read_results(spark, args.results, kind)), args.output)
 
 
+def _table(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_table(spark, args.table, args.format, dict(args.option))
+
+
+def _worst_status(verified: DataFrame) -> str:
+    statuses = verified.agg(F.collect_set("check_status")).first()[0]
+    return next((status for status in (ERROR, WARNING) if status in statuses), SUCCESS)
+
+
 def _run(args: Arguments) -> Run:
     return Run(*args.run, time=utc_time(args.time))
 
@@ -125,7 +172,25 @@ def _run(args: Arguments) -> Run:
 def _payload_schema(args: Arguments) -> PayloadSchema:
     if args.schema:
         return StructType.fromDDL(args.schema)
-    return partial(infer_payload_schema, mode=args.infer, as_text=args.as_text)
+    return partial(infer_payload_schema, mode=args.infer, as_text=args.as_text, maps=args.map)
+
+
+def _add_options(parser: argparse.ArgumentParser, flag: str, what: str) -> None:
+    parser.add_argument(
+        flag,
+        action="append",
+        default=[],
+        type=lambda pair: pair.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help=f"a Spark option for the {what}",
+    )
+
+
+def _storage(prefix: str, what: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument(f"--{prefix}format", default="parquet", help=f"the {what}'s format")
+    _add_options(parser, f"--{prefix}option", what)
+    return parser
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,7 +204,18 @@ def _parser() -> argparse.ArgumentParser:
         "--infer", choices=["all", "first"], default="all", help="which payloads to infer it from"
     )
     parsing.add_argument("--as-text", action="store_true", help="infer names only, as strings")
-    parsing.add_argument("--format", default="parquet", help="a sink format, or 'versioned'")
+    parsing.add_argument(
+        "--map", action="append", default=[], metavar="PATH", help="an object that is keyed by ids"
+    )
+    _add_options(parsing, "--raw-option", "raw zone, such as maxBytesPerTrigger")
+
+    dropping = argparse.ArgumentParser(add_help=False)
+    dropping.add_argument(
+        "--ignore", action="append", default=[*MARKER_NAMES], help="hidden names that are no data"
+    )
+    recent = argparse.ArgumentParser(add_help=False)
+    recent.add_argument("--check-from", type=dt.date.fromisoformat, help="first date to check")
+    table, stream = _storage("", "table"), _storage("stream-", "stream")
 
     checking = argparse.ArgumentParser(add_help=False)
     checking.add_argument("--run", nargs=3, metavar=("TEAM", "DATASET", "TABLE"), required=True)
@@ -158,15 +234,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    publish = command(_publish, "folder stream")
+    publish = command(_publish, "folder stream", dropping, stream)
     publish.add_argument("--checkpoint", help="publish only the files not noted here yet")
-    land = command(_land, "stream raw_zone checkpoint", streaming)
-    land.add_argument("--feed", help="land only this feed")
-    command(_promote, "raw_zone feed table checkpoint", streaming, parsing)
+    land = command(_land, "stream raw_zone checkpoint", streaming, stream)
+    land.add_argument("--feed", help="land only this feed, and records that name none under it")
+    command(_promote, "raw_zone feed table checkpoint", streaming, parsing, table)
     command(_backfill, "raw_zone feed table first last")
-    command(_compact, "table")
-    command(_quality, "table results", checking)
-    command(_verify, "table catalog results", checking)
-    command(_daily, "folder feed lake", parsing, checking)
+    compact = command(_compact, "table")
+    compact.add_argument("--target", help="where to write it, unless it is of format 'versioned'")
+    command(_quality, "table results", checking, table)
+    command(_verify, "table catalog results", checking, table)
+    command(_recheck, "table results", checking, table, recent)
+    command(_daily, "folder feed lake", dropping, stream, parsing, table, checking, recent)
+    command(_import, "table feed lake", checking, table, stream, _storage("bronze-", "copy"))
     command(_report, "results output").add_argument("--name", choices=_REPORTS, default="status")
     return parser

@@ -6,18 +6,24 @@ later stages, and running the chain again picks up where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakewarden.functions.dates import IngestDate, utc_time
 from lakewarden.operators.payload_schema import infer_payload_schema
 from lakewarden.plans.publish import publish_new_files
 from lakewarden.plans.quality_runs import QualityResult, run_quality
+from lakewarden.sources.feeds import MARKER_NAMES
+from lakewarden.sources.raw_zone import select_dates
 from lakewarden.sources.record_stream import read_record_stream
 from lakewarden.sources.results import Run
+from lakewarden.sources.tables import Options
 from lakewarden.streaming.landing import ingest_raw
-from lakewarden.streaming.promotion import PayloadSchema, promote_bronze
+from lakewarden.streaming.promotion import PayloadSchema, promote_bronze, promote_widening
 
 
 @dataclass(frozen=True)
@@ -54,10 +60,17 @@ def land_and_promote(
     date: IngestDate = None,
     schema: PayloadSchema = infer_payload_schema,
     format: str = "parquet",
+    options: Options = None,
+    read_options: Options = None,
 ) -> DataFrame:
-    """Land a feed's records, then promote the landed files; return what the bronze table holds."""
+    """Land a feed's records, then promote the landed files; return what the bronze table holds.
+
+    A schema that is inferred grows with the payloads. ``format`` and ``options`` are the bronze
+    table's, and ``read_options`` those for streaming the raw zone.
+    """
     ingest_raw(stream, paths.feed, paths.raw_zone, paths.checkpoint("land"), date)
-    return promote_bronze(
+    promote = promote_bronze if isinstance(schema, StructType) else promote_widening
+    return promote(
         stream.sparkSession,
         paths.raw_zone,
         paths.feed,
@@ -66,6 +79,8 @@ def land_and_promote(
         date,
         schema=schema,
         format=format,
+        options=options,
+        read_options=read_options,
     )
 
 
@@ -77,10 +92,18 @@ def run_daily(
     schema: PayloadSchema = infer_payload_schema,
     format: str = "parquet",
     name_pattern: str = "*",
+    *,
+    ignore: Sequence[str] = MARKER_NAMES,
+    options: Options = None,
+    stream_format: str = "parquet",
+    stream_options: Options = None,
+    read_options: Options = None,
+    check_from: dt.date | None = None,
 ) -> tuple[DataFrame, QualityResult]:
     """Take the new files in a feed's ``folder`` through all four stages, at one run time.
 
-    Returns what the bronze table holds, and the quality results for it.
+    Returns what the bronze table holds, and the quality results for all of it or, to spare a long
+    history, for the ingest dates from ``check_from`` on.
     """
     publish_new_files(
         spark,
@@ -90,7 +113,12 @@ def run_daily(
         run.time,
         feed=paths.feed,
         name_pattern=name_pattern,
+        ignore=ignore,
+        format=stream_format,
+        options=stream_options,
     )
-    stream = read_record_stream(spark, paths.stream)
-    bronze = land_and_promote(stream, paths, utc_time(run.time).date(), schema, format)
-    return bronze, run_quality(bronze, paths.results, run)
+    stream = read_record_stream(spark, paths.stream, stream_format, **stream_options or {})
+    date = utc_time(run.time).date()
+    bronze = land_and_promote(stream, paths, date, schema, format, options, read_options)
+    checked = select_dates(bronze, check_from, dt.date.max) if check_from else bronze
+    return bronze, run_quality(checked, paths.results, run)

@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -10,15 +11,14 @@ from hypothesis import strategies as st
 from lakewarden.cli import main
 from lakewarden.operators.payload_schema import NoPayloadSchema
 from lakewarden.plans.daily import FeedPaths, land_and_promote, run_daily
-from lakewarden.plans.publish import publish_feed
+from lakewarden.plans.publish import publish_feed, publish_table
 from lakewarden.sources.record_stream import read_record_stream
-from lakewarden.sources.results import Run
+from lakewarden.sources.results import METRICS, Run, read_results
 from lakewarden.sources.tables import read_table
 from tests.builders import frame
 from tests.compare import assert_rows
 
-# Line breaks inside a cell are read as \n, whichever kind the file has.
-CELLS = st.text(st.characters(codec="utf-8", exclude_characters="\r"))
+CELLS = st.text(st.characters(codec="utf-8"))
 
 
 @pytest.fixture
@@ -32,12 +32,16 @@ def cli(spark, tmp_path):
 def test_the_daily_chain_takes_only_what_is_new(spark, tmp_path, cli, capsys):
     daily = "daily @drop/cases cases @lake --run health intake cases --time "
     assert cli(daily + "2024-03-05T04:07") == 0
-    (tmp_path / "drop/cases/tuesday.csv").write_text("id\n3\n")
+    (tmp_path / "drop/cases/tuesday.csv").write_text("id,variant\n3,b\n")
     assert cli(daily + "2024-03-06T04:07") == 0
     assert capsys.readouterr().out.split() == ["Success", "Success"]
     assert_rows(
         read_table(spark, f"{tmp_path}/lake/bronze/cases"),
-        [(2024, 3, 5, "1", "a\nb"), (2024, 3, 5, "2", ""), (2024, 3, 6, "3", None)],
+        [
+            (2024, 3, 5, None, "1", "a\nb", None),
+            (2024, 3, 5, None, "2", "", None),
+            (2024, 3, 6, None, "3", None, "b"),
+        ],
     )
 
     cli("report @lake/quality @report --name status")
@@ -58,6 +62,41 @@ def test_any_csv_rows_reach_bronze_unchanged(spark, tmp_path_factory, rows):
     assert_rows(bronze.select("a", "b"), rows)
 
 
+def test_a_backlog_is_drained_in_bounded_batches(spark, tmp_path, configure):
+    paths = FeedPaths(str(tmp_path), "ids")
+    publish_table(spark.range(0, 600, 1, 3), paths.stream, feed="ids")
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    configure("spark.sql.files.maxPartitionNum", 1)
+    bronze = land_and_promote(read_record_stream(spark, paths.stream), paths)
+    assert_rows(bronze.select("id"), [(number,) for number in range(600)])
+    for stage in ("land", "promote"):
+        assert len(list(Path(paths.checkpoint(stage)).glob("commits/[0-9]*"))) == 3
+
+
+def test_formats_options_and_a_date_range_reach_the_jobs(spark, tmp_path, cli, capsys):
+    def sizes():
+        found = read_results(spark, f"{tmp_path}/lake/quality", METRICS).where("name = 'Size'")
+        return found.select("table_name", "day", "value")
+
+    on = "--run health intake {} --time 2024-03-0{}T04:07".format
+    daily = "daily @drop/cases cases @lake --format orc --option compression=zlib --stream-format json"
+    cli(f"{daily} {on('cases', 5)}")
+    (tmp_path / "drop/cases/tuesday.csv").write_text("id,note\n-3,x\n")
+    cli(f"{daily} {on('cases', 6)} --check-from 2024-03-06")
+    assert list(tmp_path.glob("lake/bronze/**/*.zlib.orc")) and list(tmp_path.glob("lake/streams/**/*.json"))
+    cli(f"recheck @lake/bronze/cases @lake/quality {on('cases', 6)}")
+
+    as_csv = "--format csv --option header=true --option multiLine=true"
+    cli(f"quality @drop/cases @lake/quality {as_csv} {on('dropped', 7)}")
+    source = frame(spark, "day int, note string", [(1, ""), (1, ""), (None, None), (2, "x")])
+    source.write.orc(f"{tmp_path}/foreign")
+    for _ in range(2):
+        cli(f"import @foreign copy @other --format orc {on('foreign', 7)}")
+    assert_rows(read_table(spark, f"{tmp_path}/other/bronze/copy")[["payload_day", "note"]], source.collect())
+    assert_rows(sizes(), [("cases", "05", 2.0), ("cases", "06", 1.0), ("dropped", "07", 3.0)])
+    assert capsys.readouterr().out.split() == ["Success"] * 2 + ["Error"] + ["Success"] * 3
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop/notes.log").write_text("plain text\n")
