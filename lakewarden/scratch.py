@@ -7,8 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -32,6 +36,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into a reliable checkpoint, and return a frame that reads from it."""
+    """Compute ``df`` once, into a reliable checkpoint, and return a frame that reads from it.
+
+    Nothing needs the shuffles behind a checkpoint again, so Spark is told to release them at once
+    rather than at some later garbage collection. It reads that setting when a frame is made.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        used_once = df.select("*")
+    return used_once.checkpoint()
