@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.frames import salted_join
+from lakewarden.llm.skew import Lookup
 from lakewarden.scratch import materialize
 
 
@@ -19,13 +21,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = _normalised(edges)
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = materialize(
-            ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("n_rows"))
+        nodes = Lookup.of(
+            ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("n_rows")),
+            inner_nodes=F.count_if((F.col("root") < F.col("node")) & (F.col("n_rows") > 1)),
         )
-        if nodes.where((F.col("root") < F.col("node")) & (F.col("n_rows") > 1)).count() == 0:
-            return nodes.drop("n_rows")
+        if not nodes.facts["inner_nodes"]:
+            return nodes.table.drop("n_rows")
         for end, other in (("high", "low"), ("low", "high")):
-            edges = salted_join(edges, nodes.toDF(end, f"{end}_root", "n_rows"), end, other)
+            at_end = replace(nodes, table=nodes.table.toDF(end, f"{end}_root", "n_rows"))
+            edges = at_end.join(edges, end, other)
         is_hook = F.col("high_root") == F.col("low")
         moved = F.when(is_hook, F.col("high")).otherwise(F.col("high_root"))
         edges = _normalised(edges.select(moved, "low_root"))

@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: text measures, samples and skew-proof joins."""
+"""DataFrame steps that the corpus operators share: text measures, row keys and samples."""
 
 from __future__ import annotations
 
@@ -13,14 +13,9 @@ from pyspark.sql.types import StructType
 
 from lakewarden.functions.columns import column
 from lakewarden.llm.words import chunk_bounds
-from lakewarden.operators.sizing import fits_broadcast
-from lakewarden.scratch import materialize
 
 Measure = Callable[[pa.Array], Mapping[str, Any]]
 
-MAX_HOT_KEYS = 65_536
-MIN_ROWS_PER_SALT = 128
-
 
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has, in any case."""
@@ -91,31 +86,3 @@ def hash_sample(df: DataFrame, draw: Column, size: int, population: int) -> Data
     share = (2 * size + 100) / max(population, 1)
     likely = df if share >= 1 else df.where(draw < int((share - 0.5) * 2**64))
     return likely.orderBy(draw).limit(size)
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Hint at a broadcast if ``df``, which must be cheap to read twice, is measured to fit."""
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join ``rows``, of which one key may hold any share, to a ``lookup`` of unique keys.
-
-    The lookup must be cheap to read again, and its column ``n_rows`` says how many rows have each
-    key. Only hot keys are salted, in proportion to that number. They alone are broadcast, and there
-    are fewer than ``MAX_HOT_KEYS`` of them, as each holds more than that fraction of all rows.
-    """
-    total = lookup.agg(F.sum("n_rows")).first()[0] or 0
-    salts = F.ceil(F.col("n_rows") / max(total / MAX_HOT_KEYS, MIN_ROWS_PER_SALT))
-    hot = F.broadcast(lookup.where(salts > 1).select(key, salts.alias("_salts")))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
-    spread = rows.join(hot, key, "left").withColumn("_salt", salt)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies.drop("n_rows"), [key, "_salt"]).drop("_salt", "_salts")
-
-
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
-    """Add aggregates over the rows of each key, like a window that keeps no group in one task."""
-    named = (total.alias(name) for name, total in totals.items())
-    lookup = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *named))
-    return salted_join(rows, lookup, key, spread_by)

@@ -23,24 +23,18 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakewarden.llm import set_blocks
 from lakewarden.llm.arrays import bounds_of, mix, owners_of, repeats_within, sums_between
 from lakewarden.llm.components import component_roots
-from lakewarden.llm.frames import (
-    attach,
-    broadcast_if_small,
-    row_key,
-    salted_join,
-    spare_name,
-    with_group_totals,
-    with_text_measures,
-)
+from lakewarden.llm.frames import attach, row_key, spare_name, with_text_measures
 from lakewarden.llm.ranges import count_leading
+from lakewarden.llm.skew import Lookup, with_group_totals
 from lakewarden.llm.words import Words
+from lakewarden.operators.sizing import broadcast_if_small
 from lakewarden.scratch import materialize
 
 _SHINGLES_PER_SLOT = 1024
@@ -112,12 +106,11 @@ def drop_near_duplicates(
 
 def _link(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct ``row``, its ``repeats``, ``size``, ``n_links`` and component's ``first`` row."""
-    described = _with_sets(texts, similarity, share=0).groupBy("row", "digest", "size")
-    rows = materialize(described.agg(F.count("*").alias("repeats")))
+    rows = materialize(_with_sets(texts, similarity, share=0).drop("shingles"))
     ranked = F.struct(F.isnull("row.id").alias("unnamed"), "row")
     filled = rows.where("size > 0")
     distinct = filled.groupBy("digest", "size").agg(
-        F.sum("repeats").alias("copies"), F.min(ranked).alias("own_first")
+        F.count("*").alias("copies"), F.min(ranked).alias("own_first")
     )
     sets = materialize(
         _screen(distinct, texts, similarity).withColumn("set_id", F.monotonically_increasing_id())
@@ -133,13 +126,11 @@ def _link(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("root", F.coalesce("root", "set_id"))
     )
     by_set = with_group_totals(materialize(rooted), "root", "set_id", first=F.min("own_first"))
-    n_links = F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))
-    lookup = by_set.select("digest", "first", n_links, "copies")
-    linked = salted_join(
-        filled, materialize(lookup.toDF("digest", "first", "n_links", "n_rows")), "digest", "row"
-    )
+    n_links = (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links")
+    lookup = Lookup.of(by_set.select("digest", "first", n_links, F.col("copies").alias("n_rows")))
     blank = rows.where("size = 0").withColumns({"first": ranked, "n_links": F.lit(0)})
-    return linked.unionByName(blank)
+    linked = lookup.join(filled, "digest", "row").unionByName(blank)
+    return linked.groupBy("row", "size", "first", "n_links").agg(F.count("*").alias("repeats"))
 
 
 def _with_sets(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
@@ -192,12 +183,13 @@ def _ordered_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """
     part, whole = similarity.ratio.as_integer_ratio()
     wanted = broadcast_if_small(sets.select("own_first.row", "set_id"))
-    chosen = texts.join(wanted, "row").drop("row").dropDuplicates(["set_id"])
-    whole_sets = materialize(_with_sets(chosen, similarity, share=1).select("set_id", "shingles"))
+    chosen = _with_sets(texts.join(wanted, "row"), similarity, share=1)
+    whole_sets = materialize(chosen.select("set_id", "shingles").distinct())
     postings = whole_sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
+    counts = postings.groupBy("shingle").count()
+    shared = Lookup.of(counts.where("count > 1").withColumn("n_rows", F.col("count")))
     ranked = (
-        salted_join(postings, shared.withColumn("n_rows", F.col("count")), "shingle", "set_id")
+        shared.join(postings, "shingle", "set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
         .join(sets.select("set_id", "copies", "size"), "set_id")
@@ -226,13 +218,18 @@ def _pack(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tight_answers(blocks: DataFrame) -> DataFrame:
-    """The sets of a tight cluster all link, so their answers follow from the cluster's totals."""
-    members = blocks.where("tight").select(
-        "cluster", F.inline(F.arrays_zip("sets.set_id", "sets.copies"))
+    """The sets of a tight cluster all link, so their answers follow from one total per block."""
+    tight, cluster = blocks.where("tight"), Window.partitionBy("cluster")
+    in_block = F.aggregate("sets.copies", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    totals = tight.select("cluster", "block_id", in_block.alias("copies")).select(
+        "block_id",
+        F.min("block_id").over(cluster).alias("partner"),
+        F.sum("copies").over(cluster).alias("total"),
     )
-    totals = {"partner": F.min("set_id"), "total": F.sum("copies")}
-    return with_group_totals(members, "cluster", "set_id", **totals).select(
-        "set_id", "partner", (F.col("total") - F.col("copies")).alias("n_links")
+    return (
+        tight.join(totals, "block_id")
+        .select("partner", "total", F.inline(F.arrays_zip("sets.set_id", "sets.copies")))
+        .select("set_id", "partner", (F.col("total") - F.col("copies")).alias("n_links"))
     )
 
 
@@ -248,9 +245,9 @@ def _candidate_clusters(blocks: DataFrame, block_size: int) -> DataFrame:
         .groupBy("shingle", "cluster")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    lists = materialize(entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    segmented = lists.withColumn("n_segments", F.ceil(F.col("n_rows") / block_size))
-    listed = materialize(salted_join(entries, segmented, "shingle", "cluster"))
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    segmented = Lookup.of(lists.withColumn("n_segments", F.ceil(F.col("n_rows") / block_size)))
+    listed = materialize(segmented.join(entries, "shingle", "cluster"))
     index = (
         listed.where("reach >= size")
         .withColumn("segment", F.pmod(F.xxhash64("cluster"), F.col("n_segments")))
