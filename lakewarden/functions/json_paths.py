@@ -26,6 +26,7 @@ _DIGITS = "|".join(
         r"[1-8]|9(?=\d{19})",  # the first digit of a long one, unless its value decides its type
     ]
 )
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\]]++'
 _NEXT_VALUE = rf'\G((?:[^"\d]+|{_NAME})*+)(?:(")(?>{_STRING_BODY})"|{_DIGITS})'
 
 
@@ -43,8 +44,6 @@ def all_values(members: Column, spell: Spelling = lambda name: name) -> Column:
 
     The walk goes level by level inside the row. ``spell`` says how a name appears in a path.
     """
-    # JSON is no deeper than it has opening brackets.
-    brackets = F.regexp_count(F.array_join(F.map_values(members), ""), F.lit(r"[{\[]"))
 
     def walk(done: Column, level: Column) -> Column:
         return F.struct(done.alias("done"), level.alias("level"))
@@ -57,7 +56,22 @@ def all_values(members: Column, spell: Spelling = lambda name: name) -> Column:
         return F.when(F.size(state["level"]) == 0, state).otherwise(walk(visited(state), children))
 
     start = walk(F.array().cast(_NODES), _member_nodes(F.lit(""), members, spell).cast(_NODES))
-    return F.aggregate(F.array_repeat(F.lit(0), brackets), start, step, visited)
+    return F.aggregate(F.array_repeat(F.lit(0), _depth(members)), start, step, visited)
+
+
+def _depth(members: Column) -> Column:
+    """How many levels of objects and lists lie below an object."""
+    nested = F.filter(F.map_values(members), lambda token: F.left(token, F.lit(1)).isin("{", "["))
+    brackets = F.split(F.regexp_replace(F.array_join(nested, ""), _ALL_BUT_BRACKETS, ""), "")
+
+    def levels(current: Column, deepest: Column) -> Column:
+        return F.struct(current.alias("current"), F.greatest(current, deepest).alias("deepest"))
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        change = F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return levels(so_far["current"] + change, so_far["deepest"])
+
+    return F.aggregate(brackets, levels(F.lit(0), F.lit(0)), step)["deepest"]
 
 
 def _children(node: Column, spell: Spelling) -> Column:

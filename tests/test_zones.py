@@ -220,7 +220,8 @@ def test_thirty_levels_are_typed_all_the_way_down(spark, tmp_path):
 def test_later_fields_become_columns_and_misfits_keep_their_payload(spark, tmp_path, format):
     misfits = ['{"a":"two"}', '{"s":{"l":[{"x":0.5}]}}', '{"s":{"L":1}}']
     grown = '{"a":3,"s":{"l":[{"x":2,"y":true}]},"b":"new"}'
-    for payloads in (["timeout"], ['{"a":2,"s":{"l":[{"x":1}]}}'], [grown, *misfits]):
+    first = '{"a":2,"s":{"l":[{"x":1}]}}'
+    for payloads in (["timeout"], [first], [grown], misfits):
         zone = land(spark, tmp_path, [record(1, payload) for payload in payloads])
         paths = f"{tmp_path}/b", f"{tmp_path}/c"
         bronze = promotion.promote_all_feeds(spark, zone, *paths, format=format)["cases"]
