@@ -127,9 +127,8 @@ def _deal_into_files(
         for (partition, files), start in zip(plan.items(), starts)
     ]
     # One small row per partition, and their number was checked when they were collected.
-    slot_table = F.broadcast(
-        metadata_table(table.spark, slots, "_partition array<string>, _first_file int, _files int")
-    )
+    slot_schema = "_partition array<string>, _first_file int, _files int"
+    slot_table = F.broadcast(metadata_table(rows.sparkSession, slots, slot_schema))
     file_no = F.col("_first_file") + F.pmod(F.hash("_file.file_path", "_file.row_index"), "_files")
     return (
         _with_file(rows, manifest)
