@@ -12,7 +12,7 @@ from lakewarden.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that two columns of integers link to another, its component's least ``root``.
+    """For each ``node`` that two integer columns link to another, its component's least ``root``.
 
     Each round hooks every node to its least neighbour, shortcuts it to that neighbour's own, and
     moves the other edges along (Liu and Tarjan, 2019), until every component is a star. That takes

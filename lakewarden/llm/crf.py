@@ -70,7 +70,8 @@ class Tagger:
             for error in errors.T
         ]
         by_move = moves * pair_counts(forward[:-1], ahead) - pair_counts(truth[:-1], truth[1:])
-        return {"weights": np.stack(by_tag, 1) / len(lengths), "transitions": by_move / len(lengths)}
+        totals = {"weights": np.stack(by_tag, axis=1), "transitions": by_move}
+        return {name: total / len(lengths) for name, total in totals.items()}
 
 
 def fit_tagger(

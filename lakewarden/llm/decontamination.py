@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import column
 from lakewarden.llm.frames import attach, row_key, spare_name, text_measures, text_of
 from lakewarden.llm.simhash import HammingIndex, simhash, window_prints
 from lakewarden.llm.words import ALPHANUMERIC, Words
@@ -181,8 +180,8 @@ class _Searcher:
         return passages
 
     def _similarity(self, words: Words, start: int, end: int, item: int) -> float:
-        passage = self._weighted_shingles(words, start, end)
-        wanted = self._weighted_shingles(self._item_words, *self._item_words.bounds[item : item + 2])
+        passage, items = self._weighted_shingles(words, start, end), self._item_words
+        wanted = self._weighted_shingles(items, items.bounds[item], items.bounds[item + 1])
         shared = (passage & wanted).total()
         return shared / (passage.total() + wanted.total() - shared)
 

@@ -1,14 +1,15 @@
 """An exact Jaccard self-join on word shingles, by set-relation skipping.
 
-The method follows Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity
-Join" (2017), laid out as Spark stages:
+The method follows Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set
+Similarity Join" (2017), laid out as Spark stages:
 
 1. Documents with equal sets are reduced to one set. A set with too many shingles that no other set
    has is proven to link with nothing, which settles most of a corpus.
 2. The other sets order their shingles from rare to common. Similar sets are packed into blocks of
    bounded size, as changes from a common anchor (see :mod:`lakewarden.llm.set_blocks`).
-3. *Index-level skipping.* Each list of the prefix index is cut by set size into runs that are sorted
-   by position. A probe skips runs that are too large, and stops at the first entry that is too late.
+3. *Index-level skipping.* Each list of the prefix index is cut by set size into runs, which are
+   sorted by position. A probe skips runs of sets that are too large for it, and leaves the others
+   at the first entry whose position is too late.
 4. *Answer-level skipping.* For two candidate blocks only the anchors are compared, and all members'
    answers are derived from that one. Sets close to the same anchor are not compared at all.
 
@@ -105,7 +106,7 @@ def drop_near_duplicates(
 
 
 def _link(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct ``row``, its ``repeats``, ``size``, ``n_links`` and component's ``first`` row."""
+    """Per distinct ``row``: ``repeats``, ``size``, ``n_links`` and its component's ``first``."""
     rows = materialize(_with_sets(texts, similarity, share=0).drop("shingles"))
     ranked = F.struct(F.isnull("row.id").alias("unnamed"), "row")
     filled = rows.where("size > 0")
@@ -134,7 +135,7 @@ def _link(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_sets(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
-    """Replace texts by their set's ``size``, ``digest``, and its ``shingles`` in a share of hashes."""
+    """Replace a text by its set's ``size``, ``digest`` and ``shingles`` in a share of hashes."""
     shingle_words = similarity.shingle_words
 
     def describe(chunk: pa.Array) -> dict:

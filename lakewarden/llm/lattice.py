@@ -28,7 +28,7 @@ _LOWER_CASE_PIECE = re.compile(rb" ?[^\sA-Z]*|\n")
 class Vocabulary:
     """Pieces with their natural log-probabilities, and a trie over their bytes.
 
-    Node ``n + 1`` of the trie is reached by ``steps[n]``, which is its parent times 256 plus a byte.
+    Node ``n + 1`` of the trie is reached by ``steps[n]``: its parent times 256, plus a byte.
     ``piece_at`` has the piece that ends at each node, or -1.
     """
 

@@ -152,7 +152,8 @@ class _Scanner:
         kept = words.flag_bytes(ALPHANUMERIC).copy()
         spaced[words.ends], kept[words.ends] = ord(" "), True
         spaces = bounds_of(words.ends - words.starts + 1)
-        for last_space, phrase in self._automaton.iter(" " + spaced[kept].tobytes().decode("latin-1")):
+        one_line = " " + spaced[kept].tobytes().decode("latin-1")
+        for last_space, phrase in self._automaton.iter(one_line):
             end = int(spaces.searchsorted(last_space))
             first = end - phrase.count(" ") - 1
             if words.owners[first] == words.owners[end - 1]:

@@ -34,7 +34,7 @@ _SUMS = "n_tokens bigint, n_rare bigint, common_sum double, score double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of every training ``word``, with the empty word for the ends, and the pieces."""
+    """The pieces, and the ``count`` of every training ``word``, with the empty word for ends."""
 
     word_counts: DataFrame
     n_tokens: int
@@ -56,7 +56,7 @@ def fit_language_model(
     pieces. They stay as they are with no rounds or no rows. A null text counts as an empty one,
     which has only its end, and a repeated row counts each time.
     """
-    counted = docs.select(text_of(text_column)).mapInArrow(_count_words, "word string, count bigint")
+    counted = docs.select(text_of(text_column)).mapInArrow(_count_words, "word string, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct, n_texts = counts.agg(
         F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == _END, F.col("count")))
@@ -87,7 +87,8 @@ def score_texts(
     like others. Columns with an output's name are replaced.
     """
     common = _common_words(model, max_common_words)
-    key, sums, rare = row_key(id_column, text_column), *(spare_name(docs, n) for n in ("sums", "rare"))
+    key = row_key(id_column, text_column)
+    sums, rare = spare_name(docs, "sums"), spare_name(docs, "rare")
     rare_words = text_measures(text_column, common.other_words, "words array<string>")["words"]
     seen = F.coalesce("count", F.lit(0))
     # Means rather than sums, as the copies of a repeated row fall into one group.

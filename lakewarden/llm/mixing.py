@@ -149,7 +149,7 @@ def _block_quotas(
 
 
 def _words_per_weight(sources: DataFrame, share: float) -> float:
-    """Raise the words for a unit of weight until the sources below their limit absorb the excess."""
+    """Raise the words per unit of weight until the sources below their limit absorb the excess."""
     level, n_full = 0.0, -1
     while True:
         full = (F.col("weight") > 0) & (F.col("limit") <= F.col("weight") * level)

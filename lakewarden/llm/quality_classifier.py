@@ -163,7 +163,8 @@ def _training_bags(texts: pa.Array, passage_words: int, max_passages: int) -> di
     n_kept = np.minimum(n_passages, max_passages)
     text = owners_of(n_kept)
     kept = bounds_of(n_passages)[text] + runs(0, n_kept) * n_passages[text] // n_kept[text]
-    return {"bag": pa.ListArray.from_arrays(bounds_of(n_kept * _N_FEATURES), features[kept].ravel())}
+    bags = pa.ListArray.from_arrays(bounds_of(n_kept * _N_FEATURES), features[kept].ravel())
+    return {"bag": bags}
 
 
 def _class_table(classes: tuple[bytes, ...]) -> np.ndarray:

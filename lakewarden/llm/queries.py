@@ -268,7 +268,7 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Keep the documents that the weighted rules accept, unless they are short or mostly repeats."""
+    """Keep the documents that the weighted rules accept, unless they are short or repetitive."""
     docs = table(spark, corpus, "documents").select("doc_id", "text")
     signals = materialize(measure_texts(docs).drop("text"))
     n_words = F.col("n_words")

@@ -21,7 +21,7 @@ _SAMPLES_PER_BLOCK = 16
 
 
 def block_count(spark: SparkSession) -> int:
-    """Enough blocks to load the session's shuffle partitions evenly when they are hashed to them."""
+    """Enough blocks to load the session's shuffle partitions evenly when hashed to them."""
     return _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

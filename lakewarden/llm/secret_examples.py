@@ -28,7 +28,10 @@ _SELF_EVIDENT = (
     *("sk-<a32-48>", "npm_<a36>", "pypi-<u50>", "hf_<a34>", "AIza<u34><a1>", "<a2><b36><a2>"),
     *("eyJ<a20-33>.eyJ<a30-70>.<u42><a1>", "<a28-48>"),
 )
-_VALUES = ("<a10-32>", "<m10-24>", "<h16-40>", "<L1><l4-8><d1-4>", "<a4-8><s1><a4-8>", "<l5-9><d2-4>")
+_VALUES = (
+    *("<a10-32>", "<m10-24>", "<h16-40>"),
+    *("<L1><l4-8><d1-4>", "<a4-8><s1><a4-8>", "<l5-9><d2-4>"),
+)
 _NAMES = (
     *("password", "passwd", "pwd", "pass", "passphrase", "db_password", "secret", "client_secret"),
     *("secret_key", "token", "auth_token", "access_token", "api_key", "api-key", "apikey", "auth"),
@@ -47,7 +50,7 @@ _LOOK_ALIKES = (
     *("<h8>-<h4>-<h4>-<h4>-<h12>", "commit <h7-12>", "v<d1>.<d1-2>.<d1-2>", "<d6-19>", "#<h6>"),
     *("<d4>-<d2>-<d2>T<d2>:<d2>:<d2>Z", "<d1-3>.<d1-3>.<d1-3>.<d1-3>", "+<d1> (<d3>) <d3>-<d4>"),
     *("<l3-9>.<d2>@<l4><d1>.example.com", "https://www.example.com/<l3-9>/<d1-5>?page=<d1>"),
-    *("<l3-6><L1><l3-7><L1><l3-7>", "<L1><l3-8><L1><l3-8><L1><l3-8><L1><l3-8>", "<L4-20>", "<l12-30>"),
+    *("<l3-6><L1><l3-7><L1><l3-7>", "<L1><l3-8>" * 4, "<L4-20>", "<l12-30>"),
     *("/<l3>/<l3-8>/<l3-8>_<d1-4>.<l3>", "<L3-6>_<L3-8>", "<l2-6><d1-3>", "<L1-3><d2-4>", "<d1-4>"),
 )
 _TALK = (
@@ -59,7 +62,7 @@ _SLOT = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
 
 def labelled_example(excerpt: str | None, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """An excerpt, or else filler, with strings planted between its words, and the secrets' spans."""
+    """An excerpt, or else filler, with strings planted between words, and the secrets' spans."""
     words = (_expand(_FILLER, rng) if excerpt is None else re.sub("[«»]", '"', excerpt)).split(" ")
     if rng.random() < 0.25:
         words = []

@@ -67,7 +67,8 @@ def describe_tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     length = _LENGTH_CLASS.take(tokens.ends - tokens.starts, mode="clip")
     outline = switches * _N_LENGTHS + length
 
-    gaps = np.bitwise_or.reduceat(_GAP_BITS.take(np.frombuffer(tokens.data, np.uint8)), tokens.starts)
+    gap_bits = _GAP_BITS[np.frombuffer(tokens.data, np.uint8)]
+    gaps = np.bitwise_or.reduceat(gap_bits, tokens.starts)
     gap_before = neighbour(gaps, -1, _LINE_BREAK)
     gap_after = neighbour(gap_before, 1, _LINE_BREAK)
     joined_before, joined_after = gap_before & _SPACE == 0, gap_after & _SPACE == 0

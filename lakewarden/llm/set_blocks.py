@@ -98,7 +98,7 @@ def compare_blocks(
             union_plus_overlap = left.size[:, None] + right.size
             linked = (whole + part) * _overlaps(left, right) >= part * union_plus_overlap
             if left.set_id[0] == right.set_id[0]:
-                # Shingles that only one set has are not stored, so its overlap with itself is short.
+                # Shingles that only one set has are not stored, so it may not link to itself yet.
                 np.fill_diagonal(linked, True)
                 partner, _ = _partners(linked, left.set_id)
                 answers.append([left.set_id, partner, linked @ left.copies - left.copies])
@@ -119,7 +119,8 @@ class _Block:
 
     def gains(self, shingles: np.ndarray) -> np.ndarray:
         """How many more of the sorted ``shingles`` each member has than the anchor."""
-        return np.bincount(self._member, self._sign * _is_in(self.changed, shingles), len(self.size))
+        gained = self._sign * _is_in(self.changed, shingles)
+        return np.bincount(self._member, gained, len(self.size))
 
     def changes(self, shingles: np.ndarray) -> np.ndarray:
         """For each member and each of the sorted ``shingles``, 1 if gained and -1 if lost."""

@@ -14,7 +14,7 @@ _WINDOWS_AT_ONCE = 1 << 14
 
 
 def simhash(hashes: np.ndarray, heavy: np.ndarray) -> np.uint64:
-    """The fingerprint whose bits win a vote of the 64-bit ``hashes``; ``heavy`` ones vote thrice."""
+    """The fingerprint whose bits win a vote of 64-bit ``hashes``; ``heavy`` ones vote thrice."""
     votes = 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1
     return np.packbits(np.where(heavy, 3, 1) @ votes > 0).view(np.uint64)[0]
 

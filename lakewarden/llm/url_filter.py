@@ -91,7 +91,7 @@ def _intervals(rules: DataFrame) -> DataFrame:
 
 
 def _probes(urls: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The keys under which a rule could fit each URL. No rule sees beyond the longest one's path."""
+    """The keys under which a rule could fit each URL, as far as the longest rule can see."""
     depths, longest = intervals.agg(F.collect_set("n_labels"), F.max("path_length")).first()
     domains = urls.select(
         "row",
@@ -109,7 +109,7 @@ def _deciding_rules(urls: DataFrame, intervals: DataFrame) -> DataFrame:
     looks = probes.withColumns(
         {"block": ranges.block(F.col("key"), F.xxhash64("row")), "move": F.lit(_LOOK)}
     )
-    # A rule goes to every block that its interval touches, so each sweep starts with an empty stack.
+    # A rule goes to every block that its interval touches, so each sweep can start with no stack.
     first = ranges.block(F.col("low"), F.lit(LOWEST_HASH))
     last = ranges.block(F.col("high"), F.lit(HIGHEST_HASH))
     ends = F.array(

@@ -35,7 +35,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def made_up_word(rng: random.Random) -> str:
-    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+    syllables = range(rng.randint(2, 4))
+    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in syllables)
 
 
 def prose(rng: random.Random, n_words: int) -> str:

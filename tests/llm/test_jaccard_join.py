@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, lower, prose, words_o
 
 
 def linked(docs, similarity=Similarity()):
-    return link_documents(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    return link_documents(docs, similarity)[["doc_id", "n_shingles", "component_id", "n_links"]]
 
 
 def brute_force(texts, similarity):
@@ -78,7 +78,10 @@ def test_rows_without_ids_and_with_repeated_ids_link_by_their_texts(spark, rng):
     docs = frame(spark, "doc_id bigint, text string", rows)
     assert_rows(
         linked(docs).drop("n_shingles"),
-        [(None, 5, 2), (5, 5, 2), (9, 5, 2), *[(5, 5, 1)] * 2, (None, None, 0), (1, 1, 0), (2, 2, 0)],
+        [
+            *((None, 5, 2), (5, 5, 2), (9, 5, 2), (5, 5, 1), (5, 5, 1)),
+            *((None, None, 0), (1, 1, 0), (2, 2, 0)),
+        ],
     )
     assert_rows(drop_near_duplicates(docs), [rows[1], *rows[4:]])
 

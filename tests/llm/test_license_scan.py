@@ -29,7 +29,10 @@ def test_expressions_evaluate_as_python_evaluates_them(expression):
 
 @pytest.mark.parametrize(
     "line",
-    ["", "and", "mit and", "mit or or gpl", "(mit", "mit)", "()", "(mit or gpl) with x", "a with b with c"],
+    [
+        *("", "and", "mit and", "mit or or gpl", "(mit", "mit)", "()"),
+        *("(mit or gpl) with x", "a with b with c"),
+    ],
 )
 def test_malformed_expressions_are_refused(line):
     assert read_terms(line, permits) is None
@@ -68,5 +71,6 @@ def test_notices_and_tags_are_labelled_and_judged(spark):
 
 
 def test_every_place_of_a_phrase_is_found_up_to_the_end_of_a_long_text(spark):
-    (row,) = scan_licenses(documents(spark, ["mit license " * 2 + "x " * 400_000 + "mit_license"])).collect()
+    text = "mit license " * 2 + "x " * 400_000 + "mit_license"
+    (row,) = scan_licenses(documents(spark, [text])).collect()
     assert ([finding.word for finding in row.findings], row.n_words) == ([0, 2, 400_004], 400_006)

@@ -60,7 +60,7 @@ def test_a_source_without_weight_gives_nothing_and_limits_may_leave_a_shortfall(
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_budgets_are_filled_in_key_order_whatever_the_partitioning(spark, configure, rng, partitions):
+def test_budgets_are_filled_in_key_order_under_any_partitioning(spark, configure, rng, partitions):
     configure("spark.sql.shuffle.partitions", partitions)
     docs = corpus(spark, rng, {"hot": 7000, "cold": 1000}).repartition(partitions)
     planned = plan_mix(docs, weights(spark, [("hot", 7), ("cold", 3)]), seed=4)

@@ -77,7 +77,8 @@ def test_an_operator_returns_every_row_with_its_other_columns(odd_docs, name):
     outputs = plain.columns[5:]
     assert plain.collect() == []
     assert originals(result) == originals(odd_docs)
-    assert sorted(map(str.lower, result.columns)) == sorted({*map(str.lower, odd_docs.columns), *outputs})
+    names = {*map(str.lower, odd_docs.columns), *outputs}
+    assert sorted(map(str.lower, result.columns)) == sorted(names)
     assert result.select(*outputs).dtypes == plain.select(*outputs).dtypes
     untouched = sorted(set(CLASHING) - set(outputs))
     assert {value for row in result.select(*untouched).collect() for value in row} == {"mine"}

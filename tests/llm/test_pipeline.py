@@ -5,7 +5,7 @@ from tests.builders import frame
 from tests.llm.corpus import documents, edited, junk, prose, words_of
 
 
-def test_each_stage_removes_its_own_cases_and_the_shards_hold_the_mix(spark, rng, tmp_path, monkeypatch):
+def test_each_stage_removes_its_cases_and_shards_hold_the_mix(spark, rng, tmp_path, monkeypatch):
     clean, item = [prose(rng, 200) for _ in range(150)], prose(rng, 30)
     leaking = [f"{prose(rng, 100)} {item} {prose(rng, 100)}" for _ in range(10)]
     copies = [edited(rng, text, number % 2) for number, text in enumerate(clean[:20])]

@@ -18,7 +18,10 @@ def examples(rng, count):
     """Prose of which every third text has one stretch of junk somewhere, and the label 0."""
     labels = [int(number % 3 > 0) for number in range(count)]
     middles = [(prose if label else junk)(rng, 70) for label in labels]
-    texts = [f"{prose(rng, rng.randint(0, 300))} {m} {prose(rng, rng.randint(0, 300))}" for m in middles]
+    texts = [
+        f"{prose(rng, rng.randint(0, 300))} {middle} {prose(rng, rng.randint(0, 300))}"
+        for middle in middles
+    ]
     return texts, labels
 
 
@@ -31,7 +34,8 @@ def model(spark):
 def test_the_gradient_matches_finite_differences():
     generator = np.random.default_rng(0)
     parameters = initial_parameters(4, 0.3, generator) | {"output": generator.normal(size=32)}
-    instances, sizes, labels = generator.normal(size=(9, 4)), np.array([1, 5, 3]), np.array([1, 0, 1])
+    instances = generator.normal(size=(9, 4))
+    sizes, labels = np.array([1, 5, 3]), np.array([1, 0, 1])
 
     def loss():
         scores = Pooling(parameters, instances, sizes).scores
@@ -62,7 +66,8 @@ def test_attention_points_at_the_junk_even_at_the_end_of_a_long_text(spark, mode
 
 def test_a_score_depends_on_the_text_alone(spark, model, rng):
     texts, _ = examples(rng, 20)
-    scores = [row.score for row in by_id(score_quality(documents(spark, [None, *texts, "", *texts]), model))]
+    docs = documents(spark, [None, *texts, "", *texts])
+    scores = [row.score for row in by_id(score_quality(docs, model))]
     assert scores[:21] == pytest.approx(scores[21:], abs=1e-12)
 
 

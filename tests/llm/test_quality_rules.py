@@ -24,7 +24,9 @@ def plain_signals(text):
         "n_sentence_ends": sum(word[-1] in ".?!" for word in words),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}),
+        "n_repeat_words": len(
+            {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
+        ),
     }
 
 
@@ -45,11 +47,13 @@ def test_accuracies_are_recovered_without_labels_and_outweigh_a_majority(spark):
     good = generator.random(200_000) < 0.7
     right, votes = generator.random((200_000, 5)) < accuracies, generator.random((200_000, 5)) < 0.8
     values = np.where(votes, right == good[:, None], 0.5)
-    signals = frame(spark, "id int, a double, b double, c double, d double, e double", zip(range(200_000), *values.T))
+    schema = "id int, a double, b double, c double, d double, e double"
+    signals = frame(spark, schema, zip(range(200_000), *values.T))
     model = fit_label_model(signals, [Rule(name, name, "1", (1, 1), (0.5, 1)) for name in "abcde"])
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.02)
     assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.02)
-    accepted = np.array([row.accepted for row in by_id(apply_label_model(signals, model).select("id", "accepted"))])
+    verdicts = by_id(apply_label_model(signals, model).select("id", "accepted"))
+    accepted = np.array([row.accepted for row in verdicts])
     assert np.mean(accepted == good) > 0.93 > 0.9 > np.mean((values.mean(axis=1) >= 0.5) == good)
 
 

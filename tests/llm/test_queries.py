@@ -53,8 +53,9 @@ def test_leaks_are_the_documents_that_contain_an_item(spark, corpus, texts):
 
 
 def test_secret_digests_match_plain_patterns(spark, corpus, texts):
+    name = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?"""
     patterns = {
-        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+        "assign": (name + r""" *[:=] *["']?([\w+/.=-]+)""", 8),
         "access": ("(AKIA[A-Z0-9]+)", 16),
         "hex": ("([0-9a-f]+)", 32),
     }

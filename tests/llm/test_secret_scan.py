@@ -19,7 +19,8 @@ def tagger(spark, lake):
 
 
 def spans_of(spark, tagger, texts):
-    return [list(map(tuple, row.spans)) for row in by_id(scan_secrets(documents(spark, texts), tagger))]
+    rows = by_id(scan_secrets(documents(spark, texts), tagger))
+    return [list(map(tuple, row.spans)) for row in rows]
 
 
 def path_scores(model, features):

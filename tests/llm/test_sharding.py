@@ -36,7 +36,8 @@ def test_single_rows_of_a_huge_corpus_are_placed_without_the_others():
 def test_shard_and_slot_follow_from_the_rank_of_the_id(spark, configure, rng, partitions):
     configure("spark.sql.shuffle.partitions", partitions)
     rows = [(number, "text") for number in rng.sample(range(-(10**12), 10**12), 1003)]
-    sharded = assign_shards(frame(spark, "doc_id bigint, text string", rows).repartition(partitions), 7, 5)
+    docs = frame(spark, "doc_id bigint, text string", rows).repartition(partitions)
+    sharded = assign_shards(docs, n_shards=7, seed=5)
     positions = Permutation(1003, 5).apply(np.arange(1003)).tolist()
     assert [row[2:] for row in by_id(sharded)] == [
         (number, position % 7, position // 7) for number, position in enumerate(positions)
@@ -46,7 +47,7 @@ def test_shard_and_slot_follow_from_the_rank_of_the_id(spark, configure, rng, pa
 
 def test_a_hot_or_null_id_still_gives_even_shards_without_gaps(spark):
     ids = F.when(F.col("id") % 3 > 0, F.col("id") * (F.col("id") % 3 - 1)).cast("string")
-    docs = spark.range(3000).select(ids.alias("doc_id"), (F.col("id") % 700).cast("string").alias("text"))
+    docs = spark.range(3000).select(ids.alias("doc_id"), F.expr("string(id % 700) AS text"))
     places = Counter((row.shard, row.slot) for row in assign_shards(docs, 40).collect())
     assert places == Counter((shard, slot) for shard in range(40) for slot in range(75))
 

@@ -38,9 +38,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     ignored = [(None, "/", "block"), ("", "", "block"), ("com", "/", None)]
     judged = judge(spark, cases, rules + ignored, default="review")
-    assert [row[1:] for row in by_id(judged.select("page_id", "host", "path", "rule", "verdict"))] == [
-        *cases.values()
-    ]
+    rows = by_id(judged.select("page_id", "host", "path", "rule", "verdict"))
+    assert [row[1:] for row in rows] == [*cases.values()]
 
 
 @pytest.mark.parametrize("partitions", [1, 9])
