@@ -21,7 +21,7 @@ from lakewarden.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects; without labels, nothing."""
+    """Drop what a classifier trained on the labelled documents rejects; without labels, nothing."""
     model = queries.train_quality_model(docs, table(spark, corpus, "labels"))
     return keep_quality(docs, model, queries.QUALITY_THRESHOLD)
 
