@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the drop folder to a record stream."""
-    settings = {"ignore": args.ignore, "format": args.stream_format, "options": dict(args.stream_option)}
+    settings = dict(ignore=args.ignore, format=args.stream_format, options=dict(args.stream_option))
     if args.checkpoint:
         publish_new_files(spark, args.folder, args.stream, args.checkpoint, **settings)
     else:

@@ -149,11 +149,12 @@ def convert(token: Column, data_type: T.DataType) -> Column:
 
 
 def loses_values(members: Column, schema: T.StructType) -> Column:
-    """Whether an object holds, at any depth, a value that has no field or does not fit its field."""
+    """Whether an object holds, at any depth, a value that has no field or does not fit it."""
     known = literal([_MARK + name for name in schema.names], "array<string>")
     filled = F.map_keys(F.map_filter(members, lambda _, token: token.isNotNull()))
-    misfits = F.array(F.lit(False), *(_is_lost(member(members, f.name), f.dataType) for f in schema))
-    return (F.array_size(F.array_except(filled, known)) > 0) | F.array_max(misfits)
+    unknown = F.array_size(F.array_except(filled, known)) > 0
+    misfits = (_is_lost(member(members, f.name), f.dataType) for f in schema)
+    return F.array_max(F.array(unknown, *misfits))
 
 
 def _marked(text: Column) -> Column:
@@ -204,7 +205,10 @@ def _last_wins(members: Column) -> Column:
         return F.struct(entry["key"].alias("name"), place.alias("place"), entry.alias("entry"))
 
     def last_of_each(ordered: Column) -> Column:
-        return F.filter(ordered, lambda it, i: ~it["name"].eqNullSafe(F.get(ordered, i + 1)["name"]))
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~entry["name"].eqNullSafe(F.get(ordered, place + 1)["name"])
+
+        return F.filter(ordered, is_last)
 
     last = bind(F.sort_array(F.transform(F.map_entries(members), numbered)), last_of_each)
     all_differ = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)

@@ -80,7 +80,9 @@ def compact_table(
     return _report(spark, manifest, before, after)
 
 
-def _report(spark: SparkSession, manifest: Manifest, before: Inventory, after: Inventory) -> DataFrame:
+def _report(
+    spark: SparkSession, manifest: Manifest, before: Inventory, after: Inventory
+) -> DataFrame:
     report = metadata_table(
         spark,
         [

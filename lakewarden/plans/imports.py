@@ -48,7 +48,9 @@ def import_table(
         options=stream_options,
     )
     stream = read_record_stream(spark, paths.stream, stream_format, **stream_options or {})
-    bronze = land_and_promote(stream, paths, time.date(), rows.schema, bronze_format, bronze_options)
+    bronze = land_and_promote(
+        stream, paths, time.date(), rows.schema, bronze_format, bronze_options
+    )
     # A column that bronze had to rename, such as day, is verified under the source's name.
     copied = [column(f.name).alias(name) for name, f in payload_columns(bronze.schema).items()]
     on_copy = replace(run, table=paths.feed)

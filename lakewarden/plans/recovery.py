@@ -83,9 +83,10 @@ class Recovery:
         ``relanded`` says whether it was landed here, and ``destination`` where it was then written:
         bronze, quarantine, or null if it had been settled before.
         """
-        relanded = self._stored_ids(f"{self.raw_zone}/{RECOVERED}").withColumn("relanded", F.lit(True))
-        written = relanded.join(self._outputs(), _ID, "full").fillna({"relanded": False})
-        raw = read_raw(self.spark, self.raw_zone).join(broadcast_if_small(materialize(written)), _ID)
+        landed = self._stored_ids(f"{self.raw_zone}/{RECOVERED}")
+        both = landed.withColumn("relanded", F.lit(True)).join(self._outputs(), _ID, "full")
+        written = materialize(both.fillna({"relanded": False}))
+        raw = read_raw(self.spark, self.raw_zone).join(broadcast_if_small(written), _ID)
         return _first_rows(raw, "relanded", "destination").select(
             _ID, "feed", "relanded", "destination", "data"
         )

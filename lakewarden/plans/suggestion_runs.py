@@ -37,7 +37,8 @@ def verify_stored_suggestions(df: DataFrame, stored: DataFrame, root: str, run:
     for name, code in sorted(collect_metadata(due.select(_SUGGESTION).distinct(), "suggestions")):
         test, threshold = read_code(name, code)
         number = wanted.setdefault(metrics.passing(test), len(wanted))
-        links.append(dict(column_name=name, constraint_code=code, metric_no=number, threshold=threshold))
+        suggestion = {"column_name": name, "constraint_code": code}
+        links.append({**suggestion, "metric_no": number, "threshold": threshold})
     schema = "column_name string, constraint_code string, metric_no int, threshold double"
     # Equal tests of all runs are measured once, for all dates in the same scan.
     measured = metrics.measure(df, wanted, by=DATE_PARTS).withColumn("ingest_date", ingest_date())
@@ -80,5 +81,6 @@ def _due_suggestions(df: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
         F.min("constraint_text").alias("constraint_text"),
         F.bool_and(F.col("enable").eqNullSafe("Y")).alias("is_on"),
     )
-    pairs = metadata_table(df.sparkSession, previous, "ingest_date date, suggested_at timestamp_ntz")
+    schema = "ingest_date date, suggested_at timestamp_ntz"
+    pairs = metadata_table(df.sparkSession, previous, schema)
     return suggestions.where("is_on").join(pairs, "suggested_at")

@@ -75,8 +75,8 @@ def evaluate(measured: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
             )
     constraints = F.get(literal(list(users.values()), f"array<array<{_CONSTRAINT}>>"), "metric_no")
     groups = [column(name) for name in by]
-    judged = with_statuses(measured.select("*", F.inline(constraints)), [*groups, F.col("check_no")])
-    return judged.select(
+    by_constraint = measured.select("*", F.inline(constraints))
+    return with_statuses(by_constraint, [*groups, F.col("check_no")]).select(
         *groups,
         *("constraint_name", "rule_id", "check_name", "check_level", "check_status"),
         *("metric", "threshold", "constraint_status", "constraint_message"),

@@ -24,7 +24,8 @@ def profile_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     nor a dominant value burdens a task. The work grows with the square of the number of columns.
     """
     names = sorted(text_columns(df) if columns is None else columns)
-    listed = [{"pair": n, "column_a": a, "column_b": b} for n, (a, b) in enumerate(combinations(names, 2))]
+    pairs = enumerate(combinations(names, 2))
+    listed = [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in pairs]
     profile = metadata_table(df.sparkSession, listed, "pair int, column_a string, column_b string")
 
     hashes = [fingerprint(column(name)) for name in names]

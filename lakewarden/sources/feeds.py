@@ -53,8 +53,8 @@ def scan_files(
 ) -> DataFrame:
     """Return ``source, block, line`` for the files at or below ``path`` whose name matches.
 
-    Lines are cut at line feeds only. Spark cannot read below a name that starts with ``_`` or ``.``,
-    so any such file raises :class:`HiddenFiles`, unless a glob in ``ignore`` matches that name.
+    Lines are cut at line feeds only. Spark cannot read at or below a name that starts with ``_`` or
+    ``.``, so such a file raises :class:`HiddenFiles`, unless a glob in ``ignore`` matches the name.
     """
     location = Location(spark, path)
     folder = location.parent() if location.is_file() else location

@@ -50,9 +50,8 @@ def widened(stored: StructType, written: StructType) -> StructType:
     for f in written:
         kept = schema[f.name].dataType
         if not holds(kept, f.dataType):
-            raise ValueError(
-                f"column {f.name} is stored as {kept.simpleString()}, not {f.dataType.simpleString()}"
-            )
+            stored_as, written_as = kept.simpleString(), f.dataType.simpleString()
+            raise ValueError(f"column {f.name} is stored as {stored_as}, not {written_as}")
     return schema
 
 

@@ -73,4 +73,4 @@ def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
 
 def _folders_holding(table: VersionedTable, rows: DataFrame) -> list[str]:
     values = rows.select(*(column(name).cast("string") for name in table.manifest.partition_by))
-    return table.folders_of({tuple(row) for row in collect_metadata(values.distinct(), "partitions")})
+    return table.folders_of(set(map(tuple, collect_metadata(values.distinct(), "partitions"))))

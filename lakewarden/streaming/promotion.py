@@ -191,7 +191,7 @@ def _settle_schema(
 
 
 def _learn_new_fields(raw: DataFrame, target: str, checkpoint: str, infer: Inference) -> StructType:
-    """Follow the raw files with a second stream, which notes its schema so far in its checkpoint."""
+    """Follow the raw files with a second stream that keeps the schema so far in its checkpoint."""
     spark = raw.sparkSession
     notes = Location(spark, checkpoint)
     start = Manifest("payload", payload_schema_of(stored_schema(spark, target) or StructType()))

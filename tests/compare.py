@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lakewarden.session import run_concurrently
 
 
 def lake_folder(name: str) -> str:
@@ -42,6 +45,16 @@ def assert_matches_sql(df: DataFrame, lake: str, statement: str) -> None:
     assert_rows(df, rows)
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Callable, statement: str) -> None:
+    """On the sample lake and, if there is one, on its copy with nulls and repeated keys."""
+
+    def compare(lake: str) -> None:
+        assert_matches_sql(query(spark, lake), lake, statement)
+
+    lakes = [lake_folder("sf0.01"), *filter(os.path.isdir, [lake_folder("odd")])]
+    run_concurrently(spark, [partial(compare, lake) for lake in lakes])
+
+
 def assert_estimates_match_sql(df: DataFrame, lake: str, statement: str) -> None:
     """Like :func:`assert_matches_sql`, but the last column is an estimate of the statement's."""
     names, rows = run_sql(lake, statement)

@@ -79,11 +79,13 @@ def test_formats_options_and_a_date_range_reach_the_jobs(spark, tmp_path, cli, c
         return found.select("table_name", "day", "value")
 
     on = "--run health intake {} --time 2024-03-0{}T04:07".format
-    daily = "daily @drop/cases cases @lake --format orc --option compression=zlib --stream-format json"
+    daily = "daily @drop/cases cases @lake --stream-format json"
+    daily += " --format orc --option compression=zlib"
     cli(f"{daily} {on('cases', 5)}")
     (tmp_path / "drop/cases/tuesday.csv").write_text("id,note\n-3,x\n")
     cli(f"{daily} {on('cases', 6)} --check-from 2024-03-06")
-    assert list(tmp_path.glob("lake/bronze/**/*.zlib.orc")) and list(tmp_path.glob("lake/streams/**/*.json"))
+    assert list(tmp_path.glob("lake/bronze/**/*.zlib.orc"))
+    assert list(tmp_path.glob("lake/streams/**/*.json"))
     cli(f"recheck @lake/bronze/cases @lake/quality {on('cases', 6)}")
 
     as_csv = "--format csv --option header=true --option multiLine=true"
@@ -92,7 +94,8 @@ def test_formats_options_and_a_date_range_reach_the_jobs(spark, tmp_path, cli, c
     source.write.orc(f"{tmp_path}/foreign")
     for _ in range(2):
         cli(f"import @foreign copy @other --format orc {on('foreign', 7)}")
-    assert_rows(read_table(spark, f"{tmp_path}/other/bronze/copy")[["payload_day", "note"]], source.collect())
+    copy = read_table(spark, f"{tmp_path}/other/bronze/copy")
+    assert_rows(copy.select("payload_day", "note"), source.collect())
     assert_rows(sizes(), [("cases", "05", 2.0), ("cases", "06", 1.0), ("dropped", "07", 3.0)])
     assert capsys.readouterr().out.split() == ["Success"] * 2 + ["Error"] + ["Success"] * 3
 

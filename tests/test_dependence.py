@@ -8,7 +8,7 @@ LN_2, LN_4 = round(math.log(2), 6), round(math.log(4), 6)
 
 
 def test_pairs_of_dependent_independent_and_empty_columns(spark):
-    rows = [("1", "", "-2.", None), ("1", "7", "x", None), ("2", "", "-4", None), ("2", "7", "+.5 ", None)]
+    rows = zip("1122", ["", "7", "", "7"], ["-2.", "x", "-4", "+.5 "], [None] * 4)
     table = frame(spark, "a string, B string, `c.d` string, none string", rows)
     assert_rows(
         profile_pairs(table),

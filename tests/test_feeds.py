@@ -101,7 +101,12 @@ def test_a_quoted_line_break_is_published_as_it_is_and_read_as_a_line_feed(spark
 
 def test_rows_on_one_line_are_neither_shuffled_nor_checkpointed(spark, tmp_path, monkeypatch):
     materialize, sizes = csv_rows.materialize, []
-    monkeypatch.setattr(csv_rows, "materialize", lambda df: sizes.append(df.count()) or materialize(df))
+
+    def measured(df):
+        sizes.append(df.count())
+        return materialize(df)
+
+    monkeypatch.setattr(csv_rows, "materialize", measured)
     (tmp_path / "a.csv").write_text("a,b\n" + '1,"x, y"\n' * 1000)
     payloads = feeds.read_feed(spark, str(tmp_path))
     assert payloads.count() == 1000 and max(sizes) == 1
@@ -117,7 +122,7 @@ def test_a_line_that_the_first_pass_did_not_see_fails_the_job(spark, tmp_path):
 
 
 def test_files_that_spark_would_hide_fail_the_job_by_name(spark, tmp_path):
-    for name in ("a.csv", "_b.csv", "x/.c.csv", "_export/y/d.csv", "_SUCCESS", "_k=v/e.csv", "_f.log"):
+    for name in "a.csv _b.csv x/.c.csv _export/y/d.csv _SUCCESS _k=v/e.csv _f.log".split():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("h\n1\n")
     with pytest.raises(feeds.HiddenFiles, match=r"\['_b.csv', '_export/y/d.csv', 'x/.c.csv'\]"):

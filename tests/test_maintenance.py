@@ -109,7 +109,8 @@ def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, tmp_p
 
     files = read_table(spark, target).inputFiles()
     for month, delivered in (january, february):
-        maintenance.merge_revisions(delivered, Revisions("id", "rev", ["v"]), target, rejects, month)
+        revisions = Revisions("id", "rev", ["v"])
+        maintenance.merge_revisions(delivered, revisions, target, rejects, month)
     assert sorted(read_table(spark, target).inputFiles()) == sorted(files)
 
 

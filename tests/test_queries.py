@@ -21,6 +21,7 @@ from tests.builders import clip
 from tests.compare import (
     assert_estimates_match_sql,
     assert_matches_sql,
+    assert_query_matches_sql,
     assert_rows,
     is_close_estimate,
     run_sql,
@@ -40,8 +41,8 @@ def lab_values(lake, path):
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED_IN_SQL)
-def test_query_matches_its_sql(spark, lake, query, statement):
-    assert_matches_sql(query(spark, lake), lake, statement)
+def test_query_matches_its_sql(spark, query, statement):
+    assert_query_matches_sql(spark, query, statement)
 
 
 @pytest.mark.parametrize(

@@ -22,7 +22,8 @@ def stage(spark, *rows):
 def test_losses_and_surpluses_never_cancel(spark):
     sent = [record(1, "a"), record(2, None), record(3, "c"), *[record(4, None, "sound")] * 2]
     landed = stage(spark, (2, "x", 9, ""), (3, "x", 2, "c"), (3, "x", 3, "c"), (4, "x", 2, None))
-    promoted = stage(spark, (3, "x", 2, None), (4, "x", 2, None), (5, "b", 7, None), (5, "a", 8, None))
+    rows = [(3, "x", 2, None), (4, "x", 2, None), (5, "b", 7, None), (5, "a", 8, None)]
+    promoted = stage(spark, *rows)
     quarantined = stage(spark, (5, "a", 6, None))
     assert_rows(
         reconcile(trace_records(frame(spark, RECORDS, sent), landed, promoted, quarantined)),
@@ -34,11 +35,12 @@ def test_losses_and_surpluses_never_cancel(spark):
     )
 
 
-def test_a_recovery_that_is_stopped_and_repeated_writes_each_record_once(spark, tmp_path, monkeypatch):
+def test_a_stopped_and_repeated_recovery_writes_each_record_once(spark, tmp_path, monkeypatch):
     landed = [record(1, "{}"), record(2, '{"a":2}', "z"), record(2, "{cut", "a", MARCH_2)]
     zone = land(spark, tmp_path, [*landed, record(3, None), record(3, "{}")])
     lost = [*[record(4, '{"b":1.50}', "new/feed")] * 2, record(5, "text"), record(6, "{}")]
-    sent, settled = frame(spark, RECORDS, landed + lost), frame(spark, "sequence_no bigint", [(1,), (6,)])
+    sent = frame(spark, RECORDS, landed + lost)
+    settled = frame(spark, "sequence_no bigint", [(1,), (6,)])
     job = recovery.Recovery(spark, zone, f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(recovery, "bronze_rows", lambda *_, **__: 1 / 0)

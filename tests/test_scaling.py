@@ -2,7 +2,6 @@
 
 import random
 from contextlib import ExitStack
-from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
 

@@ -129,7 +129,8 @@ def test_each_day_is_held_to_the_enabled_suggestions_of_the_run_before_it(spark,
     unreadable = [
         *('{"rule":"complete"', "[]", '{"rule":"complete"}', '{"rule":"complete","min":true}'),
         *('{"rule":"complete","min":NaN}', '{"rule":"type","min":1,"type":"Date"}'),
-        *('{"rule":"value_range","min":1,"values":[1]}', '{"rule":"value_range","min":1,"values":"1"}'),
+        '{"rule":"value_range","min":1,"values":[1]}',
+        '{"rule":"value_range","min":1,"values":"1"}',
     ]
     rows = [
         *(("data", "01", "n", code, "Y") for code in (complete, positive, listed, *unreadable)),
@@ -137,11 +138,9 @@ def test_each_day_is_held_to_the_enabled_suggestions_of_the_run_before_it(spark,
         *(("other", "01", "n", listed, "N"), ("data", "02", "n", positive, "Y")),
         ("data", "03", "n", positive, None),
     ]
-    stored = frame(
-        spark, "team string, day string, column_name string, constraint_code string, enable string", rows
-    )
-    fixed = {"dataset": "demo", "table_name": "quality", "year": "2024", "month": "03"}
-    stored = stored.withColumns({k: F.lit(v) for k, v in {**fixed, "hour": "00", "min": "00"}.items()})
+    schema = "team string, day string, column_name string, constraint_code string, enable string"
+    fixed = dict(dataset="demo", table_name="quality", year="2024", month="03", hour="00", min="00")
+    stored = frame(spark, schema, rows).withColumns({k: F.lit(v) for k, v in fixed.items()})
     days = [(2024, 3, day, n) for day, n in [(1, 1), (2, 1), (2, -1), (3, None), (4, -1)]]
     table = frame(spark, "year int, month int, day int, n int", days)
     verified = verify_stored_suggestions(

@@ -133,7 +133,7 @@ def test_a_streamed_table_is_compacted_into_a_new_one(spark, tmp_path, path, mon
     with pytest.raises(ValueError, match="needs a target"):
         compact_table(spark, path)
     with monkeypatch.context() as patch, pytest.raises(CompactionFailed):
-        patch.setattr(compaction, "create_table", lambda df, *more: create_table(df.limit(2), *more))
+        patch.setattr(compaction, "create_table", lambda df, *to: create_table(df.limit(2), *to))
         compact_table(spark, path, target=target)
 
     assert_rows(compact_table(spark, path, target=target), [(2024, 3, 1, 3, 1)])

@@ -213,7 +213,8 @@ def test_thirty_levels_are_typed_all_the_way_down(spark, tmp_path):
     payload = '{"l":' + "[" * 29 + "2" + "]" * 29 + ',"d":' + '{"d":' * 29 + "1" + "}" * 30
     zone = land(spark, tmp_path, [record(1, payload)])
     bronze = promotion.promote_all_feeds(spark, zone, f"{tmp_path}/b", f"{tmp_path}/c")["cases"]
-    assert_rows(bronze.selectExpr(".".join("d" * 30), "l" + "[0]" * 29, "unparsed_data"), [(1, 2, None)])
+    leaves = bronze.selectExpr(".".join("d" * 30), "l" + "[0]" * 29, "unparsed_data")
+    assert_rows(leaves, [(1, 2, None)])
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc"])
@@ -258,7 +259,7 @@ def test_files_that_look_a_month_old_are_landed_and_promoted(spark, tmp_path):
         stream = send(spark, tmp_path, [record(number, f'{{"n":{number}}}')])
         if number == 2:
             age_all_files()
-        raw = ingest_raw(stream, None, f"{tmp_path}/raw", f"{tmp_path}/landed", keep=["sequence_no"])
+        raw = ingest_raw(stream, None, f"{tmp_path}/raw", f"{tmp_path}/l", keep=["sequence_no"])
         restored = raw.where(f"sequence_no = {number}").write.partitionBy(*RAW_PARTITIONS)
         restored.json(f"{tmp_path}/copy", mode="append")
         if number == 2:
