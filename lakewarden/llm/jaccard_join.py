@@ -5,8 +5,9 @@ Similarity Join" (2017), laid out as Spark stages:
 
 1. Documents with equal sets are reduced to one set. A set with too many shingles that no other set
    has is proven to link with nothing, which settles most of a corpus.
-2. The other sets order their shingles from rare to common. Similar sets are packed into blocks of
-   bounded size, as changes from a common anchor (see :mod:`lakewarden.llm.set_blocks`).
+2. The other sets order their shared shingles from rare to common, and one stands in for all that
+   agree in these and in size. Similar sets are packed into blocks of bounded size, as changes from
+   a common anchor (see :mod:`lakewarden.llm.set_blocks`).
 3. *Index-level skipping.* Each list of the prefix index is cut by set size into runs, which are
    sorted by position. A probe skips runs of sets that are too large for it, and leaves the others
    at the first entry whose position is too late.
@@ -117,23 +118,60 @@ def _link(texts: DataFrame, similarity: Similarity) -> DataFrame:
         _screen(distinct, texts, similarity).withColumn("set_id", F.monotonically_increasing_id())
     )
 
-    blocks = _pack(_ordered_sets(sets.where("may_link"), texts, similarity), similarity)
-    answers = materialize(_tight_answers(blocks).union(_compared_answers(blocks, similarity)))
-    roots = component_roots(answers.select("set_id", "partner")).toDF("set_id", "root")
-    to_others = answers.groupBy("set_id").agg(F.sum("n_links").alias("to_others"))
-    rooted = (
-        sets.join(roots, "set_id", "left")
-        .join(to_others, "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
+    suspects = _ordered_sets(sets.where("may_link"), texts, similarity)
+    lookup = Lookup.of(
+        sets.join(_linked_sets(suspects, similarity), "set_id", "left").select(
+            "digest",
+            F.coalesce("first", "own_first").alias("first"),
+            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+            F.col("copies").alias("n_rows"),
+        )
     )
-    by_set = with_group_totals(materialize(rooted), "root", "set_id", first=F.min("own_first"))
-    n_links = (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links")
-    lookup = Lookup.of(by_set.select("digest", "first", n_links, F.col("copies").alias("n_rows")))
     blank = rows.where("size = 0").withColumns({"first": ranked, "n_links": F.lit(0)})
     linked = lookup.join(filled, "digest", "row").unionByName(blank)
     return linked.groupBy("row", "size", "first", "n_links").agg(F.count("*").alias("repeats"))
 
 
+def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set that links to others, its ``n_links`` to them and its component's ``first`` row.
+
+    *Twins* are sets of one size that differ only in shingles of their own, as pages from one
+    template do. They overlap alike with any other set, so one of them is joined for all.
+    """
+    part, whole = similarity.ratio.as_integer_ratio()
+    twin_key = F.struct(F.xxhash64("shingles"), F.xxhash64("size", "shingles")).alias("twin")
+    leaders = materialize(
+        sets.groupBy("size", "shingles", "family").agg(
+            F.min("set_id").alias("set_id"),
+            F.sum("copies").alias("copies"),
+            F.min("own_first").alias("own_first"),
+            F.count("*").alias("n_twins"),
+        )
+    )
+    blocks = _pack(leaders, similarity)
+    answers = materialize(_tight_answers(blocks).union(_compared_answers(blocks, similarity)))
+    roots = component_roots(answers.select("set_id", "partner")).toDF("set_id", "root")
+    twins_link = (whole + part) * F.size("shingles").cast("bigint") >= 2 * part * F.col("size")
+    described = leaders.select("*", twin_key, twins_link.alias("twins_link"))
+    rooted = materialize(
+        described.drop("shingles", "family")
+        .join(roots, "set_id", "left")
+        .join(answers.groupBy("set_id").agg(F.sum("n_links").alias("to_others")), "set_id", "left")
+        .withColumn("root", F.coalesce("root", "set_id"))
+    )
+    by_twin = Lookup.of(
+        with_group_totals(rooted, "root", "set_id", first=F.min("own_first")).selectExpr(
+            "twin", "first", "to_others", "twins_link", "copies AS all_copies", "n_twins AS n_rows"
+        )
+    )
+    to_twins = F.when(F.col("twins_link"), F.col("all_copies") - F.col("copies")).otherwise(0)
+    return (
+        by_twin.join(sets.select(twin_key, "set_id", "copies"), "twin", "set_id")
+        .select("set_id", "first", (to_twins + F.coalesce("to_others", F.lit(0))).alias("n_links"))
+        .where("n_links > 0")
+    )
+
+
 def _with_sets(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
     """Replace a text by its set's ``size``, ``digest`` and ``shingles`` in a share of hashes."""
     shingle_words = similarity.shingle_words
@@ -193,7 +231,7 @@ def _ordered_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
         shared.join(postings, "shingle", "set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-        .join(sets.select("set_id", "copies", "size"), "set_id")
+        .join(sets.select("set_id", "copies", "size", "own_first"), "set_id")
         .withColumn("needed", F.expr(f"int((size * {part} + {whole - 1}) div {whole})"))
         .where(F.size("ranked") >= F.col("needed"))
         .withColumn("typical", F.element_at("ranked", -F.col("needed"))["count"])
@@ -202,7 +240,7 @@ def _ordered_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     core = F.filter("ranked", lambda entry: entry["count"].between(typical / 2, typical * 2))
     family = F.array_min(core["shingle"]).alias("family")
     shingles = F.col("ranked.shingle").alias("shingles")
-    return materialize(ranked.select("set_id", "copies", "size", shingles, family))
+    return materialize(ranked.select("set_id", "copies", "size", "own_first", shingles, family))
 
 
 def _pack(sets: DataFrame, similarity: Similarity) -> DataFrame:

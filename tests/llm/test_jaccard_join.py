@@ -57,21 +57,41 @@ def test_components_and_link_counts_match_brute_force(spark, rng, similarity):
     assert_rows(linked(documents(spark, texts), similarity), brute_force(texts, similarity))
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparing_it(spark, rng, monkeypatch):
-    compare, compared = jaccard_join._compared_answers, []
-
-    def spy(*arguments):
-        compared.append(compare(*arguments))
-        return compared[-1]
-
-    monkeypatch.setattr(jaccard_join, "_compared_answers", spy)
-    original = prose(rng, 200)
-    docs = documents(spark, [f"{original} copy{n // 2}" for n in range(3000)])
-    found = linked(docs, Similarity(block_size=100)).groupBy("component_id", "n_links").count()
-    assert_rows(found, [(0, 2999, 3000)])
+@pytest.fixture
+def spy(monkeypatch):
+    """Record what a step of the join returns."""
+
+    def on(name):
+        step, results = getattr(jaccard_join, name), []
+
+        def recording(*arguments):
+            results.append(step(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(jaccard_join, name, recording)
+        return results
+
+    return on
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_it(spark, rng, spy):
+    compared, words = spy("_compared_answers"), prose(rng, 600).split()
+    texts = [" ".join(words[n % 25 : 600 - n // 25 % 25]) for n in range(1250)]
+    found = linked(documents(spark, texts))
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 1249, 1250)])
     assert compared[0].count() == 0
 
 
+def test_pages_from_one_template_are_joined_once_for_each_size(spark, rng, spy):
+    packed, template = spy("_pack"), prose(rng, 84)
+    tails = [" ".join(f"own{n}x{i}" for i in range((9, 11, 15)[n % 3])) for n in range(3000)]
+    found = linked(documents(spark, [f"{template} {tail}" for tail in tails]))
+    # With 80 shared shingles, two pages link if their tails have at most 20 words together.
+    expected = [[(89, 0, 1999), (91, 0, 1000), (95, n, 0)][n % 3] for n in range(3000)]
+    assert_rows(found, [(n, *row) for n, row in enumerate(expected)])
+    assert sum(len(block.sets.set_id) for block in packed[0].collect()) == 3
+
+
 def test_rows_without_ids_and_with_repeated_ids_link_by_their_texts(spark, rng):
     a, b, c = (prose(rng, 100) for _ in range(3))
     rows = [(None, a), (5, f"{a} more"), (9, a), (5, b), (5, b), (None, c), (1, None), (2, " ")]
