@@ -61,9 +61,10 @@ def find_leaks(
     verbatim copy is found, and so is every edited one whose fingerprint stays within the radius.
 
     Items with equal texts are reported once, under the smallest id. Items without words match
-    nothing, but any other is searched however short it is. A null or blank text is clean, and rows
-    that are repeated or have no id are judged like others. Columns with an output's name are
-    replaced.
+    nothing, but any other is searched however short it is. Texts are searched whole, however long,
+    and of equally similar passages the first counts. A null or blank text is clean, as is any text
+    under an empty benchmark. Rows that are repeated or have no id are judged like others, and an
+    empty table gives an empty one. Columns with an output's name are replaced.
     """
     searched, leaks = _with_leaks(docs, benchmark, search, id_column, text_column)
     outputs = {"leaks": F.array_sort(leaks), "contaminated": F.size(leaks) > 0}

@@ -73,9 +73,10 @@ def link_documents(
     similarity of their sets reaches the threshold. A component's id is the smallest id that links
     reach, the row's own included.
 
-    A null or blank text has the empty set and links with nothing. Copies of a repeated row link
-    like any others. Rows without an id link too, and a component of only such rows has a null id.
-    Columns with an output's name are replaced.
+    Texts count whole, however long. A null or blank one has the empty set and links with nothing.
+    Copies of a repeated row link like any others. Rows without an id link too, and a component of
+    only such rows has a null id. An empty table gives an empty one. Columns with an output's name
+    are replaced.
     """
     key = row_key(id_column, text_column)
     linked = _link(docs.select(key, docs[text_column]).toDF("row", "text"), similarity)

@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from lakewarden.llm.arrays import bounds_of, owners_of
+from lakewarden.llm.words import chunk_bounds
 
 _END_OF_TEXT = "\n"
 _ZIPF_SHIFT = 10
+_LATTICE_BYTES = 1 << 16
 _LOWER_CASE_PIECE = re.compile(rb" ?[^\sA-Z]*|\n")
 
 
@@ -57,7 +59,16 @@ class Vocabulary:
 
     def log10_probs(self, words: pa.Array) -> np.ndarray:
         """The marginal log10 probability of each word."""
-        return Lattice(self, words).log_probs() / np.log(10)
+        runs = chunk_bounds(words, _LATTICE_BYTES)
+        scores = [_Lattice(self, words[start:end]).log_probs() for start, end in runs]
+        return np.concatenate([[], *scores]) / np.log(10)
+
+    def expected_pieces(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, if they occur ``counts`` times."""
+        uses = np.zeros(len(self.log_probs))
+        for start, end in chunk_bounds(words, _LATTICE_BYTES):
+            uses += _Lattice(self, words[start:end]).expected_pieces(counts[start:end])
+        return uses
 
 
 def read_piece_weights(path: str) -> dict[bytes, float]:
@@ -78,7 +89,7 @@ def read_piece_weights(path: str) -> dict[bytes, float]:
     return {piece: value for piece, value in weights.items() if _LOWER_CASE_PIECE.fullmatch(piece)}
 
 
-class Lattice:
+class _Lattice:
     """The lattices of many words, which the recursions advance together, byte by byte."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
@@ -105,7 +116,6 @@ class Lattice:
         return self._forward()[self._last_nodes]
 
     def expected_pieces(self, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words, if they occur as often as given."""
         forward, backward = self._forward(), self._backward()
         per_path = np.log(word_counts) - forward[self._last_nodes]
         through = forward[self._source] + self._weight + backward[self._target]

@@ -95,8 +95,8 @@ def scan_licenses(
     A malformed tag has the label ``unreadable`` and is not permitted.
 
     A text without findings, null and empty ones too, has no labels, confidence 0 and a null
-    verdict. Rows are scanned whole and one by one, so repeated rows stay and ids play no part.
-    Columns with an output's name are replaced.
+    verdict. Texts of any length are scanned whole and one by one, so repeated rows stay, ids play
+    no part and an empty table stays empty. Columns with an output's name are replaced.
     """
     scanner = _Scanner(dict(notices), frozenset(allowed))
     scanned = with_text_measures(docs, text_column, scanner.scan, _FINDINGS)

@@ -11,6 +11,7 @@ one end of text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm.arrays import bounds_of, sums_between
 from lakewarden.llm.frames import attach, row_key, spare_name, text_measures, text_of
-from lakewarden.llm.lattice import Lattice, Vocabulary, read_piece_weights
+from lakewarden.llm.lattice import Vocabulary, read_piece_weights
 from lakewarden.llm.words import Words, chunk_bounds
 from lakewarden.scratch import materialize
 
 _END = ""
-_COUNTING_BYTES, _LATTICE_BYTES = 4 << 20, 1 << 16
+_COUNTING_BYTES = 4 << 20
 _SUMS = "n_tokens bigint, n_rare bigint, common_sum double, score double"
 
 
@@ -43,9 +44,14 @@ class LanguageModel:
     vocabulary: Vocabulary
 
 
+def default_vocabulary() -> str:
+    """The public SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fit_language_model(
     docs: DataFrame,
-    vocabulary_path: str,
+    vocabulary_path: str | None = None,
     rounds: int = 2,
     prior_strength: float = 10_000,
     text_column: str = "text",
@@ -61,7 +67,7 @@ def fit_language_model(
     n_tokens, n_distinct, n_texts = counts.agg(
         F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == _END, F.col("count")))
     ).first()
-    vocabulary = prior = Vocabulary.of(read_piece_weights(vocabulary_path))
+    vocabulary = prior = Vocabulary.of(read_piece_weights(vocabulary_path or default_vocabulary()))
     for _ in range(rounds):
         vocabulary = prior.adapted(_expected_pieces(counts, vocabulary), prior_strength)
     return LanguageModel(counts, n_tokens or 0, n_distinct, n_texts or 0, vocabulary)
@@ -83,8 +89,9 @@ def score_texts(
     than that number, go to every task. The others are joined to the word counts, so no word is left
     out and no common one is a key of a shuffle.
 
-    A null or blank text is scored by its end alone. Rows that are repeated or have no id are scored
-    like others. Columns with an output's name are replaced.
+    A text is scored whole, however long, and a null or blank one by its end alone. Rows that are
+    repeated or have no id are scored like others, and an empty table gives an empty one. Columns
+    with an output's name are replaced.
     """
     common = _common_words(model, max_common_words)
     key = row_key(id_column, text_column)
@@ -129,9 +136,7 @@ def _expected_pieces(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarr
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(vocabulary.log_probs))
         for batch in batches:
-            words, counts = batch["word"], batch["count"].to_numpy()
-            for start, end in chunk_bounds(words, _LATTICE_BYTES):
-                uses += Lattice(vocabulary, words[start:end]).expected_pieces(counts[start:end])
+            uses += vocabulary.expected_pieces(batch["word"], batch["count"].to_numpy())
         yield pa.record_batch([np.flatnonzero(uses), uses[uses > 0]], ["piece", "uses"])
 
     by_task = word_counts.mapInArrow(expect, "piece bigint, uses double")

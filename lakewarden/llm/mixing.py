@@ -50,8 +50,9 @@ def plan_mix(
     the others by weight. The words taken from a source add up to its target, rounded.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one with
-    several has their sum. A null or blank text has size 0. A row that is repeated or has no id
-    counts as a document of its own. Columns with an output's name are replaced.
+    several has their sum. A null or blank text has size 0, and one that is longer than a budget is
+    taken in part. A row that is repeated or has no id counts as a document of its own, and equal
+    keys go by id. An empty table gives an empty one. Columns with an output's name are replaced.
     """
     columns = (id_column, text_column, source_column)
     planned, plan = _with_plan(docs, weights, share, max_epochs, seed, *columns)

@@ -120,9 +120,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """Add each text's ``score`` from 0 to 1, the chance of label 1, and what explains it.
 
     That is ``n_passages``, the ``key_passage`` with the most attention (from 0; the first of
-    equals), and its ``key_weight``. The score depends on the whole text and on nothing else. A null
-    or blank text is one passage without words, and repeated rows stay. Columns with an output's
-    name are replaced.
+    equals), and its ``key_weight``. The score depends on the whole text, however long, and on
+    nothing else. A null or blank text is one passage without words. Repeated rows stay, and an
+    empty table gives an empty one. Columns with an output's name are replaced.
     """
     return with_text_measures(docs, text_column, model.score, _SCORES)
 

@@ -115,8 +115,9 @@ def apply_label_model(signals: DataFrame, model: LabelModel, threshold: float =
     """Add each row's ``votes``, its posterior ``quality``, and whether that gets it ``accepted``.
 
     Rules abstain on null signals and on texts without words; such a row's quality is what the model
-    has learned about abstentions. A repeated row is judged, and counts in the fit, each time.
-    Columns with an output's name are replaced.
+    has learned about abstentions. A repeated row is judged, and counts in the fit, each time. A row
+    exactly at the threshold is accepted, and an empty table gives an empty one. Columns with an
+    output's name are replaced.
     """
     prior, evidence = model.log_odds()
     added = (

@@ -6,8 +6,6 @@ constant states in DuckDB's SQL the columns of a job that involve no model.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,6 @@ URL_RULES = (
     {"verdict": url_filter.ALLOW, "host": "com", "path": "/fr/"},
     {"verdict": url_filter.BLOCK, "host": "com", "path": "/de/"},
 )
-VOCABULARY_FILE = "piece_bpe_32k.model"
 BASE_NOTICES = ("mit license", "apache license", "general public license")
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 40
@@ -120,16 +117,10 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, size
 """
 
 
-def language_model_scores(
-    spark: SparkSession, corpus: str, *, tokenizer_folder: str | None = None
-) -> DataFrame:
-    """Score every document under models learned from six of seven folds of the documents.
-
-    The subword vocabulary is read from ``tokenizer_folder``, by default ``TOKENIZER_DIR``.
-    """
-    vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Score every document under models learned from six of seven folds of the documents."""
     docs = table(spark, corpus, "documents").withColumn("held_out", _fold(7) == 2)
-    model = fit_language_model(docs.where("held_out IS NOT TRUE"), vocabulary)
+    model = fit_language_model(docs.where("held_out IS NOT TRUE"))
     return score_texts(docs, model).select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),

@@ -75,8 +75,9 @@ def scan_secrets(docs: DataFrame, tagger: crf.Tagger, text_column: str = "text")
     ``KINDS``. Each pattern gives its leftmost matches that do not overlap, less those that are too
     short. The tagger adds each of its spans that no pattern's span contains.
 
-    A null or empty text has no spans. Rows are scanned one by one, so repeated rows stay and ids
-    play no part. A column named ``spans`` is replaced.
+    A very long text is decoded as one sequence, and a null or empty one has no spans. Rows are
+    scanned one by one, so repeated rows stay, ids play no part and an empty table stays empty. A
+    column named ``spans`` is replaced.
     """
     return with_text_measures(docs, text_column, _Scanner(tagger).scan, _SPANS)
 

@@ -76,8 +76,9 @@ def assign_shards(
     Shards differ by at most one row, and slots have no gaps. The outcome depends on the rows and
     the seed, but not on how the input is partitioned or ordered.
 
-    Null ids come first, and rows with equal ids are ordered by a hash of their texts, null or not.
-    Each copy of a repeated row gets a slot of its own. Columns with an output's name are replaced.
+    Null ids come first, and rows with equal ids are ordered by a hash of their texts. A null, empty
+    or very long text takes one slot, and so does each copy of a repeated row. An empty table gives
+    an empty one. Columns with an output's name are replaced.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

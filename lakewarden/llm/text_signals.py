@@ -35,7 +35,8 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     - ``n_repeat_words``: words in a window of three that the text has twice or more.
     - ``n_lines`` hold a word, and ``n_dup_lines`` of them equal an earlier line.
 
-    All are 0 for a null or blank text. Columns with an output's name are replaced.
+    All are 0 for a null or blank text, and no text is too long. Repeated rows stay, and an empty
+    table gives an empty one. Columns with an output's name are replaced.
     """
     schema = ", ".join(f"{name} bigint" for name in (*_WORD_AND_LINE_COUNTS, *_CHARACTER_COUNTS))
     return with_text_measures(docs, text_column, _measure, schema)

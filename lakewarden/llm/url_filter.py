@@ -42,7 +42,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and fits no rule. A rule without
     a host or a verdict is ignored, and one without a path fits every path. Each input row gives one
-    output row, also if it is repeated or has no id. Columns with an output's name are replaced.
+    output row, also if it is repeated, has no id or a very long URL, so an empty table stays empty.
+    Columns with an output's name are replaced.
     """
     host, path = _host_and_path(url_column)
     key = row_key(id_column, url_column)

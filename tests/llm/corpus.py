@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import re
 import string
@@ -10,7 +9,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lakewarden.llm.queries import VOCABULARY_FILE
 from tests.builders import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -22,10 +20,6 @@ _STOP_WORDS = "the of and to a in is it was that".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-
-
 def lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 

@@ -5,17 +5,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakewarden.llm.lattice import Lattice, Vocabulary, read_piece_weights
-from lakewarden.llm.lm_scoring import fit_language_model, score_texts
+from lakewarden.llm.lattice import Vocabulary, read_piece_weights
+from lakewarden.llm.lm_scoring import default_vocabulary, fit_language_model, score_texts
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, prose, vocabulary_path, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, prose, words_of
 
 WORDS = ["the", "unbelievable", "école", "🧪x", "a", "\x00"]
 
 
 @pytest.fixture(scope="module")
 def pieces():
-    weights = read_piece_weights(vocabulary_path())
+    weights = read_piece_weights(default_vocabulary())
     total = sum(weights.values())
     return {piece: weight / total for piece, weight in weights.items()}
 
@@ -47,7 +47,7 @@ def test_expected_piece_counts_match_an_enumeration(pieces):
         for path, chance in paths:
             for piece in path:
                 expected[piece] += count * chance / total
-    found = Lattice(Vocabulary.of(pieces), pa.array(WORDS)).expected_pieces(np.arange(1, 7))
+    found = Vocabulary.of(pieces).expected_pieces(pa.array(WORDS), np.arange(1, 7))
     assert found == pytest.approx([expected[piece] for piece in pieces])
 
 
@@ -60,7 +60,7 @@ def test_a_very_long_word_does_not_underflow(pieces):
 def test_scores_match_plain_counts_however_many_words_are_common(spark, rng, max_common_words):
     training = [prose(rng, 200) for _ in range(20)] + ODD_TEXTS
     texts = training + [prose(rng, 200) for _ in range(5)]
-    model = fit_language_model(documents(spark, training), vocabulary_path(), rounds=1)
+    model = fit_language_model(documents(spark, training), rounds=1)
     counts = Counter(token for text in training for token in [*words_of(lower(text)), ""])
 
     def expected(text):
@@ -84,7 +84,7 @@ def test_adapting_raises_the_likelihood_of_unseen_prose_but_not_of_noise(spark,
     training = documents(spark, [prose(rng, 500) for _ in range(60)])
     text = prose(rng, 300)
     unseen = documents(spark, [text, "".join(rng.sample(text, len(text)))])
-    models = [fit_language_model(training, vocabulary_path(), rounds) for rounds in (0, 2)]
+    models = [fit_language_model(training, rounds=rounds) for rounds in (0, 2)]
     (prose_before, noise_before), (prose_after, noise_after) = (
         [row.score for row in by_id(score_texts(unseen, model))] for model in models
     )
@@ -94,6 +94,6 @@ def test_adapting_raises_the_likelihood_of_unseen_prose_but_not_of_noise(spark,
 
 
 def test_without_training_rows_nothing_is_known(spark):
-    model = fit_language_model(documents(spark, []), vocabulary_path())
+    model = fit_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, ["two words"]), model).collect()
     assert (row.n_tokens, row.n_known, row.word_score) == (3, 0, 0.0) and row.score < 0

@@ -19,7 +19,7 @@ from lakewarden.llm.sharding import assign_shards
 from lakewarden.llm.text_signals import measure_texts
 from lakewarden.llm.url_filter import RULE_SCHEMA, judge_urls
 from tests.builders import frame
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, vocabulary_path
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 # Names that operators give to their outputs and to their working columns.
 CLASHING = """
@@ -45,7 +45,7 @@ OPERATORS = {
         docs, frame(docs.sparkSession, "item_id int, text string", [(None, "a a a"), (1, None)])
     ),
     "link_documents": link_documents,
-    "score_texts": lambda docs: score_texts(docs, fit_language_model(docs, vocabulary_path(), 1)),
+    "score_texts": lambda docs: score_texts(docs, fit_language_model(docs, rounds=1)),
     "scan_secrets": lambda docs: scan_secrets(docs, fit_secret_tagger(docs, 200)),
     "plan_mix": lambda docs: plan_mix(docs, rotating_weights(docs, (1, 2))),
     "scan_licenses": scan_licenses,
