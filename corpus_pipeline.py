@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, corpus)``, where ``corpus`` is the folder with the side tables. All
 but the last return the columns of ``docs``, so a stage can be run, inspected or repeated alone.
-Null and blank texts, repeated rows and empty tables are treated as the stage's operator documents.
+Every stage reads texts whole however long they are, passes further columns through whatever their
+names and nulls, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +22,42 @@ from lakewarden.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects; without labels, nothing."""
+    """Drop what a classifier trained on the labelled documents rejects; without labels, nothing.
+
+    A null text is scored as an empty one, a score on the threshold stays, and so do repeated rows.
+    """
     model = queries.train_quality_model(docs, table(spark, corpus, "labels"))
     return keep_quality(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and blank texts are in no group and stay. A null id ranks last, and a repeated row stays
+    once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null, blank and repeated clean rows stay."""
     return drop_contaminated(docs, table(spark, corpus, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Sample and repeat each source to its word budget. A repeated document keeps its id."""
+    """Sample and repeat each source to its word budget. A repeated document keeps its id.
+
+    Null is a source too. Texts without words go, and the last text of a budget is cut to fit it.
+    """
     mixed = mix_sources(docs, rotating_weights(docs, queries.SOURCE_WEIGHTS), epoch_column=None)
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Shuffle the rows into shards, adding their ``row_number``, ``shard`` and ``slot``."""
+    """Shuffle the rows into shards, adding their ``row_number``, ``shard`` and ``slot``.
+
+    Those replace columns of the same names. Every row gets a slot, also if it is null or repeated.
+    """
     return in_shard_order(assign_shards(docs, queries.N_SHARDS))
 
 
