@@ -131,7 +131,7 @@ def _deal_into_files(
     # One small row per partition, and their number was checked when they were collected.
     slot_schema = "_partition array<string>, _first_file int, _files int"
     slot_table = F.broadcast(metadata_table(rows.sparkSession, slots, slot_schema))
-    file_no = F.col("_first_file") + F.pmod(F.hash("_file.file_path", "_file.row_index"), "_files")
+    file_no = F.col("_first_file") + F.pmod(F.hash(F.monotonically_increasing_id()), "_files")
     return (
         _with_file(rows, manifest)
         .join(slot_table, "_partition")

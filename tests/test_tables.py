@@ -125,10 +125,12 @@ def test_compaction_that_loses_rows_is_not_committed(spark, path, fragmented, mo
     assert VersionedTable(spark, path).manifest == fragmented.manifest
 
 
-def test_a_streamed_table_is_compacted_into_a_new_one(spark, tmp_path, path, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, {"format": "orc"}])
+def test_a_streamed_table_is_compacted_into_a_new_one(spark, tmp_path, path, monkeypatch, settings):
+    sink = path, f"{tmp_path}/c"
     for number in range(3):
         zone = land(spark, tmp_path, [record(number, f'{{"n":{number}}}')])
-        bronze = promote_bronze(spark, zone, "cases", path, f"{tmp_path}/c", MARCH_1.date())
+        bronze = promote_bronze(spark, zone, "cases", *sink, MARCH_1.date(), **settings)
     target = f"{tmp_path}/compacted"
     with pytest.raises(ValueError, match="needs a target"):
         compact_table(spark, path)
