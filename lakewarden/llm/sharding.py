@@ -94,7 +94,7 @@ def assign_shards(
     ).drop(number, position)
 
 
-def in_shard_order(sharded: DataFrame, rows_per_run: int = 50_000) -> DataFrame:
+def in_shard_order(sharded: DataFrame, rows_per_run: int = 512) -> DataFrame:
     """Lay out the result of :func:`assign_shards` in sorted runs of consecutive slots.
 
     A shard of any size is thus shared among tasks, without the extra pass of a sampled sort.
