@@ -92,7 +92,7 @@ def _with_leaks(
         " first_word: bigint, n_words: bigint, similarity: double>>"
     )
     passes = (
-        text_measures(text_column, _Searcher(items, search).find, schema)["leaks"]
+        text_measures(docs, text_column, _Searcher(items, search).find, schema)["leaks"]
         for items in _item_blocks(benchmark, search.bytes_per_pass)
     )
     leaks, more = spare_name(docs, "leaks"), spare_name(docs, "more")

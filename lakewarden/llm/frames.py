@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from lakewarden.llm.words import chunk_bounds
 
 Measure = Callable[[pa.Array], Mapping[str, Any]]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has, in any case."""
@@ -44,11 +46,22 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return nested.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def text_measures(text_column: str, measure: Measure, schema: str) -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Its default of 10,000 rows costs a task hundreds of MB outside the heap when the rows are
+    documents. Plans run after they are built, so the setting stays with the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def text_measures(df: DataFrame, text_column: str, measure: Measure, schema: str) -> Column:
     """A struct with the fields of ``schema``, which ``measure`` computes from runs of whole texts.
 
     Only the texts travel to Python, nothing is shuffled, and null arrives as the empty text.
     """
+    use_small_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -64,7 +77,7 @@ def text_measures(text_column: str, measure: Measure, schema: str) -> Column:
 
 def with_text_measures(df: DataFrame, text_column: str, measure: Measure, schema: str) -> DataFrame:
     """Add the fields of :func:`text_measures` as columns."""
-    return with_fields(df, text_measures(text_column, measure, schema))
+    return with_fields(df, text_measures(df, text_column, measure, schema))
 
 
 def attach(df: DataFrame, key: Column, results: DataFrame) -> DataFrame:

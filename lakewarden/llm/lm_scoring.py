@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm.arrays import bounds_of, sums_between
-from lakewarden.llm.frames import attach, row_key, spare_name, text_measures, text_of
+from lakewarden.llm.frames import (
+    attach,
+    row_key,
+    spare_name,
+    text_measures,
+    text_of,
+    use_small_batches,
+)
 from lakewarden.llm.lattice import Vocabulary, read_piece_weights
 from lakewarden.llm.words import Words, chunk_bounds
 from lakewarden.scratch import materialize
@@ -62,6 +69,7 @@ def fit_language_model(
     pieces. They stay as they are with no rounds or no rows. A null text counts as an empty one,
     which has only its end, and a repeated row counts each time.
     """
+    use_small_batches(docs.sparkSession)
     counted = docs.select(text_of(text_column)).mapInArrow(_count_words, "word string, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct, n_texts = counts.agg(
@@ -96,17 +104,17 @@ def score_texts(
     common = _common_words(model, max_common_words)
     key = row_key(id_column, text_column)
     sums, rare = spare_name(docs, "sums"), spare_name(docs, "rare")
-    rare_words = text_measures(text_column, common.other_words, "words array<string>")["words"]
+    rare_words = text_measures(docs, text_column, common.other_words, "words array<string>")
     seen = F.coalesce("count", F.lit(0))
     # Means rather than sums, as the copies of a repeated row fall into one group.
     means = F.struct(F.avg(F.log10(seen + 1)).alias("log"), F.avg(F.sign(seen)).alias("known"))
     rare_means = (
-        docs.select(key.alias("row"), F.explode(rare_words).alias("word"))
+        docs.select(key.alias("row"), F.explode(rare_words["words"]).alias("word"))
         .join(model.word_counts, "word", "left")
         .groupBy("row")
         .agg(means.alias(rare))
     )
-    summed = docs.withColumn(sums, text_measures(text_column, common.sums, _SUMS))
+    summed = docs.withColumn(sums, text_measures(docs, text_column, common.sums, _SUMS))
     n_tokens, n_rare = F.col(sums)["n_tokens"], F.col(sums)["n_rare"]
     rare_sum, rare_known = (
         n_rare * F.coalesce(F.col(rare)[name], F.lit(0.0)) for name in ("log", "known")
@@ -185,7 +193,8 @@ def _common_words(model: LanguageModel, limit: int) -> _CommonWords:
         return {"hash": Words(words).hashes.view(np.int64), "score": vocabulary.log10_probs(words)}
 
     common = (F.col("count") >= model.n_tokens / limit) & (F.col("word") != _END)
-    described = text_measures("word", describe, "hash bigint, score double").alias("word")
-    table = model.word_counts.where(common).select(described, "count").select("word.*", "count")
+    words = model.word_counts.where(common)
+    described = text_measures(words, "word", describe, "hash bigint, score double").alias("word")
+    table = words.select(described, "count").select("word.*", "count")
     hashes, scores, counts = (values.to_numpy() for values in table.toArrow().columns)
     return _CommonWords(pd.Index(hashes.view(np.uint64)), np.log10(counts + 1), scores, vocabulary)

@@ -131,7 +131,7 @@ def keep_quality(
     docs: DataFrame, model: QualityModel, threshold: float, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that :func:`score_quality` scores at ``threshold`` or higher."""
-    return docs.where(text_measures(text_column, model.score, _SCORES)["score"] >= threshold)
+    return docs.where(text_measures(docs, text_column, model.score, _SCORES)["score"] >= threshold)
 
 
 def _describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:

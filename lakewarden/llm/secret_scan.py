@@ -86,8 +86,8 @@ def redact_secrets(
     docs: DataFrame, tagger: crf.Tagger, mask: str = "[SECRET]", text_column: str = "text"
 ) -> DataFrame:
     """Replace each stretch that the spans of :func:`scan_secrets` cover by ``mask``; null stays."""
-    redacted = text_measures(text_column, _Scanner(tagger, mask).redact, "text string")["text"]
-    return docs.withColumn(text_column, F.when(docs[text_column].isNotNull(), redacted))
+    redacted = text_measures(docs, text_column, _Scanner(tagger, mask).redact, "text string")
+    return docs.withColumn(text_column, F.when(docs[text_column].isNotNull(), redacted["text"]))
 
 
 def _pattern_spans(text: str) -> list[Span]:
