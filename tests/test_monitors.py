@@ -83,6 +83,17 @@ def test_rules_are_verified_per_send_date(run_with_crashes):
     )
 
 
+def test_unquoted_numbers_are_judged_by_their_own_text(run_with_crashes):
+    rules = [CatalogRule(1, "c", "Error", RowTest("n", "non_negative"), 1.0)]
+    status = run_with_crashes(
+        lambda stream, *paths: monitors.track_rules(stream, rules, *paths),
+        sent(NOW, (1, '{"n":0.0005}')) + sent(LONG_AGO, (2, '{"n":1e3}')),
+    )
+    assert_rows(
+        status, [(NOW.date(), 1, 1, 1, 1.0, "Success"), (LONG_AGO.date(), 1, 1, 0, 0.0, "Failure")]
+    )
+
+
 def test_new_fields_are_told_from_landed_ones(spark, tmp_path, run_with_crashes):
     past = tmp_path / "past"
     for earlier in (record(1, '{"a":null}'), record(2, '{"b":1}', "other"), record(3, '{"a":1}')):
