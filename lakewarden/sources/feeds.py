@@ -177,7 +177,11 @@ def _hidden_files(location: Location, name_pattern: str, ignore: Sequence[str])
 
 
 def _assemble(scan: DataFrame) -> DataFrame:
-    lines = scan.withColumn("position", F.monotonically_increasing_id()).withColumn(
+    # Spark splits files by the cores it has when a job starts, and executors may come or go between
+    # the passes. Planning the scan once, in the JVM, gives all passes the same splits.
+    spark, rows = scan.sparkSession, scan._jdf
+    split = DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+    lines = split.withColumn("position", F.monotonically_increasing_id()).withColumn(
         "block", F.struct("block", F.expr(f"position div {LINES_PER_BLOCK}"))
     )
     return csv_rows.assemble_rows(lines)

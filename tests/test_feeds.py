@@ -113,6 +113,13 @@ def test_rows_on_one_line_are_neither_shuffled_nor_checkpointed(spark, tmp_path,
     assert "Exchange hashpartitioning" not in physical_plan(payloads)
 
 
+def test_files_keep_their_splits_if_the_cluster_changes_between_passes(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("a\n" + "1\n" * 100)
+    payloads = feeds.read_feed(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 29)
+    assert_rows(payloads, [("a.csv", '{"a":"1"}')] * 100)
+
+
 def test_a_line_that_the_first_pass_did_not_see_fails_the_job(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a\n111\n")
     payloads = feeds.read_feed(spark, str(tmp_path))
