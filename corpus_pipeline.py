@@ -8,6 +8,9 @@ names and nulls, and gives an empty table for an empty one.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,10 @@ from lakewarden.llm.decontamination import drop_contaminated
 from lakewarden.llm.jaccard_join import drop_near_duplicates
 from lakewarden.llm.mixing import mix_sources, rotating_weights
 from lakewarden.llm.quality_classifier import keep_quality
-from lakewarden.llm.sharding import assign_shards, in_shard_order
+from lakewarden.llm.sharding import assign_shards, in_shard_order, write_shards
 from lakewarden.queries.lake import table
 from lakewarden.scratch import scratch_folder
+from lakewarden.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
@@ -77,3 +81,16 @@ def run(spark: SparkSession, corpus: str) -> DataFrame:
         stage(spark, docs, corpus).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a corpus folder into a new folder of shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("shards", help="the folder to create")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.corpus), args.shards)
+
+
+if __name__ == "__main__":
+    main()
