@@ -58,12 +58,14 @@ class QualityModel:
         features, n_passages = _describe_passages(texts, self.passage_words)
         pooling = Pooling(self.parameters, (features - self.centre) / self.spread, n_passages)
         firsts = bounds_of(n_passages)[:-1]
-        heaviest = np.lexsort((-pooling.weights.round(12), owners_of(n_passages)))[firsts]
+        # The last bits depend on a text's place in the batch, and equal texts should tie exactly.
+        scores, weights = pooling.scores.round(10), pooling.weights.round(10)
+        heaviest = np.lexsort((-weights, owners_of(n_passages)))[firsts]
         return {
-            "score": pooling.scores,
+            "score": scores,
             "n_passages": n_passages,
             "key_passage": heaviest - firsts,
-            "key_weight": pooling.weights[heaviest],
+            "key_weight": weights[heaviest],
         }
 
 

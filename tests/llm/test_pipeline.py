@@ -19,8 +19,9 @@ def test_each_stage_removes_its_cases_and_shards_hold_the_mix(spark, rng, tmp_pa
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: f"{tmp_path}/stages")
 
-    shards = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/shards"])
 
+    shards = spark.read.parquet(f"{tmp_path}/shards").collect()
     for (name, _), n_kept in zip(corpus_pipeline.STAGES, (180, 160, 150)):
         kept = spark.read.parquet(f"{tmp_path}/stages/{name}")
         assert sorted(kept.collect()) == sorted(docs.collect())[:n_kept]

@@ -68,7 +68,7 @@ def test_a_score_depends_on_the_text_alone(spark, model, rng):
     texts, _ = examples(rng, 20)
     docs = documents(spark, [None, *texts, "", *texts])
     scores = [row.score for row in by_id(score_quality(docs, model))]
-    assert scores[:21] == pytest.approx(scores[21:], abs=1e-12)
+    assert scores[:21] == scores[21:]
 
 
 def test_the_bounded_sample_does_not_depend_on_partitioning(spark, rng):
