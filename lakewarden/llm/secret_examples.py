@@ -16,7 +16,9 @@ _ALPHABETS = {
     "b": string.ascii_letters + string.digits + "+/",
     "u": string.ascii_letters + string.digits + "-_",
     "m": string.ascii_lowercase + string.digits * 2,
+    "M": string.ascii_uppercase + string.digits,
     "h": "0123456789abcdef",
+    "H": "0123456789ABCDEF",
     "d": string.digits,
     "l": string.ascii_lowercase,
     "L": string.ascii_uppercase,
@@ -26,7 +28,7 @@ _SELF_EVIDENT = (
     *("ghp_<a36>", "gho_<a36>", "ghs_<a36>", "github_pat_<a22>_<a59>", "glpat-<a20>"),
     *("xoxb-<d11>-<d12>-<a24>", "xoxp-<d11>-<d12>-<a32>", "sk_live_<a24>", "rk_test_<a24>"),
     *("sk-<a32-48>", "npm_<a36>", "pypi-<u50>", "hf_<a34>", "AIza<u34><a1>", "<a2><b36><a2>"),
-    *("eyJ<a20-33>.eyJ<a30-70>.<u42><a1>", "<a28-48>"),
+    *("eyJ<a20-33>.eyJ<a30-70>.<u42><a1>", "<a28-48>", "<L4><M7><d1><M8>", "<H32-64>"),
 )
 _VALUES = (
     *("<a10-32>", "<m10-24>", "<h16-40>"),
@@ -56,6 +58,8 @@ _LOOK_ALIKES = (
 _TALK = (
     *("the password is <l3-9> and", "a secret <l3-9>", "token of <l3-9>", "the key to <l2-9>"),
     *("private <l3-9>", "basic <l3-9>", "bearer of <l3-9>", "pass the test", "live access to"),
+    *("token = <l3-8>(<l3-8>)", "password = None", "self.secret = secret", "key=<l2-6>.<l3-6>"),
+    "class {0}{0}({0}{0}{0}{0}):".format("<L1><l2-9>"),
 )
 _FILLER = " ".join(["<l1-9>"] * 6)
 _SLOT = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
