@@ -1,4 +1,4 @@
-"""Finding benchmark items inside training documents, verbatim or lightly edited.
+"""Finding benchmark items inside training documents, verbatim, lightly edited or cut short.
 
 A window the size of an item slides over every word of every text. Its SimHash is looked up in a
 Hamming index of the items, and each candidate is verified by the exact weighted Jaccard similarity
@@ -28,7 +28,8 @@ from lakewarden.llm.simhash import HammingIndex, simhash, window_prints
 from lakewarden.llm.words import ALPHANUMERIC, Words
 from lakewarden.scratch import materialize
 
-_INDEX_BYTES_PER_ITEM = 12_000
+_INDEX_BYTES_PER_WINDOW = 6_000
+_MIN_PART_WORDS = 10
 _SHORT_WORD_BYTES = 3
 
 
@@ -39,12 +40,23 @@ class LeakSearch:
     One changed word moves a fingerprint by about 7 of its 64 bits in an item of 14 words, and by 4
     in one of 40. A benchmark that needs more than ``bytes_per_pass``, at about 12 KB for an item,
     is searched in several passes over the documents, with the same result.
+
+    With ``truncated``, the first and last two thirds of each item are indexed too, which doubles
+    the index. That finds copies that lack one end, such as a question without its answer, and more
+    of the edited ones. They must still reach ``min_similarity`` to the whole item.
     """
 
     radius: int = 8
     shingle_words: int = 3
     min_similarity: float = 0.5
     bytes_per_pass: int = 128 << 20
+    truncated: bool = False
+
+    def item_windows(self, n_words: int) -> set[tuple[int, int]]:
+        """The size and offset of each window by which an item of this length is indexed."""
+        part = min(max(2 * n_words // 3, _MIN_PART_WORDS), n_words) if self.truncated else n_words
+        sizes = map(_window_size, (n_words, part))
+        return {(size, offset) for size in sizes for offset in (0, n_words - size)}
 
 
 def find_leaks(
@@ -93,7 +105,7 @@ def _with_leaks(
     )
     passes = (
         text_measures(docs, text_column, _Searcher(items, search).find, schema)["leaks"]
-        for items in _item_blocks(benchmark, search.bytes_per_pass)
+        for items in _item_blocks(benchmark, search)
     )
     leaks, more = spare_name(docs, "leaks"), spare_name(docs, "more")
     key = row_key(id_column, text_column)
@@ -106,11 +118,12 @@ def _with_leaks(
     return searched, leaks
 
 
-def _item_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one block, each measured to take about ``max_bytes``."""
+def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.Table]:
+    """The distinct items, in at least one block, each measured to fit about one pass."""
+    index_bytes = _INDEX_BYTES_PER_WINDOW * (4 if search.truncated else 2)
     items = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").alias("item_id"))
-    total = items.agg(F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)).first()[0] or 0
-    n_blocks = total // max_bytes + 1
+    total = items.agg(F.sum(F.octet_length("text") + index_bytes)).first()[0] or 0
+    n_blocks = total // search.bytes_per_pass + 1
     for block in range(n_blocks):
         yield items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).toArrow()
 
@@ -145,10 +158,9 @@ class _Searcher:
         heavy = _is_long(words)
         for item in np.flatnonzero(words.counts).tolist():
             first, end = words.bounds[item : item + 2].tolist()
-            size = _window_size(end - first)
-            for start in {first, end - size}:
-                window = slice(start, start + size)
-                windows[size].append((item, start - first))
+            for size, offset in self.search.item_windows(end - first):
+                window = slice(first + offset, first + offset + size)
+                windows[size].append((item, offset))
                 prints[size].append(simhash(words.hashes[window], heavy[window]))
         return {
             size: (HammingIndex(np.array(prints[size]), self.search.radius), windows[size])

@@ -18,7 +18,7 @@ from lakewarden.llm import (
     sharding,
     url_filter,
 )
-from lakewarden.llm.decontamination import find_leaks
+from lakewarden.llm.decontamination import LeakSearch, find_leaks
 from lakewarden.llm.jaccard_join import link_documents
 from lakewarden.llm.lm_scoring import fit_language_model, score_texts
 from lakewarden.llm.quality_rules import apply_label_model, fit_label_model
@@ -34,6 +34,7 @@ URL_RULES = (
     {"verdict": url_filter.ALLOW, "host": "com", "path": "/fr/"},
     {"verdict": url_filter.BLOCK, "host": "com", "path": "/de/"},
 )
+LEAK_SEARCH = LeakSearch(truncated=True, bytes_per_pass=256 << 20)
 BASE_NOTICES = ("mit license", "apache license", "general public license")
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 40
@@ -71,9 +72,9 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
-    """Flag the documents that hold a benchmark item, with the items and the best similarity."""
-    found = find_leaks(table(spark, corpus, "documents"), table(spark, corpus, "benchmark"))
-    return found.select(
+    """Flag the documents that hold most of a benchmark item, with the items and best similarity."""
+    docs, benchmark = table(spark, corpus, "documents"), table(spark, corpus, "benchmark")
+    return find_leaks(docs, benchmark, LEAK_SEARCH).select(
         "doc_id",
         "contaminated",
         F.size("leaks").cast("bigint").alias("n_items"),

@@ -67,6 +67,19 @@ def test_lightly_edited_items_are_found_and_clean_texts_are_not(spark, rng):
     assert not any(found[100:])
 
 
+def test_an_item_that_lacks_one_end_is_found_but_a_short_quotation_is_not(spark, rng):
+    items = [prose(rng, size).split() for size in range(20, 100, 5)]
+
+    def fifths(start, end):
+        parts = (words[len(words) * start // 5 : len(words) * end // 5] for words in items)
+        return [f"{prose(rng, 60)} {' '.join(part)} {prose(rng, 60)}" for part in parts]
+
+    clean = [*fifths(0, 2), " ".join(items[4][:20]), " ".join(items[4][20:]), *ODD_TEXTS]
+    texts, search = fifths(0, 4) + fifths(1, 5) + clean, LeakSearch(truncated=True)
+    found = leaked_items(spark, texts, [*map(" ".join, items), None, "a single phrase"], search)
+    assert found == [[n] for n in range(len(items))] * 2 + [[]] * len(clean)
+
+
 def test_a_leak_has_its_place_and_exact_weighted_similarity(spark):
     item, passage = "aaaa bbbb cccc dddd eeee ffff gggg h", "aaaa bbbb cccc dddd eeee ffff gggg x"
     docs, search = documents(spark, [f"one two {passage}"]), LeakSearch(radius=14)
