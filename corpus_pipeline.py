@@ -45,7 +45,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null, blank and repeated clean rows stay."""
-    return drop_contaminated(docs, table(spark, corpus, "benchmark"))
+    return drop_contaminated(docs, table(spark, corpus, "benchmark"), queries.LEAK_SEARCH)
 
 
 def mix(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
