@@ -5,7 +5,8 @@ source whose budget exceeds its size is taken whole as often as it fits. The res
 filled in key order, by prefix sums of the sizes, and ends within a document if need be.
 
 The prefix sums run over ranges of keys, so a source of any size is shared among many tasks, and
-sources stay in a table, so there may be any number of them.
+sources stay in a table, so there may be any number of them. Only keys and sizes are sorted. They
+give one cut per source, with which each text is then compared in the task that reads it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from lakewarden.llm.frames import spare_name, with_fields
 from lakewarden.llm.ranges import block_count
 from lakewarden.llm.words import NON_SPACE, SPACE
 from lakewarden.operators.ordering import number_rows
+from lakewarden.operators.sizing import lookup_join
 from lakewarden.scratch import materialize
 
 
@@ -56,7 +58,12 @@ def plan_mix(
     """
     columns = (id_column, text_column, source_column)
     planned, plan = _with_plan(docs, weights, share, max_epochs, seed, *columns)
-    return with_fields(planned, F.col(plan)).drop(plan)
+    sized, size = planned.withColumn("size", _word_count(text_column)), F.col("size")
+    outputs = F.struct(
+        *(F.col(plan)[name].alias(name) for name in ("source_size", "target")),
+        (F.col(plan)["epochs"] * size + F.least(size, F.col(plan)["part"])).alias("taken"),
+    )
+    return with_fields(sized, outputs).drop(plan)
 
 
 def mix_sources(
@@ -77,10 +84,12 @@ def mix_sources(
     """
     columns = (id_column, text_column, source_column)
     planned, plan = _with_plan(docs, weights, share, max_epochs, seed, *columns)
-    size, taken, epoch = F.col(plan)["size"], F.col(plan)["taken"], spare_name(planned, "epoch")
-    epochs = F.when(taken > 0, F.sequence(F.lit(0), _divide(taken - 1, size).cast("int")))
-    left, text = taken - F.col(epoch) * size, column(text_column)
-    cut = F.when(left < size, _first_words(text, left.cast("int"))).otherwise(text)
+    n_whole, part, epoch = F.col(plan)["epochs"], F.col(plan)["part"], spare_name(planned, "epoch")
+    text, last_epoch = column(text_column), F.when(part == 0, n_whole - 1).otherwise(n_whole)
+    is_taken = (last_epoch >= 0) & text.rlike(NON_SPACE)
+    epochs = F.when(is_taken, F.sequence(F.lit(0), last_epoch.cast("int")))
+    is_cut = (F.col(epoch) == n_whole) & part.isNotNull()
+    cut = F.when(is_cut, _first_words(text, part.cast("int"))).otherwise(text)
     outputs = {text_column: cut} | ({epoch_column: F.col(epoch)} if epoch_column else {})
     return planned.withColumn(epoch, F.explode(epochs)).withColumns(outputs).drop(plan, epoch)
 
@@ -95,44 +104,68 @@ def _with_plan(
     text_column: str,
     source_column: str,
 ) -> tuple[DataFrame, str]:
-    """``docs`` with a struct of the outputs of :func:`plan_mix`, and that struct's name."""
+    """``docs`` with a struct that says what the mix takes of each row, and that struct's name.
+
+    It holds the ``source_size``, the ``target``, the number of whole ``epochs``, and the ``part``
+    of the row, in words, that one more epoch takes. That is null where it takes the whole row.
+    """
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs must not be negative")
-    size, key, block, quota, plan = (
-        spare_name(docs, name) for name in ("size", "key", "block", "quota", "plan")
+    key = F.xxhash64(F.lit(seed), column(id_column), F.coalesce(column(text_column), F.lit("")))
+    place = F.struct(key.alias("key"), column(id_column).alias("id")).alias("place")
+    sized = docs.select(
+        column(source_column).alias("source"), place, _word_count(text_column).alias("size")
     )
-    text = F.coalesce(column(text_column), F.lit(""))
-    key_range = F.shiftright(key, 64 - block_count(docs.sparkSession).bit_length())
-    rows = docs.withColumns(
-        {
-            size: F.regexp_count(text, F.lit(f"{NON_SPACE}+")).cast("bigint"),
-            key: F.xxhash64(F.lit(seed), column(id_column), text),
-        }
-    ).withColumn(block, F.struct(column(source_column).alias("source"), key_range.alias("range")))
-
-    blocks = materialize(rows.groupBy(F.col(block).alias("block")).agg(F.sum(size).alias("size")))
-    quotas = _block_quotas(blocks, weights, share, max_epochs).toDF(block, quota)
-    in_block = Window.partitionBy(block).orderBy(key, column(id_column))
-    before = F.col(quota)["before"] + _sum_before(size, in_block)
-    source_size, target = F.col(quota)["source_size"], F.col(quota)["target"]
-    budget = F.floor(target + 0.5)
-    in_last_epoch = F.least(F.col(size), F.greatest(budget % source_size - before, F.lit(0)))
-    taken = F.when(source_size > 0, _divide(budget, source_size) * F.col(size) + in_last_epoch)
-    outputs = F.struct(
-        F.col(size).alias("size"),
-        source_size.alias("source_size"),
-        target.alias("target"),
-        taken.otherwise(0).alias("taken"),
+    cuts = materialize(_cuts(sized, weights, share, max_epochs))
+    rows = docs.select(F.struct("*").alias("doc"), _group(source_column), place)
+    placed = lookup_join(rows, cuts, on=["group"], spread_by=["place"])
+    is_shared = not cuts.where("copies > 1").isEmpty()
+    numbered = _number_cut_copies(placed) if is_shared else placed.withColumn("copy", F.lit(1))
+
+    left = F.greatest(F.col("left") - (F.col("copy") - 1) * F.col("size"), F.lit(0))
+    is_cut_short = (F.col("place") == F.col("cut")) & (left < F.col("size"))
+    part = F.when(F.col("place") > F.col("cut"), 0).when(is_cut_short, left).alias("part")
+    plan, name = F.struct("source_size", "target", "epochs", part), spare_name(docs, "plan")
+    return numbered.select("doc.*", plan.alias(name)), name
+
+
+def _number_cut_copies(placed: DataFrame) -> DataFrame:
+    """Tell the copies of a repeated row apart by ``copy``, from 1, where a budget ends in them."""
+    at_cut = F.col("place").eqNullSafe(F.col("cut"))
+    copies = materialize(placed.where(at_cut).withColumn("task", F.spark_partition_id()))
+    numbered = number_rows(copies, ["task"], ["group"], "copy").drop("task")
+    return placed.where(~at_cut).withColumn("copy", F.lit(1)).unionByName(numbered)
+
+
+def _cuts(sized: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """For each source, its budget and the ``cut``: the first place that the last epoch cannot fill.
+
+    That place has ``copies`` rows of one ``size``, for which ``left`` words of the budget remain.
+    """
+    key_range = F.shiftright("place.key", 64 - block_count(sized.sparkSession).bit_length())
+    places = materialize(
+        sized.groupBy("source", "place", "size").agg(F.count("*").alias("copies"))
+    ).withColumns({"group": _group("source"), "range": key_range, "words": F.expr("size * copies")})
+    ranges = materialize(places.groupBy("group", "range").agg(F.sum("words").alias("words")))
+    budgets = _budgets(ranges, weights, share, max_epochs)
+
+    before_range = _sum_before("words", Window.partitionBy("group").orderBy("range"))
+    left_for_range = ranges.join(budgets, "group").select(
+        "group", "range", (F.col("rest") - before_range).alias("left")
+    )
+    before_place = _sum_before("words", Window.partitionBy("group", "range").orderBy("place"))
+    ends = (
+        places.join(left_for_range, ["group", "range"])
+        .withColumn("left", F.col("left") - before_place)
+        .where(F.col("left").between(0, F.col("words") - 1))
+        .select("group", F.col("place").alias("cut"), "size", "copies", "left")
     )
-    planned = rows.join(quotas, block, "left").withColumn(plan, outputs)
-    return planned.drop(size, key, block, quota), plan
+    return budgets.drop("rest").join(ends, "group", "left")
 
 
-def _block_quotas(
-    blocks: DataFrame, weights: DataFrame, share: float, max_epochs: float
-) -> DataFrame:
-    """For each block, its source's size and target, and the source's words in earlier blocks."""
-    sizes = blocks.groupBy("block.source").agg(F.sum("size").alias("source_size"))
+def _budgets(ranges: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Each source's size and target, and that as whole ``epochs`` and a ``rest`` of words."""
+    sizes = ranges.groupBy("group.source").agg(F.sum("words").alias("source_size"))
     summed = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").alias("weight"))
     sources = materialize(
         sizes.join(summed, F.col("source").eqNullSafe(F.col("weighted")), "left").select(
@@ -143,9 +176,13 @@ def _block_quotas(
         )
     )
     target = F.least("limit", F.col("weight") * _words_per_weight(sources, share))
-    before = _sum_before("size", Window.partitionBy("source").orderBy("block.range"))
-    return blocks.join(sources, F.col("block.source").eqNullSafe(F.col("source"))).select(
-        "block", F.struct("source_size", target.alias("target"), before.alias("before"))
+    budget, epoch_size = F.floor(target + 0.5), F.greatest("source_size", F.lit(1))
+    return sources.select(
+        _group("source"),
+        "source_size",
+        target.alias("target"),
+        F.call_function("div", budget, epoch_size).alias("epochs"),
+        (budget % epoch_size).alias("rest"),
     )
 
 
@@ -170,8 +207,14 @@ def _sum_before(name: str, window: WindowSpec) -> Column:
     return F.sum(name).over(up_to_here) - F.col(name)
 
 
-def _divide(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _group(source_column: str) -> Column:
+    """A source as a struct, which equals itself in a join even if the source is null."""
+    return F.struct(column(source_column).alias("source")).alias("group")
+
+
+def _word_count(text_column: str) -> Column:
+    text = F.coalesce(column(text_column), F.lit(""))
+    return F.regexp_count(text, F.lit(f"{NON_SPACE}+")).cast("bigint")
 
 
 def _first_words(text: Column, count: Column) -> Column:

@@ -1,9 +1,11 @@
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.llm import mixing
 from lakewarden.llm.mixing import mix_sources, plan_mix, rotating_weights
 from tests.builders import frame, physical_plan
 from tests.compare import assert_rows
@@ -81,3 +83,30 @@ def test_the_mix_holds_exactly_the_planned_words(spark, rng):
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
     assert all(planned[row.doc_id].text.startswith(row.text) for row in mixed)
     assert 1 <= sum(planned[row.doc_id].text != row.text for row in mixed) <= 3
+
+
+def test_texts_are_mixed_in_the_tasks_that_read_them(spark, rng):
+    docs = corpus(spark, rng, {"a": 500, None: 300})
+    plan = physical_plan(mix_sources(docs, rotating_weights(docs, (1, 2))))
+    assert not re.search("hashpartitioning|rangepartitioning|Sort|Window", plan)
+
+
+def test_too_many_sources_to_broadcast_give_the_same_mix(spark, rng, monkeypatch):
+    docs = corpus(spark, rng, {"a": 500, "b": 0, None: 300}).withColumn("_salt", F.lit("mine"))
+    table = weights(spark, [("a", 1), (None, 2)])
+    expected = by_id(plan_mix(docs, table))
+    monkeypatch.setattr(mixing, "lookup_join", partial(mixing.lookup_join, limit_bytes=0))
+    assert by_id(plan_mix(docs, table)) == expected
+
+
+def test_a_budget_may_end_among_the_copies_of_one_row(spark):
+    rows = [(None, "one two three", "hot")] * 1000 + [(7, "a b c d", None)] * 5 + [(8, "", "blank")]
+    docs = frame(spark, "doc_id bigint, text string, source string", rows).repartition(4)
+    table = weights(spark, [("hot", 2990), (None, 30)])
+    taken = Counter((row.source, row.taken) for row in plan_mix(docs, table).collect())
+    assert taken == {
+        **{("hot", 3): 996, ("hot", 2): 1, ("hot", 0): 3},
+        **{(None, 8): 2, (None, 6): 1, (None, 4): 2, ("blank", 0): 1},
+    }
+    texts = Counter(row.text for row in mix_sources(docs, table).collect())
+    assert texts == {"one two three": 996, "one two": 1, "a b c d": 7, "a b": 1}
