@@ -20,6 +20,11 @@ _COMMON_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. No job adds jars, so all copies can share one
+    # class loader, and with it the code that Spark has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs repeat their plans for each batch, feed and table, and Spark keeps only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = threading.Lock()
