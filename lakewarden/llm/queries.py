@@ -144,7 +144,10 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
 
 
 def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
-    """Where each document holds credentials. Counts and digest cover the patterns' spans only."""
+    """Where each document holds credentials. Counts and digest cover the patterns' spans only.
+
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def listed(spans: Column) -> Column:
         parts = ("kind", "start", "end")
@@ -155,7 +158,8 @@ def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     docs, patterns = table(spark, corpus, "documents"), secret_scan.PATTERNS
-    return secret_scan.scan_secrets(docs, secret_scan.fit_secret_tagger(docs)).select(
+    tagger = secret_scan.fit_secret_tagger(docs)
+    return secret_scan.scan_secrets(docs, tagger, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns),
         F.sha2(listed(of_kinds(*patterns)), 256).alias("base_sha256"),

@@ -68,18 +68,22 @@ def fit_secret_tagger(
     return crf.fit_tagger(features, tokens.counts, tags, N_FEATURES, seed)
 
 
-def scan_secrets(docs: DataFrame, tagger: crf.Tagger, text_column: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: crf.Tagger, text_column: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add the ``spans`` of each whole text's secrets: a ``kind``, a ``start`` and an ``end``.
 
     Offsets are code points, the end is exclusive, and spans are ordered by start and then as in
     ``KINDS``. Each pattern gives its leftmost matches that do not overlap, less those that are too
-    short. The tagger adds each of its spans that no pattern's span contains.
+    short. The span of an assignment is its value or, with ``whole_matches``, runs from its keyword
+    to the end of its value. The tagger adds each of its spans that no pattern's span contains.
 
     A very long text is decoded as one sequence, and a null or empty one has no spans. Rows are
     scanned one by one, so repeated rows stay, ids play no part and an empty table stays empty. A
     column named ``spans`` is replaced.
     """
-    return with_text_measures(docs, text_column, _Scanner(tagger).scan, _SPANS)
+    scanner = _Scanner(tagger, whole_matches=whole_matches)
+    return with_text_measures(docs, text_column, scanner.scan, _SPANS)
 
 
 def redact_secrets(
@@ -90,9 +94,9 @@ def redact_secrets(
     return docs.withColumn(text_column, F.when(docs[text_column].isNotNull(), redacted["text"]))
 
 
-def _pattern_spans(text: str) -> list[Span]:
+def _pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     return [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= min_length
@@ -103,12 +107,14 @@ def _pattern_spans(text: str) -> list[Span]:
 class _Scanner:
     tagger: crf.Tagger
     mask: str = ""
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> dict[str, list[list[Span]]]:
         spans = self._tagged_spans(texts)
         any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
         for text in pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist():
-            spans[text] = _merge(_pattern_spans(texts[text].as_py()), spans[text])
+            certain = _pattern_spans(texts[text].as_py(), self.whole_matches)
+            spans[text] = _merge(certain, spans[text])
         return {"spans": spans}
 
     def redact(self, texts: pa.Array) -> dict[str, list[str]]:
