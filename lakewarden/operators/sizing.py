@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewarden.functions.columns import literal
+from lakewarden.functions.columns import column, literal
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 METADATA_LIMIT_ROWS = 100_000
-_SALTS = 32
+_SALTS = 256
+_KEY_BUCKETS = 4096
 
 
 def collect_metadata(df: DataFrame, what: str, limit: int = METADATA_LIMIT_ROWS) -> list[Row]:
@@ -67,11 +69,30 @@ def lookup_join(
 ) -> DataFrame:
     """Inner-join many ``rows``, among which one key may dominate, to a much smaller ``lookup``.
 
-    A lookup within the limit is broadcast. A larger one is replicated over salts, and the rows of
-    each key are dealt out among them by a hash of ``spread_by``.
+    A lookup within the limit is broadcast. A larger one is shuffled, after one more pass over the
+    keys of ``rows``: only the frequent keys are replicated over salts, and their rows are dealt out
+    among those by a hash of ``spread_by``.
     """
     if fits_broadcast(lookup, limit_bytes):
         return rows.join(F.broadcast(lookup), list(on))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    salts = _salts_of_key(rows, lookup, on)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Without a hint Spark goes by the size of the compressed files, and may broadcast either side.
+    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
+def _salts_of_key(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
+    """For either side, a key's number of salts: one, and more in proportion to its share of rows.
+
+    Rows are counted by hash bucket, so the counts are as few however many keys there are.
+    """
+    keys = [column(name) for name in on]
+    # Equal values hash alike only if both sides give them the same type.
+    shared = rows.select(*keys).union(lookup.select(*keys)).schema
+    hashed = F.hash(*(key.cast(field.dataType) for key, field in zip(keys, shared)))
+    bucket = F.pmod(hashed, F.lit(_KEY_BUCKETS))
+    loads = Counter(dict(collect_metadata(rows.groupBy(bucket).count(), "key buckets")))
+    total = max(loads.total(), 1)
+    salts = [1 + _SALTS * loads[number] // total for number in range(_KEY_BUCKETS)]
+    return literal(salts, "array<int>")[bucket]

@@ -8,7 +8,8 @@ import io
 import json
 import math
 import statistics
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 from pathlib import Path
 
 import pyarrow as pa
@@ -87,6 +88,23 @@ def physical_plan(query: DataFrame | StreamingQuery) -> str:
     return output.getvalue()
 
 
+@contextlib.contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that ran within it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        known = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while known.hasNext():
+            yield known.next()
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    yield stages
+    stages += takewhile(lambda stage: stage.stageId() > last, newest_first())
+
+
 def strict_object(text: str | None) -> dict | None:
     """``text`` as a dict if it is exactly one RFC 8259 object."""
 

@@ -12,7 +12,7 @@ from lakewarden.operators.ordering import number_rows
 from lakewarden.operators.sizing import collect_metadata, lookup_join, use_all_cores
 from lakewarden.scratch import materialize, shared_folder
 from lakewarden.session import default_settings, run_concurrently
-from tests.builders import frame, physical_plan
+from tests.builders import finished_stages, frame, physical_plan
 from tests.compare import assert_rows
 
 
@@ -62,6 +62,24 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, uncoalesced):
     assert largest_task_share(large) < 0.3
 
 
+def test_a_large_lookup_is_not_broadcast_however_small_spark_takes_it_to_be(spark):
+    rows, lookup = spark.range(4000).withColumn("key", F.col("id") % 100), spark.range(100)
+    joined = lookup_join(rows, lookup.toDF("key"), ["key"], spread_by=["id"], limit_bytes=10)
+    assert_rows(joined, [(i % 100, i) for i in range(4000)])
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_a_large_lookup_is_replicated_only_for_frequent_keys(spark, uncoalesced):
+    rows = spark.range(20_000).withColumn("key", F.least("id", F.lit(9999)).cast("int"))
+    lookup = spark.range(10_000).toDF("key")
+    with finished_stages(spark) as stages:
+        joined = lookup_join(rows, lookup, ["key"], spread_by=["id"], limit_bytes=10)
+        assert_rows(joined, [(min(i, 9999), i) for i in range(20_000)])
+    assert 30_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 50_000
+    assert largest_task_share(joined) < 0.3
+    assert_rows(lookup_join(rows.limit(0), lookup, ["key"], spread_by=["id"], limit_bytes=10), [])
+
+
 def test_metadata_is_collected_whole_or_not_at_all(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
