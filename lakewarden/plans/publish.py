@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.payloads import row_as_json
 from lakewarden.operators.records import partition_key, with_partition_key
-from lakewarden.sources.feeds import MARKER_NAMES, feed_of, file_payloads, scan_files
+from lakewarden.sources.feeds import (
+    MARKER_NAMES,
+    feed_of,
+    file_payloads,
+    many_small_files,
+    scan_files,
+)
 from lakewarden.sources.record_stream import publish_records, read_records
 from lakewarden.sources.tables import Options
 from lakewarden.streaming.sinks import for_each_batch, pair_up
@@ -67,7 +73,8 @@ def publish_new_files(
         publish_records(records, target, format, delivery, sent_at, **options or {})
 
     new_files = scan_files(spark, folder, name_pattern, streaming=True, ignore=ignore)
-    for_each_batch(new_files, publish, [], checkpoint)
+    with many_small_files(spark):
+        for_each_batch(new_files, publish, [], checkpoint)
     return read_records(spark, target, format, **options or {})
 
 

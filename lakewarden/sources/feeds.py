@@ -7,6 +7,7 @@ its ``source``: the file's path below the folder that was read.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from lakewarden.functions.csv_cells import without_return
 from lakewarden.operators import csv_rows
 from lakewarden.operators.payloads import flatten_payload
 from lakewarden.operators.sizing import lookup_join
+from lakewarden.session import default_settings
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import file_stream_options
+from lakewarden.sources.tables import file_stream_options, listing_settings
 
 FEED_FORMATS = ("csv", "lines")
 CSV_NAMES = "*.[cC][sS][vV]"
@@ -26,6 +28,12 @@ MARKER_NAMES = ("_SUCCESS", "_temporary", ".*.crc", ".DS_Store", ".keep", ".gitk
 LINES_PER_BLOCK = 100_000
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_SMALL_FILES = {
+    # The hosts of each block make up much of a listing, and a task's many files share none.
+    "spark.sql.sources.ignoreDataLocality": "true",
+    # At Spark's default of 4 MB, a task reads at most 32 files however small they are.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 class HiddenFiles(ValueError):
@@ -44,6 +52,14 @@ def feed_of(source: Column) -> Column:
     return F.when(folder.startswith("feed="), _percent_decoded(encoded)).otherwise(folder)
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list and read files in few tasks, unless the session has chosen otherwise.
+
+    Every task reports to the driver, which costs several times as much as the entry of one file.
+    """
+    return default_settings(spark, {**_SMALL_FILES, **listing_settings(spark)})
+
+
 def scan_files(
     spark: SparkSession,
     path: str,
@@ -61,7 +77,8 @@ def scan_files(
     if hidden := sorted(set(_hidden_files(location, name_pattern, ignore))):
         raise HiddenFiles(f"rename or ignore {len(hidden)} hidden files in {path}: {hidden[:20]}")
     reader = spark.readStream.options(**file_stream_options(spark)) if streaming else spark.read
-    text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
+    with many_small_files(spark):
+        text = reader.options(**_TEXT_OPTIONS, pathGlobFilter=name_pattern).text(location.path)
     encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
     return text.select(
         _percent_decoded(encoded).alias("source"),

@@ -64,6 +64,12 @@ def append_table(
     df.write.format(format).mode("append").partitionBy(*partition_by).save(path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a listing takes a few tasks per core, not one per file or folder."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def file_stream_options(spark: SparkSession, options: Options = None) -> dict[str, str]:
     """``options``, with defaults that make a stream take every file, in batches of bounded size.
 

@@ -16,7 +16,13 @@ from lakewarden.operators.sizing import empty_table
 from lakewarden.session import default_settings
 from lakewarden.sources.manifest import Manifest, note_schema
 from lakewarden.sources.storage import Location
-from lakewarden.sources.tables import COMMIT_LOG, FILE_FORMATS, Options, read_table
+from lakewarden.sources.tables import (
+    COMMIT_LOG,
+    FILE_FORMATS,
+    Options,
+    listing_settings,
+    read_table,
+)
 from lakewarden.sources.upserts import upsert
 from lakewarden.sources.versioned import VERSIONED, VersionedTable
 
@@ -29,7 +35,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class CheckpointMismatch(ValueError):
@@ -158,8 +163,7 @@ def _run(
 ) -> None:
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
     # A file stream lists each batch's files again, by default with one task for every file.
-    listing = {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STATE_ON_DISK, **listing}):
+    with default_settings(spark, {**_STATE_ON_DISK, **listing_settings(spark)}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
         try:
             query.awaitTermination()

@@ -13,7 +13,7 @@ from lakewarden.sources.raw_zone import tag_feed
 from lakewarden.sources.record_stream import publish_records, read_record_stream, read_records
 from lakewarden.streaming.landing import land_stream
 from lakewarden.streaming.monitors import preview, track_hourly_health
-from tests.builders import MARCH_1, RECORDS, forget_last_batch, frame, record
+from tests.builders import MARCH_1, RECORDS, finished_stages, forget_last_batch, frame, record
 from tests.compare import assert_rows
 
 
@@ -61,6 +61,27 @@ def test_each_file_is_published_once_across_runs_and_crashes(spark, tmp_path):
     assert_rows(run(), everything)
 
 
+@pytest.mark.parametrize("only_new", [True, False])
+def test_many_folders_cost_the_driver_no_task_each(spark, tmp_path, configure, only_new):
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure(listing_tasks, 1)
+    spark.conf.unset(listing_tasks)
+    names = [f"a/{number}/one.log" for number in range(600)]
+    for name in names:
+        drop(tmp_path, name, name)
+    paths = (f"{tmp_path}/drop", f"{tmp_path}/stream")
+
+    with finished_stages(spark) as stages:
+        if only_new:
+            stream = publish_new_files(spark, *paths, f"{tmp_path}/note")
+        else:
+            stream = publish_feed(spark, *paths)
+    assert_rows(stream.select("source", F.col("data").cast("string")), [(n, n) for n in names])
+    assert 0 < sum(stage.numCompleteTasks() for stage in stages) < len(names) / 3
+    assert 0 < sum(stage.resultSize() for stage in stages) < 2500 * len(names)
+    assert spark.conf.get(listing_tasks, None) is None
+
+
 def test_a_folder_names_the_feed_of_its_files(spark, tmp_path):
     for folder in ("50%", "feed=_lab%2Fx", "feed="):
         drop(tmp_path, f"{folder}/deep/a.log", "x")
