@@ -42,12 +42,14 @@ def assemble_rows(lines: DataFrame, max_row_bytes: int = MAX_ROW_BYTES) -> DataF
 
     in_block = Window.partitionBy("source", "block").orderBy("position")
     odd_before = F.col("odd_before") + sum_before(is_odd.cast("int"), in_block)
-    counted = placed.where(~is_row).withColumn("odd_before", odd_before)
+    unsettled = placed.where(~is_row).drop("is_plain")
+    # Whole lines and pieces both come from this window, which would otherwise be run for each.
+    counted = materialize(unsettled.withColumn("odd_before", odd_before))
     is_piece = (F.col("odd_before") % 2 == 1) | is_odd
     whole_line = ("source", line.alias("row"), "is_header")
     others = counted.where(~is_piece & ~_is_empty(line)).select(*whole_line)
-    assembled = materialize(others.union(_join_pieces(counted.where(is_piece), max_row_bytes)))
-    rows = plain.select(*whole_line).union(assembled)
+    joined = materialize(_join_pieces(counted.where(is_piece), max_row_bytes))
+    rows = plain.select(*whole_line).union(others).union(joined)
     return rows.withColumn("row", without_return(F.col("row")))
 
 

@@ -15,6 +15,7 @@ from lakewarden.sources.feeds import (
     feed_of,
     file_payloads,
     many_small_files,
+    pattern_format,
     scan_files,
 )
 from lakewarden.sources.record_stream import publish_records, read_records
@@ -67,9 +68,11 @@ def publish_new_files(
     run that dies between publishing and taking note repeats nothing.
     """
     publisher = pair_up(spark, [], checkpoint)
+    # A filter cannot skip the files of a micro-batch, so each possible format reads all of them.
+    file_format = pattern_format(name_pattern)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        records, delivery = _file_records(batch, feed), f"{publisher}-{batch_id}"
+        records, delivery = _file_records(batch, feed, file_format), f"{publisher}-{batch_id}"
         publish_records(records, target, format, delivery, sent_at, **options or {})
 
     new_files = scan_files(spark, folder, name_pattern, streaming=True, ignore=ignore)
@@ -102,6 +105,6 @@ def publish_table(
     return read_records(df.sparkSession, target, format, **options or {})
 
 
-def _file_records(scan: DataFrame, feed: str | None) -> DataFrame:
+def _file_records(scan: DataFrame, feed: str | None, file_format: str | None = None) -> DataFrame:
     feed_name = F.lit(feed) if feed else feed_of(F.col("source"))
-    return with_partition_key(file_payloads(scan)).withColumn("feed", feed_name)
+    return with_partition_key(file_payloads(scan, file_format)).withColumn("feed", feed_name)

@@ -45,6 +45,12 @@ def feed_format(file_name: Column) -> Column:
     return F.when(F.lower(file_name).endswith(".csv"), "csv").otherwise("lines")
 
 
+def pattern_format(name_pattern: str) -> str | None:
+    """``csv`` if a glob's ending admits only CSV files; else None, and each file's name decides."""
+    endings = (".csv", CSV_NAMES.removeprefix("*").lower())
+    return "csv" if name_pattern.lower().endswith(endings) else None
+
+
 def feed_of(source: Column) -> Column:
     """The feed that a file's first folder names, plainly or as ``feed=<percent-encoded name>``."""
     folder = F.substring_index(source, "/", 1)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from lakewarden.operators import csv_rows
 from lakewarden.operators.csv_rows import assemble_rows
 from lakewarden.sources import feeds
-from tests.builders import frame, physical_plan
+from tests.builders import finished_stages, frame, physical_plan
 from tests.compare import assert_rows
 
 REPORTS = '''report_date,region,cases,note
@@ -113,6 +113,22 @@ def test_rows_on_one_line_are_neither_shuffled_nor_checkpointed(spark, tmp_path,
     assert "Exchange hashpartitioning" not in physical_plan(payloads)
 
 
+def test_blocks_with_line_breaks_in_cells_are_fetched_and_sorted_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a\n"x\n\ny"\n\n' + "1\n" * 1000)
+    with finished_stages(spark) as stages:
+        payloads = feeds.read_feed(spark, str(tmp_path)).select("data")
+        assert_rows(payloads, [(r'{"a":"x\n\ny"}',), *[('{"a":"1"}',)] * 1000])
+    written = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert sum(stage.shuffleReadRecords() for stage in stages) == written
+
+
+def test_a_pattern_settles_the_format_only_if_it_admits_nothing_but_csv():
+    for pattern in (feeds.CSV_NAMES, "*.csv", "{a,b}-?.CSV"):
+        assert feeds.pattern_format(pattern) == "csv"
+    for pattern in ("*", "*csv", "*.csv*", "*.cs?", "{*.log,*.csv}", "*.[ct]sv"):
+        assert feeds.pattern_format(pattern) is None
+
+
 def test_files_keep_their_splits_if_the_cluster_changes_between_passes(spark, tmp_path, configure):
     (tmp_path / "a.csv").write_text("a\n" + "1\n" * 100)
     payloads = feeds.read_feed(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators import records
 from lakewarden.plans.publish import publish_feed, publish_new_files, publish_table
+from lakewarden.sources.feeds import CSV_NAMES
 from lakewarden.sources.raw_zone import tag_feed
 from lakewarden.sources.record_stream import publish_records, read_record_stream, read_records
 from lakewarden.streaming.landing import land_stream
@@ -82,6 +83,23 @@ def test_many_folders_cost_the_driver_no_task_each(spark, tmp_path, configure, o
     assert spark.conf.get(listing_tasks, None) is None
 
 
+def test_a_pattern_for_csv_files_spares_the_pass_for_line_files(spark, tmp_path):
+    drop(tmp_path, "f/a.csv", 'x,y\n1,\n1,\n\n2\n"two\n\nlines",3,surplus\n')
+    drop(tmp_path, "f/b.CSV", "z\n4\n")
+    drop(tmp_path, "f/empty.csv", "")
+    payloads = ['{"x":"1","y":""}'] * 2 + ['{"x":"2","y":null}', '{"z":"4"}']
+    payloads.append(r'{"x":"two\n\nlines","y":"3"}')
+
+    def lines_read(name, pattern):
+        places = f"{tmp_path}/drop", f"{tmp_path}/{name}/stream", f"{tmp_path}/{name}/checkpoint"
+        with finished_stages(spark) as stages:
+            stream = publish_new_files(spark, *places, name_pattern=pattern)
+        assert_rows(stream.select(F.col("data").cast("string")), [(text,) for text in payloads])
+        return sum(stage.inputRecords() for stage in stages)
+
+    assert lines_read("csv", CSV_NAMES) < lines_read("any", "*")
+
+
 def test_a_folder_names_the_feed_of_its_files(spark, tmp_path):
     for folder in ("50%", "feed=_lab%2Fx", "feed="):
         drop(tmp_path, f"{folder}/deep/a.log", "x")
