@@ -13,6 +13,9 @@ from lakewarden.functions.columns import literal, quoted
 
 T = TypeVar("T")
 
+Aggregates = Mapping[str, str]
+"""Named SQL aggregates, in which ``{0}`` is the column."""
+
 # Code generated for many columns at once is too large for the JVM to compile, and runs several
 # times slower. Columnar files are read no more often for being read in groups of columns.
 COLUMNS_PER_SCAN = 32
@@ -42,24 +45,38 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def aggregate_columns(
-    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]
+    df: DataFrame,
+    columns: Sequence[str],
+    aggregates: Aggregates,
+    extra: Mapping[str, Aggregates] | None = None,
 ) -> DataFrame:
-    """Per column: ``column_name`` and the SQL aggregates, in which ``{0}`` is the column."""
-    template = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    """Per column: ``column_name`` and the aggregates.
+
+    ``extra`` names columns that get further aggregates, which are null for the other columns.
+    """
+    wanted = {name: {**aggregates, **(extra or {}).get(name, {})} for name in columns}
+    nulls = {alias: "NULL" for own in wanted.values() for alias in own}
+
+    def summary(value: str, own: Aggregates) -> str:
+        template = ", ".join(f"{sql} AS {alias}" for alias, sql in {**nulls, **own}.items())
+        return f"struct({template.format(value)})"
 
     def summarise(names: Sequence[str]) -> DataFrame:
-        values = [quoted(name) for name in names] or ["0"]
-        structs = ", ".join(f"struct({template.format(value)})" for value in values)
+        structs = ", ".join(summary(quoted(name), wanted[name]) for name in names)
         return (
-            df.agg(F.expr(f"array({structs})").alias("summaries"))
+            df.agg(F.expr(f"array({structs or summary('0', aggregates)})").alias("summaries"))
             .select(F.posexplode("summaries").alias("place", "summary"))
             .select(_name_at(names, "place"), "summary.*")
         )
 
     if not columns:
         return summarise([]).limit(0)
-    columns_per_scan = max(_AGGREGATES_PER_SCAN // len(aggregates), 1)
-    return union_all(map(summarise, column_groups(columns, columns_per_scan)))
+    scans = [[columns[0]]]
+    for name in columns[1:]:
+        if sum(len(wanted[each]) for each in (*scans[-1], name)) > _AGGREGATES_PER_SCAN:
+            scans.append([])
+        scans[-1].append(name)
+    return union_all(map(summarise, scans))
 
 
 def _name_at(names: Sequence[str], place: str) -> Column:

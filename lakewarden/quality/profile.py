@@ -1,21 +1,22 @@
 """Column profiles for tables of any schema and width.
 
-A profile takes two scans. The first only sketches how many distinct values each column has. In the
-second, text that repeats is counted by value and then examined once per value, while identifiers
-and free text are examined cell by cell and never shuffled.
+A profile takes two scans. The first sketches how many distinct values each column has, and finishes
+the scalar columns that are not text. In the second, text that repeats is counted by value and then
+examined once per value, while identifiers and free text are examined cell by cell and never
+shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden.functions import text
 from lakewarden.functions.columns import is_scalar, literal, text_columns
-from lakewarden.operators.cells import aggregate_columns, text_cells, union_all
+from lakewarden.operators.cells import Aggregates, aggregate_columns, text_cells, union_all
 from lakewarden.operators.payloads import payload_columns
 from lakewarden.operators.sizing import collect_metadata, metadata_table
 from lakewarden.quality import metrics
@@ -92,12 +93,20 @@ def sampled_completeness(df: DataFrame, fraction: float, seed: int) -> DataFrame
     )
 
 
-def cardinalities(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column, by default every scalar one: ``non_null`` and ``approx_distinct``."""
+def cardinalities(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    extra: Mapping[str, Aggregates] | None = None,
+) -> DataFrame:
+    """Per column, by default every scalar one: ``non_null`` and ``approx_distinct``.
+
+    ``extra`` names columns that get further aggregates from the same scan.
+    """
     if columns is None:
         columns = [field.name for field in df.schema if is_scalar(field.dataType)]
     estimate = "hll_sketch_estimate(hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0}))))"
-    return aggregate_columns(df, columns, {"non_null": "count({0})", "approx_distinct": estimate})
+    counts = {"non_null": "count({0})", "approx_distinct": estimate}
+    return aggregate_columns(df, columns, counts, extra)
 
 
 def low_cardinality_candidates(
@@ -123,14 +132,22 @@ def profile(df: DataFrame, limit: int = MAX_CATEGORIES) -> DataFrame:
     A column is categorical if its inferred type is String and it has at most ``limit`` values. The
     histogram lists ``value`` and ``occurrences``, commonest first and ties in code point order.
     """
-    estimates = _estimates(df)
+    fields = df.schema.fields
+    typed = {
+        f.name: _NUMERIC_COLUMN_PART if isinstance(f.dataType, T.NumericType) else _ANY_COLUMN_PART
+        for f in fields
+        if is_scalar(f.dataType) and not isinstance(f.dataType, T.StringType)
+    }
+    estimates = _estimates(df, extra=typed)
+    finished = metadata_table(df.sparkSession, [estimates[name].asDict() for name in typed], _PART)
     listed = _with_at_most(estimates, _SHORTLIST_MARGIN * limit)
     counted = {*listed, *_with_at_most(estimates, MAX_COUNTED_VALUES)}
     is_categorical = (F.col("inferred_type") == "String") & F.size("histogram").between(1, limit)
-    fields = df.schema.fields
-    return _merge_parts(_parts(df, fields, counted, listed), fields).withColumns(
+    remaining = _parts(df, [f for f in fields if f.name not in typed], counted, listed)
+    distinct = {name: row.approx_distinct for name, row in estimates.items()}
+    return _merge_parts(remaining.unionByName(finished), fields).withColumns(
         {
-            "approx_distinct": literal(estimates, "map<string,bigint>")[F.col("column_name")],
+            "approx_distinct": literal(distinct, "map<string,bigint>")[F.col("column_name")],
             "histogram": F.when(is_categorical, F.col("histogram")),
         }
     )
@@ -196,13 +213,17 @@ def _typed_paths(schema: T.StructType, *parent: str) -> Iterator[tuple[tuple[str
             yield from _typed_paths(field.dataType, *parent, field.name)
 
 
-def _estimates(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, int]:
-    sketched = cardinalities(df, columns).select("column_name", "approx_distinct")
-    return dict(collect_metadata(sketched, "columns"))
+def _estimates(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    extra: Mapping[str, Aggregates] | None = None,
+) -> dict[str, Row]:
+    sketched = cardinalities(df, columns, extra).drop("non_null")
+    return {row.column_name: row for row in collect_metadata(sketched, "columns")}
 
 
-def _with_at_most(estimates: Mapping[str, int], values: int) -> list[str]:
-    return sorted(name for name, estimate in estimates.items() if 1 <= estimate <= values)
+def _with_at_most(estimates: Mapping[str, Row], values: int) -> list[str]:
+    return sorted(name for name, row in estimates.items() if 1 <= row.approx_distinct <= values)
 
 
 def _parts(

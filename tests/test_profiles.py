@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakewarden.quality import distributions, keys, metrics, profile, states
-from tests.builders import clip, frame
+from tests.builders import clip, finished_stages, frame
 from tests.compare import assert_rows
 
 NAN, INF = float("nan"), float("inf")
@@ -73,6 +73,21 @@ def test_counting_values_and_examining_cells_agree(spark, monkeypatch, counted_v
     )
 
 
+def test_typed_columns_are_profiled_in_one_scan(spark, tmp_path):
+    rows = [(-1, 1e308, True), (-1, 1e308, True), (None, NAN, None), (5, -INF, False)]
+    frame(spark, "n int, `x.y` double, flag boolean", rows).write.parquet(f"{tmp_path}/table")
+    df = spark.read.parquet(f"{tmp_path}/table")
+    facts = "column_name row_count non_null approx_distinct negatives minimum total".split()
+    with finished_stages(spark) as stages:
+        profiled = profile.profile(df).select(facts).collect()
+    assert sorted(profiled) == [
+        ("flag", 4, 3, 2, 0, None, None),
+        ("n", 4, 3, 2, 2, -1.0, 3.0),
+        ("x.y", 4, 4, 3, 1, 1e308, INF),
+    ]
+    assert sum(stage.inputRecords() for stage in stages) < 2 * len(rows)
+
+
 def test_a_wide_table_is_profiled_in_groups_of_columns(spark):
     df = spark.range(100).selectExpr(*(f"if(id < {i}, 'v', NULL) AS c{i}" for i in range(1, 101)))
     expected = [(f"c{i}", i) for i in range(1, 101)]
