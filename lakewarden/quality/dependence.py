Shuffle a value once for all its column pairs

Symptom: profile_column_pairs wrote 221 MB of shuffle and read 488 MB for a table of 600,000 rows.
Evidence: Pairs with an identifier hardly repeat, so 7,772,059 pair counts (134 MB) were shuffled, read three times, and shuffled again for each side's entropy.
Fix: Each column's values are counted once for all its pairs. Rows with a rare identifier are shuffled once and paired afterwards, in tasks sized by their number of cells; frequent values are still reduced before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 643 -> 401 s, shuffle 2.10 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 973 -> 118 MB; at 6 GB of input CPU 4135 -> 1617 s, shuffle 9.33 -> 3.40 GB, spill 5.00 -> 0.00 GB, read 0.80 -> 1.60 GB, longest task 148 -> 38 s, peak JVM execution memory of a task 1409 -> 436 MB; with hot keys, at 1 GB of input CPU 653 -> 454 s, shuffle 2.10 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 1007 -> 118 MB.

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column, fingerprint, literal, text_columns
 from lakewarden.functions.text import NUMERAL, matches
-from lakewarden.operators.sizing import metadata_table
+from lakewarden.operators.cells import union_all
+from lakewarden.operators.sizing import collect_metadata, metadata_table
+from lakewarden.scratch import materialize
+
+_VALUE_BUCKETS = 4096
+# A counted pair is shuffled as four numbers and a cell of a row as one, so counting before the
+# shuffle pays only for values that repeat more often than this.
+_RARE_ROWS_PER_VALUE = 3
+# Of the fullest column's rows. Fewer rare ones do not repay a scan of their own.
+_LEAST_RARE_SHARE = 0.25
+_CELLS_PER_TASK = 1_000_000
 
 
 def profile_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -20,21 +30,27 @@ def profile_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     information, in nats. Over the ``numeric_rows`` in which both are numerals comes Pearson's
     ``correlation``. A measure that is undefined is null, and the others have six decimals.
 
-    Values are counted by their 64-bit hashes and reduced before each shuffle, so neither long text
-    nor a dominant value burdens a task. The work grows with the square of the number of columns.
+    Values are counted by their 64-bit hashes and frequent ones are reduced before each shuffle, so
+    neither long text nor a dominant value burdens a task. ``df`` is scanned three times, and once
+    more for each column of identifiers. The work grows with the square of the number of columns.
     """
     names = sorted(text_columns(df) if columns is None else columns)
     pairs = enumerate(combinations(names, 2))
     listed = [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in pairs]
     profile = metadata_table(df.sparkSession, listed, "pair int, column_a string, column_b string")
 
-    hashes = [fingerprint(column(name)) for name in names]
-    joint = _value_pairs(df, hashes, "bigint").groupBy("pair", "a", "b").count()
-    for sides in ("a", "b", "ab"):
-        counts = joint.groupBy("pair", *sides).agg(F.sum("count").alias("n"))
-        entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-        measures = F.struct(F.sum("n").alias("rows"), F.abs(entropy).alias("entropy"))
-        profile = profile.join(counts.groupBy("pair").agg(measures.alias(sides)), "pair", "left")
+    hashes = df.select(*(fingerprint(column(name)).alias(f"_{i}") for i, name in enumerate(names)))
+    marginals = materialize(_marginals(hashes))
+    place, other = F.col("place"), F.col("other")
+    sides = marginals.groupBy(_pair_number(place, other, len(names)).alias("pair")).agg(
+        F.max(F.when(place < other, F.col("entropy"))).alias("entropy_a"),
+        F.max(F.when(place > other, F.col("entropy"))).alias("entropy_b"),
+    )
+    joint = (
+        union_all(_joint_counts(hashes, _identifier_columns(marginals)))
+        .groupBy("pair")
+        .agg(F.sum("count").alias("counted_rows"), _entropy().alias("entropy_ab"))
+    )
 
     numbers = [F.when(matches(column(name), NUMERAL), column(name)) for name in names]
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
@@ -44,24 +60,114 @@ def profile_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         .groupBy("pair")
         .agg(F.count("*").alias("numeric_rows"), F.when(both_vary, pearson).alias("correlation"))
     )
+    for measures in (sides, joint, numeric):
+        profile = profile.join(measures, "pair", "left")
     # Rounding errors may leave a measure just below zero, where it cannot be.
-    shared = F.abs(F.col("a.entropy") + F.col("b.entropy") - F.col("ab.entropy"))
+    shared = F.abs(F.col("entropy_a") + F.col("entropy_b") - F.col("entropy_ab"))
+    return profile.select(
+        "column_a",
+        "column_b",
+        "counted_rows",
+        F.round("entropy_a", 6).alias("entropy_a"),
+        F.round("entropy_b", 6).alias("entropy_b"),
+        F.round(shared, 6).alias("mutual_information"),
+        "numeric_rows",
+        F.round("correlation", 6).alias("correlation"),
+    ).fillna(0, ["counted_rows", "numeric_rows"])
+
+
+def _marginals(hashes: DataFrame) -> DataFrame:
+    """``rows, values, entropy`` of the column at ``place``, where the one at ``other`` is filled.
+
+    A value is shuffled once for all its pairs, with a count for each other column. Where ``other``
+    is the column itself, there is a row for each ``bucket`` of its values.
+    """
+    cells = F.array(*hashes.columns).cast("array<bigint>")
+    filled = F.array(*map(F.count, hashes.columns)).cast("array<bigint>")
+    bucket = F.when(F.col("place") == F.col("other"), _bucket("value"))
     return (
-        profile.join(numeric, "pair", "left")
-        .select(
-            "column_a",
-            "column_b",
-            F.col("ab.rows").alias("counted_rows"),
-            F.round("a.entropy", 6).alias("entropy_a"),
-            F.round("b.entropy", 6).alias("entropy_b"),
-            F.round(shared, 6).alias("mutual_information"),
-            "numeric_rows",
-            F.round("correlation", 6).alias("correlation"),
+        hashes.select("*", F.posexplode(cells).alias("place", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(filled.alias("filled"))
+        .select("place", "value", F.posexplode("filled").alias("other", "count"))
+        .where("count > 0")
+        .groupBy("place", "other", bucket.alias("bucket"))
+        .agg(
+            F.sum("count").alias("rows"), F.count("*").alias("values"), _entropy().alias("entropy")
         )
-        .fillna(0, ["counted_rows", "numeric_rows"])
     )
 
 
+def _identifier_columns(marginals: DataFrame) -> list[Row]:
+    """The columns with many ``rare_rows``, and the ``rare_buckets`` that hold those rows.
+
+    A frequent value takes its bucket off that list, so the rows of one rare value are never more
+    than a few buckets' share of the column.
+    """
+    is_rare = F.col("rows") <= _RARE_ROWS_PER_VALUE * F.col("values")
+    summaries = (
+        marginals.where("place = other")
+        .groupBy("place")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(is_rare, F.col("rows")).otherwise(0)).alias("rare_rows"),
+            F.collect_list(F.when(is_rare, F.col("bucket"))).alias("rare_buckets"),
+        )
+    )
+    found = sorted(collect_metadata(summaries, "columns"))
+    fullest = max((summary.rows for summary in found), default=0)
+    return [summary for summary in found if summary.rare_rows > _LEAST_RARE_SHARE * fullest]
+
+
+def _joint_counts(hashes: DataFrame, identifiers: Sequence[Row]) -> Iterator[DataFrame]:
+    """Frames of ``pair, count`` that between them have a row for each different pair of values.
+
+    The pairs of a rare value hardly repeat. Its rows are therefore shuffled once, by that value,
+    and paired where they arrive. All other pairs are counted first and then shuffled.
+    """
+    names = hashes.columns
+    least_tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for identifier in identifiers:
+        name, buckets = names[identifier.place], set(identifier.rare_buckets)
+        flags = literal([number in buckets for number in range(_VALUE_BUCKETS)], "array<boolean>")
+        is_rare = flags[_bucket(name)]
+        # Spark would size these tasks by their rows, and not by the many more pairs they count.
+        tasks = max(least_tasks, identifier.rare_rows * len(names) // _CELLS_PER_TASK)
+        pair = _pair_number(F.lit(identifier.place), F.col("other"), len(names))
+        yield (
+            hashes.where(is_rare)
+            .repartition(tasks, name)
+            .select(name, F.posexplode(F.array(*names)).alias("other", "value"))
+            .where(F.col("value").isNotNull() & (F.col("other") != identifier.place))
+            .groupBy(name, "other", "value")
+            .count()
+            .select(pair.alias("pair"), "count")
+        )
+        # These cells are now counted in all their pairs, and nulls are not counted again.
+        hashes = hashes.withColumn(name, F.when(~is_rare, F.col(name)))
+    remaining = _value_pairs(hashes, [F.col(name) for name in names], "bigint")
+    yield remaining.groupBy("pair", "a", "b").count().select("pair", "count")
+
+
+def _entropy() -> Column:
+    """The entropy of a group whose rows each hold the ``count`` of one value."""
+    count = F.col("count")
+    return F.abs(F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count))
+
+
+def _bucket(hashed: str) -> Column:
+    return F.pmod(hashed, F.lit(_VALUE_BUCKETS)).cast("int")
+
+
+def _pair_number(place: Column, other: Column, width: int) -> Column:
+    """The ``pair`` of the columns at two places, in either order; null if they are the same."""
+    numbers = [[None] * width for _ in range(width)]
+    for number, (a, b) in enumerate(combinations(range(width), 2)):
+        numbers[a][b] = numbers[b][a] = number
+    return literal(numbers, "array<array<int>>")[place][other]
+
+
 def _value_pairs(df: DataFrame, values: Sequence[Column], value_type: str) -> DataFrame:
     """For each row and numbered ``pair`` of the values, ``a`` and ``b`` unless either is null."""
     places = literal(list(combinations(range(len(values)), 2)), "array<array<int>>")

@@ -1,12 +1,24 @@
 import math
+import random
+from collections import Counter
+from itertools import combinations
 
 from lakewarden.quality.dependence import profile_pairs
-from tests.builders import frame
+from tests.builders import finished_stages, frame
 from tests.compare import assert_rows
 
 LN_2, LN_4 = round(math.log(2), 6), round(math.log(4), 6)
 
 
+def entropy(values):
+    return sum(-n / len(values) * math.log(n / len(values)) for n in Counter(values).values())
+
+
+def reports(spark, rows, identifier):
+    codes = (f"string(id % {size}) AS code_{size}" for size in range(2, 10))
+    return spark.range(rows, numPartitions=2).selectExpr(f"{identifier} AS report", *codes)
+
+
 def test_pairs_of_dependent_independent_and_empty_columns(spark):
     rows = zip("1122", ["", "7", "", "7"], ["-2.", "x", "-4", "+.5 "], [None] * 4)
     table = frame(spark, "a string, B string, `c.d` string, none string", rows)
@@ -23,3 +35,38 @@ def test_pairs_of_dependent_independent_and_empty_columns(spark):
 
 def test_a_table_without_two_text_columns_has_no_pairs(spark):
     assert profile_pairs(spark.range(3)).count() == 0
+
+
+def test_a_table_without_rows_has_pairs_without_measures(spark):
+    table = frame(spark, "a string, b string", [])
+    assert_rows(profile_pairs(table), [("a", "b", 0, None, None, None, 0, None)])
+
+
+def test_identifiers_with_nulls_copies_and_a_dominant_value_are_counted_exactly(spark):
+    chance = random.Random(0)
+
+    def identifier(number):
+        return chance.choices([f"id {number}", f"id {number // 2}", "", None], [5, 2, 2, 1])[0]
+
+    rows = [(identifier(i), chance.choice(["x", "X", None]), identifier(i)) for i in range(6000)]
+    rows += rows[:500]
+    expected = []
+    for (i, first), (j, second) in combinations(enumerate("abc"), 2):
+        both = [(row[i], row[j]) for row in rows if None not in (row[i], row[j])]
+        a, b = map(entropy, zip(*both))
+        measures = (round(value, 6) for value in (a, b, a + b - entropy(both)))
+        expected.append((first, second, len(both), *measures, 0, None))
+    assert_rows(profile_pairs(frame(spark, "a string, b string, c string", rows)), expected)
+
+
+def test_an_identifier_is_not_shuffled_once_for_each_other_column(spark):
+    with finished_stages(spark) as stages:
+        assert len(profile_pairs(reports(spark, 50_000, "string(id)")).collect()) == 36
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 50_000
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 3 * 50_000
+
+
+def test_rows_of_a_dominant_identifier_are_reduced_before_any_shuffle(spark):
+    with finished_stages(spark) as stages:
+        profile_pairs(reports(spark, 50_000, "if(id < 25000, 'unknown', string(id))")).collect()
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 26_000
