Share the raw zone's scans among a recovery's stages

Symptom: recover_lost_records read the whole JSON raw zone four times to recover 35,502 records.
Evidence: On the ten-fold tables, landing and promotion each scanned the zone for ids, and promotion and the report each scanned it for payloads: about 300 MB a time.
Fix: A run finds missing and stuck ids in one pass, in unmerged partitions, and fetches their raw rows once for promotion and the report. What was written is still read back, and each stage still works alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 699 -> 602 s, shuffle 0.89 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 6.92 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2143 -> 1826 s, shuffle 9.11 -> 8.96 GB, spill 2.85 -> 2.85 GB, read 77.57 -> 41.51 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 607 -> 606 s, shuffle 0.89 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 6.92 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,13 +22,16 @@ from lakewarden.operators.payload_schema import infer_payload_schema
 from lakewarden.operators.payloads import decode_payload, payload_schema_of
 from lakewarden.operators.sizing import broadcast_if_small, collect_metadata, empty_table
 from lakewarden.scratch import materialize
-from lakewarden.session import run_concurrently
+from lakewarden.session import default_settings, run_concurrently
 from lakewarden.sources.raw_zone import RAW_PARTITIONS, RECOVERED, read_raw, select_feed
 from lakewarden.sources.storage import Location
 from lakewarden.sources.tables import append_table, read_table, stored_schema
 from lakewarden.streaming.promotion import UNPARSED, feed_folder
 
 _ID = "sequence_no"
+_SENT, _LANDED, _RELANDED = range(3)
+# Spark merges partitions by their shuffled size, and ids take many times that in a task's memory.
+_UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -45,30 +48,43 @@ class Recovery:
     quarantine: str
 
     def run(self, sent: DataFrame, settled: DataFrame, date: IngestDate = None) -> DataFrame:
-        """Run :meth:`land_missing`, then :meth:`promote_stuck`, and return :meth:`recovered`."""
-        self.land_missing(sent, date)
-        self.promote_stuck(settled, date)
-        return self.recovered()
-
-    def land_missing(self, sent: DataFrame, date: IngestDate = None) -> None:
-        """Land, once and under its own feed, each record of the stream that the zone lacks."""
-        landed = read_raw(self.spark, self.raw_zone)
-        missing = _rows_lacking(decode_payload(sent, keep=[_ID, "feed"]), landed)
+        """Run :meth:`land_missing`, then :meth:`promote_stuck`, and return :meth:`recovered`.
+
+        The three share one pass over the zone's ids and one over its payloads.
+        """
+        gaps = self._gaps(sent, settled)
+        self.land_missing(sent, date, gaps=gaps)
+        records = self._records(gaps)
+        self.promote_stuck(settled, date, records=records)
+        return self.recovered(records=records)
+
+    def land_missing(
+        self, sent: DataFrame, date: IngestDate = None, *, gaps: DataFrame | None = None
+    ) -> None:
+        """Land, once and under its own feed, each record of the stream that the zone lacks.
+
+        :meth:`run` passes the ``gaps`` that it has found; without them the zone is searched.
+        """
+        is_missing = F.col("stage") == _SENT
+        if gaps is None:
+            gaps = materialize(self._progress(sent).where(is_missing))
+        lacking = broadcast_if_small(gaps.where(is_missing).select(_ID))
+        missing = decode_payload(sent, keep=[_ID, "feed"]).join(lacking, _ID, "left_semi")
         rows = stamp_ingest_date(missing.dropDuplicates([_ID]), date)
         append_table(rows, f"{self.raw_zone}/{RECOVERED}", RAW_PARTITIONS, "json")
 
-    def promote_stuck(self, settled: DataFrame, date: IngestDate = None) -> None:
+    def promote_stuck(
+        self, settled: DataFrame, date: IngestDate = None, *, records: DataFrame | None = None
+    ) -> None:
         """Write each raw record that neither ``settled`` lists nor an earlier recovery wrote.
 
         A well-formed JSON object goes to its feed's table, which gains any new fields. Every other
-        payload goes to the quarantine as ``empty`` or ``malformed``.
+        payload goes to the quarantine as ``empty`` or ``malformed``. :meth:`run` passes the
+        ``records`` that it has read; without them the zone is searched.
         """
-        done = settled.select(_ID).union(self._outputs().select(_ID))
-        reason = F.when(strict_json.is_blank(F.col("data")), "empty").when(
-            strict_json.object_members(F.col("data")).isNull(), "malformed"
-        )
-        rows = _first_rows(_rows_lacking(read_raw(self.spark, self.raw_zone), done))
-        stuck = materialize(rows.withColumn("reason", reason))
+        if records is None:
+            records = self._records(self._gaps(None, settled).where("is_stuck"))
+        stuck = records.where("is_stuck").drop("is_stuck")
         rejected = stamp_ingest_date(stuck.where("reason IS NOT NULL"), date)
         objects = stuck.where("reason IS NULL").drop("reason")
         jobs = [partial(append_table, rejected, self.quarantine, DATE_PARTS)]
@@ -77,19 +93,56 @@ class Recovery:
             jobs.append(partial(_append_parsed, select_feed(objects, feed), target, date))
         run_concurrently(self.spark, jobs)
 
-    def recovered(self) -> DataFrame:
+    def recovered(self, *, records: DataFrame | None = None) -> DataFrame:
         """Each record that a recovery wrote, with its raw row's ``feed`` and ``data``.
 
         ``relanded`` says whether it was landed here, and ``destination`` where it was then written:
-        bronze, quarantine, or null if it had been settled before.
+        bronze, quarantine, or null if it had been settled before. Both are read back from the
+        zones. The raw rows are looked up, unless :meth:`run` passes them as ``records``.
         """
         landed = self._stored_ids(f"{self.raw_zone}/{RECOVERED}")
-        both = landed.withColumn("relanded", F.lit(True)).join(self._outputs(), _ID, "full")
-        written = materialize(both.fillna({"relanded": False}))
-        raw = read_raw(self.spark, self.raw_zone).join(broadcast_if_small(written), _ID)
-        return _first_rows(raw, "relanded", "destination").select(
-            _ID, "feed", "relanded", "destination", "data"
+        both = union_all([landed.withColumn("relanded", F.lit(True)), self._outputs()])
+        by_record = both.groupBy(_ID).agg(
+            (F.count("relanded") > 0).alias("relanded"),
+            F.explode_outer(F.collect_set("destination")).alias("destination"),
         )
+        written = broadcast_if_small(materialize(by_record))
+        if records is None:
+            raw = read_raw(self.spark, self.raw_zone)
+            records = _first_rows(raw.join(written, _ID, "left_semi"))
+        return records.join(written, _ID).select(_ID, "feed", "relanded", "destination", "data")
+
+    def _progress(self, sent: DataFrame | None) -> DataFrame:
+        """The furthest ``stage`` of each sent or landed record. Only ids are shuffled."""
+        stages = {
+            _SENT: sent,
+            _LANDED: read_raw(self.spark, self.raw_zone),
+            _RELANDED: self._stored_ids(f"{self.raw_zone}/{RECOVERED}"),
+        }
+        seen = union_all(
+            rows.select(_ID, F.lit(stage).alias("stage"))
+            for stage, rows in stages.items()
+            if rows is not None
+        )
+        return seen.groupBy(_ID).agg(F.max("stage").alias("stage"))
+
+    def _gaps(self, sent: DataFrame | None, settled: DataFrame) -> DataFrame:
+        """``stage`` and ``is_stuck`` of the records that this or an earlier recovery writes."""
+        written = self._outputs().select(_ID)
+        done = settled.select(_ID).union(written).distinct().withColumn("is_stuck", F.lit(False))
+        states = self._progress(sent).join(done, _ID, "left").fillna({"is_stuck": True})
+        gaps = states.where((F.col("stage") != _LANDED) | F.col("is_stuck"))
+        with default_settings(self.spark, _UNMERGED_PARTITIONS):
+            return materialize(union_all([gaps, written.withColumn("is_stuck", F.lit(False))]))
+
+    def _records(self, gaps: DataFrame) -> DataFrame:
+        """The raw row that counts for each gap, with any ``reason`` to quarantine a stuck one."""
+        reason = F.when(strict_json.is_blank(F.col("data")), "empty").when(
+            strict_json.object_members(F.col("data")).isNull(), "malformed"
+        )
+        wanted = broadcast_if_small(gaps.select(_ID, "is_stuck"))
+        rows = _first_rows(read_raw(self.spark, self.raw_zone).join(wanted, _ID), "is_stuck")
+        return materialize(rows.withColumn("reason", F.when(F.col("is_stuck"), reason)))
 
     def _outputs(self) -> DataFrame:
         folders = Location(self.spark, self.bronze_root).names()
@@ -105,12 +158,6 @@ class Recovery:
         return read_table(self.spark, path).select(_ID)
 
 
-def _rows_lacking(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """The rows whose record ``held`` lacks. While those are few, only ids are shuffled."""
-    lacking = rows.select(_ID).distinct().join(held.select(_ID).distinct(), _ID, "left_anti")
-    return rows.join(broadcast_if_small(materialize(lacking)), _ID, "left_semi")
-
-
 def _first_rows(raw: DataFrame, *keep: str) -> DataFrame:
     """Of a record's raw rows the earliest, then the one with the lowest feed and payload."""
     first = F.min(F.struct(ingest_date().alias("date"), "feed", "data")).alias("first")

@@ -8,7 +8,7 @@ from lakewarden.operators.reconciliation import reconcile, trace_records
 from lakewarden.plans import recovery
 from lakewarden.sources.raw_zone import read_raw
 from lakewarden.sources.tables import read_table
-from tests.builders import MARCH_1, RECORDS, frame, land, record
+from tests.builders import MARCH_1, RECORDS, finished_stages, frame, land, record
 from tests.compare import assert_rows
 
 MARCH_2, MARCH_5 = dt.datetime(2024, 3, 2), dt.date(2024, 3, 5)
@@ -61,3 +61,47 @@ def test_a_stopped_and_repeated_recovery_writes_each_record_once(spark, tmp_path
     assert_rows(read_table(spark, f"{tmp_path}/bronze/feed=z"), [(2024, 3, 5, 2, None, 2)])
     reasons = read_table(spark, f"{tmp_path}/quarantine").select("sequence_no", "reason")
     assert_rows(reasons, [(3, "empty"), (5, "malformed")])
+
+
+def test_a_recovery_reads_the_raw_zone_only_twice(spark, tmp_path):
+    zone = land(spark, tmp_path, [record(number, "{}") for number in range(1000)])
+    sent = frame(spark, RECORDS, [record(1000, "{}")])
+    settled = frame(spark, "sequence_no bigint", [(number,) for number in range(1, 1000)])
+    job = recovery.Recovery(spark, zone, f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
+    with finished_stages(spark) as stages:
+        assert_rows(
+            job.run(sent, settled, MARCH_5),
+            [(0, "cases", False, "bronze", "{}"), (1000, "cases", True, "bronze", "{}")],
+        )
+    assert sum(finished.inputRecords() for finished in stages) < 2100
+
+
+@pytest.mark.parametrize("stage_by_stage", [False, True])
+def test_copies_and_records_without_a_number_add_nothing(spark, tmp_path, stage_by_stage):
+    landed = [record(None, "{}"), *[record(1, "")] * 2, record(2, "{}"), record(3, "{}", "b")]
+    zone = land(spark, tmp_path, [*landed, record(3, None, "a")])
+    sent = frame(spark, RECORDS, [record(None, "{}"), record(1, "{}"), *[record(4, "{}", "")] * 2])
+    settled = frame(spark, "sequence_no bigint", [(None,), (2,), (2,), (9,)])
+    job = recovery.Recovery(spark, zone, f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
+
+    def recover(stream):
+        if not stage_by_stage:
+            return job.run(stream, settled, MARCH_5)
+        job.land_missing(stream, MARCH_5)
+        job.promote_stuck(settled, MARCH_5)
+        return job.recovered()
+
+    for stream in (sent, sent.limit(0)):
+        assert_rows(
+            recover(stream),
+            [
+                (1, "cases", False, "quarantine", ""),
+                (3, "a", False, "quarantine", None),
+                (4, "", True, "bronze", "{}"),
+            ],
+        )
+    assert read_raw(spark, zone).count() == 7
+    assert_rows(
+        read_table(spark, f"{tmp_path}/quarantine"),
+        [(1, "cases", "", "empty", 5, 3, 2024), (3, "a", None, "empty", 5, 3, 2024)],
+    )
